@@ -1,21 +1,23 @@
 """Plain SQL definitions of the jobs' results, for DuckDB over the seven source tables.
 
 A definition is the file ``<name>.sql`` beside the job's code. It states the result step by step under
-the default rules, with no thought for speed, and the tests hold the Spark job to it. A first line
-``-- uses: a, b`` names other definitions that it reads as tables, and ``$cy_end`` and the like stand
-for the dates of the run.
+the default rules, with no thought for speed, and the tests hold the Spark job to it. A line
+``-- uses: a, b`` names other definitions that it reads as tables; ``a_2_weeks_back`` is ``a`` as an
+earlier run gives it. ``$cy_end`` and the like stand for the dates of the run.
 """
 
 from __future__ import annotations
 
-from datetime import date
+import re
+from datetime import date, timedelta
 from functools import cache
 from pathlib import Path
 from string import Template
 
 from tillmarts.settings import PINNED, Settings
 
-USES = "-- uses:"
+USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+EARLIER = re.compile(r"(?P<name>\w+)_(?P<weeks>\d+)_weeks?_back")
 DATES = ("run_date", "cy_start", "cy_end", "py_start", "py_end", "recent_start")
 
 
@@ -30,17 +32,22 @@ def definition(name: str, run_date: date = PINNED.run_date) -> str:
 
 def complete(sql: str, run_date: date = PINNED.run_date) -> str:
     """``sql`` with its dates filled in, preceded by the definitions that it uses, directly or not."""
-    clauses = ",\n".join(f"{name} AS (\n{_texts()[name]})" for name in _used_by(sql))
+    clauses = ",\n".join(f"{name} AS (\n{_body(name, run_date)})" for name in _used_by(sql))
     statement = f"WITH {clauses}\nSELECT * FROM (\n{sql})" if clauses else sql
     settings = Settings(run_date)
     return Template(statement).substitute({name: f"DATE '{getattr(settings, name)}'" for name in DATES})
 
 
+def _body(name: str, run_date: date) -> str:
+    if earlier := EARLIER.fullmatch(name):
+        return definition(earlier["name"], run_date - timedelta(weeks=int(earlier["weeks"])))
+    return _texts()[name]
+
+
 def _used_by(sql: str) -> list[str]:
     """Every definition that ``sql`` needs, each after those that it needs itself."""
-    header = sql.partition("\n")[0]
-    direct = header.removeprefix(USES).replace(",", " ").split() if header.startswith(USES) else []
-    return list(dict.fromkeys(needed for name in direct for needed in [*_used_by(_texts()[name]), name]))
+    direct = [name for names in USES.findall(sql) for name in names.split(", ")]
+    return list(dict.fromkeys(needed for name in direct for needed in [*_used_by(_texts().get(name, "")), name]))
 
 
 @cache

@@ -35,7 +35,12 @@ def to_minor(measure: str, column: str) -> Column:
 
 def from_minor(measure: str, value: Column) -> Column:
     places = _DECIMAL_PLACES[measure]
-    return (value * Decimal(1).scaleb(-places)).cast(f"decimal(22,{places})") if places else value
+    return (value * Decimal(1).scaleb(-places)).cast(_sum_type(measure)) if places else value
+
+
+def measure_columns(measures: Sequence[str]) -> str:
+    """Schema text for summed measures."""
+    return ", ".join(f"{measure} {_sum_type(measure)}" for measure in measures)
 
 
 def minor_sums(measures: Sequence[str]) -> list[Column]:
@@ -52,3 +57,8 @@ def total_by(sales: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
     """The measures per ``keys``, with nulls as 0."""
     totals = (from_minor(name, F.coalesce(F.sum(minor(name)), F.lit(0))).alias(name) for name in measures)
     return sales.groupBy(*keys).agg(*totals)
+
+
+def _sum_type(measure: str) -> str:
+    places = _DECIMAL_PLACES[measure]
+    return f"decimal(22,{places})" if places else "bigint"

@@ -17,34 +17,39 @@ from tillmarts.settings import Settings
 from tillmarts.sources.reader import Source, read_table
 
 
+def read_calendar(spark: SparkSession, source: Source) -> DataFrame:
+    """Every day that has fiscal labels: at most one row per date, so it is safe to broadcast."""
+    return label_days(*(read_table(spark, source, name) for name in ("calendar_days", "fiscal_weeks", "fiscal_periods")))
+
+
 @dataclass
 class Run:
     """The sources as one run date sees them. Every frame is a plan only; nothing is cached.
 
-    ``extra_weeks`` widens both years to cover that many earlier weekly runs as well.
+    ``extra_weeks`` widens both years to cover that many earlier weekly runs as well. ``lines`` are by
+    default all till lines, whose files are listed once so that all frames of the run see the same ones.
     """
 
     spark: SparkSession
     source: Source
     settings: Settings
     extra_weeks: int = 0
+    lines: DataFrame | None = None
+
+    def __post_init__(self) -> None:
+        if self.lines is None:
+            self.lines = self.table("pos_lines")
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source, name)
 
-    @cached_property
-    def lines(self) -> DataFrame:
-        """All till lines. Their files are listed once, so all frames of a run see the same ones."""
-        return self.table("pos_lines")
-
     @cached_property
     def franchises(self) -> Franchises:
         return Franchises(self.table("site_info"), self.settings)
 
     @cached_property
     def calendar(self) -> DataFrame:
-        """Every day that has fiscal labels."""
-        return label_days(self.table("calendar_days"), self.table("fiscal_weeks"), self.table("fiscal_periods"))
+        return read_calendar(self.spark, self.source)
 
     @cached_property
     def scoped(self) -> DataFrame:
@@ -56,11 +61,15 @@ class Run:
         """The scoped lines of the current year."""
         return self.scoped.where(F.col("business_date") >= self.settings.cy_start)
 
+    @cached_property
+    def aligned(self) -> DataFrame:
+        """The scoped lines with this year's week labels and both years' measures."""
+        return align_years(self.scoped, self.calendar, self.settings, self.extra_weeks)
+
     @cached_property
     def sales(self) -> DataFrame:
         """Aligned sales with all columns of the weekly fact and the touch-button measures."""
-        aligned = align_years(self.scoped, self.calendar, self.settings, self.extra_weeks)
-        return with_touch_button_sales(describe_items(aligned), self.settings.touch_button_marker)
+        return with_touch_button_sales(describe_items(self.aligned), self.settings.touch_button_marker)
 
     @cached_property
     def groups(self) -> DataFrame:

@@ -94,3 +94,9 @@ SCHEMAS = {
         fiscal_period_number=IntegerType(),
     ),
 }
+
+
+def line_columns(*names: str) -> str:
+    """Schema text for the named columns of till lines, or for all of them."""
+    lines = SCHEMAS["pos_lines"]
+    return ", ".join(f"{name} {lines[name].dataType.simpleString()}" for name in names or lines.names)

@@ -11,10 +11,8 @@ import os
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillmarts.sources.scratch import fresh_folder, stage
 
@@ -29,8 +27,9 @@ class Folder:
     def location(self, name: str) -> str:
         return f"{self.path}/table={name}"
 
-    def exists(self, name: str) -> bool:
-        return _exists(self.spark, self.location(name))
+    def create(self, name: str, schema: str) -> None:
+        """Make an empty table unless there is one."""
+        _no_rows(self.spark, schema).write.parquet(self.location(name), "ignore")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))
@@ -60,8 +59,9 @@ class Catalog:
     def location(self, name: str) -> str:
         return f"{self.database}.{self.prefix}{name}"
 
-    def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.location(name))
+    def create(self, name: str, schema: str) -> None:
+        """Make an empty table unless there is one."""
+        _no_rows(self.spark, schema).write.saveAsTable(self.location(name), self.table_format, "ignore")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.table(self.location(name))
@@ -91,31 +91,28 @@ def open_destination(spark: SparkSession, destination: Destination | Location) -
 class PartitionedTable:
     """A Parquet table that is kept up to date by rewriting only the partitions that change.
 
-    ``partition`` names a column of the rows. Its values are listed in Python, so it has to come from
-    the calendar or from a fixed number of buckets.
+    Opening it creates it if it is missing. ``partition`` names a column of ``schema``. Its values are
+    listed in Python, so they have to come from the calendar or from a fixed number of buckets.
     """
 
-    def __init__(self, folder: Folder, name: str, partition: str) -> None:
+    def __init__(self, folder: Folder, name: str, schema: str, partition: str) -> None:
         self.spark = folder.spark
         self.path = folder.location(name)
         self.partition = partition
+        empty = _no_rows(self.spark, schema)
+        empty.write.parquet(self.path, "ignore", partitionBy=partition)
+        self.schema = empty.schema
 
-    def exists(self) -> bool:
-        return _exists(self.spark, self.path)
-
-    def read(self, schema: StructType | str, partitions: Collection | None = None) -> DataFrame:
-        """The stored rows of all or the given partitions; none if the table was never written."""
-        nothing = self.spark.read.schema(schema).parquet()
-        if not self.exists():
-            return nothing
-        rows = self.spark.read.schema(schema).parquet(self.path).select(nothing.columns)
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The stored rows of all or of the given partitions."""
+        rows = self.spark.read.schema(self.schema).parquet(self.path).to(self.schema)
         return rows if partitions is None else rows.where(self.within(partitions))
 
     def within(self, partitions: Collection) -> Column:
         """Whether a row belongs to one of ``partitions``, which may include ``None``."""
         column = F.col(self.partition)
         listed = column.isin([value for value in partitions if value is not None])
-        return listed | column.isNull() if None in partitions else listed
+        return column.isNull() | listed if None in partitions else column.isNotNull() & listed
 
     def partitions_of(self, rows: DataFrame) -> set:
         return {value for (value,) in rows.select(self.partition).distinct().collect()}
@@ -137,20 +134,21 @@ class PartitionedTable:
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> set:
         """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``.
 
-        ``changes`` has the table's columns and is stored as it is in a new table. Returns the
+        ``changes`` has the table's columns and is stored as it is in an empty table. Returns the
         partitions touched.
         """
-        if not self.exists():
+        stored = self.read()
+        if stored.isEmpty():
             return self.replace(changes)
         changes = stage(changes)
         touched = self.partitions_of(changes)
         if touched:
-            self.replace(combine(self.read(changes.schema, touched), changes), touched)
+            self.replace(combine(stored.where(self.within(touched)), changes), touched)
         return touched
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files for a small partition, many writers for a large one."""
-        return rows.hint("rebalance", self.partition)
+        return rows.to(self.schema).hint("rebalance", self.partition)
 
 
 def _overwrite_partitions(rows: DataFrame, path: str, column: str) -> set:
@@ -165,11 +163,5 @@ def _write_empty(like: DataFrame, path: str) -> None:
     like.limit(0).write.parquet(path, "overwrite")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema(StructType()).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-    return True
+def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
