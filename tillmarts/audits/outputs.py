@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmarts.functions.amounts import total
 from tillmarts.functions.lines import filled
-from tillmarts.functions.status import is_liquor
+from tillmarts.functions.status import EXCLUDED, is_liquor
 from tillmarts.operators.enrichment import enrich
-from tillmarts.operators.same_site import LIQUOR_KEYS, MATCH_KEYS, excluded_keys, matchable
+from tillmarts.operators.measures import SALES, YEARS, total_by
+from tillmarts.operators.same_site import LIQUOR_KEYS, MATCH_KEYS, excluded_keys, matchable, with_status
 from tillmarts.operators.years import weekly_fact
 from tillmarts.plans.run import Run
 from tillmarts.plans.star import SummarisedStar
+from tillmarts.primitives.lookups import join_lookup
 from tillmarts.primitives.threads import concurrently
 from tillmarts.settings import PINNED, YEAR_DAYS, Settings
 from tillmarts.sources.reader import Source
@@ -71,6 +74,70 @@ def sales_reconciliation(spark: SparkSession, source: Source, settings: Settings
     )
 
 
+def redelivery_overstatement(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+    """How much of each category's sales is there only because the refresh counts every delivery of a line.
+
+    ``excess_cy`` and ``excess_py`` would go if each line counted once, as its latest delivery.
+    """
+    run = Run(spark, source, settings)
+    repeated = (
+        run.lines.groupBy("line_id")
+        .agg(F.max("loaded_at").alias("last_loaded_at"), F.count("*").alias("deliveries"))
+        .where(F.col("deliveries") > 1)
+    )
+    lines = join_lookup(run.lines, stage(repeated), ["line_id"], spread_by=["loaded_at"])
+    # Of the few lines that came more than once, all deliveries are taken out and the latest put back.
+    latest = lines.where(F.col("loaded_at") == F.col("last_loaded_at")).dropDuplicates(["line_id"])
+    entries = lines.withColumns({"reported": F.lit(1), "excess": filled("deliveries").cast("int")}).unionByName(
+        latest.withColumns({"reported": F.lit(0), "excess": F.lit(-1)})
+    )
+    sums = total_by(replace(run, lines=entries).aligned, ["unified_category", "reported", "excess"], SALES)
+    return sums.groupBy("unified_category").agg(
+        *(total(F.col(name) * F.col("reported")).alias(name) for name in SALES),
+        *(total(F.col(f"sales_{year}") * F.col("excess")).alias(f"excess_{year}") for year in YEARS),
+    )
+
+
+def shared_sub_category_audit(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+    """The sales that enriched sales hold only because statuses are matched without their category.
+
+    ``doubled`` sales have a status of their own and are repeated for each like-named sub-category of
+    another category. ``let_in`` sales are excluded liquor, kept by such a namesake.
+    """
+    groups = with_status(Run(spark, source, settings).groups.where(filled(*MATCH_KEYS)), settings.liquor)
+    rated = F.col("same_site") != EXCLUDED
+    # At most one row per reported category in each window.
+    namesakes = F.count_if(rated).over(Window.partitionBy(*MATCH_KEYS)) - rated.cast("int")
+    affected = groups.withColumn("namesakes", namesakes).where(F.col("namesakes") > 0)
+    return affected.groupBy("unified_category", "unified_sub_category").agg(
+        F.count("*").alias("group_count"),
+        *(
+            total(F.col(name) * F.col("namesakes"), applies).alias(f"{effect}_{name}")
+            for effect, applies in [("doubled", rated), ("let_in", ~rated)]
+            for name in SALES
+        ),
+    )
+
+
+def calendar_gap_impact(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+    """The current-year days whose prior-year sales are lost for want of a calendar row, and the link that is missing."""
+    run = Run(spark, source, settings)
+    needed = (
+        run.scoped.where(F.col("business_date") <= settings.py_end)
+        .groupBy(F.date_add("business_date", YEAR_DAYS).alias("calendar_date"))
+        .agg(F.count("*").alias("lost_lines"), total("sales_usd").alias("lost_sales"))
+    )
+    links = {
+        "no_day": ("calendar_days", "calendar_date"),
+        "no_week": ("fiscal_weeks", "fiscal_week_key"),
+        "no_period": ("fiscal_periods", "fiscal_period_key"),
+    }
+    for reason, (table, key) in links.items():
+        needed = needed.join(run.table(table).withColumn(reason, F.lit(False)), key, "left")
+    reason = F.coalesce(*(F.when(F.isnull(reason), reason) for reason in links))
+    return needed.select("calendar_date", reason.alias("reason"), "lost_lines", "lost_sales").where(filled("reason"))
+
+
 def star_integrity_check(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
     """How many enriched sales rows find no row, one or several in each of the five tables."""
     run = Run(spark, source, settings)

@@ -38,6 +38,12 @@ def with_brand_copies(lines: DataFrame, brand_mapping: DataFrame) -> DataFrame:
     return counted.fillna({"brand_copies": 1})
 
 
+def with_fixture_flags(sites: DataFrame, site_fixtures: DataFrame) -> DataFrame:
+    """Add each of ``FIXTURES`` to one row per site: true if any of its rows says 'yes' or 'y', in any case."""
+    ticked = (F.bool_or(F.col(fixture).rlike(r"\A *(?i:y|yes) *\z")).alias(fixture) for fixture in FIXTURES)
+    return sites.join(site_fixtures.groupBy("site_number").agg(*ticked), "site_number", "left").fillna(False, FIXTURES)
+
+
 def enrich(fact: DataFrame, statuses: DataFrame, brand_mapping: DataFrame, site_fixtures: DataFrame) -> DataFrame:
     """The reportable rows of the weekly fact, once per matching status, brand group and fixture row."""
     rated = fact.join(statuses.select(*MATCH_KEYS, "same_site"), MATCH_KEYS)

@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+YEARS = ["cy", "py"]
 UNITS = ["units_cy", "units_py"]
 SALES = ["sales_cy", "sales_py"]
 TOUCH_BUTTON_SALES = ["tb_sales_cy", "tb_sales_py"]

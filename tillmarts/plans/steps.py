@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillmarts.functions.status import is_liquor, liquor_traded
 from tillmarts.operators.calendar import two_year_calendar, with_windows
 from tillmarts.operators.enrichment import enrich
-from tillmarts.operators.measures import FACT_MEASURES, SALES, sum_by
+from tillmarts.operators.measures import FACT_MEASURES, SALES, YEARS, sum_by
 from tillmarts.operators.same_site import GROUP_KEYS, MATCH_KEYS, excluded_keys, matchable, with_touch_button_shares
 from tillmarts.operators.spine import spine
 from tillmarts.operators.years import FACT_KEYS, current_year_fact, weekly_fact
@@ -93,7 +93,7 @@ def touch_button_share(spark: SparkSession, source: Source, settings: Settings =
 
 def liquor_site_flags(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
     """Whether a site really traded a liquor sub-category in a week of each year, as 1 or 0."""
-    flags = [liquor_traded(year, settings.liquor).cast("int").alias(f"liquor_site_{year}") for year in ("cy", "py")]
+    flags = [liquor_traded(year, settings.liquor).cast("int").alias(f"liquor_site_{year}") for year in YEARS]
     liquor = touch_button_share(spark, source, settings).where(is_liquor())
     return liquor.select(*MATCH_KEYS, *SALES, "tb_prcnt_cy", "tb_prcnt_py", *flags)
 

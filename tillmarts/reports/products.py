@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillmarts.functions.amounts import ratio, rounded_divide, total, totals
 from tillmarts.functions.lines import filled, is_paid_sale
 from tillmarts.operators.enrichment import BRAND_KEYS, OTHER_BRANDS, brand_groups
-from tillmarts.operators.measures import SALES
+from tillmarts.operators.measures import SALES, YEARS
 from tillmarts.plans.run import Run
 from tillmarts.primitives.lookups import fits_in_broadcast, join_lookup, with_group_totals
 from tillmarts.primitives.ranking import running_sums, top_rows
@@ -38,7 +38,7 @@ def brand_group_share(spark: SparkSession, source: Source, settings: Settings =
     # No more rows than the mapping sheet has groups.
     category = Window.partitionBy("country", "unified_category")
     return groups.withColumns(
-        {f"share_{year}": ratio(f"sales_{year}", F.sum(f"sales_{year}").over(category)) for year in ("cy", "py")}
+        {f"share_{year}": ratio(f"sales_{year}", F.sum(f"sales_{year}").over(category)) for year in YEARS}
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmarts.functions.amounts import ratio, total, totals
 from tillmarts.functions.lines import filled
-from tillmarts.operators.measures import SALES, total_by
+from tillmarts.operators.measures import SALES, YEARS, total_by
 from tillmarts.operators.years import FACT_KEYS
 from tillmarts.plans.run import Run
 from tillmarts.primitives.lookups import with_group_totals
@@ -18,6 +18,7 @@ from tillmarts.sources.scratch import stage
 
 # Days before and after a promotion's run that it is compared with.
 COMPARISON_DAYS = 28
+SPANS = ["run", "before", "after"]
 
 
 def promotion_sales_mix(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
@@ -35,14 +36,14 @@ def promotion_sales_mix(spark: SparkSession, source: Source, settings: Settings
     promotions = (
         total_by(sales, [*keys, "promotion_key", "fact_row"], SALES)
         .groupBy(*keys, "promotion_key")
-        .agg(*totals(*SALES), *(F.bool_or(F.col(f"sales_{year}") > 0).alias(f"ran_{year}") for year in ("cy", "py")))
+        .agg(*totals(*SALES), *(F.bool_or(F.col(f"sales_{year}") > 0).alias(f"ran_{year}") for year in YEARS))
     )
     kinds = promotions.groupBy(*keys).agg(
-        *totals(*SALES), *(F.count_if(promoted & F.col(f"ran_{year}")).alias(f"promotions_{year}") for year in ("cy", "py"))
+        *totals(*SALES), *(F.count_if(promoted & F.col(f"ran_{year}")).alias(f"promotions_{year}") for year in YEARS)
     )
     category = Window.partitionBy("business_unit", "unified_category")
     return kinds.withColumns(
-        {f"share_{year}": ratio(f"sales_{year}", F.sum(f"sales_{year}").over(category)) for year in ("cy", "py")}
+        {f"share_{year}": ratio(f"sales_{year}", F.sum(f"sales_{year}").over(category)) for year in YEARS}
     )
 
 
@@ -60,7 +61,7 @@ def promotion_lift(spark: SparkSession, source: Source) -> DataFrame:
     daily = days.groupBy("product_key", "business_date").agg(total("units", data_type="bigint").alias("units"))
     terms = span_terms(promotion_runs(days, ["product_key"]), comparison_spans(), daily, ["product_key"], ["units"])
     promotions = terms.groupBy("promotion_key", "start_date", "end_date", "product_count").agg(
-        *(total("units", F.col("span") == span, "bigint").alias(f"{span}_units") for span in comparison_spans())
+        *(total("units", F.col("span") == span, "bigint").alias(f"{span}_units") for span in SPANS)
     )
     run_days = F.datediff("end_date", "start_date") + 1
     return promotions.withColumn("lift", ratio(F.col("run_units") / run_days, F.col("before_units") / COMPARISON_DAYS))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmarts.functions.amounts import growth, ratio, totals
 from tillmarts.functions.lines import filled
 from tillmarts.functions.status import is_liquor
-from tillmarts.operators.enrichment import FIXTURES
-from tillmarts.operators.measures import LIQUOR_MEASURES, SALES, minor_sums, total_by
+from tillmarts.operators.enrichment import FIXTURES, with_fixture_flags
+from tillmarts.operators.measures import LIQUOR_MEASURES, SALES, YEARS, minor_sums, total_by
 from tillmarts.operators.same_site import GROUP_KEYS, excluded_keys, matchable
 from tillmarts.operators.spine import SPINE_KEYS, site_spans
 from tillmarts.operators.years import current_year_fact
@@ -25,7 +25,8 @@ def wine_fixture_performance(spark: SparkSession, source: Source, settings: Sett
     """Wine sales of the sites with and without each kind of fixture, with the exact median site."""
     run = Run(spark, source, settings)
     wine = run.sales.where((F.col("unified_category") == WINE) & filled("site_number"))
-    sites = with_each_fixture(total_by(wine, ["site_number"], SALES), run.table("site_fixtures"))
+    sites = with_fixture_flags(total_by(wine, ["site_number"], SALES), run.table("site_fixtures"))
+    sites = sites.unpivot(["site_number", *SALES], FIXTURES, "fixture", "equipped")
     ordered = running_sums(sites, ["fixture", "equipped"], ["sales_cy", "site_number"], place=F.lit(1))
     in_the_middle = F.abs(2 * F.col("place") - F.col("place_total") - 1) <= 1
     median = F.avg(F.when(in_the_middle, F.col("sales_cy"))).cast("double")
@@ -36,16 +37,6 @@ def wine_fixture_performance(spark: SparkSession, source: Source, settings: Sett
     )
 
 
-def with_each_fixture(sites: DataFrame, site_fixtures: DataFrame) -> DataFrame:
-    """Each site once per ``fixture``; it is ``equipped`` if any of its rows says 'yes' or 'y' in any case."""
-
-    def ticked(fixture: str) -> Column:
-        return F.bool_or(F.col(fixture).rlike(r"\A *(?i:y|yes) *\z")).alias(fixture)
-
-    fitted = site_fixtures.groupBy("site_number").agg(*map(ticked, FIXTURES))
-    return sites.join(fitted, "site_number", "left").fillna(False, FIXTURES).unpivot(sites.columns, FIXTURES, "fixture", "equipped")
-
-
 def sales_per_site_week(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
     """Each week and category's average sales per open site, counting open sites that sold none of it.
 
@@ -72,7 +63,7 @@ def sales_per_site_week(spark: SparkSession, source: Source, settings: Settings
         .groupBy(*slot)
         .agg(
             F.max("active_sites").alias("active_sites"),
-            *(F.count_if(F.col(f"sales_{year}") > 0).alias(f"selling_sites_{year}") for year in ("cy", "py")),
+            *(F.count_if(F.col(f"sales_{year}") > 0).alias(f"selling_sites_{year}") for year in YEARS),
             *totals(*SALES),
         )
     )
@@ -120,5 +111,5 @@ def touch_button_offenders(spark: SparkSession, source: Source, settings: Settin
         )
     )
     habitual = sites.where((F.col("heavy_weeks") > 0) & (2 * F.col("heavy_weeks") >= F.col("trading_weeks")))
-    shares = {f"tb_prcnt_{year}": ratio(f"tb_sales_{year}", f"sales_{year}") for year in ("cy", "py")}
+    shares = {f"tb_prcnt_{year}": ratio(f"tb_sales_{year}", f"sales_{year}") for year in YEARS}
     return habitual.withColumns(shares).drop("tb_sales_py", "sales_py")
