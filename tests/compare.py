@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -51,3 +53,16 @@ def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or the sorted tuples of several; nulls come first."""
+    found = sorted(map(tuple, rows.select(*columns).collect()), key=lambda row: [(cell is not None, cell) for cell in row])
+    return [cell for (cell,) in found] if len(columns) == 1 else found
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()

@@ -41,7 +41,7 @@ def site_status_backfill(
     All snapshots come from one pass over the lines. Each replaces only the partition of its run date.
     """
     snapshots = Star(Run(spark, source, settings, extra_weeks=weeks - 1)).site_units().drop("units_cy", "units_py")
-    run_dates = [settings.weeks_earlier(back).run_date for back in range(weeks)]
+    run_dates = {str(settings.weeks_earlier(back).run_date) for back in range(weeks)}
     schema = ", ".join(f"{name} {kind}" for name, kind in snapshots.dtypes)
     history = PartitionedTable(open_folder(spark, destination), "site_history", schema, "run_date")
     history.replace(snapshots, run_dates)

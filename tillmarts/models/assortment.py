@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmarts.functions.lines import filled
-from tillmarts.models.training import training_set
+from tillmarts.models.training import cluster_sites
 from tillmarts.primitives.lookups import join_lookup
 from tillmarts.primitives.ranking import running_sums, top_rows
 from tillmarts.settings import PINNED, RECENT_DAYS, Settings
@@ -65,13 +64,9 @@ def _with_peers_and_category(listings: DataFrame) -> DataFrame:
 def _peer_groups(listings: DataFrame) -> DataFrame:
     slot = F.pmod(F.hash("product_key"), RANGE_FEATURES)
     ranges = stage(listings.groupBy("site_number").agg(F.collect_set(slot).alias("slots")))
-    count = ranges.count()
-    if count <= PEER_GROUPS:
-        return ranges.select("site_number", F.lit(0).alias("peer_group"))
-    sites = HashingTF(inputCol="slots", outputCol="features", numFeatures=RANGE_FEATURES, binary=True).transform(ranges)
-    with training_set(sites, count, "site_number") as training:
-        model = KMeans(k=PEER_GROUPS, distanceMeasure="cosine", seed=0, predictionCol="peer_group").fit(training)
-    return model.transform(sites).select("site_number", "peer_group")
+    hashing = HashingTF(inputCol="slots", outputCol="features", numFeatures=RANGE_FEATURES, binary=True)
+    sites = cluster_sites(hashing.transform(ranges), "peer_group", PEER_GROUPS, distanceMeasure="cosine")
+    return sites.select("site_number", "peer_group")
 
 
 def _score_offers(known: DataFrame, picks: int) -> DataFrame:

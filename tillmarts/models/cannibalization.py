@@ -18,7 +18,8 @@ from tillmarts.sources.scratch import stage
 
 RUN = ["promotion_key", "start_date", "end_date", "product_count"]
 ITEM = ["unified_category", "unified_sub_category", "brand", "product_key"]
-AMOUNTS = ["units", "squares"]
+# Exact types, because sums over spans and rings are differences of much larger sums.
+AMOUNTS = {"units": "bigint", "squares": "decimal(38,0)"}
 
 # Ever wider circles around a promotion's items, each with the columns that identify it.
 CIRCLES = {"items": ITEM, "brands": ITEM[:3], "shelves": ITEM[:2], "chain": []}
@@ -65,7 +66,7 @@ def promotion_cannibalization(spark: SparkSession, source: Source) -> DataFrame:
     return _ring_sums(days).select(
         *RUN,
         ((F.col("start_date") >= earliest) & (F.col("end_date") <= latest)).alias("complete"),
-        F.col("own_run_units").cast("bigint").alias("run_units"),
+        F.col("own_run_units").alias("run_units"),
         extra.alias("extra_units"),
         *(units.alias(name) for name, units in taken.items()),
         (extra - sum(taken.values())).alias("net_units"),
@@ -83,7 +84,7 @@ def _item_days(lines: DataFrame) -> DataFrame:
         .groupBy(*ITEM, "business_date", "promotion_key")
         .agg(
             F.sum("single_units").alias("units"),
-            F.sum(F.pow("single_units", 2)).alias("squares"),
+            F.sum(F.col("single_units").cast("decimal(19,0)") * F.col("single_units")).alias("squares"),
             F.count("*").alias("lines"),
         )
     )
@@ -105,7 +106,8 @@ def _ring_sums(days: DataFrame) -> DataFrame:
         signed = f"CASE circle WHEN '{outer}' THEN {amount} WHEN '{inner}' THEN -{amount} ELSE 0 END"
         return F.expr(f"sum({signed}) FILTER (WHERE span = '{span}') AS {ring}_{span}_{amount}")
 
-    daily = per_circle(days, ["business_date"], *(total(name, data_type="double").alias(name) for name in AMOUNTS))
+    sums = (total(name, data_type=kind).alias(name) for name, kind in AMOUNTS.items())
+    daily = per_circle(days, ["business_date"], *sums)
     circles = stage(per_circle(promotion_runs(days, ITEM), RUN))
     terms = span_terms(circles, comparison_spans(), daily, ["circle", *ITEM], AMOUNTS)
     return terms.groupBy(*RUN).agg(*(ring_sum(*names) for names in product(RINGS, SPANS, AMOUNTS)))

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmarts.functions.amounts import total
 from tillmarts.functions.lines import filled
-from tillmarts.models.training import training_set
-from tillmarts.primitives.threads import concurrently
+from tillmarts.models.training import cluster_sites
 from tillmarts.settings import PINNED, Settings
 from tillmarts.sources.reader import Source, read_lines
 from tillmarts.sources.scratch import stage
 
-# K-means stops at a local optimum, so it is started this often and the tightest result is kept.
 STARTS = 12
 
 
@@ -34,22 +31,10 @@ def site_segments(spark: SparkSession, source: Source, settings: Settings = PINN
         .groupBy("site_number")
         .agg(total("sales_usd").alias("total_sales"), F.array(*shares).alias("shares"))
     ).withColumn("features", array_to_vector("shares"))
-
-    if count := sites.count():
-        with training_set(sites, count, "site_number") as training:
-            assigned = _best_of_several(training, segments).transform(sites)
-    else:
-        assigned = sites.withColumn("segment", F.lit(0))
+    assigned = cluster_sites(sites, "segment", segments, STARTS, tol=0.0, maxIter=300)
 
     dimensions = range(len(settings.categories))
     centres = assigned.groupBy("segment").agg(F.array(*(F.avg(F.get("shares", i)) for i in dimensions)).alias("centre"))
     distance = F.sqrt(sum((F.get("shares", i) - F.get("centre", i)) ** 2 for i in dimensions))
     # One row per segment.
     return assigned.join(F.broadcast(centres), "segment").select("site_number", "total_sales", "segment", distance.alias("distance"))
-
-
-def _best_of_several(sites: DataFrame, segments: int) -> KMeansModel:
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, initSteps=segments, tol=0.0, maxIter=300, predictionCol="segment").fit(sites)
-
-    return min(concurrently(sites.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)

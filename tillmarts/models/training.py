@@ -5,9 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-ROWS_PER_PARTITION = 50_000
+from tillmarts.primitives.threads import concurrently
+from tillmarts.sources.scratch import stage
+
+ROWS_PER_PARTITION = 20_000
 
 
 @contextmanager
@@ -21,3 +26,25 @@ def training_set(rows: DataFrame, count: int, *key: str) -> Iterator[DataFrame]:
         yield arranged
     finally:
         arranged.unpersist()
+
+
+def cluster_sites(sites: DataFrame, name: str, clusters: int, starts: int = 1, **options: object) -> DataFrame:
+    """Number staged sites' clusters from 0 in the column ``name``, by k-means on their ``features``.
+
+    K-means stops at a local optimum, so of several ``starts`` the tightest result is kept. Sites with
+    equal features are one weighted point, and there are never more clusters than such points.
+    """
+    points = stage(sites.groupBy("features").agg(F.min("site_number").alias("site"), F.count("*").alias("sites")))
+    count = points.count()
+    clusters = min(clusters, count)
+    if clusters < 2:
+        return sites.withColumn(name, F.lit(0))
+
+    with training_set(points, count, "site") as training:
+
+        def fit(seed: int) -> KMeansModel:
+            learner = KMeans(k=clusters, initSteps=clusters, seed=seed, weightCol="sites", predictionCol=name, **options)
+            return learner.fit(training)
+
+        models = concurrently(sites.sparkSession, fit, range(starts))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(sites)

@@ -7,7 +7,6 @@ table, or a mapping from table name to a catalog table's name or to a DataFrame.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ class SchemaError(ValueError):
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """The declared columns of one source table."""
     if isinstance(source, Mapping):
-        return _as_stored(spark, source, name).to(SCHEMAS[name])
+        return _as_declared(_as_stored(spark, source, name), name)
     return spark.read.schema(SCHEMAS[name]).parquet(_path(source, name))
 
 
@@ -36,34 +35,39 @@ def read_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 def stream_lines(spark: SparkSession, source: Source, files_per_batch: int | None = None) -> DataFrame:
     """The till lines as a stream. A mapping may name a table or give a streaming DataFrame."""
-    schema = SCHEMAS["pos_lines"]
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if isinstance(source, Mapping):
         lines = source["pos_lines"]
-        return (reader.table(lines) if isinstance(lines, str) else lines).to(schema)
-    # A file stream refuses the path of a single file, but takes a pattern that matches file or folder.
-    folder = re.sub(r"([{}\[\]*?\\])", r"\\\1", os.fspath(source))
+        return _as_declared(reader.table(lines) if isinstance(lines, str) else lines, "pos_lines")
     # By default Spark skips files more than a week older than the newest one; no delivery may be lost.
-    return reader.schema(schema).option("maxFileAge", "36500d").parquet(f"{folder}/{{pos_lines.parquet}}")
+    reader = reader.option("maxFileAge", "36500d")
+    # A file stream refuses the path of a single file, but takes a pattern that matches file or folder.
+    return reader.schema(SCHEMAS["pos_lines"]).parquet(f"{os.fspath(source)}/{{pos_lines.parquet}}")
 
 
 def check_schemas(spark: SparkSession, source: Source) -> None:
     """Raise ``SchemaError`` naming every missing or mistyped column; case and extra columns don't matter."""
+    stored = concurrently(spark, lambda name: _as_stored(spark, source, name), SCHEMAS)
+    _require_columns(dict(zip(SCHEMAS, stored)))
+
+
+def _require_columns(tables: Mapping[str, DataFrame]) -> None:
+    problems = []
+    for name, rows in tables.items():
+        stored = {column.lower(): kind for column, kind in rows.dtypes}
+        for field in SCHEMAS[name]:
+            found, declared = stored.get(field.name, "missing"), field.dataType.simpleString()
+            if found != declared:
+                problems.append(f"{name}.{field.name} is {found}, expected {declared}")
+    if problems:
+        raise SchemaError("; ".join(problems))
+
 
-    def problems(name: str) -> list[str]:
-        stored = {column.lower(): kind for column, kind in _as_stored(spark, source, name).dtypes}
-        declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[name]}
-        return [
-            f"{name}.{column} is {stored.get(column, 'missing')}, expected {kind}"
-            for column, kind in declared.items()
-            if stored.get(column) != kind
-        ]
-
-    found = [problem for of_table in concurrently(spark, problems, SCHEMAS) for problem in of_table]
-    if found:
-        raise SchemaError("; ".join(found))
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    _require_columns({name: rows})
+    return rows.select(SCHEMAS[name].names)
 
 
 def _as_stored(spark: SparkSession, source: Source, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ and a job may read the partitions that it replaces.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Set
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -76,6 +76,7 @@ class Catalog:
 
 Destination = Folder | Catalog
 Location = str | os.PathLike | None
+Partitions = Set[str | None]
 
 
 def open_folder(spark: SparkSession, location: Location) -> Folder:
@@ -91,8 +92,9 @@ def open_destination(spark: SparkSession, destination: Destination | Location) -
 class PartitionedTable:
     """A Parquet table that is kept up to date by rewriting only the partitions that change.
 
-    Opening it creates it if it is missing. ``partition`` names a column of ``schema``. Its values are
-    listed in Python, so they have to come from the calendar or from a fixed number of buckets.
+    Opening it creates it if it is missing. ``partition`` names a column of ``schema``. Partitions are
+    listed in Python, by their value as text or ``None``, so that column has to come from the calendar
+    or from a fixed number of buckets.
     """
 
     def __init__(self, folder: Folder, name: str, schema: str, partition: str) -> None:
@@ -103,35 +105,36 @@ class PartitionedTable:
         empty.write.parquet(self.path, "ignore", partitionBy=partition)
         self.schema = empty.schema
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The stored rows of all or of the given partitions."""
         rows = self.spark.read.schema(self.schema).parquet(self.path).to(self.schema)
         return rows if partitions is None else rows.where(self.within(partitions))
 
-    def within(self, partitions: Collection) -> Column:
-        """Whether a row belongs to one of ``partitions``, which may include ``None``."""
-        column = F.col(self.partition)
-        listed = column.isin([value for value in partitions if value is not None])
+    def within(self, partitions: Partitions) -> Column:
+        """Whether a row belongs to one of ``partitions``; never null."""
+        column, kind = F.col(self.partition), self.schema[self.partition].dataType.simpleString()
+        listed = column.isin([F.lit(value).cast(kind) for value in partitions if value is not None])
         return column.isNull() | listed if None in partitions else column.isNotNull() & listed
 
-    def partitions_of(self, rows: DataFrame) -> set:
-        return {value for (value,) in rows.select(self.partition).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        values = rows.select(self.partition).distinct().select(F.col(self.partition).cast("string"))
+        return {value for (value,) in values.collect()}
 
     def append(self, rows: DataFrame) -> None:
-        self._clustered(rows).write.partitionBy(self.partition).mode("append").parquet(self.path)
+        self._clustered(rows).write.parquet(self.path, "append", partitionBy=self.partition)
 
-    def replace(self, rows: DataFrame, partitions: Collection = ()) -> set:
+    def replace(self, rows: DataFrame, partitions: Partitions = frozenset()) -> Partitions:
         """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``.
 
         Returns the partitions that got rows.
         """
         written = _overwrite_partitions(self._clustered(rows), self.path, self.partition)
-        for value in set(partitions) - written:
+        for value in partitions - written:
             folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-            _write_empty(rows.drop(self.partition), f"{self.path}/{self.partition}={folder}")
+            _write_empty(rows.to(self.schema).drop(self.partition), f"{self.path}/{self.partition}={folder}")
         return written
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> set:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> Partitions:
         """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``.
 
         ``changes`` has the table's columns and is stored as it is in an empty table. Returns the
@@ -143,7 +146,7 @@ class PartitionedTable:
         changes = stage(changes)
         touched = self.partitions_of(changes)
         if touched:
-            self.replace(combine(stored.where(self.within(touched)), changes), touched)
+            self.replace(combine(stored.where(self.within(touched)), changes))
         return touched
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
@@ -151,12 +154,12 @@ class PartitionedTable:
         return rows.to(self.schema).hint("rebalance", self.partition)
 
 
-def _overwrite_partitions(rows: DataFrame, path: str, column: str) -> set:
+def _overwrite_partitions(rows: DataFrame, path: str, column: str) -> Partitions:
     seen = Observation()
-    observed = rows.observe(seen, F.collect_set(column).alias("values"), F.count_if(F.isnull(column)).alias("nulls"))
-    observed.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=column)
-    found = seen.get
-    return set(found["values"]) | ({None} if found["nulls"] else set())
+    values, nulls = F.collect_set(F.col(column).cast("string")), F.count_if(F.isnull(column))
+    writer = rows.observe(seen, values.alias("values"), nulls.alias("nulls")).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=column)
+    return set(seen.get["values"]) | ({None} if seen.get["nulls"] else set())
 
 
 def _write_empty(like: DataFrame, path: str) -> None:

@@ -38,10 +38,10 @@ def stream_line_dedup(
         lines = lines.withColumn("load_month", F.trunc(utc_date("loaded_at"), "month"))
         new, stored = lines.dropDuplicates(DELIVERY_KEYS), table.read()
         if not stored.isEmpty():
-            load_time = F.unix_micros("loaded_at")
-            ((months, *span),) = lines.select(F.collect_set("load_month"), F.min(load_time), F.max(load_time)).collect()
+            month, load_time = F.col("load_month").cast("string"), F.unix_micros("loaded_at")
+            ((months, *span),) = lines.select(F.collect_set(month), F.min(load_time), F.max(load_time)).collect()
             same_time = F.col("loaded_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
-            new = new.join(stored.where(table.within(months) & same_time), DELIVERY_KEYS, "left_anti")
+            new = new.join(stored.where(table.within(set(months)) & same_time), DELIVERY_KEYS, "left_anti")
         table.append(new)
 
     follow(source, SCHEMAS["pos_lines"].names, table, apply, pace)
