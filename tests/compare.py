@@ -42,11 +42,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for name in actual.column_names:
         if not actual[name].equals(expected[name].cast(actual[name].type)):
             for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-                assert _close(got, wanted), f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+                assert _close(got, wanted), (name, actual.slice(row, 1).to_pylist(), expected.slice(row, 1).to_pylist())
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    kinds = ("timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types)
+    return list(zip(table.column_names, kinds))
 
 
 def _close(got: object, wanted: object) -> bool:
@@ -57,7 +58,8 @@ def _close(got: object, wanted: object) -> bool:
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or the sorted tuples of several; nulls come first."""
-    found = sorted(map(tuple, rows.select(*columns).collect()), key=lambda row: [(cell is not None, cell) for cell in row])
+    found = [tuple(row) for row in rows.select(*columns).collect()]
+    found.sort(key=lambda row: [(cell is not None, cell) for cell in row])
     return [cell for (cell,) in found] if len(columns) == 1 else found
 
 

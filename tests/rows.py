@@ -177,6 +177,8 @@ def _messy_lines(rng: random.Random, lines: int) -> list[dict]:
             sales_usd=rng.choice([25, 25, 75, 100, "9.99", "0.05", 0, -25, "99999.99"]),
             loaded_at=loaded_at + timedelta(microseconds=rng.choice([0, 0, 1])),
         )
+        if row["unified_sub_category"] == "Value":
+            row["unified_sub_category"] = f"Value {row['unified_category']}"
         if site == 2 and rng.random() < 0.6:
             row["item_desc"] = "MISC TB LIQUOR"
         row |= {name: None for name in row if name not in ("line_id", "loaded_at") and rng.random() < 0.04}

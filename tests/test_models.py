@@ -117,7 +117,8 @@ def test_segments_are_stable_and_about_as_tight_as_any(spark, data, messy, name)
 def test_equal_mixes_share_a_segment_and_different_ones_use_all_there_are(spark, chain, mixes):
     lines = []
     for site, (mix, size) in enumerate(product([1, 100_000, 100_001, 100_002][:mixes], [1, 3, 7])):
-        lines += [line(site_number=site, sales_usd=f"{mix * size}e-2"), wine(site_number=site, sales_usd=f"{110 * size}e-2")]
+        lines.append(line(site_number=site, sales_usd=f"{mix * size}e-2"))
+        lines.append(wine(site_number=site, sales_usd=f"{110 * size}e-2"))
     found = values(site_segments(spark, chain(lines)), "site_number", "segment")
     assert len({(site // 3, segment) for site, segment in found}) == len({segment for _, segment in found}) == mixes
 
@@ -153,7 +154,8 @@ def test_recommendations_beat_the_best_sellers(spark, data):
     rows = assortment_recommendations(spark, data / "sf0.1").collect()
     assert_valid_picks(rows, before, later, on_sale)
     popular = sorted(on_sale, key=lambda item: (-sum(item in sold for sold in before.values()), item))
-    baseline = sum(len(later[site] & set([item for item in popular if item not in sold][:10])) for site, sold in before.items())
+    best_sellers = {site: [item for item in popular if item not in sold][:10] for site, sold in before.items()}
+    baseline = sum(len(later[site] & set(items)) for site, items in best_sellers.items())
     assert sum(row.sold_later for row in rows) > 1.5 * baseline
 
 
@@ -167,7 +169,8 @@ def test_sites_without_peers_or_with_few_gaps_get_what_there_is(spark, chain):
 
 def test_picks_are_the_head_of_the_full_ranking_and_never_look_ahead(spark, data):
     picks = assortment_recommendations(spark, data / "sf0.01")
-    everything = assortment_recommendations(spark, without_the_future(spark, data / "sf0.01", QUARTER_CUTOFF), picks=1000)
+    the_past = without_the_future(spark, data / "sf0.01", QUARTER_CUTOFF)
+    everything = assortment_recommendations(spark, the_past, picks=1000)
     assert_same_rows(everything.where("pick <= 10").drop("sold_later"), picks.drop("sold_later"))
 
 
@@ -194,13 +197,15 @@ def test_risks_cover_every_active_pair_and_never_look_ahead(spark, messy):
 
 def test_without_a_past_to_learn_from_rare_sellers_are_at_more_risk(spark, chain):
     lines = [wine(QUARTER_CUTOFF), line(QUARTER_CUTOFF), line(QUARTER_CUTOFF - timedelta(1))]
-    assert values(category_lapse_risk(spark, chain(lines)), "unified_category", "risk") == [("Beer", 0.25), ("Wine", 0.5)]
+    risks = category_lapse_risk(spark, chain(lines))
+    assert values(risks, "unified_category", "risk") == [("Beer", 0.25), ("Wine", 0.5)]
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "sf0.1"])
 def test_predicted_sub_categories_mostly_equal_the_known_ones(spark, data, name):
     known = sub_category_imputation(spark, data / name).where("known_sub_category IS NOT NULL")
-    assert known.select(F.avg(F.equal_null("known_sub_category", "predicted_sub_category").cast("int"))).first()[0] > 0.88
+    is_right = F.equal_null("known_sub_category", "predicted_sub_category")
+    assert known.select(F.avg(is_right.cast("int"))).first()[0] > 0.88
 
 
 def test_an_item_is_never_predicted_from_its_own_label(spark, chain):
@@ -241,11 +246,14 @@ def test_planted_cannibalization_is_recovered_in_a_rising_season(spark, chain):
         return [
             line(day, product_key=1, single_units=own, promotion_key=7 if 0 <= offset < 14 else None),
             line(day, product_key=2, single_units=sister, brand="HOPS\t"),
-            line(day, product_key=3, single_units=rival, brand="Malt", unified_sub_category="Lager" if offset else None),
+            line(
+                day, product_key=3, single_units=rival, brand="Malt", unified_sub_category="Lager" if offset else None
+            ),
             wine(day, product_key=4, single_units=100 if offset < 0 else 200),
         ]
 
-    (found,) = promotion_cannibalization(spark, chain([row for offset in range(-28, 42) for row in sales(offset)])).collect()
+    source = chain([row for offset in range(-28, 42) for row in sales(offset)])
+    (found,) = promotion_cannibalization(spark, source).collect()
     assert found.complete
     assert (found.extra_units, found.from_rivals, found.from_own_brand) == pytest.approx((30 * 14, 10 * 14, 2 * 14))
     assert (found.from_later_weeks, found.net_units) == pytest.approx((3 * 28, 12 * 14))
@@ -253,7 +261,10 @@ def test_planted_cannibalization_is_recovered_in_a_rising_season(spark, chain):
 
 
 def test_estimates_of_effects_cope_with_messy_rows(strained, messy):
-    runs = "-- uses: promotion_lift\nSELECT promotion_key, start_date, end_date, product_count, run_units FROM promotion_lift"
+    runs = (
+        "-- uses: promotion_lift\n"
+        "SELECT promotion_key, start_date, end_date, product_count, run_units FROM promotion_lift"
+    )
     promotions = promotion_cannibalization(strained, messy).where(F.col("net_error") >= 0).where(~F.isnan("net_error"))
     assert_matches_sql(promotions.select(*promotions.columns[:4], "run_units"), complete(runs), messy)
     assert fixture_uplift_estimate(strained, messy).where("wine_sales > 0 AND priority = 1").count() == 4

@@ -36,7 +36,8 @@ def test_statuses_read_no_descriptive_columns_and_shuffle_the_lines_once(spark,
 
 
 def test_liquor_jobs_scan_only_liquor(spark, data):
-    assert "EqualTo(unified_category,Liquor)" in line_scans(plan_of(JOBS["liquor_site_flags"](spark, data / "sf0.001")))[0]
+    (scan,) = line_scans(plan_of(JOBS["liquor_site_flags"](spark, data / "sf0.001")))
+    assert "EqualTo(unified_category,Liquor)" in scan
 
 
 @pytest.mark.parametrize("name", ["top_items_by_market", "item_movers", "nearby_site_benchmark"])
@@ -44,6 +45,8 @@ def test_top_lists_are_cut_down_before_their_shuffle(spark, data, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, data / "sf0.001")))
 
 
-@pytest.mark.parametrize("name", ["site_week_grid", "assortment_voids", "promotion_lift", "liquor_threshold_sensitivity"])
+@pytest.mark.parametrize(
+    "name", ["site_week_grid", "assortment_voids", "promotion_lift", "liquor_threshold_sensitivity"]
+)
 def test_grids_and_spans_need_no_nested_loops(spark, data, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(JOBS[name](spark, data / "sf0.001")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, plan_of, values
 from tillmarts.primitives.batches import add_batch
 from tillmarts.primitives.components import with_component
-from tillmarts.primitives.lookups import BROADCAST_LIMIT, fits_in_broadcast, join_lookup, join_on
+from tillmarts.primitives.lookups import BROADCAST_LIMIT, fits_in_broadcast, join_lookup, join_on, set_apart
 from tillmarts.primitives.neighbours import EARTH_RADIUS, cluster_places, nearest_places
 from tillmarts.primitives.ranking import running_sums, shared_ranks
 from tillmarts.primitives.spans import span_terms
@@ -31,7 +31,8 @@ def skewed(session, rows=6000):
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(strained, how, nulls_match):
-    lookup = strained.createDataFrame([(0, "a"), (0, "b"), (5, "c"), (None, "d"), (9999, "e")], "key bigint, name string")
+    entries = [(0, "a"), (0, "b"), (5, "c"), (None, "d"), (9999, "e")]
+    lookup = strained.createDataFrame(entries, "key bigint, name string")
     joined = join_lookup(skewed(strained), lookup, ["key"], how, nulls_match=nulls_match)
     assert "Broadcast" not in plan_of(joined)
     assert_same_rows(joined, join_on(skewed(strained), lookup, ["key"], how, nulls_match))
@@ -39,7 +40,8 @@ def test_a_salted_join_equals_a_plain_one(strained, how, nulls_match):
 
 def test_a_salted_join_spreads_the_hot_key_over_all_tasks(strained):
     joined = join_lookup(skewed(strained), strained.range(700).toDF("key"), ["key"])
-    tasks = Counter(row.task for row in joined.select("key", F.spark_partition_id().alias("task")).collect() if row.key == 0)
+    placed = joined.select("key", F.spark_partition_id().alias("task")).collect()
+    tasks = Counter(row.task for row in placed if row.key == 0)
     assert len(tasks) == 5 and max(tasks.values()) < 2 * min(tasks.values())
 
 
@@ -52,6 +54,17 @@ def test_a_lookup_is_measured_in_bytes_not_rows(spark):
     assert not fits_in_broadcast(session.range(2).select(F.sequence(F.lit(0), F.lit(2000)).alias("numbers")))
 
 
+def test_listed_rows_are_set_apart_without_a_shuffle_or_else_all_are(spark, strained):
+    def split(session):
+        return set_apart(skewed(session), session.createDataFrame([(5,), (None,)], "key bigint"), ["key"])
+
+    listed, rest = split(spark)
+    assert set(values(listed, "key")) == {None, 5} and not {None, 5} & set(values(rest, "key"))
+    assert_same_rows(listed.union(rest), skewed(spark))
+    assert "hashpartitioning" not in plan_of(rest)
+    assert [rows.count() for rows in split(strained)] == [6000, 0]
+
+
 def test_running_sums_carry_over_between_slices(strained):
     rows, group = skewed(strained), Window.partitionBy("key")
     so_far = group.orderBy(F.desc("value"), "id")
@@ -123,7 +136,8 @@ def places():
 
 
 def place_frame(spark, places):
-    return spark.createDataFrame([(key, *at) for key, at in places.items()], "place bigint, latitude double, longitude double")
+    rows = [(place, *position) for place, position in places.items()]
+    return spark.createDataFrame(rows, "place bigint, latitude double, longitude double")
 
 
 def others_within(places, radius):
@@ -150,13 +164,15 @@ def test_clusters_and_neighbour_counts_are_exact_in_crowds(spark, places, sparse
     close = others_within(places, 3_000)
     clusters = smallest_reachable(places, [(place, other) for place in places for _, other in close[place]])
     found = cluster_places(place_frame(spark, places), 3_000, sparse)
-    assert values(found, "place", "neighbour_count", "cluster") == [(key, len(close[key]), clusters[key]) for key in places]
+    expected = [(place, len(close[place]), clusters[place]) for place in places]
+    assert values(found, "place", "neighbour_count", "cluster") == expected
 
 
 def edit_distance(one, other):
     costs = list(range(len(other) + 1))
     for row, letter in enumerate(one, 1):
-        steps = [min(above + 1, diagonal + (letter != theirs)) for (diagonal, above), theirs in zip(pairwise(costs), other)]
+        neighbours = zip(pairwise(costs), other)
+        steps = [min(above + 1, diagonal + (letter != theirs)) for (diagonal, above), theirs in neighbours]
         costs = list(accumulate(steps, lambda left, step: min(left + 1, step), initial=row))
     return costs[-1]
 
@@ -173,7 +189,8 @@ def test_similar_names_are_all_found(spark, max_edits):
         ["key"],
         max_edits,
     )
-    assert values(found.distinct(), "name", "known_name", "edit_distance") == sorted(p for p in pairs if p[2] <= max_edits)
+    expected = sorted(pair for pair in pairs if pair[2] <= max_edits)
+    assert values(found.distinct(), "name", "known_name", "edit_distance") == expected
 
 
 def test_span_terms_add_up_to_the_days_in_the_span(strained):

@@ -43,7 +43,8 @@ def test_only_the_latest_delivery_of_a_line_is_not_excess(spark, chain):
 def test_brand_suggestions_count_letters_not_bytes_and_break_ties_by_name(spark, chain):
     # Misspellings made up for the test.
     lines = [wine(brand=brand) for brand in ("\tÉLÈVE", "eleve", "Vinx", "Nothing alike", "\t")]
-    mapping = [(brand, "Arden", "Wine", group) for brand, group in [("Élève", "A"), ("vina", "B"), ("Vino", "D"), ("Vino", "C")]]
+    groups = [("Élève", "A"), ("vina", "B"), ("Vino", "D"), ("Vino", "C")]
+    mapping = [(brand, "Arden", "Wine", group) for brand, group in groups]
     suggestions = brand_match_suggestions(spark, chain(lines, brand_mapping=mapping))
     assert values(suggestions, "brand_desc", "suggested_brand", "suggested_group", "edit_distance") == [
         ("\tÉLÈVE", "Élève", "A", 0),

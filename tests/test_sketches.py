@@ -38,7 +38,8 @@ def keyed(table, keys):
 def assert_counts_are_close(result, exact_sql, source):
     keys = result.columns[: result.columns.index("line_count")]
     estimated, exact = keyed(result.toArrow(), keys), keyed(run_sql(exact_sql, source), keys)
-    assert {key: row["line_count"] for key, row in estimated.items()} == {key: row["line_count"] for key, row in exact.items()}
+    assert estimated.keys() == exact.keys()
+    assert all(estimated[key]["line_count"] == row["line_count"] for key, row in exact.items())
     for column in result.columns[len(keys) + 1 :]:
         assert max(row[column] for row in exact.values()) > 2 * 2**estimates.THETA_BITS
         for key, row in exact.items():
@@ -86,7 +87,8 @@ def test_price_quantiles_are_within_a_percent_of_their_rank(spark, source):
         FROM pos_lines
         WHERE single_units > 0 AND sales_usd > 0
         GROUP BY ALL"""
-    estimated, exact = keyed(estimates.approx_price_quantiles(spark, source).toArrow(), keys), keyed(run_sql(sql, source), keys)
+    estimated = keyed(estimates.approx_price_quantiles(spark, source).toArrow(), keys)
+    exact = keyed(run_sql(sql, source), keys)
     assert estimated.keys() == exact.keys()
     for key, row in estimated.items():
         prices = exact[key]["prices"]

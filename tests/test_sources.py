@@ -26,7 +26,9 @@ def frames(spark, chain):
 
 
 def test_case_and_extra_columns_do_not_matter(spark, frames):
-    shouting = {name: rows.toDF(*map(str.upper, rows.columns)).withColumn("note", F.lit(1)) for name, rows in frames.items()}
+    shouting = {
+        name: rows.toDF(*map(str.upper, rows.columns)).withColumn("note", F.lit(1)) for name, rows in frames.items()
+    }
     check_schemas(spark, shouting)
     assert scoped_lines(spark, shouting).collect() == scoped_lines(spark, frames).collect()
 
@@ -36,7 +38,8 @@ def test_every_missing_or_mistyped_column_is_named(spark, frames):
         "site_info": frames["site_info"].drop("region_id"),
         "pos_lines": frames["pos_lines"].withColumn("sales_usd", F.col("sales_usd").cast("double")),
     }
-    with pytest.raises(SchemaError, match=r"pos_lines.sales_usd is double, expected decimal.*site_info.region_id is missing"):
+    both_faults = r"pos_lines.sales_usd is double, expected decimal.*site_info.region_id is missing"
+    with pytest.raises(SchemaError, match=both_faults):
         source_validation(spark, frames | broken)
 
 
@@ -47,7 +50,8 @@ def test_a_frame_without_a_declared_column_is_not_read_as_nulls(spark, frames):
 
 def test_only_the_named_partitions_are_replaced_or_emptied(spark, tmp_path):
     def rows(value, *days):
-        return spark.range(1).select(F.explode(F.lit(list(days))).alias("text")).selectExpr(f"{value} AS value", "date(text) AS day")
+        texts = spark.range(1).select(F.explode(F.lit(list(days))).alias("text"))
+        return texts.selectExpr(f"{value} AS value", "date(text) AS day")
 
     table = PartitionedTable(open_folder(spark, tmp_path), "days", "day date, value int", "day")
     assert table.read().count() == 0

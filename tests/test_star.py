@@ -10,9 +10,10 @@ import pytest
 from tests.compare import assert_matches_sql, values
 from tests.rows import DAY, FRANCHISE, WEEK, YEAR_AGO, line, touch_button, wine
 from tillmarts.definitions import definition
+from tillmarts.operators.sub_categories import SubCategories
 from tillmarts.plans import publish, steps
 from tillmarts.plans.run import Run
-from tillmarts.plans.star import TABLE_KEYS, Star, SummarisedStar
+from tillmarts.plans.star import TABLE_KEYS, Star
 from tillmarts.settings import PINNED, Settings
 
 DEFINITIONS = dict(zip(TABLE_KEYS, ["product_dim", "site_dim", "date_dim", "site_week_spine", "promo_dim"]))
@@ -20,14 +21,29 @@ DEFINITIONS = dict(zip(TABLE_KEYS, ["product_dim", "site_dim", "date_dim", "site
 
 @pytest.mark.parametrize("run_date", [PINNED.run_date, PINNED.cy_end], ids=["wednesday", "sunday"])
 def test_tables_from_the_shared_summary_match_their_definitions(spark, messy, run_date):
-    star = SummarisedStar(Run(spark, messy, Settings(run_date)))
+    star = Star.of(Run(spark, messy, Settings(run_date)))
     for table, name in DEFINITIONS.items():
         assert_matches_sql(star.table(table), definition(name, run_date), messy)
 
 
+def test_too_many_sub_categories_to_list_give_the_same_tables(spark, messy):
+    run = Run(spark, messy, PINNED)
+    run.sub_categories = SubCategories(run.wanted, max_pairs=2)
+    star = Star.of(run)
+    for table, name in DEFINITIONS.items():
+        assert_matches_sql(star.table(table), definition(name), messy)
+
+
+def test_only_liquor_and_shared_sub_categories_are_contested(spark, chain):
+    lines = [line(), wine(), touch_button(), line(unified_sub_category="Mixed"), wine(unified_sub_category="Mixed")]
+    run = Run(spark, chain([*lines, line(unified_category="Snacks")]), PINNED)
+    contested = run.wanted.where(run.sub_categories.contested())
+    assert values(contested, "unified_sub_category") == ["Mixed", "Mixed", "Vodka"]
+
+
 def test_an_unknown_table_is_refused(spark, messy):
     with pytest.raises(ValueError, match="choose from product, site"):
-        Star(Run(spark, messy, PINNED)).table("customer")
+        Star.of(Run(spark, messy, PINNED), ["customer"])
 
 
 def test_package_sizes_are_told_apart_before_they_are_cut_to_two_places(spark, chain):

@@ -21,8 +21,8 @@ from tillmarts.streaming.sales import stream_daily_yoy, stream_same_site_status,
 
 
 def stopping_after(write):
-    def write_and_stop(*args):
-        write(*args)
+    def write_and_stop(*args, **options):
+        write(*args, **options)
         raise OSError("stopped before the batch was acknowledged")
 
     return write_and_stop
@@ -50,7 +50,8 @@ def test_batches_restarts_and_replays_do_not_change_the_result(spark, chain, tmp
 
 def test_a_liquor_status_is_withdrawn_and_comes_back(spark, chain, tmp_path):
     source = chain([])
-    for arriving, expected in [(liquor(), ["CY Only"]), (touch_button(sales_usd=80), []), (liquor(YEAR_AGO), ["PY Only"])]:
+    arrivals = [(liquor(), ["CY Only"]), (touch_button(sales_usd=80), []), (liquor(YEAR_AGO), ["PY Only"])]
+    for arriving, expected in arrivals:
         deliver(source, [arriving])
         assert values(stream_same_site_status(spark, source, destination=tmp_path), "same_site") == expected
 
@@ -66,7 +67,8 @@ def test_last_year_is_filled_in_when_its_lines_come_later_in_an_old_file(spark,
     assert values(stream_daily_yoy(spark, source, tmp_path), "growth") == [None]
     deliver(source, [line(YEAR_AGO)])
     os.utime(max((source / "pos_lines.parquet").iterdir()), (1e9, 1e9))
-    assert values(stream_daily_yoy(spark, source, tmp_path), "business_date", "growth") == [(YEAR_AGO, None), (DAY, 0.5)]
+    report = stream_daily_yoy(spark, source, tmp_path)
+    assert values(report, "business_date", "growth") == [(YEAR_AGO, None), (DAY, 0.5)]
 
 
 def test_delivering_everything_twice_lands_each_row_once_and_whole(spark, tmp_path):
@@ -81,7 +83,8 @@ def test_delivering_everything_twice_lands_each_row_once_and_whole(spark, tmp_pa
 
 def test_a_late_delivery_joins_two_sessions(spark, chain, tmp_path):
     start, gap = datetime(2025, 1, 1, tzinfo=UTC), timedelta(hours=72)
-    source = chain([line(loaded_at=start + offset) for offset in (0 * gap, 2 * gap, 3 * gap + timedelta(microseconds=1))])
+    offsets = [0 * gap, 2 * gap, 3 * gap + timedelta(microseconds=1)]
+    source = chain([line(loaded_at=start + offset) for offset in offsets])
     columns = ("line_count", "silence_seconds")
     assert values(stream_feed_sessions(spark, source, tmp_path), *columns) == [(1, None), (1, 259_200), (1, 518_400)]
     deliver(source, [line(loaded_at=start + gap)])

@@ -52,7 +52,8 @@ def test_unknown_units_are_resolved_by_site_and_region(spark, chain):
 
 
 def test_a_store_in_two_divisions_counts_twice_but_a_repeated_entry_does_not(spark, chain):
-    site_info = [(1, 10, FRANCHISE, "East", "Old"), (1, 10, FRANCHISE, "East", "New"), (1, 10, NORTH_FRANCHISE, "East", "")]
+    entries = [(FRANCHISE, "Old"), (FRANCHISE, "New"), (NORTH_FRANCHISE, "")]
+    site_info = [(1, 10, division, "East", name) for division, name in entries]
     fact = steps.sales_cy_py_combined(spark, chain([line()], site_info=site_info))
     assert values(fact, "business_unit", "sales_cy") == [("North", 20)]
 
@@ -104,4 +105,5 @@ def test_categories_and_divisions_come_from_the_settings(spark, chain):
     lines = [line(unified_category=category, business_unit="Unknown") for category in ("Beer", "Fireworks")]
     source = chain(lines, site_info=[(1, 10, "Partners", "East", "")])
     settings = replace(PINNED, categories=("Fireworks",), franchise_divisions=("Partners",))
-    assert values(steps.scoped_lines(spark, source, settings), "unified_category", "business_unit") == [("Fireworks", "East")]
+    scoped = steps.scoped_lines(spark, source, settings)
+    assert values(scoped, "unified_category", "business_unit") == [("Fireworks", "East")]

@@ -1,6 +1,7 @@
 -- uses: unmapped_brands
 WITH pairs AS (
-    SELECT u.country, u.unified_category, u.brand_desc, b.brand_desc AS suggested_brand, b.brand_group AS suggested_group,
+    SELECT u.country, u.unified_category, u.brand_desc,
+           b.brand_desc AS suggested_brand, b.brand_group AS suggested_group,
            lower(trim(u.brand_desc, ' ' || chr(9))) AS sent, lower(trim(b.brand_desc, ' ' || chr(9))) AS known
     FROM unmapped_brands u
     JOIN brand_mapping b ON b.country = u.country AND b.category = u.unified_category

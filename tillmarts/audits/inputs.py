@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, DoubleType, StringType, StructField, TimestampType
@@ -13,6 +11,7 @@ from tillmarts.functions.dates import sunday_on_or_after, utc_date
 from tillmarts.functions.lines import filled
 from tillmarts.operators.calendar import WEEK_LABELS
 from tillmarts.plans.run import read_calendar
+from tillmarts.primitives.frames import union_all
 from tillmarts.primitives.lookups import join_lookup
 from tillmarts.primitives.threads import concurrently
 from tillmarts.sources.reader import Source, check_schemas, read_lines, read_table
@@ -40,9 +39,9 @@ def source_validation(spark: SparkSession, source: Source) -> DataFrame:
         for start in range(0, len(schema), COLUMNS_PER_SCAN):
             fields = schema.fields[start : start + COLUMNS_PER_SCAN]
             unpivoted = ", ".join(_cell(columns.index((table, field.name)), field) for field in fields)
-            cells.append(rows.selectExpr(f"stack({len(fields)}, {unpivoted}) AS (column, whole, real, text)", "1 AS rows"))
-    values = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), cells)
-    values = values.groupBy("column", "whole", "real", "text").agg(F.sum("rows").alias("rows"))
+            stacked = f"stack({len(fields)}, {unpivoted}) AS (column, whole, real, text)"
+            cells.append(rows.selectExpr(stacked, "1 AS rows"))
+    values = union_all(cells).groupBy("column", "whole", "real", "text").agg(F.sum("rows").alias("rows"))
 
     is_null = F.isnull("whole") & F.isnull("real") & F.isnull("text")
     is_padded = F.btrim("text", F.lit(" \t")) != F.col("text")
@@ -81,7 +80,8 @@ def with_faults(lines: DataFrame, site_info: DataFrame, calendar_days: DataFrame
     sites = site_info.selectExpr("site_number", "true AS listed").distinct()
     days = calendar_days.selectExpr("calendar_date AS business_date", "true AS in_calendar")
     # One row per date, however much is sold.
-    looked_up = join_lookup(lines, sites, ["site_number"], spread_by=["line_id"]).join(F.broadcast(days), "business_date", "left")
+    dated = lines.join(F.broadcast(days), "business_date", "left")
+    looked_up = join_lookup(dated, sites, ["site_number"], spread_by=["line_id"])
     faults = {
         "no_site": ~filled("site_number"),
         "unlisted_site": filled("site_number") & F.isnull("listed"),
@@ -158,7 +158,8 @@ def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
 
     # Exact percentiles from the histogram, which has one row per day of delay.
     group = Window.partitionBy(*keys)
-    counted = histogram.withColumns({"up_to": F.sum("lines").over(group.orderBy("lag")), "all": F.sum("lines").over(group)})
+    lines = F.sum("lines")
+    counted = histogram.withColumns({"up_to": lines.over(group.orderBy("lag")), "all": lines.over(group)})
     percentiles = {"median_lag": 50, "p99_lag": 99, "max_lag": 100}
     return counted.groupBy(*keys).agg(
         F.sum("lines").alias("line_count"),

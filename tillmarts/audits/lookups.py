@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from tillmarts.operators.enrichment import BRAND_KEYS, brand_groups
 from tillmarts.operators.franchise import STORE_KEYS
 from tillmarts.operators.measures import SALES
 from tillmarts.plans.run import Run
+from tillmarts.primitives.frames import union_all
 from tillmarts.primitives.lookups import join_on
 from tillmarts.primitives.ranking import shared_ranks
 from tillmarts.primitives.spelling import join_similar
@@ -30,7 +29,11 @@ LOOKUP_KEYS = {
 def lookup_fanout_audit(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
     """Keys that occur more than once in a lookup, with the lines they match and the sales they overstate."""
     run = Run(spark, source, settings)
-    lookups = {"franchise": run.franchises.entries, "fixture": run.table("site_fixtures"), "brand": run.table("brand_mapping")}
+    lookups = {
+        "franchise": run.franchises.entries,
+        "fixture": run.table("site_fixtures"),
+        "brand": run.table("brand_mapping"),
+    }
     columns = list(dict.fromkeys(key for keys in LOOKUP_KEYS.values() for key in keys))
 
     def repeated_keys(name: str) -> DataFrame:
@@ -39,12 +42,14 @@ def lookup_fanout_audit(spark: SparkSession, source: Source, settings: Settings
         counted = variants.groupBy(*keys).agg(F.sum("count").alias("lookup_rows"), F.count("*").alias("distinct_rows"))
         return counted.where(F.col("lookup_rows") > 1).withColumn("lookup_name", F.lit(name))
 
-    repeated = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), map(repeated_keys, lookups))
+    repeated = union_all(map(repeated_keys, lookups))
 
     lines = run.lines.withColumn("brand_desc", reporting_brand())
     lines = lines.withColumnsRenamed({"region": "region_id", "unified_category": "category"})
     lookup_name = (
-        F.when(F.grouping("region_id") == 0, "franchise").when(F.grouping("site_number") == 0, "fixture").otherwise("brand")
+        F.when(F.grouping("region_id") == 0, "franchise")
+        .when(F.grouping("site_number") == 0, "fixture")
+        .otherwise("brand")
     )
     matched = lines.groupingSets(list(LOOKUP_KEYS.values()), *columns).agg(
         lookup_name.alias("lookup_name"), F.count("*").alias("line_count"), F.sum("sales_usd").alias("sales")
@@ -100,10 +105,13 @@ def unmapped_brands(spark: SparkSession, source: Source, settings: Settings = PI
         .agg(*totals(*SALES), F.count("site_number").alias("site_count"))
         .join(_mapped_brands(run), BRAND_KEYS, "left_anti")
     )
-    return shared_ranks(brands, ["country", "unified_category"], "sales_cy", "sales_rank").select(*brands.columns, "sales_rank")
+    ranked = shared_ranks(brands, ["country", "unified_category"], "sales_cy", "sales_rank")
+    return ranked.select(*brands.columns, "sales_rank")
 
 
-def brand_match_suggestions(spark: SparkSession, source: Source, settings: Settings = PINNED, max_edits: int = 2) -> DataFrame:
+def brand_match_suggestions(
+    spark: SparkSession, source: Source, settings: Settings = PINNED, max_edits: int = 2
+) -> DataFrame:
     """For each unmapped brand that is only padded, recased or misspelt, the closest entry of the mapping."""
     run = Run(spark, source, settings)
     mapped = _mapped_brands(run)

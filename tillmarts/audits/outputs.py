@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,12 +15,13 @@ from tillmarts.functions.lines import filled
 from tillmarts.functions.status import EXCLUDED, is_liquor
 from tillmarts.operators.enrichment import enrich
 from tillmarts.operators.measures import SALES, YEARS, total_by
-from tillmarts.operators.same_site import LIQUOR_KEYS, MATCH_KEYS, excluded_keys, matchable, with_status
+from tillmarts.operators.same_site import MATCH_KEYS, with_status
 from tillmarts.operators.years import weekly_fact
 from tillmarts.plans.run import Run
-from tillmarts.plans.star import SummarisedStar
+from tillmarts.plans.star import Star
+from tillmarts.primitives.frames import union_all
 from tillmarts.primitives.lookups import join_lookup
-from tillmarts.primitives.threads import concurrently
+from tillmarts.primitives.ranking import first_rows
 from tillmarts.settings import PINNED, YEAR_DAYS, Settings
 from tillmarts.sources.reader import Source
 from tillmarts.sources.scratch import stage
@@ -31,6 +34,7 @@ JOIN_KEYS = {
     "site_week": ["site_week_key", "unified_category"],
     "promotion": ["promotion_key"],
 }
+JOIN_COLUMNS = list(dict.fromkeys(column for keys in JOIN_KEYS.values() for column in keys))
 
 
 def sales_reconciliation(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
@@ -63,12 +67,11 @@ def sales_reconciliation(spark: SparkSession, source: Source, settings: Settings
     )
 
     # Only liquor is still undecided, so only liquor keeps its keys through the shuffle.
-    undecided = [F.when(F.isnull("outcome"), F.col(key)).alias(name) for name, key in zip(LIQUOR_KEYS, MATCH_KEYS)]
+    undecided = [F.when(F.isnull("outcome"), F.col(key)).alias(key) for key in MATCH_KEYS]
     sums = lines.withColumn("outcome", outcome).groupBy("period", "outcome", *undecided)
     sums = sums.agg(F.count("*").alias("line_count"), F.sum("sales_usd").alias("amount"))
-    excluded = excluded_keys(matchable(run.sales), settings.liquor).toDF(*LIQUOR_KEYS)
     return (
-        sums.join(excluded.withColumn("verdict", F.lit("no_status")), LIQUOR_KEYS, "left")
+        sums.join(run.excluded.withColumn("verdict", F.lit("no_status")), MATCH_KEYS, "left")
         .groupBy("period", F.coalesce("outcome", "verdict", F.lit("reported")).alias("outcome"))
         .agg(F.sum("line_count").alias("line_count"), total("amount").alias("amount"))
     )
@@ -87,7 +90,7 @@ def redelivery_overstatement(spark: SparkSession, source: Source, settings: Sett
     )
     lines = join_lookup(run.lines, stage(repeated), ["line_id"], spread_by=["loaded_at"])
     # Of the few lines that came more than once, all deliveries are taken out and the latest put back.
-    latest = lines.where(F.col("loaded_at") == F.col("last_loaded_at")).dropDuplicates(["line_id"])
+    latest = first_rows(lines.where(F.col("loaded_at") == F.col("last_loaded_at")), ["line_id"])
     entries = lines.withColumns({"reported": F.lit(1), "excess": filled("deliveries").cast("int")}).unionByName(
         latest.withColumns({"reported": F.lit(0), "excess": F.lit(-1)})
     )
@@ -120,7 +123,7 @@ def shared_sub_category_audit(spark: SparkSession, source: Source, settings: Set
 
 
 def calendar_gap_impact(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
-    """The current-year days whose prior-year sales are lost for want of a calendar row, and the link that is missing."""
+    """The current-year days whose prior-year sales are lost for want of a calendar row, and the missing link."""
     run = Run(spark, source, settings)
     needed = (
         run.scoped.where(F.col("business_date") <= settings.py_end)
@@ -142,32 +145,31 @@ def star_integrity_check(spark: SparkSession, source: Source, settings: Settings
     """How many enriched sales rows find no row, one or several in each of the five tables."""
     run = Run(spark, source, settings)
     sales = enrich(weekly_fact(run.sales), run.statuses, run.table("brand_mapping"), run.table("site_fixtures"))
-    star = SummarisedStar(run)
-    return count_matches(sales, dict(zip(JOIN_KEYS, concurrently(spark, lambda name: stage(star.table(name)), JOIN_KEYS))))
+    star = Star.of(run)
+    return count_matches(sales, {name: star.table(name) for name in JOIN_KEYS})
 
 
-def count_matches(sales: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+def count_matches(sales: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count the rows of ``sales`` by their number of matches in each table, without forming the matches.
 
     Both sides are reduced to a count per key, so a key that is frequent on both costs one row.
     """
+    sides = [sales.select(F.explode(F.lit(list(tables))).alias("table_name"), *JOIN_COLUMNS, F.lit(1).alias("sales"))]
+    for name, rows in tables.items():
+        sides.append(rows.select(F.lit(name).alias("table_name"), *JOIN_KEYS[name], F.lit(1).alias("table")))
+    # A row that counts on neither side gets every table listed, also if nothing was sold.
+    sides.append(sales.sparkSession.range(1).select(F.explode(F.lit(list(tables))).alias("table_name")))
 
-    def keyed(name: str) -> Column:
-        keys = JOIN_KEYS[name]
-        key = F.when(filled(*keys), F.concat_ws("|", *keys))
-        return F.struct(F.lit(name).alias("table_name"), key.alias("key"))
+    def joins_on(column: str) -> Column:
+        return F.col("table_name").isin([name for name, keys in JOIN_KEYS.items() if column in keys])
 
-    def counted(rows: DataFrame, names: list[str], side: str) -> DataFrame:
-        return rows.select(F.inline(F.array(*map(keyed, names))), F.lit(side).alias("side"))
-
-    every_table = sales.sparkSession.range(1).select(F.explode(F.lit(list(tables))), F.lit(None), F.lit("neither"))
-    sides = [counted(sales, list(tables), "sales"), *(counted(rows, [name], "table") for name, rows in tables.items())]
     per_key = (
-        reduce(DataFrame.union, [*sides, every_table])
-        .groupBy("table_name", "key")
-        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in ("sales", "table")))
+        union_all(sides)
+        .groupBy("table_name", *(F.when(joins_on(column), F.col(column)).alias(column) for column in JOIN_COLUMNS))
+        .agg(*(F.count(side).alias(side) for side in ("sales", "table")))
     )
-    has_key, matches = filled("key"), F.col("table")
+    has_key = reduce(and_, (filled(column) | ~joins_on(column) for column in JOIN_COLUMNS))
+    matches = F.col("table")
     return per_key.groupBy("table_name").agg(
         total("sales", ~has_key, "bigint").alias("null_key_rows"),
         total("sales", has_key & (matches == 0), "bigint").alias("orphan_rows"),

@@ -6,7 +6,8 @@ WITH deliveries AS (
 ), counted AS (
     SELECT unified_category, line_id, loaded_at, in_cy,
            in_py AND business_date + 364 IN (SELECT business_date FROM fiscal_calendar) AS aligned,
-           coalesce(sales_usd, 0) AS amount, count(*) AS times, count(*) - if(is_latest, count(*) // copies, 0) AS too_often
+           coalesce(sales_usd, 0) AS amount, count(*) AS times,
+           count(*) - if(is_latest, count(*) // copies, 0) AS too_often
     FROM scoped_lines
     JOIN deliveries USING (line_id, loaded_at)
     GROUP BY unified_category, line_id, loaded_at, in_cy, in_py, business_date, sales_usd, is_latest, copies

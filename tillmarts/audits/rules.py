@@ -44,7 +44,8 @@ def liquor_threshold_sensitivity(
     groups = Run(spark, source, settings).groups.where(is_liquor()).select(*LIQUOR_MEASURES)
     # A row without measures counts nowhere, but gets every rule listed even if no liquor was sold.
     groups = groups.unionByName(spark.range(0, 1, 1, 1).select(), allowMissingColumns=True)
-    listed = ", ".join(f"struct({', '.join(f'{value} AS {name}' for name, value in asdict(rule).items())})" for rule in rules)
+    fields = (", ".join(f"{value} AS {name}" for name, value in asdict(rule).items()) for rule in rules)
+    listed = ", ".join(f"struct({rule})" for rule in fields)
     rated = groups.selectExpr("*", f"explode(array({listed})) AS rule").select(
         "rule.*", "sales_cy", "sales_py", F.when(filled("sales_cy"), liquor_status(F.col("rule"))).alias("status")
     )

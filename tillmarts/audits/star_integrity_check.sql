@@ -17,10 +17,12 @@ WITH lookups AS (
             WHERE t.site_week_key = s.site_week_key AND t.unified_category = s.unified_category)
     FROM enriched_sales s
     UNION ALL
-    SELECT 'promotion', promotion_key IS NULL, (SELECT count(*) FROM promo_dim t WHERE t.promotion_key = s.promotion_key)
+    SELECT 'promotion', promotion_key IS NULL,
+           (SELECT count(*) FROM promo_dim t WHERE t.promotion_key = s.promotion_key)
     FROM enriched_sales s
 )
-SELECT table_name, count(*) FILTER (no_key) AS null_key_rows, count(*) FILTER (NOT no_key AND matches = 0) AS orphan_rows,
+SELECT table_name, count(*) FILTER (no_key) AS null_key_rows,
+       count(*) FILTER (NOT no_key AND matches = 0) AS orphan_rows,
        count(*) FILTER (matches = 1) AS single_rows, count(*) FILTER (matches > 1) AS ambiguous_rows,
        coalesce(sum(matches), 0)::BIGINT AS matched_pairs
 FROM (SELECT unnest(['product', 'site', 'date', 'site_week', 'promotion']) AS table_name)

@@ -45,7 +45,8 @@ def _refresh(args: Namespace) -> None:
 def _run(args: Namespace) -> None:
     """Run one job, and show or store its result."""
     job, source = JOBS[args.job], _source(args)
-    offered = {"settings": _settings(args), "destination": args.destination, "pace": Pace(args.files_per_batch, args.every)}
+    pace = Pace(args.files_per_batch, args.every)
+    offered = {"settings": _settings(args), "destination": args.destination, "pace": pace}
     options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     if args.destination and "destination" not in options:
         raise SystemExit(f"{args.job} keeps no tables of its own; store its result with --output")
@@ -84,7 +85,7 @@ def _upsert_lines(args: Namespace) -> None:
 def _parser() -> ArgumentParser:
     inputs = ArgumentParser(add_help=False)
     inputs.add_argument("--source", metavar="FOLDER", help="folder with <table>.parquet for each source table")
-    inputs.add_argument("--config", metavar="FILE", type=_read_config, default={}, help="TOML with [tables] and [rules]")
+    inputs.add_argument("--config", metavar="FILE", type=_read_config, default={}, help="TOML: [tables] and [rules]")
     inputs.add_argument("--run-date", metavar="YYYY-MM-DD", type=date.fromisoformat, help="default: today")
     stored = ArgumentParser(add_help=False)
     stored.add_argument("--destination", metavar="FOLDER", required=True, help="folder of the stored table")
@@ -140,7 +141,8 @@ def _source(args: Namespace) -> Source:
 
 
 def _settings(args: Namespace) -> Settings:
-    rules = {name: tuple(value) if isinstance(value, list) else value for name, value in args.config.get("rules", {}).items()}
+    configured = args.config.get("rules", {})
+    rules = {name: tuple(value) if isinstance(value, list) else value for name, value in configured.items()}
     liquor = LiquorRule(**rules.pop("liquor", {}))
     return Settings(args.run_date or date.today(), liquor=liquor, **rules)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillmarts.settings import LIQUOR, LiquorRule
+from tillmarts.settings import LIQUOR, WINE, LiquorRule
 
 # Statuses as the reports spell them.
 SAME_SITE = "Same Site"
@@ -18,6 +18,10 @@ def is_liquor() -> Column:
     return F.col("unified_category") == LIQUOR
 
 
+def is_wine() -> Column:
+    return F.col("unified_category") == WINE
+
+
 def units_status(units_cy: str = "units_cy", units_py: str = "units_py") -> Column:
     """Status by net units. Whatever is not known to have sold this year is 'PY Only'."""
     unproven = F.isnull(units_cy) | F.isnull(units_py) | (F.col(units_cy) == 0)

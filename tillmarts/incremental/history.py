@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 from tillmarts.functions.lines import delivery_order, filled
 from tillmarts.operators.sites import SITE_COLUMNS
 from tillmarts.plans.run import Run
-from tillmarts.plans.star import Star
+from tillmarts.plans.star import site_snapshots
 from tillmarts.settings import PINNED, Settings
 from tillmarts.sources.reader import Source, read_lines
 from tillmarts.sources.tables import Location, PartitionedTable, open_folder
 
 SITE_ATTRIBUTES = ["business_unit", "region", "market", "latitude", "longitude"]
-PRODUCT_ATTRIBUTES = ["upc", "item_desc", "brand", "manufacturer", "size_desc", "unified_category", "unified_sub_category"]
+PRODUCT_ATTRIBUTES = [
+    "upc",
+    "item_desc",
+    "brand",
+    "manufacturer",
+    "size_desc",
+    "unified_category",
+    "unified_sub_category",
+]
 
 
 def site_dim_changes(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
@@ -23,7 +31,7 @@ def site_dim_changes(spark: SparkSession, source: Source, settings: Settings = P
     def status_of(run: Settings) -> Column:
         return F.max(F.when(F.col("run_date") == run.run_date, F.col("same_site")))
 
-    both_runs = Star(Run(spark, source, settings, extra_weeks=1)).site_units()
+    both_runs = site_snapshots(Run(spark, source, settings, extra_weeks=1))
     compared = both_runs.groupBy(*SITE_COLUMNS, "franchise_flag").agg(
         status_of(settings.weeks_earlier(1)).alias("old_status"), status_of(settings).alias("new_status")
     )
@@ -40,7 +48,7 @@ def site_status_backfill(
 
     All snapshots come from one pass over the lines. Each replaces only the partition of its run date.
     """
-    snapshots = Star(Run(spark, source, settings, extra_weeks=weeks - 1)).site_units().drop("units_cy", "units_py")
+    snapshots = site_snapshots(Run(spark, source, settings, extra_weeks=weeks - 1))
     run_dates = {str(settings.weeks_earlier(back).run_date) for back in range(weeks)}
     schema = ", ".join(f"{name} {kind}" for name, kind in snapshots.dtypes)
     history = PartitionedTable(open_folder(spark, destination), "site_history", schema, "run_date")
@@ -79,7 +87,10 @@ def product_current_record(spark: SparkSession, source: Source) -> DataFrame:
         read_lines(spark, source)
         .where(filled("product_key"))
         .groupBy("product_key", *PRODUCT_ATTRIBUTES)
-        .agg(F.min("business_date").alias("first_sold"), F.max(F.struct("business_date", delivery_order())).alias("last"))
+        .agg(
+            F.min("business_date").alias("first_sold"),
+            F.max(F.struct("business_date", delivery_order())).alias("last"),
+        )
         .withColumns(cleaned)
     )
     return variants.groupBy("product_key").agg(

@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmarts.functions.dates import utc_date
+from tillmarts.primitives.frames import union_all
+from tillmarts.primitives.lookups import set_apart
+from tillmarts.primitives.ranking import first_rows
 from tillmarts.sources.schemas import line_columns
+from tillmarts.sources.scratch import stage
 from tillmarts.sources.tables import Location, PartitionedTable, open_folder
 
 SCHEMA = f"{line_columns()}, first_loaded_at timestamp, stored_under date"
+# What a line keeps when a later delivery replaces it.
+PLACE = ["first_loaded_at", "stored_under"]
 
 
 class LatestLines:
@@ -27,26 +33,37 @@ class LatestLines:
         return self._table.read().drop("stored_under")
 
     def upsert(self, lines: DataFrame) -> None:
-        """Apply a batch of deliveries. The order of batches doesn't matter, nor does applying one twice."""
-        ((lowest, highest),) = lines.select(F.min("line_id"), F.max("line_id")).collect()
-        if lowest is None:
+        """Apply a batch of deliveries. The order of batches doesn't matter, nor does applying one twice.
+
+        Ids are shuffled to find the few lines that came more than once. All other rows are written as they are.
+        """
+        period = F.trunc(utc_date("loaded_at"), self._period)
+        lines = lines.withColumns({"first_loaded_at": F.col("loaded_at"), "stored_under": period})
+        extent = lines.select(F.collect_set("stored_under").cast("array<string>"), F.min("line_id"), F.max("line_id"))
+        ((periods, lowest, highest),) = extent.collect()
+        if not periods:
             return
-        latest = _latest(lines.withColumn("first_loaded_at", F.col("loaded_at")))
-        # Only the ids of stored lines are read here, and only from files whose range overlaps the batch's.
-        known = self._table.read().where(F.col("line_id").between(lowest, highest)).select("line_id", "stored_under")
-        partition = F.coalesce("stored_under", F.trunc(utc_date("first_loaded_at"), self._period))
-        self._table.merge(latest.join(known, "line_id", "left").withColumn("stored_under", partition), _combine)
 
+        stored = self._table.read()
+        repeated = stage(_places_of_repeats(lines, stored.where(F.col("line_id").between(lowest, highest))))
+        touched = stored.where(self._table.within({*periods, *self._table.partitions_of(repeated)}))
+        contenders, others = set_apart(touched.unionByName(lines), repeated, ["line_id"])
 
-def _combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return _latest(stored.unionByName(batch))
+        places = repeated.select("line_id", F.struct(*PLACE).alias("place"))
+        latest = first_rows(contenders, ["line_id"], [F.desc("loaded_at")]).join(places, "line_id", "left")
+        placed = latest.withColumns({name: F.coalesce(f"place.{name}", name) for name in PLACE})
+        self._table.replace(placed, in_place=others)
 
 
-def _latest(deliveries: DataFrame) -> DataFrame:
-    """An aggregate rather than a window, so that a line with very many copies shrinks before the shuffle."""
-    others = [column for column in deliveries.columns if column not in ("line_id", "first_loaded_at")]
+def _places_of_repeats(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``PLACE`` of each line that occurs more than once in the two frames. A stored line keeps its partition."""
     return (
-        deliveries.groupBy("line_id")
-        .agg(F.max_by(F.struct(*others), "loaded_at").alias("row"), F.min("first_loaded_at").alias("first_loaded_at"))
-        .select("line_id", "row.*", "first_loaded_at")
+        union_all([lines, stored.withColumnRenamed("stored_under", "kept_under")])
+        .groupBy("line_id")
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.min("first_loaded_at").alias("first_loaded_at"),
+            F.coalesce(F.min("kept_under"), F.min("stored_under")).alias("stored_under"),
+        )
+        .where(F.col("deliveries") > 1)
     )

@@ -1,6 +1,7 @@
 -- uses: site_dim, site_dim_1_week_back
 SELECT * EXCLUDE (franchise_flag, old_status, new_status),
-       CASE WHEN old_status IS NULL THEN 'insert' WHEN new_status IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+       CASE WHEN old_status IS NULL THEN 'insert' WHEN new_status IS NULL THEN 'delete' ELSE 'update' END
+           AS change_type,
        old_status, new_status, franchise_flag
 FROM (
     SELECT * EXCLUDE (same_site, is_new),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillmarts.functions.lines import filled
 from tillmarts.models.training import cluster_sites
 from tillmarts.primitives.lookups import join_lookup
-from tillmarts.primitives.ranking import running_sums, top_rows
+from tillmarts.primitives.ranking import first_rows, running_sums, top_rows
 from tillmarts.settings import PINNED, RECENT_DAYS, Settings
 from tillmarts.sources.reader import Source, read_lines
 from tillmarts.sources.scratch import stage
@@ -24,7 +24,9 @@ OLD_LINE_WEIGHT = 0.1
 RANKING = ["peer_group", "category"]
 
 
-def assortment_recommendations(spark: SparkSession, source: Source, settings: Settings = PINNED, picks: int = 10) -> DataFrame:
+def assortment_recommendations(
+    spark: SparkSession, source: Source, settings: Settings = PINNED, picks: int = 10
+) -> DataFrame:
     """Recommend items that each site had not sold 13 weeks ago, and show whether it has ``sold_later``.
 
     Sites are grouped by the range they carry. An item scores by the number of the site's peers that
@@ -56,8 +58,9 @@ def assortment_recommendations(spark: SparkSession, source: Source, settings: Se
 def _with_peers_and_category(listings: DataFrame) -> DataFrame:
     """One staged row per site and item, with the site's ``peer_group`` and the item's most frequent ``category``."""
     spellings = listings.groupBy("product_key", "category").agg(F.sum("lines").alias("lines"))
-    categories = top_rows(spellings, ["product_key"], [F.desc("lines"), "category"], 1, "choice").select("product_key", "category")
-    known = listings.groupBy("site_number", "product_key").agg(*(F.sum(name).alias(name) for name in ("lines", "recent_lines")))
+    categories = first_rows(spellings, ["product_key"], [F.desc("lines"), "category"]).drop("lines")
+    line_sums = (F.sum(name).alias(name) for name in ("lines", "recent_lines"))
+    known = listings.groupBy("site_number", "product_key").agg(*line_sums)
     return stage(join_lookup(join_lookup(known, categories, ["product_key"]), _peer_groups(listings), ["site_number"]))
 
 
@@ -81,7 +84,12 @@ def _score_offers(known: DataFrame, picks: int) -> DataFrame:
     line_sums = [F.sum(name).alias(name) for name in ("lines", "recent_lines")]
     items = per_ranking("product_key", F.count_if(F.col("recent_lines") > 0).alias("sellers"), *line_sums)
     rankings = running_sums(
-        items, RANKING, [F.desc("sellers"), "product_key"], place=F.lit(1), all=F.col("lines"), recent=F.col("recent_lines")
+        items,
+        RANKING,
+        [F.desc("sellers"), "product_key"],
+        place=F.lit(1),
+        all=F.col("lines"),
+        recent=F.col("recent_lines"),
     )
     rankings = rankings.where(F.col("sellers") > 0).select(
         *RANKING, "place", "product_key", "sellers", appetite("all_total", "recent_total").alias("peers_appetite")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillmarts.functions.amounts import ratio, total
 from tillmarts.functions.lines import filled
 from tillmarts.primitives.lookups import join_lookup
-from tillmarts.primitives.ranking import top_rows
+from tillmarts.primitives.ranking import first_rows
 from tillmarts.primitives.spans import span_terms
 from tillmarts.reports.promotions import COMPARISON_DAYS, SPANS, comparison_spans, promotion_runs
 from tillmarts.sources.reader import Source, read_lines
@@ -89,7 +89,7 @@ def _item_days(lines: DataFrame) -> DataFrame:
         )
     )
     spellings = days.groupBy(*ITEM).agg(F.sum("lines").alias("lines"))
-    usual = top_rows(spellings, ["product_key"], [F.desc("lines"), *ITEM], 1, "choice").select(*ITEM)
+    usual = first_rows(spellings, ["product_key"], [F.desc("lines"), *ITEM]).select(*ITEM)
     return stage(join_lookup(days.drop(*ITEM[:-1], "lines"), stage(usual), ["product_key"], "inner"))
 
 

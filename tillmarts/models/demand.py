@@ -52,7 +52,8 @@ def seasonal_index_fit(spark: SparkSession, source: Source, iterations: int = 10
     )
 
     indexes = calendars.select("unified_category", F.array_repeat(F.lit(1.0), F.size("weeks")).alias("index"))
-    level = F.col("site_sales") / F.aggregate("cells", F.lit(0.0), lambda summed, cell: summed + F.get("index", cell.slot))
+    own_indexes = F.aggregate("cells", F.lit(0.0), lambda summed, cell: summed + F.get("index", cell.slot))
+    level = F.col("site_sales") / own_indexes
     for _ in range(iterations):
         indexes = stage(
             join_lookup(sites, indexes, category, "inner", spread_by=["site_number"], small=small)
@@ -71,7 +72,9 @@ def seasonal_index_fit(spark: SparkSession, source: Source, iterations: int = 10
     )
 
 
-def weekly_sales_forecast(spark: SparkSession, source: Source, settings: Settings = PINNED, weeks: int = 4) -> DataFrame:
+def weekly_sales_forecast(
+    spark: SparkSession, source: Source, settings: Settings = PINNED, weeks: int = 4
+) -> DataFrame:
     """Forecast the last ``weeks`` whole weeks per site and category from what came before, beside what happened.
 
     The forecast is a median of recent weeks in which newer weeks weigh more. Weekly sales of one site
@@ -100,7 +103,8 @@ def weekly_sales_forecast(spark: SparkSession, source: Source, settings: Setting
         return F.zeroifnull(F.try_element_at("sales", week_age)).cast(MONEY)
 
     def weighted(week_age: Column) -> Column:
-        return F.struct(sales_at(week_age).cast("double").alias("value"), F.pow(FORECAST_DECAY, week_age).alias("weight"))
+        weight = F.pow(FORECAST_DECAY, week_age)
+        return F.struct(sales_at(week_age).cast("double").alias("value"), weight.alias("weight"))
 
     past = F.transform(F.sequence(F.lit(0), F.lit(FORECAST_MEMORY - 1)), weighted)
     median = _weighted_median(past, sum(FORECAST_DECAY**back for back in range(FORECAST_MEMORY)))
@@ -123,7 +127,8 @@ def _weighted_median(entries: Column, total_weight: float) -> Column:
         further = F.struct(entry.value.alias("value"), (reached.weight + entry.weight).alias("weight"))
         return F.when(reached.weight < total_weight / 2, further).otherwise(reached)
 
-    return F.aggregate(F.sort_array(entries), F.struct(F.lit(0.0).alias("value"), F.lit(0.0).alias("weight")), step).value
+    start = F.struct(F.lit(0.0).alias("value"), F.lit(0.0).alias("weight"))
+    return F.aggregate(F.sort_array(entries), start, step).value
 
 
 def price_elasticity(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmarts.functions.amounts import MONEY, total
@@ -66,7 +66,8 @@ def _wine_sites(lines: DataFrame, settings: Settings) -> DataFrame:
             total("sales", ~F.col("is_wine")).alias("other_sales"),
         )
         .where((F.col("wine_sales") > 0) & (F.col("other_sales") > 0))
-        .withColumns({"size_band": F.floor(F.log2("other_sales")), "outcome": F.log("wine_sales") - F.log("other_sales")})
+        .withColumn("size_band", F.floor(F.log2("other_sales")))
+        .withColumn("outcome", F.log("wine_sales") - F.log("other_sales"))
     )
 
 
@@ -78,7 +79,8 @@ def _log_effects(sites: DataFrame) -> dict[str, tuple[float, float]]:
     variables = [F.col(name).cast("double") for name in [*FIXTURES, "outcome"]]
     pairs = list(combinations_with_replacement(range(len(variables)), 2))
     bands = sites.groupBy("country", "size_band").agg(
-        (F.count("*") - 1).alias("freedom"), *(F.regr_sxy(variables[i], variables[j]).alias(f"s{i}{j}") for i, j in pairs)
+        (F.count("*") - 1).alias("freedom"),
+        *(F.regr_sxy(variables[i], variables[j]).alias(f"s{i}{j}") for i, j in pairs),
     )
     ((freedom, *sums),) = bands.select(*(total(name, data_type="double") for name in bands.columns[2:])).collect()
     scatter = np.zeros((len(variables), len(variables)))

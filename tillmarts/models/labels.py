@@ -26,7 +26,8 @@ def sub_category_imputation(spark: SparkSession, source: Source, settings: Setti
     items = stage(_items(read_lines(spark, source), settings).withColumn("item", F.monotonically_increasing_id()))
     # The empty word is in every item, and so stands for the category's most common sub-category.
     words = F.array_distinct(F.array_append(F.split(F.lower("item_desc"), r"[^\p{L}\p{N}]+"), ""))
-    clues = items.select("item", "unified_category", F.col("known_sub_category").alias("label"), F.explode(words).alias("word"))
+    label = F.col("known_sub_category").alias("label")
+    clues = items.select("item", "unified_category", label, F.explode(words).alias("word"))
 
     # Leaving one item out can only hand the lead to the runner-up, so two labels per word are enough.
     counts = stage(clues.where(filled("label")).groupBy(*CLUE, "label").count())
@@ -39,7 +40,8 @@ def sub_category_imputation(spark: SparkSession, source: Source, settings: Setti
     support = without_own("count", F.equal_null("label", "candidate"))
     reliability = support / (without_own("labelled", filled("label")) + 1)
     votes = join_lookup(clues, evidence, CLUE, "inner").where(support > 0)
-    predictions = votes.groupBy("item").agg(F.min(F.struct(-reliability, "candidate")).candidate.alias("predicted_sub_category"))
+    best = F.min(F.struct(-reliability, "candidate")).candidate
+    predictions = votes.groupBy("item").agg(best.alias("predicted_sub_category"))
     return items.join(predictions, "item", "left").drop("item")
 
 

@@ -74,7 +74,8 @@ def _fit_risk(lessons: DataFrame) -> Column:
         return F.pow(0.5, "quarter")
 
     inputs = [F.log1p(feature) for feature in FEATURES]
-    labelled = lessons.withColumns({"features": array_to_vector(F.array(*inputs)), "label": F.col("lapsed").cast("double")})
+    features = array_to_vector(F.array(*inputs))
+    labelled = lessons.withColumns({"features": features, "label": F.col("lapsed").cast("double")})
     with training_set(labelled, count, "site_number", "unified_category", "lag") as training:
         model = LogisticRegression(regParam=0.003).fit(training)
     # The last digits depend on the order in which tasks finish.

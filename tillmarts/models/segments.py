@@ -37,4 +37,5 @@ def site_segments(spark: SparkSession, source: Source, settings: Settings = PINN
     centres = assigned.groupBy("segment").agg(F.array(*(F.avg(F.get("shares", i)) for i in dimensions)).alias("centre"))
     distance = F.sqrt(sum((F.get("shares", i) - F.get("centre", i)) ** 2 for i in dimensions))
     # One row per segment.
-    return assigned.join(F.broadcast(centres), "segment").select("site_number", "total_sales", "segment", distance.alias("distance"))
+    centred = assigned.join(F.broadcast(centres), "segment")
+    return centred.select("site_number", "total_sales", "segment", distance.alias("distance"))

@@ -43,7 +43,9 @@ def cluster_sites(sites: DataFrame, name: str, clusters: int, starts: int = 1, *
     with training_set(points, count, "site") as training:
 
         def fit(seed: int) -> KMeansModel:
-            learner = KMeans(k=clusters, initSteps=clusters, seed=seed, weightCol="sites", predictionCol=name, **options)
+            learner = KMeans(
+                k=clusters, initSteps=clusters, seed=seed, weightCol="sites", predictionCol=name, **options
+            )
             return learner.fit(training)
 
         models = concurrently(sites.sparkSession, fit, range(starts))

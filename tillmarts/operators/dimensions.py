@@ -1,8 +1,4 @@
-"""The product, date and promotion tables: the distinct variants found in reportable sales.
-
-Each function takes matchable sales, or any summary of them that has kept the function's ``*_INPUT``
-columns and the liquor keys, together with the excluded keys.
-"""
+"""The product and date tables, from the distinct items and weeks of reportable sales."""
 
 from __future__ import annotations
 
@@ -10,10 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmarts.functions.labels import reporting_brand, year_week_label
-from tillmarts.operators.calendar import WEEK_LABELS
 from tillmarts.operators.enrichment import with_brand_group
-from tillmarts.operators.same_site import reportable
-from tillmarts.operators.years import PROMOTION_KEYS
 
 # Columns of the product table, and the type in which it shows package sizes.
 PRODUCT_COLUMNS = [
@@ -31,29 +24,21 @@ PRODUCT_COLUMNS = [
 ]
 PACKAGE_TYPE = "decimal(9,2)"
 
+# What it takes of sales to make those columns.
 PRODUCT_INPUT = ["country", *(column for column in PRODUCT_COLUMNS if column != "brand_group")]
-DATE_INPUT = WEEK_LABELS
-PROMOTION_INPUT = PROMOTION_KEYS
 
 
-def product_table(sales: DataFrame, excluded: DataFrame, brand_mapping: DataFrame) -> DataFrame:
+def product_table(items: DataFrame, brand_mapping: DataFrame) -> DataFrame:
     """Item variants with their brand groups.
 
     Variants are told apart by the exact package size, so two that round alike both stay. A size too
     large for the table's type becomes null.
     """
-    items = with_brand_group(
-        reportable(sales, excluded, PRODUCT_INPUT).withColumn("brand_desc", reporting_brand()), brand_mapping
-    )
-    variants = items.select(*PRODUCT_COLUMNS).distinct()
+    grouped = with_brand_group(items.withColumn("brand_desc", reporting_brand()), brand_mapping)
+    variants = grouped.select(*PRODUCT_COLUMNS).distinct()
     return variants.withColumn("package_qty", F.col("package_qty").try_cast(PACKAGE_TYPE))
 
 
-def date_table(sales: DataFrame, excluded: DataFrame) -> DataFrame:
+def date_table(weeks: DataFrame) -> DataFrame:
     """Weeks with their labels. A week on which lines and calendar disagree has several rows."""
-    return reportable(sales, excluded, DATE_INPUT).distinct().withColumn("fiscal_year_week", year_week_label())
-
-
-def promotion_table(sales: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Promotion variants. Unpromoted sales give one row of nulls."""
-    return reportable(sales, excluded, PROMOTION_INPUT).distinct()
+    return weeks.withColumn("fiscal_year_week", year_week_label())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmarts.functions.labels import site_week_key, year_week_label
+from tillmarts.operators.measures import UNITS, minor
 from tillmarts.operators.same_site import MATCH_KEYS
 from tillmarts.primitives.lookups import fits_in_broadcast, join_lookup
 
@@ -31,17 +32,22 @@ def with_brand_group(rows: DataFrame, brand_mapping: DataFrame) -> DataFrame:
     return join_lookup(rows, brand_groups(brand_mapping), BRAND_KEYS).fillna({"brand_group": OTHER_BRANDS})
 
 
-def with_brand_copies(lines: DataFrame, brand_mapping: DataFrame) -> DataFrame:
-    """Add ``brand_copies``, the number of rows that ``with_brand_group`` would make of each line."""
-    copies = brand_groups(brand_mapping).groupBy(*BRAND_KEYS).agg(F.count("*").alias("brand_copies"))
-    counted = join_lookup(lines, copies, BRAND_KEYS, spread_by=["line_id"], small=fits_in_broadcast(brand_mapping))
-    return counted.fillna({"brand_copies": 1})
+def weigh_by_brand_rows(sales: DataFrame, brand_mapping: DataFrame) -> DataFrame:
+    """Multiply each line's units by the number of rows that ``with_brand_group`` would make of it.
+
+    Only the brands that the mapping repeats are looked up.
+    """
+    repeated = brand_groups(brand_mapping).groupBy(*BRAND_KEYS).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    counted = join_lookup(sales, repeated, BRAND_KEYS, spread_by=["line_id"], small=fits_in_broadcast(brand_mapping))
+    weighed = {minor(name): F.expr(f"{minor(name)} * coalesce(_rows, 1)") for name in UNITS}
+    return counted.withColumns(weighed).drop("_rows")
 
 
 def with_fixture_flags(sites: DataFrame, site_fixtures: DataFrame) -> DataFrame:
     """Add each of ``FIXTURES`` to one row per site: true if any of its rows says 'yes' or 'y', in any case."""
     ticked = (F.bool_or(F.col(fixture).rlike(r"\A *(?i:y|yes) *\z")).alias(fixture) for fixture in FIXTURES)
-    return sites.join(site_fixtures.groupBy("site_number").agg(*ticked), "site_number", "left").fillna(False, FIXTURES)
+    flags = site_fixtures.groupBy("site_number").agg(*ticked)
+    return sites.join(flags, "site_number", "left").fillna(False, FIXTURES)
 
 
 def enrich(fact: DataFrame, statuses: DataFrame, brand_mapping: DataFrame, site_fixtures: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 On lines a measure is held as whole cents or thousandths, in a column called ``<measure>_minor``.
 Integer sums are just as exact, and spare the stage that reads every line about a third of its time.
-The sums come out as decimals under the measure's own name.
+They reach 9 * 10**15 whole units per group, beyond which Spark's ANSI mode fails the job. The sums
+come out as decimals under the measure's own name.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +31,11 @@ def minor(measure: str) -> str:
 
 
 def to_minor(measure: str, column: str) -> Column:
-    return (F.col(column) * 10 ** _DECIMAL_PLACES[measure]).cast("bigint")
+    return F.expr(f"bigint(`{column}` * {10 ** _DECIMAL_PLACES[measure]})")
 
 
 def from_minor(measure: str, value: Column) -> Column:
-    places = _DECIMAL_PLACES[measure]
-    return (value * Decimal(1).scaleb(-places)).cast(_sum_type(measure)) if places else value
+    return (value * F.expr(_minor_unit(measure))).cast(_sum_type(measure))
 
 
 def measure_columns(measures: Sequence[str]) -> str:
@@ -46,18 +45,32 @@ def measure_columns(measures: Sequence[str]) -> str:
 
 def minor_sums(measures: Sequence[str]) -> list[Column]:
     """Sums that stay in minor units, for summaries that are summed further like lines."""
-    return [F.sum(minor(measure)).alias(minor(measure)) for measure in measures]
+    return [F.expr(f"sum({minor(name)}) AS {minor(name)}") for name in measures]
+
+
+def measure_totals(measures: Sequence[str]) -> list[Column]:
+    """Sums under the measures' own names, with nulls as 0."""
+    return [_in_whole_units(name, f"coalesce(sum({minor(name)}), 0)") for name in measures]
 
 
 def sum_by(sales: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """The measures per ``keys``. A sum of only nulls is null."""
-    return sales.groupBy(*keys).agg(*(from_minor(name, F.sum(minor(name))).alias(name) for name in measures))
+    return sales.groupBy(*keys).agg(*(_in_whole_units(name, f"sum({minor(name)})") for name in measures))
 
 
 def total_by(sales: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """The measures per ``keys``, with nulls as 0."""
-    totals = (from_minor(name, F.coalesce(F.sum(minor(name)), F.lit(0))).alias(name) for name in measures)
-    return sales.groupBy(*keys).agg(*totals)
+    return sales.groupBy(*keys).agg(*measure_totals(measures))
+
+
+def _in_whole_units(measure: str, summed: str) -> Column:
+    return F.expr(f"CAST({summed} * {_minor_unit(measure)} AS {_sum_type(measure)}) AS {measure}")
+
+
+def _minor_unit(measure: str) -> str:
+    """The SQL literal 1, 0.01 or 0.001."""
+    places = _DECIMAL_PLACES[measure]
+    return f"{10**-places:.{places}f}"
 
 
 def _sum_type(measure: str) -> str:

@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 
 from tillmarts.functions.lines import filled
 from tillmarts.functions.status import EXCLUDED, is_liquor, liquor_status, units_status
-from tillmarts.operators.measures import LIQUOR_MEASURES, SALES, STATUS_MEASURES, from_minor, minor, total_by
+from tillmarts.operators.measures import (
+    LIQUOR_MEASURES,
+    SALES,
+    STATUS_MEASURES,
+    from_minor,
+    measure_totals,
+    minor,
+    total_by,
+)
 from tillmarts.settings import LiquorRule
 
 GROUP_KEYS = ["site_number", "week_end_date", "unified_category", "unified_sub_category"]
 MATCH_KEYS = ["site_number", "week_end_date", "unified_sub_category"]
 
-# The match keys of a liquor row, and null on all other rows, which no status can exclude.
-LIQUOR_KEYS = [f"liquor_{key}" for key in MATCH_KEYS]
-
 
 def with_touch_button_sales(sales: DataFrame, marker: str) -> DataFrame:
     """Add each year's sales once more for items that were rung up on a generic key, null for others."""
@@ -56,38 +61,23 @@ def rated_groups(groups: DataFrame, rule: LiquorRule) -> DataFrame:
 
 
 def matchable(sales: DataFrame) -> DataFrame:
-    """The sales whose keys can match a status at all, with ``LIQUOR_KEYS`` added."""
-    liquor_keys = {name: F.when(is_liquor(), F.col(key)) for name, key in zip(LIQUOR_KEYS, MATCH_KEYS)}
-    return sales.where(filled(*MATCH_KEYS)).withColumns(liquor_keys)
+    """The sales whose keys can match a status at all."""
+    return sales.where(filled(*MATCH_KEYS))
 
 
 def excluded_keys(sales: DataFrame, rule: LiquorRule) -> DataFrame:
     """The match keys without any status: only liquor was sold, and it counts in neither year."""
-    amounts = (from_minor(name, F.zeroifnull(F.sum(minor(name)))).alias(name) for name in LIQUOR_MEASURES)
-    summed = sales.groupBy(*MATCH_KEYS).agg(F.bool_and(is_liquor()).alias("only_liquor"), *amounts)
+    summed = matchable(sales).groupBy(*MATCH_KEYS)
+    summed = summed.agg(F.bool_and(is_liquor()).alias("only_liquor"), *measure_totals(LIQUOR_MEASURES))
     return summed.where(F.col("only_liquor") & (liquor_status(rule) == EXCLUDED)).select(*MATCH_KEYS)
 
 
-def reportable(sales: DataFrame, excluded: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The values that ``columns`` take in the reportable part of matchable sales, possibly repeated.
-
-    Only liquor can be excluded, so all other rows collapse to their distinct values before the shuffle
-    rather than being carried through it for every site and week.
-    """
-    variants = sales.select(*columns, *LIQUOR_KEYS).distinct()
-    # Rows with null keys match nothing; a stand-in site keeps them from all going to one partition.
-    site = LIQUOR_KEYS[0]
-    spread = variants.withColumn(site, F.coalesce(site, F.xxhash64(*columns)))
-    return spread.join(excluded.toDF(*LIQUOR_KEYS), LIQUOR_KEYS, "left_anti").select(*columns)
-
-
-def with_status_count(cells: DataFrame, rule: LiquorRule, apart: Sequence[str] = ()) -> DataFrame:
+def with_status_count(cells: DataFrame, rule: LiquorRule, keys: Sequence[str]) -> DataFrame:
     """Add ``status_count``, the number of statuses that match each row.
 
-    ``cells`` are matchable sales summed to a few rows per group. Rows that differ in ``apart`` are
-    rated separately.
+    ``cells`` are sales summed to a few rows per group, and ``keys`` the columns that hold their match keys.
     """
-    same_keys = Window.partitionBy(*apart, *MATCH_KEYS)
+    same_keys = Window.partitionBy(*keys)
     liquor = {
         name: from_minor(name, F.sum(F.when(is_liquor(), F.zeroifnull(minor(name)))).over(same_keys))
         for name in LIQUOR_MEASURES

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmarts.functions.status import units_status
+from tillmarts.functions.status import is_wine, units_status
 from tillmarts.operators.enrichment import FIXTURE_DEFAULTS
 from tillmarts.operators.franchise import Franchises
 from tillmarts.operators.measures import STATUS_MEASURES, UNITS, from_minor, minor, minor_sums
 from tillmarts.operators.same_site import MATCH_KEYS, with_status_count
 from tillmarts.operators.years import SITE_KEYS
-from tillmarts.settings import RECENT_DAYS, WINE, YEAR_DAYS, Settings
+from tillmarts.settings import RECENT_DAYS, YEAR_DAYS, Settings
 
 # Columns that identify a row of the site table.
 SITE_COLUMNS = [
@@ -35,63 +35,74 @@ SITE_COLUMNS = [
     "unified_category",
 ]
 
-CELL_KEYS = [*SITE_KEYS, "week_end_date", "unified_category", "unified_sub_category", "brand_copies"]
 
+def is_recent(settings: Settings, extra_weeks: int = 0) -> Column:
+    """Whether a row's week ends in the last 13 weeks of this run, or of one up to ``extra_weeks`` before it."""
+    return F.col("week_end_date").between(settings.weeks_earlier(extra_weeks).recent_start, settings.run_date)
 
-def site_cells(sales: DataFrame, settings: Settings, extra_weeks: int = 0) -> DataFrame:
-    """Sum matchable sales with brand copies to ``CELL_KEYS``, once per ``run_date`` that reports them.
 
-    With ``extra_weeks``, the sales must be aligned over that many earlier weekly runs. A line counts
-    in an unbroken range of runs, so lines are summed per range and repeated only after the shuffle.
-    """
-    run_date = F.lit(settings.run_date)
-    if not extra_weeks:
-        return sales.groupBy(*CELL_KEYS).agg(*minor_sums(STATUS_MEASURES)).withColumn("run_date", run_date)
+def judged_site(settings: Settings) -> Column:
+    """The site and category that a sale counts for, if any: wine counts all year, the rest only lately."""
+    return F.when(is_wine() | is_recent(settings), F.struct(*SITE_KEYS, "unified_category"))
+
+
+def units_by_run(sales: DataFrame, contested: Column, settings: Settings, extra_weeks: int) -> DataFrame:
+    """The judged units per site and category for each ``run_date``: this one and some weekly ones before it.
 
+    ``sales`` are matchable and aligned over all those runs. A line counts in an unbroken range of runs, so
+    lines are summed and rated per range, and repeated per run only for the last sum.
+    """
+    # Runs are numbered by how many weeks they lie back. A range holds its start but not its stop.
     age = F.datediff(F.lit(settings.cy_end), "report_date")
-    runs = {
-        "newest_run": F.greatest(F.ceil((age - YEAR_DAYS) / 7), F.lit(0)),
-        "oldest_run": F.least(F.floor(age / 7), F.lit(extra_weeks)),
-    }
+    cells = sales.groupBy(
+        "site_number",
+        "week_end_date",
+        F.when(contested, F.col("unified_sub_category")).alias("unified_sub_category"),
+        "unified_category",
+        F.struct(*SITE_KEYS).alias("site"),
+        F.greatest(F.ceil((age - YEAR_DAYS) / 7), F.lit(0)).cast("int").alias("start"),
+        (F.least(F.floor(age / 7), F.lit(extra_weeks)) + 1).cast("int").alias("stop"),
+    ).agg(*minor_sums(STATUS_MEASURES))
+
+    statuses = F.when(F.isnull("unified_sub_category"), 1).otherwise(F.col("status_count"))
     return (
-        sales.withColumns(runs)
-        .groupBy(*CELL_KEYS, *runs)
-        .agg(*minor_sums(STATUS_MEASURES))
-        .withColumn("beside_wine", F.bool_or(_is_wine()).over(Window.partitionBy(*MATCH_KEYS)))
-        .withColumn("weeks_back", F.explode(F.sequence(*runs)))
-        .withColumn("run_date", F.date_sub(run_date, (7 * F.col("weeks_back")).cast("int")))
-        # Older weeks matter only where they decide how many statuses match a wine row.
-        .where(F.col("beside_wine") | _is_recent())
-        .select("run_date", *CELL_KEYS, *map(minor, STATUS_MEASURES))
+        with_status_count(_cut_ranges(cells), settings.liquor, [*MATCH_KEYS, "start"])
+        .where(statuses > 0)
+        # Shuffled while there are a few rows per week, not yet one for each run as well.
+        .repartition("site", "unified_category")
+        .withColumn("weeks_back", F.explode(F.sequence("start", F.col("stop") - 1)))
+        .withColumn("run_date", F.date_sub(F.lit(settings.run_date), 7 * F.col("weeks_back")))
+        .where(is_wine() | F.datediff("run_date", "week_end_date").between(0, RECENT_DAYS))
+        .groupBy("site", "unified_category", "run_date")
+        .agg(*(F.sum(F.col(minor(name)) * statuses).alias(minor(name)) for name in UNITS))
+        .select("run_date", "site.*", "unified_category", *map(minor, UNITS))
     )
 
 
-def site_statuses(cells: DataFrame, site_fixtures: DataFrame, franchises: Franchises, settings: Settings) -> DataFrame:
-    """The site table of each ``run_date`` in ``cells``, with the units behind each status.
+def _cut_ranges(cells: DataFrame) -> DataFrame:
+    """Cut each cell's range wherever that of another cell with its match keys starts or stops.
 
-    Wine is judged over the whole year and every other category over the last 13 weeks.
+    Ranges with equal keys are then either equal or apart, so each has one status count.
     """
-    counted = with_status_count(cells, settings.liquor, apart=["run_date"])
-    judged = counted.where((F.col("status_count") > 0) & (_is_wine() | _is_recent()))
-    copies = F.col("status_count") * F.col("brand_copies")
-    units = judged.groupBy("run_date", *SITE_KEYS, "unified_category").agg(
-        *(F.sum(F.col(minor(measure)) * copies).alias(measure) for measure in UNITS)
+    same_keys = Window.partitionBy(*MATCH_KEYS)
+    cuts = F.sort_array(F.array_union(*(F.collect_set(end).over(same_keys) for end in ("start", "stop"))))
+    first, after_last = (F.array_position("cuts", F.col(end)).cast("int") for end in ("start", "stop"))
+    return (
+        cells.withColumn("cuts", cuts)
+        .withColumn("piece", F.explode(F.sequence(first, after_last - 1)))
+        .withColumns({"start": F.get("cuts", F.col("piece") - 1), "stop": F.get("cuts", "piece")})
+        .drop("cuts", "piece")
     )
 
+
+def site_statuses(units: DataFrame, site_fixtures: DataFrame, franchises: Franchises) -> DataFrame:
+    """The site table with the units behind each status, from the judged ``units`` of each ``run_date``."""
     layouts = site_fixtures.fillna(FIXTURE_DEFAULTS).groupBy("site_number", *FIXTURE_DEFAULTS).count()
     fitted = units.join(layouts, "site_number", "left").fillna({**FIXTURE_DEFAULTS, "count": 1})
     return franchises.flag(fitted).select(
         "run_date",
         *SITE_COLUMNS,
-        *(from_minor(measure, F.col(measure) * F.col("count")).alias(measure) for measure in UNITS),
-        units_status().alias("same_site"),
+        *(from_minor(name, F.col(minor(name)) * F.col("count")).alias(name) for name in UNITS),
+        units_status(*map(minor, UNITS)).alias("same_site"),
         "franchise_flag",
     )
-
-
-def _is_wine() -> Column:
-    return F.col("unified_category") == WINE
-
-
-def _is_recent() -> Column:
-    return F.datediff("run_date", "week_end_date").between(0, RECENT_DAYS)

@@ -10,38 +10,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmarts.functions.labels import site_week_key
-from tillmarts.operators.same_site import reportable
-from tillmarts.sources.scratch import stage
 
 SPINE_KEYS = ["site_number", "week_end_date", "unified_category"]
 
 
-def site_spans(sales: DataFrame, excluded: DataFrame) -> DataFrame:
-    """One row per site with reportable sales.
+def site_spans(site_weeks: DataFrame, categories: DataFrame) -> DataFrame:
+    """One row per site, from the distinct sites and weeks and the categories that have reportable sales.
 
-    ``own_weeks`` are the weeks in which it has some, from ``site_min_date`` to ``site_max_date``.
+    A site has such sales in ``weeks_present`` weeks, from ``site_min_date`` to ``site_max_date``.
     ``chain_weeks`` and ``categories`` are those in which any site has, and ``open_weeks`` the chain's
-    weeks within the site's range. The chain's arrays are sorted.
+    weeks within the site's range. The arrays are sorted. ``site_weeks`` is read twice.
     """
-    sites = stage(
-        reportable(sales, excluded, SPINE_KEYS)
-        .groupBy("site_number")
-        .agg(
-            F.min("week_end_date").alias("site_min_date"),
-            F.max("week_end_date").alias("site_max_date"),
-            F.collect_set("week_end_date").alias("own_weeks"),
-            F.collect_set("unified_category").alias("categories"),
-        )
-    )
 
-    def of_any_site(array: str) -> Column:
-        return sites.select(F.explode(array).alias("value")).select(F.sort_array(F.collect_set("value"))).scalar()
+    def all_values(rows: DataFrame, column: str) -> Column:
+        return rows.select(F.sort_array(F.collect_set(column))).scalar()
 
     def in_range(week: Column) -> Column:
         return week.between(F.col("site_min_date"), F.col("site_max_date"))
 
-    spans = sites.withColumns({"chain_weeks": of_any_site("own_weeks"), "categories": of_any_site("categories")})
-    return spans.withColumn("open_weeks", F.filter("chain_weeks", in_range))
+    return (
+        site_weeks.groupBy("site_number")
+        .agg(
+            F.min("week_end_date").alias("site_min_date"),
+            F.max("week_end_date").alias("site_max_date"),
+            F.count("*").alias("weeks_present"),
+        )
+        .withColumn("chain_weeks", all_values(site_weeks, "week_end_date"))
+        .withColumn("categories", all_values(categories, "unified_category"))
+        .withColumn("open_weeks", F.filter("chain_weeks", in_range))
+    )
 
 
 def spine(spans: DataFrame, weeks: str = "open_weeks") -> DataFrame:

@@ -37,15 +37,19 @@ PROMOTION_KEYS = ["promotion_key", "promotion_id", "promotion_desc", "promotion_
 FACT_KEYS = [*SITE_KEYS, *WEEK_LABELS, *ITEM_KEYS, "sys_environment_name", *PROMOTION_KEYS]
 
 
-def scope_lines(lines: DataFrame, franchises: Franchises, settings: Settings, extra_weeks: int = 0) -> DataFrame:
-    """The lines of the reported categories and both years whose business unit is known or resolved.
+def wanted_lines(lines: DataFrame, settings: Settings, extra_weeks: int = 0) -> DataFrame:
+    """The lines of the reported categories and both years.
 
     ``extra_weeks`` widens the years to cover that many earlier weekly runs as well.
     """
     first_day = settings.weeks_earlier(extra_weeks).py_start
     reported = F.col("unified_category").isin(*settings.categories)
-    wanted = lines.where(reported & F.col("business_date").between(first_day, settings.cy_end))
-    return franchises.resolve_business_unit(wanted).where(F.col("business_unit") != UNKNOWN_UNIT)
+    return lines.where(reported & F.col("business_date").between(first_day, settings.cy_end))
+
+
+def with_known_unit(lines: DataFrame, franchises: Franchises) -> DataFrame:
+    """The lines whose business unit is known or can be resolved, with that unit."""
+    return franchises.resolve_business_unit(lines).where(F.col("business_unit") != UNKNOWN_UNIT)
 
 
 def align_years(lines: DataFrame, calendar: DataFrame, settings: Settings, extra_weeks: int = 0) -> DataFrame:
@@ -65,9 +69,10 @@ def align_years(lines: DataFrame, calendar: DataFrame, settings: Settings, extra
             ("sales_py", ~is_cy, "sales_usd"),
         ]
     }
-    # At most two rows for each day of the current year.
-    days = F.broadcast(_counted_days(calendar, settings, extra_weeks))
-    return lines.join(days, "business_date").withColumns(labels | measures).drop("_shifted")
+    # At most two rows for each day of the current year. Spark looks a day's number up faster than its date.
+    days = F.broadcast(_counted_days(calendar, settings, extra_weeks).withColumnRenamed("business_date", "_day"))
+    dated = lines.join(days, F.unix_date("business_date") == F.unix_date("_day"))
+    return dated.withColumns(labels | measures).drop("_day", "_shifted")
 
 
 def describe_items(lines: DataFrame) -> DataFrame:

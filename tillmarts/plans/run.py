@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from tillmarts.operators.calendar import label_days
 from tillmarts.operators.franchise import Franchises
 from tillmarts.operators.measures import SALES, total_by
-from tillmarts.operators.same_site import rated_groups, sum_groups, with_touch_button_sales
-from tillmarts.operators.years import align_years, describe_items, scope_lines
-from tillmarts.settings import Settings
+from tillmarts.operators.same_site import excluded_keys, rated_groups, sum_groups, with_touch_button_sales
+from tillmarts.operators.sub_categories import SubCategories
+from tillmarts.operators.years import align_years, describe_items, wanted_lines, with_known_unit
+from tillmarts.settings import LIQUOR, Settings
 from tillmarts.sources.reader import Source, read_table
 
 
 def read_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """Every day that has fiscal labels: at most one row per date, so it is safe to broadcast."""
-    return label_days(*(read_table(spark, source, name) for name in ("calendar_days", "fiscal_weeks", "fiscal_periods")))
+    tables = ("calendar_days", "fiscal_weeks", "fiscal_periods")
+    return label_days(*(read_table(spark, source, name) for name in tables))
 
 
 @dataclass
@@ -51,10 +53,19 @@ class Run:
     def calendar(self) -> DataFrame:
         return read_calendar(self.spark, self.source)
 
+    @cached_property
+    def wanted(self) -> DataFrame:
+        """The lines of the reported categories and both years."""
+        return wanted_lines(self.lines, self.settings, self.extra_weeks)
+
+    @cached_property
+    def sub_categories(self) -> SubCategories:
+        return SubCategories(self.wanted)
+
     @cached_property
     def scoped(self) -> DataFrame:
         """The lines that the run reports on, with resolved business units."""
-        return scope_lines(self.lines, self.franchises, self.settings, self.extra_weeks)
+        return with_known_unit(self.wanted, self.franchises)
 
     @cached_property
     def current_year(self) -> DataFrame:
@@ -81,6 +92,11 @@ class Run:
         """The groups that have a same-site status."""
         return rated_groups(self.groups, self.settings.liquor)
 
+    @cached_property
+    def excluded(self) -> DataFrame:
+        """The sites, weeks and sub-categories whose sales match no status."""
+        return excluded_keys(self.sales.where(self.sub_categories.used_by(LIQUOR)), self.settings.liquor)
+
     def sales_by(self, *keys: str) -> DataFrame:
         """Both years' sales per ``keys``, with nulls as 0."""
         return total_by(self.sales, keys, SALES)

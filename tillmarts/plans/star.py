@@ -1,24 +1,25 @@
-"""The five reporting tables of one run.
-
-None of them needs the weekly fact at its full width. The site, date and site-week tables follow from
-narrow *cells* per site, week and sub-category; products and promotions from their own few columns.
-"""
+"""The five reporting tables of one run. However many are wanted, the lines are summed once."""
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Collection
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmarts.operators import dimensions
-from tillmarts.operators.enrichment import with_brand_copies
-from tillmarts.operators.measures import STATUS_MEASURES, UNITS, minor, minor_sums
-from tillmarts.operators.same_site import LIQUOR_KEYS, excluded_keys, matchable
-from tillmarts.operators.sites import CELL_KEYS, site_cells, site_statuses
+from tillmarts.operators.calendar import WEEK_LABELS
+from tillmarts.operators.dimensions import PRODUCT_INPUT, date_table, product_table
+from tillmarts.operators.enrichment import weigh_by_brand_rows
+from tillmarts.operators.measures import UNITS
+from tillmarts.operators.same_site import matchable
+from tillmarts.operators.sites import is_recent, judged_site, site_statuses, units_by_run
 from tillmarts.operators.spine import site_spans, spine
+from tillmarts.operators.summary import part, summarise
+from tillmarts.operators.years import PROMOTION_KEYS
 from tillmarts.plans.run import Run
-from tillmarts.sources.scratch import fresh_folder, stage
+from tillmarts.settings import WINE
+from tillmarts.sources.scratch import stage
 
 # The published tables, each with the column that reports join it on.
 TABLE_KEYS = {
@@ -30,85 +31,79 @@ TABLE_KEYS = {
 }
 
 
+def summary_for(run: Run, tables: Collection[str], only: Column | None = None) -> DataFrame:
+    """The summary that ``tables`` are built from. ``only`` may narrow it to some weeks or sub-categories."""
+    _require_known(tables)
+    sales = _sales_for_sites(run) if set(tables) == {"site"} else run.sales
+    if only is not None:
+        sales = sales.where(only)
+
+    of_sites, of_items, units = {}, {}, []
+    if "product" in tables:
+        of_items["product"] = F.struct(*PRODUCT_INPUT)
+    if "site" in tables:
+        of_sites["site"] = judged_site(run.settings)
+        sales, units = weigh_by_brand_rows(sales, run.table("brand_mapping")), UNITS
+    if "date" in tables:
+        of_sites["date"] = F.struct(*WEEK_LABELS)
+    if "site_week" in tables:
+        of_sites["site_week"] = F.struct("site_number", "week_end_date")
+        of_items["category"] = F.struct("unified_category")
+    if "promotion" in tables:
+        of_items["promotion"] = F.struct(*PROMOTION_KEYS)
+    return summarise(sales, run.sub_categories.contested(), run.settings.liquor, of_sites, of_items, units)
+
+
+@dataclass(frozen=True)
 class Star:
-    """Builds each table straight from the lines, which is cheapest when only one is wanted."""
+    """Builds tables from a summary that was made for them, and from the run's small lookups."""
+
+    run: Run
+    summary: DataFrame
 
-    def __init__(self, run: Run) -> None:
-        self.run = run
+    @classmethod
+    def of(cls, run: Run, tables: Collection[str] = tuple(TABLE_KEYS)) -> Star:
+        """Summarise the run's lines for ``tables`` now."""
+        return cls(run, stage(summary_for(run, tables)))
 
     def table(self, name: str) -> DataFrame:
         """The rows of one of ``TABLE_KEYS``."""
+        _require_known([name])
         match name:
             case "product":
-                return dimensions.product_table(self._sales("products"), self._excluded, self.run.table("brand_mapping"))
+                return product_table(part(self.summary, name), self.run.table("brand_mapping"))
             case "site":
-                return self.site_units().drop("run_date", *UNITS)
+                return self.site_units().drop(*UNITS)
             case "date":
-                return dimensions.date_table(self._sales("cells"), self._excluded)
+                return date_table(part(self.summary, name))
             case "site_week":
                 return spine(self.site_spans())
-            case "promotion":
-                return dimensions.promotion_table(self._sales("promotions"), self._excluded)
-        raise ValueError(f"Unknown table {name!r}; choose from {', '.join(TABLE_KEYS)}")
+            case _:
+                return part(self.summary, name)
 
     def site_units(self) -> DataFrame:
-        """The site table with the units behind its statuses, for each ``run_date`` that the run covers."""
-        return site_statuses(self._site_cells(), self.run.table("site_fixtures"), self.run.franchises, self.run.settings)
+        """The site table with the units behind its statuses."""
+        units = part(self.summary, "site", UNITS).withColumn("run_date", F.lit(self.run.settings.run_date))
+        return site_statuses(units, self.run.table("site_fixtures"), self.run.franchises).drop("run_date")
 
     def site_spans(self) -> DataFrame:
         """The weeks and categories of each site, from which the site-week table is generated."""
-        return site_spans(self._sales("cells"), self._excluded)
-
-    @cached_property
-    def _lines(self) -> DataFrame:
-        return matchable(self.run.sales)
-
-    @cached_property
-    def _excluded(self) -> DataFrame:
-        return excluded_keys(self._sales("cells"), self.run.settings.liquor)
-
-    def _sales(self, grain: str) -> DataFrame:
-        """Matchable sales that have at least the columns of ``grain``."""
-        return self._lines
-
-    def _site_cells(self) -> DataFrame:
-        return site_cells(self._counted_lines(), self.run.settings, self.run.extra_weeks)
-
-    def _counted_lines(self) -> DataFrame:
-        return with_brand_copies(self._lines, self.run.table("brand_mapping"))
-
-
-class SummarisedStar(Star):
-    """Reads the lines once, sums them to three grains in that pass, and builds all tables from those.
-
-    The summary is written to the shared scratch folder when the object is made.
-    """
-
-    GRAINS = {
-        "cells": list(dict.fromkeys([*CELL_KEYS, *dimensions.DATE_INPUT, *LIQUOR_KEYS])),
-        "products": [*dimensions.PRODUCT_INPUT, *LIQUOR_KEYS],
-        "promotions": [*dimensions.PROMOTION_INPUT, *LIQUOR_KEYS],
-    }
-    COLUMNS = list(dict.fromkeys(column for grain in GRAINS.values() for column in grain))
-
-    def __init__(self, run: Run) -> None:
-        if run.extra_weeks:
-            raise ValueError("A summary covers one run date only")
-        super().__init__(run)
-        grain = (
-            F.when(F.grouping("product_key") == 0, "products")
-            .when(F.grouping("promotion_key") == 0, "promotions")
-            .otherwise("cells")
-        )
-        sets = self._counted_lines().groupingSets(list(self.GRAINS.values()), *self.COLUMNS)
-        summary = sets.agg(*minor_sums(STATUS_MEASURES), grain.alias("grain"))
-        path = fresh_folder(run.spark, "summary")
-        summary.write.parquet(path, partitionBy="grain")
-        self._summary = run.spark.read.schema(summary.schema).parquet(path)
-        self._excluded = stage(self._excluded)
-
-    def _sales(self, grain: str) -> DataFrame:
-        return self._summary.where(F.col("grain") == grain).select(*self.GRAINS[grain], *map(minor, STATUS_MEASURES))
-
-    def _site_cells(self) -> DataFrame:
-        return self._sales("cells").withColumn("run_date", F.lit(self.run.settings.run_date))
+        return site_spans(part(self.summary, "site_week"), part(self.summary, "category"))
+
+
+def site_snapshots(run: Run) -> DataFrame:
+    """The site table of each ``run_date`` that the run covers. The lines are summed once for all of them."""
+    sales = weigh_by_brand_rows(matchable(_sales_for_sites(run)), run.table("brand_mapping"))
+    units = units_by_run(sales, run.sub_categories.contested(), run.settings, run.extra_weeks)
+    return site_statuses(units, run.table("site_fixtures"), run.franchises).drop(*UNITS)
+
+
+def _sales_for_sites(run: Run) -> DataFrame:
+    """The sales that the site table depends on: recent ones, and those that share their statuses with wine."""
+    return run.sales.where(is_recent(run.settings, run.extra_weeks) | run.sub_categories.used_by(WINE))
+
+
+def _require_known(tables: Collection[str]) -> None:
+    for name in tables:
+        if name not in TABLE_KEYS:
+            raise ValueError(f"Unknown table {name!r}; choose from {', '.join(TABLE_KEYS)}")

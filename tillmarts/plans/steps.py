@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmarts.functions.status import is_liquor, liquor_traded
+from tillmarts.functions.status import is_liquor, is_wine, liquor_traded
 from tillmarts.operators.calendar import two_year_calendar, with_windows
 from tillmarts.operators.enrichment import enrich
 from tillmarts.operators.measures import FACT_MEASURES, SALES, YEARS, sum_by
-from tillmarts.operators.same_site import GROUP_KEYS, MATCH_KEYS, excluded_keys, matchable, with_touch_button_shares
+from tillmarts.operators.same_site import GROUP_KEYS, MATCH_KEYS, matchable, with_touch_button_shares
+from tillmarts.operators.sites import is_recent
 from tillmarts.operators.spine import spine
 from tillmarts.operators.years import FACT_KEYS, current_year_fact, weekly_fact
 from tillmarts.plans.run import Run
-from tillmarts.plans.star import Star
+from tillmarts.plans.star import Star, summary_for
 from tillmarts.settings import PINNED, WINE, Settings
 from tillmarts.sources.reader import Source, read_table
 
@@ -105,9 +106,9 @@ def same_site_status(spark: SparkSession, source: Source, settings: Settings = P
 
 def same_site_filtered(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
     """The reportable rows of the weekly fact, each once: enriched sales without the lookups' copies."""
-    sales = matchable(Run(spark, source, settings).sales)
-    fact = weekly_fact(sales)
-    return fact.join(excluded_keys(sales, settings.liquor), MATCH_KEYS, "left_anti").select(fact.columns)
+    run = Run(spark, source, settings)
+    fact = weekly_fact(matchable(run.sales))
+    return fact.join(run.excluded, MATCH_KEYS, "left_anti").select(fact.columns)
 
 
 def enriched_sales(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
@@ -124,27 +125,23 @@ def franchise_flag(spark: SparkSession, source: Source, settings: Settings = PIN
 
 def site_status_13wk(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
     """Each site's trading status over the last 13 weeks in all categories but wine, with its units."""
-    return Star(Run(spark, source, settings)).site_units().where(F.col("unified_category") != WINE).drop("run_date")
+    run = Run(spark, source, settings)
+    return Star(run, summary_for(run, ["site"], only=is_recent(settings))).site_units().where(~is_wine())
 
 
 def site_status_52wk(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
     """Each site's wine trading status over the whole year, with its units."""
-    return Star(Run(spark, source, settings)).site_units().where(F.col("unified_category") == WINE).drop("run_date")
+    run = Run(spark, source, settings)
+    return Star(run, summary_for(run, ["site"], only=run.sub_categories.used_by(WINE))).site_units().where(is_wine())
 
 
 def site_active_range(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
     """Each site's first and last reportable week, and how many of the chain's weeks between them it lacks."""
-    present = F.size("own_weeks").cast("bigint")
-    spans = Star(Run(spark, source, settings)).site_spans()
-    return spans.select(
-        "site_number",
-        "site_min_date",
-        "site_max_date",
-        present.alias("weeks_present"),
-        (F.size("open_weeks") - present).alias("weeks_missing"),
-    )
+    spans = Star.of(Run(spark, source, settings), ["site_week"]).site_spans()
+    missing = (F.size("open_weeks") - F.col("weeks_present")).alias("weeks_missing")
+    return spans.select("site_number", "site_min_date", "site_max_date", "weeks_present", missing)
 
 
 def site_week_grid(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
     """Every site in every reported week and category, also before its first sale and after its last."""
-    return spine(Star(Run(spark, source, settings)).site_spans(), weeks="chain_weeks")
+    return spine(Star.of(Run(spark, source, settings), ["site_week"]).site_spans(), weeks="chain_weeks")

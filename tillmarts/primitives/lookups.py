@@ -67,6 +67,19 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nu
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def set_apart(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` without a shuffle into those whose ``keys`` may be ``listed``, and the rest.
+
+    This lets a step that concerns a few keys leave the bulk of the rows where they are. If there are too
+    many keys to broadcast, all rows count as listed. ``listed`` should be staged.
+    """
+    hashes = listed.select(F.xxhash64(*keys).alias("_listed"))
+    if not fits_in_broadcast(hashes):
+        return rows, rows.limit(0)
+    same_hash = F.xxhash64(*keys) == F.col("_listed")
+    return rows.join(F.broadcast(hashes), same_hash, "semi"), rows.join(F.broadcast(hashes), same_hash, "anti")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, like a window but without moving a group to one task.
 

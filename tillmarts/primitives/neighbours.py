@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmarts.primitives.components import with_component
+from tillmarts.primitives.frames import union_all
 from tillmarts.primitives.lookups import join_lookup, with_group_totals
 from tillmarts.primitives.ranking import top_rows
 from tillmarts.sources.scratch import stage
@@ -74,7 +74,8 @@ def cluster_places(places: DataFrame, radius: int, sparse: int = SPARSE) -> Data
     in_bulk = settled.where("whole").select("place", "node", F.col("cell_node").alias("neighbour_node"), "size")
     one_by_one = join_lookup(settled.where(~F.col("whole")), members, ["cell"], "inner", spread_by=["place"])
     one_by_one = one_by_one.where(_to_neighbour() <= radius).select("place", "node", "neighbour_node", F.lit(1))
-    reached = stage(in_bulk.union(one_by_one).groupBy("place", "node", "neighbour_node").agg(F.sum("size").alias("size")))
+    pairs = in_bulk.union(one_by_one).groupBy("place", "node", "neighbour_node")
+    reached = stage(pairs.agg(F.sum("size").alias("size")))
 
     counts = reached.groupBy("place", "node").agg((F.sum("size") - 1).alias("neighbour_count"))
     return with_component(counts, "node", reached.select("node", "neighbour_node"), "cluster").drop("node")
@@ -88,13 +89,16 @@ def _search(
     ``judge`` sees such pairs with the cell's ``size`` and its ``near`` and ``far`` distance. It adds
     ``whole`` and may lower ``reach``. Returns the pairs, and the members of the cells.
     """
-    corners = [bound(axis).alias(f"{name}_{axis}") for axis in AXES for name, bound in [("low", F.min), ("high", F.max)]]
+    bounds = {"low": F.min, "high": F.max}
+    corners = [bound(axis).alias(f"{name}_{axis}") for axis in AXES for name, bound in bounds.items()]
     outside = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in AXES]
     distances = {
         "near": _metres([F.greatest(below, above, F.lit(0.0)) for below, above in outside]),
         "far": _metres([F.least(below, above) for below, above in outside]),
     }
-    as_neighbour = [F.col(name).alias("neighbour" if name == "place" else f"neighbour_{name}") for name in points.columns]
+    as_neighbour = [
+        F.col(name).alias("neighbour" if name == "place" else f"neighbour_{name}") for name in points.columns
+    ]
 
     settled, members = [], []
     pending = _cells_around(points, radius)
@@ -111,7 +115,7 @@ def _search(
         pending = met.where(~done).select(*points.columns, "reach", F.col("cell").alias("parent"))
         if pending.isEmpty():
             break
-    return reduce(DataFrame.unionByName, settled), reduce(DataFrame.union, members)
+    return union_all(settled), union_all(members)
 
 
 def _in_space(places: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ WITH sold AS (
     SELECT *, count(*) OVER (PARTITION BY market, unified_category) AS category_sites
     FROM (SELECT DISTINCT market, unified_category, site_number FROM sold)
 ), products AS (
-    SELECT market, unified_category, product_key, count(DISTINCT site_number) AS product_sites, sum(single_units) AS units
+    SELECT market, unified_category, product_key,
+           count(DISTINCT site_number) AS product_sites, sum(single_units) AS units
     FROM sold
     GROUP BY ALL
 )

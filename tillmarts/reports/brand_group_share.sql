@@ -1,7 +1,8 @@
 -- uses: weekly_sales
 WITH grouped AS (
     SELECT *, coalesce((SELECT min(brand_group) FROM brand_mapping b
-                        WHERE b.brand_desc = s.brand_desc AND b.country = s.country AND b.category = s.unified_category),
+                        WHERE b.brand_desc = s.brand_desc AND b.country = s.country
+                          AND b.category = s.unified_category),
                        'Other') AS brand_group
     FROM weekly_sales s
 ), summed AS (

@@ -21,7 +21,7 @@ GEOGRAPHY = ["country", "business_unit", "market", "site_number"]
 
 
 def same_site_growth(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
-    """Same-site growth per business unit and category, with the rest of the change split into new, lost and unrated trade."""
+    """Same-site growth per business unit and category, and the rest of the change as new, lost and unrated trade."""
     parts = Run(spark, source, settings).sales.groupBy(*GROUP_KEYS, "business_unit").agg(*minor_sums(STATUS_MEASURES))
     # A group has one part per business unit that its site was booked to that week, nearly always just one.
     group = Window.partitionBy(*GROUP_KEYS)
@@ -45,7 +45,8 @@ def same_site_growth(spark: SparkSession, source: Source, settings: Settings = P
 
 def geography_rollup(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
     """Each category's sales at five depths, from the whole chain (0) down to the single site (4)."""
-    sites = Run(spark, source, settings).sales_by("unified_category", *GEOGRAPHY).withColumn("site", F.col("site_number"))
+    sites = Run(spark, source, settings).sales_by("unified_category", *GEOGRAPHY)
+    sites = sites.withColumn("site", F.col("site_number"))
     depths = [["unified_category", *GEOGRAPHY[:depth]] for depth in range(len(GEOGRAPHY) + 1)]
     rolled = sites.groupingSets(depths, "unified_category", *GEOGRAPHY).agg(
         (len(GEOGRAPHY) - F.bit_count(F.grouping_id())).alias("depth"),
@@ -64,7 +65,9 @@ def franchise_comparison(spark: SparkSession, source: Source, settings: Settings
     sites = run.franchises.flag(run.sales_by("site_number", "country", "unified_category").where(filled("site_number")))
     keys = ["franchise_flag", "country", "unified_category"]
     cube = sites.cube(*keys).agg(
-        F.grouping_id().cast("int").alias("totalled"), F.count_distinct("site_number").alias("site_count"), *totals(*SALES)
+        F.grouping_id().cast("int").alias("totalled"),
+        F.count_distinct("site_number").alias("site_count"),
+        *totals(*SALES),
     )
     per_site = ratio("sales_cy", "site_count").alias("sales_per_site")
     return cube.select("totalled", *keys, "site_count", *SALES, per_site, growth().alias("growth"))
@@ -104,7 +107,8 @@ def site_growth_ranking(spark: SparkSession, source: Source, settings: Settings
     """All sites ranked by same-site growth within each category, in basis points and deciles; 1 is best."""
     groups = _same_site_groups(Run(spark, source, settings))
     sites = groups.groupBy("unified_category", "site_number").agg(*totals(*SALES)).where(F.col("sales_py") > 0)
-    sites = sites.withColumn("growth_bp", floor_divide((F.col("sales_cy") - F.col("sales_py")) * 10_000, F.col("sales_py")))
+    change = F.col("sales_cy") - F.col("sales_py")
+    sites = sites.withColumn("growth_bp", floor_divide(change * 10_000, F.col("sales_py")))
     decile = 1 + floor_divide((F.col("growth_rank") - 1).cast("bigint") * 10, F.col("group_size"))
     ranked = shared_ranks(sites, ["unified_category"], "growth_bp", "growth_rank")
     return ranked.select(*sites.columns, "growth_rank", decile.cast("int").alias("decile"))
@@ -123,7 +127,8 @@ def item_movers(spark: SparkSession, source: Source, settings: Settings = PINNED
         .where(change != 0)
         .withColumn("direction", F.when(change > 0, "gain").otherwise("loss"))
     )
-    movers = top_rows(moved, ["unified_category", "direction"], [F.abs(change).desc(), "product_key"], count, "mover_rank")
+    largest_first = [F.abs(change).desc(), "product_key"]
+    movers = top_rows(moved, ["unified_category", "direction"], largest_first, count, "mover_rank")
     return movers.select("unified_category", "product_key", "direction", "mover_rank", *SALES, "sales_change")
 
 

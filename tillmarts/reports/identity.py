@@ -13,7 +13,7 @@ from tillmarts.sources.scratch import stage
 
 
 def product_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Link product keys that share a bar code, directly or through a chain, so that re-keyed items compare across years.
+    """Link product keys that share a bar code, directly or in a chain, so that re-keyed items compare across years.
 
     ``master_key`` is the smallest key of a group.
     """

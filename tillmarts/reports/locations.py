@@ -54,4 +54,5 @@ def _placed_sites(lines: DataFrame, *aggregates: Column) -> DataFrame:
     valid = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
     position = F.max_by(F.struct("latitude", "longitude"), F.when(valid, delivery_order()))
     sites = lines.where(filled("site_number")).groupBy(F.col("site_number").alias("place"))
-    return sites.agg(position.alias("position"), *aggregates).where(filled("position")).select("*", "position.*").drop("position")
+    placed = sites.agg(position.alias("position"), *aggregates).where(filled("position"))
+    return placed.select("*", "position.*").drop("position")

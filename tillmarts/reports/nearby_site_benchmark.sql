@@ -1,7 +1,8 @@
 -- uses: site_positions, close_site_distances
 WITH sites AS (
     SELECT site_number,
-           coalesce(sum(sales_usd) FILTER (business_date BETWEEN $cy_start AND $cy_end), 0)::DECIMAL(22, 2) AS site_sales
+           coalesce(sum(sales_usd) FILTER (business_date BETWEEN $cy_start AND $cy_end), 0)::DECIMAL(22, 2)
+               AS site_sales
     FROM pos_lines
     SEMI JOIN site_positions USING (site_number)
     GROUP BY ALL

@@ -13,7 +13,7 @@ from tillmarts.operators.enrichment import BRAND_KEYS, OTHER_BRANDS, brand_group
 from tillmarts.operators.measures import SALES, YEARS
 from tillmarts.plans.run import Run
 from tillmarts.primitives.lookups import fits_in_broadcast, join_lookup, with_group_totals
-from tillmarts.primitives.ranking import running_sums, top_rows
+from tillmarts.primitives.ranking import first_rows, running_sums, top_rows
 from tillmarts.settings import PINNED, RECENT_DAYS, Settings
 from tillmarts.sources.reader import Source, read_lines
 from tillmarts.sources.scratch import stage
@@ -27,7 +27,8 @@ CORE_MIN_SITES = 3
 def brand_group_share(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
     """Each brand group's share of its country and category in both years. A brand counts in one group only."""
     run = Run(spark, source, settings)
-    first_groups = brand_groups(run.table("brand_mapping")).groupBy(*BRAND_KEYS).agg(F.min("brand_group").alias("brand_group"))
+    mapping = brand_groups(run.table("brand_mapping"))
+    first_groups = mapping.groupBy(*BRAND_KEYS).agg(F.min("brand_group").alias("brand_group"))
     groups = (
         run.sales_by(*BRAND_KEYS)
         .join(first_groups, BRAND_KEYS, "left")
@@ -47,7 +48,8 @@ def top_items_by_market(spark: SparkSession, source: Source, settings: Settings
     shelf = ["market", "unified_category"]
     items = Run(spark, source, settings).sales_by(*shelf, "product_key").where(filled("product_key"))
     last_year = running_sums(items, shelf, [F.desc("sales_py"), "product_key"], place=F.lit(1))
-    best = top_rows(last_year.where(F.col("sales_cy") > 0), shelf, [F.desc("sales_cy"), "product_key"], count, "rank_cy")
+    selling = last_year.where(F.col("sales_cy") > 0)
+    best = top_rows(selling, shelf, [F.desc("sales_cy"), "product_key"], count, "rank_cy")
     rank_py = F.when(F.col("sales_py") > 0, F.col("place").cast("int"))
     return best.select(*shelf, "product_key", "rank_cy", rank_py.alias("rank_py"), *SALES)
 
@@ -89,7 +91,9 @@ def item_distribution_velocity(spark: SparkSession, source: Source, settings: Se
         .agg(F.sum("single_units").alias("units"), F.sum("sales_usd").alias("sales"))
     )
     stores = listings.groupBy(*store).agg(total("sales").alias("store_sales"))
-    categories = stores.groupBy("unified_category").agg(F.count("*").alias("all_sites"), total("store_sales").alias("all_sales"))
+    categories = stores.groupBy("unified_category").agg(
+        F.count("*").alias("all_sites"), total("store_sales").alias("all_sales")
+    )
     small = fits_in_broadcast(stores)
 
     items = (
@@ -157,7 +161,7 @@ def price_change_events(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*listing, "business_date", cents.alias("cents"))
         .count()
     )
-    days = top_rows(prices, [*listing, "business_date"], [F.desc("count"), "cents"], 1, "choice")
+    days = first_rows(prices, [*listing, "business_date"], [F.desc("count"), "cents"])
 
     by_day = Window.partitionBy(*listing).orderBy("business_date")
     price = (F.col("cents") * Decimal("0.01")).cast("decimal(12,2)")

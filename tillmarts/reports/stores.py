@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from tillmarts.functions.amounts import growth, ratio, totals
 from tillmarts.functions.lines import filled
-from tillmarts.functions.status import is_liquor
+from tillmarts.functions.status import EXCLUDED, is_liquor, is_wine, liquor_status
 from tillmarts.operators.enrichment import FIXTURES, with_fixture_flags
-from tillmarts.operators.measures import LIQUOR_MEASURES, SALES, YEARS, minor_sums, total_by
-from tillmarts.operators.same_site import GROUP_KEYS, excluded_keys, matchable
+from tillmarts.operators.measures import LIQUOR_MEASURES, SALES, YEARS, total_by
+from tillmarts.operators.same_site import GROUP_KEYS, MATCH_KEYS
 from tillmarts.operators.spine import SPINE_KEYS, site_spans
 from tillmarts.operators.years import current_year_fact
 from tillmarts.plans.run import Run
 from tillmarts.plans.star import Star
+from tillmarts.primitives.lookups import join_lookup
 from tillmarts.primitives.ranking import running_sums
-from tillmarts.settings import PINNED, WINE, Settings
+from tillmarts.settings import PINNED, Settings
 from tillmarts.sources.reader import Source
 from tillmarts.sources.scratch import stage
 
@@ -24,7 +25,7 @@ from tillmarts.sources.scratch import stage
 def wine_fixture_performance(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
     """Wine sales of the sites with and without each kind of fixture, with the exact median site."""
     run = Run(spark, source, settings)
-    wine = run.sales.where((F.col("unified_category") == WINE) & filled("site_number"))
+    wine = run.sales.where(is_wine() & filled("site_number"))
     sites = with_fixture_flags(total_by(wine, ["site_number"], SALES), run.table("site_fixtures"))
     sites = sites.unpivot(["site_number", *SALES], FIXTURES, "fixture", "equipped")
     ordered = running_sums(sites, ["fixture", "equipped"], ["sales_cy", "site_number"], place=F.lit(1))
@@ -43,8 +44,18 @@ def sales_per_site_week(spark: SparkSession, source: Source, settings: Settings
     The site-week table itself is not needed: its rows are counted from the sites' ranges.
     """
     sales = Run(spark, source, settings).sales.where(filled("site_number", "week_end_date"))
-    groups = stage(sales.groupBy(*GROUP_KEYS).agg(*minor_sums(LIQUOR_MEASURES)))
-    spans = site_spans(matchable(groups), excluded_keys(matchable(groups), settings.liquor))
+    rated = filled("unified_sub_category") & (~is_liquor() | (liquor_status(settings.liquor) != EXCLUDED))
+    cells = stage(
+        total_by(sales, GROUP_KEYS, LIQUOR_MEASURES)
+        .select(*GROUP_KEYS, *SALES, rated.alias("rated"))
+        # A site and week has one row per sub-category by now. The window and the sums share this shuffle.
+        .repartition("site_number", "week_end_date")
+        .withColumn("reportable", F.bool_or("rated").over(Window.partitionBy(*MATCH_KEYS)))
+        .groupBy(*SPINE_KEYS)
+        .agg(*totals(*SALES), F.bool_or("reportable").alias("reportable"))
+    )
+    reportable = cells.where("reportable")
+    spans = stage(site_spans(reportable.select("site_number", "week_end_date").distinct(), reportable))
 
     slot = ["week_end_date", "unified_category"]
     open_sites = (
@@ -54,8 +65,7 @@ def sales_per_site_week(spark: SparkSession, source: Source, settings: Settings
         .select("week_end_date", F.explode("categories").alias("unified_category"), "active_sites")
     )
     sold = (
-        total_by(groups, SPINE_KEYS, SALES)
-        .join(spans.select("site_number", "site_min_date", "site_max_date"), "site_number")
+        cells.join(spans.select("site_number", "site_min_date", "site_max_date"), "site_number")
         .where(F.col("week_end_date").between(F.col("site_min_date"), F.col("site_max_date")))
     )
     weeks = (
@@ -67,18 +77,21 @@ def sales_per_site_week(spark: SparkSession, source: Source, settings: Settings
             *totals(*SALES),
         )
     )
-    return weeks.where(filled("active_sites")).withColumns({f"avg_{name}": ratio(name, "active_sites") for name in SALES})
+    averages = {f"avg_{name}": ratio(name, "active_sites") for name in SALES}
+    return weeks.where(filled("active_sites")).withColumns(averages)
 
 
-def zero_sales_streaks(spark: SparkSession, source: Source, settings: Settings = PINNED, min_weeks: int = 3) -> DataFrame:
+def zero_sales_streaks(
+    spark: SparkSession, source: Source, settings: Settings = PINNED, min_weeks: int = 3
+) -> DataFrame:
     """Runs of weeks in which an open site stopped selling a category, as after a lost licence.
 
     A run is the gap between a selling week and the next one, or the end of the site's range. It is
     measured in the weeks of the site-week table, whose idle rows are never generated.
     """
     run = Run(spark, source, settings)
-    selling = current_year_fact(run.current_year).where(F.col("units_cy") > 0).select(*SPINE_KEYS).distinct()
-    open_weeks = Star(run).site_spans().select("site_number", "open_weeks")
+    selling = _selling_weeks(run.current_year)
+    open_weeks = Star.of(run, ["site_week"]).site_spans().select("site_number", "open_weeks")
     placed = selling.join(open_weeks, "site_number").withColumn(
         "place", F.array_position("open_weeks", F.col("week_end_date")).cast("int")
     )
@@ -95,6 +108,22 @@ def zero_sales_streaks(spark: SparkSession, source: Source, settings: Settings =
     )
 
 
+def _selling_weeks(lines: DataFrame) -> DataFrame:
+    """The sites, weeks and categories in which some row of the weekly fact has positive units.
+
+    Positive net units prove that. Only where returns cancel or outweigh sales are the wide rows needed.
+    """
+    weeks = stage(
+        lines.groupBy(*SPINE_KEYS)
+        .agg(F.sum("single_units").alias("net"), F.max("single_units").alias("most"))
+        .where(F.col("most") > 0)
+    )
+    proven = F.col("net") > 0
+    doubtful = join_lookup(lines, weeks.where(~proven), SPINE_KEYS, "left_semi", spread_by=["line_id"])
+    confirmed = current_year_fact(doubtful).where(F.col("units_cy") > 0).select(*SPINE_KEYS).distinct()
+    return weeks.where(proven).select(*SPINE_KEYS).union(confirmed)
+
+
 def touch_button_offenders(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
     """Sites that rang up a heavy share of liquor on generic keys in at least half of their trading weeks."""
     liquor = Run(spark, source, settings).sales.where(is_liquor() & filled("site_number", "week_end_date"))

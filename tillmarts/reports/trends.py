@@ -51,7 +51,8 @@ def fiscal_period_to_date(spark: SparkSession, source: Source) -> DataFrame:
         entries.withColumn("year", year)
         .withColumns({"year_to_date": to_date(0), "prior_year_to_date": to_date(1)})
         .where(F.col("years_ago") == 0)
-        .select(*weeks.columns, to_date(0, "fiscal_period").alias("period_to_date"), "year_to_date", "prior_year_to_date")
+        .withColumn("period_to_date", to_date(0, "fiscal_period"))
+        .select(*weeks.columns, "period_to_date", "year_to_date", "prior_year_to_date")
     )
 
 

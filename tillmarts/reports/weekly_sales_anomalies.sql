@@ -1,7 +1,8 @@
 WITH weeks AS (
     SELECT site_number, unified_category, week_end_date, sum(sales_usd)::DECIMAL(22, 2) AS week_sales
     FROM pos_lines
-    WHERE site_number IS NOT NULL AND unified_category IS NOT NULL AND week_end_date IS NOT NULL AND sales_usd IS NOT NULL
+    WHERE site_number IS NOT NULL AND unified_category IS NOT NULL AND week_end_date IS NOT NULL
+      AND sales_usd IS NOT NULL
     GROUP BY ALL
 ), centred AS (
     SELECT *, quantile_disc(week_sales, 0.5) OVER series AS median_sales

@@ -11,7 +11,8 @@ WITH sites AS (
     WHERE translate(trim(answer, ' '), 'YES', 'yes') IN ('yes', 'y')
 )
 SELECT fixture, has_it IS NOT NULL AS equipped, count(*) AS site_count,
-       sum(cy)::DECIMAL(22, 2) AS sales_cy, sum(py)::DECIMAL(22, 2) AS sales_py, median(cy::DOUBLE) AS median_site_sales,
+       sum(cy)::DECIMAL(22, 2) AS sales_cy, sum(py)::DECIMAL(22, 2) AS sales_py,
+       median(cy::DOUBLE) AS median_site_sales,
        if(sum(py) > 0, sum(cy - py)::DOUBLE / sum(py)::DOUBLE, NULL) AS growth
 FROM sites
 LEFT JOIN fitted USING (site_number, fixture)

@@ -70,7 +70,8 @@ def approx_price_quantiles(spark: SparkSession, source: Source) -> DataFrame:
             F.percentile_approx(price, list(quantiles.values()), QUANTILE_ACCURACY).alias("quantiles"),
         )
     )
-    return groups.withColumns({name: F.get("quantiles", index) for index, name in enumerate(quantiles)}).drop("quantiles")
+    estimates = {name: F.get("quantiles", index) for index, name in enumerate(quantiles)}
+    return groups.withColumns(estimates).drop("quantiles")
 
 
 def approx_heavy_items(spark: SparkSession, source: Source) -> DataFrame:

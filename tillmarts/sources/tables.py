@@ -8,12 +8,13 @@ and a job may read the partitions that it replaces.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Set
+from collections.abc import Callable, Sequence, Set
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillmarts.primitives.lookups import set_apart
 from tillmarts.sources.scratch import fresh_folder, stage
 
 
@@ -120,38 +121,46 @@ class PartitionedTable:
         values = rows.select(self.partition).distinct().select(F.col(self.partition).cast("string"))
         return {value for (value,) in values.collect()}
 
-    def append(self, rows: DataFrame) -> None:
-        self._clustered(rows).write.parquet(self.path, "append", partitionBy=self.partition)
+    def append(self, rows: DataFrame, in_place: DataFrame | None = None) -> None:
+        """Add ``rows``, and further ones that are ``in_place``: whose tasks each hold only a few partitions."""
+        self._clustered(rows, in_place).write.parquet(self.path, "append", partitionBy=self.partition)
 
-    def replace(self, rows: DataFrame, partitions: Partitions = frozenset()) -> Partitions:
-        """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``.
+    def replace(
+        self, rows: DataFrame, partitions: Partitions = frozenset(), in_place: DataFrame | None = None
+    ) -> Partitions:
+        """Replace the partitions that ``rows`` and ``in_place`` fall in, and empty the rest of ``partitions``.
 
         Returns the partitions that got rows.
         """
-        written = _overwrite_partitions(self._clustered(rows), self.path, self.partition)
+        written = _overwrite_partitions(self._clustered(rows, in_place), self.path, self.partition)
         for value in partitions - written:
             folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
             _write_empty(rows.to(self.schema).drop(self.partition), f"{self.path}/{self.partition}={folder}")
         return written
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> Partitions:
-        """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``.
+    def merge(
+        self, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> Partitions:
+        """Replace the stored rows that have the ``keys`` of some change by ``combine(those rows, changes)``.
 
-        ``changes`` has the table's columns and is stored as it is in an empty table. Returns the
-        partitions touched.
+        ``combine`` may be given other rows too and must return them as they are. The remaining rows of the
+        touched partitions are copied without a shuffle. ``changes`` has the table's columns and is stored
+        as it is in an empty table. Returns the partitions touched.
         """
         stored = self.read()
         if stored.isEmpty():
             return self.replace(changes)
-        changes = stage(changes)
+        changes = stage(changes.to(self.schema))
         touched = self.partitions_of(changes)
         if touched:
-            self.replace(combine(stored.where(self.within(touched)), changes))
+            concerned, others = set_apart(stored.where(self.within(touched)), changes, keys)
+            self.replace(combine(concerned, changes), in_place=others)
         return touched
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _clustered(self, rows: DataFrame, in_place: DataFrame | None) -> DataFrame:
         """Few files for a small partition, many writers for a large one."""
-        return rows.to(self.schema).hint("rebalance", self.partition)
+        gathered = rows.to(self.schema).hint("rebalance", self.partition)
+        return gathered if in_place is None else in_place.to(self.schema).union(gathered)
 
 
 def _overwrite_partitions(rows: DataFrame, path: str, column: str) -> Partitions:

@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 from tillmarts.functions.amounts import floor_divide
 from tillmarts.functions.dates import utc_date
 from tillmarts.functions.lines import delivery_order, filled
+from tillmarts.primitives.frames import union_all
+from tillmarts.primitives.lookups import set_apart
+from tillmarts.primitives.ranking import first_rows
 from tillmarts.sources.reader import Source
 from tillmarts.sources.schemas import SCHEMAS, line_columns
+from tillmarts.sources.scratch import stage
 from tillmarts.sources.tables import Location, PartitionedTable, open_folder
 from tillmarts.streaming.feed import CATCH_UP, Pace, follow
 
@@ -29,23 +33,37 @@ def stream_line_dedup(
     """Land every delivery once, with all columns: exact copies go, resent corrections stay.
 
     A copy has its original's load time, so however late it comes it is looked for only among the keys
-    stored for the batch's own load times. That lookup also makes a replayed batch add nothing.
+    stored for the batch's own load times. That lookup also makes a replayed batch add nothing. Only keys
+    are shuffled to find the copies; the other lines go straight from the feed to the table.
     """
     schema = f"{line_columns()}, load_month date"
     table = PartitionedTable(open_folder(spark, destination), "deliveries", schema, "load_month")
 
+    def stored_around(lines: DataFrame) -> DataFrame:
+        """The stored deliveries from the first to the last load time of ``lines``."""
+        stored = table.read()
+        if stored.isEmpty():
+            return stored
+        month, load_time = F.col("load_month").cast("string"), F.unix_micros("loaded_at")
+        ((months, *span),) = lines.select(F.collect_set(month), F.min(load_time), F.max(load_time)).collect()
+        same_time = F.col("loaded_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
+        return stored.where(table.within(set(months)) & same_time)
+
     def apply(lines: DataFrame, batch: int) -> None:
         lines = lines.withColumn("load_month", F.trunc(utc_date("loaded_at"), "month"))
-        new, stored = lines.dropDuplicates(DELIVERY_KEYS), table.read()
-        if not stored.isEmpty():
-            month, load_time = F.col("load_month").cast("string"), F.unix_micros("loaded_at")
-            ((months, *span),) = lines.select(F.collect_set(month), F.min(load_time), F.max(load_time)).collect()
-            same_time = F.col("loaded_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
-            new = new.join(stored.where(table.within(set(months)) & same_time), DELIVERY_KEYS, "left_anti")
-        table.append(new)
+        repeated = stage(
+            union_all([lines, stored_around(lines).withColumn("is_stored", F.lit(True))])
+            .groupBy(*DELIVERY_KEYS)
+            .agg(F.count("*").alias("copies"), F.bool_or("is_stored").alias("is_stored"))
+            .where(F.col("copies") > 1)
+        )
+        copies, others = set_apart(lines, repeated, DELIVERY_KEYS)
+        new = first_rows(copies, DELIVERY_KEYS).join(repeated.where("is_stored"), DELIVERY_KEYS, "left_anti")
+        table.append(new, in_place=others)
 
     follow(source, SCHEMAS["pos_lines"].names, table, apply, pace)
-    return table.read().select(*DELIVERY_KEYS, "site_number", "business_date", "product_key", "single_units", "sales_usd")
+    shown = ["site_number", "business_date", "product_key", "single_units", "sales_usd"]
+    return table.read().select(*DELIVERY_KEYS, *shown)
 
 
 def stream_promotion_upsert(
@@ -82,7 +100,7 @@ def stream_promotion_upsert(
             F.col("loaded_at").alias("first_loaded_at"),
             _bucket("promotion_key"),
         )
-        table.merge(latest(sightings), lambda stored, seen: latest(stored.unionByName(seen)))
+        table.merge(latest(sightings), ["promotion_key"], lambda stored, seen: latest(stored.unionByName(seen)))
 
     follow(source, ["promotion_key", *PROMOTION_TEXTS, "business_date", *DELIVERY_KEYS], table, apply, pace)
     return table.read().drop("bucket", *origins)
@@ -125,7 +143,7 @@ def stream_feed_sessions(
                 F.lit(batch).alias("last_batch"),
             )
         )
-        table.merge(_join_spells(spells, gap), combine)
+        table.merge(_join_spells(spells, gap), ["site_number"], combine)
 
     follow(source, ["site_number", "loaded_at"], table, apply, pace)
     return table.read().drop("last_batch", "bucket")

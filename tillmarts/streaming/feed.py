@@ -26,7 +26,11 @@ CATCH_UP = Pace()
 
 
 def follow(
-    source: Source, columns: Sequence[str], table: PartitionedTable, apply: Callable[[DataFrame, int], object], pace: Pace
+    source: Source,
+    columns: Sequence[str],
+    table: PartitionedTable,
+    apply: Callable[[DataFrame, int], object],
+    pace: Pace,
 ) -> None:
     """Call ``apply`` with the ``columns`` and the number of each batch of lines that ``table`` hasn't seen.
 

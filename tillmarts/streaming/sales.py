@@ -25,14 +25,19 @@ from tillmarts.sources.tables import Location, PartitionedTable, open_folder
 from tillmarts.streaming.feed import CATCH_UP, Pace, follow
 
 WEEKLY_KEYS = ["site_number", "business_unit", "week_end_date", "unified_category"]
-DAILY_KEYS = ["region", "unified_category", "business_date"]
+DAILY_SERIES = ["region", "unified_category"]
+DAILY_KEYS = [*DAILY_SERIES, "business_date"]
 
 # What it takes to scope a line and align it.
 ALIGNMENT_COLUMNS = ["line_id", "region", "business_date", *WEEKLY_KEYS, *WEEK_LABELS, "single_units", "sales_usd"]
 
 
 def stream_weekly_sales(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, destination: Location = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = PINNED,
+    destination: Location = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep both years' units and sales per site, business unit, week and category up to date."""
     schema = f"{line_columns(*WEEKLY_KEYS)}, {measure_columns(FACT_MEASURES)}, last_batch bigint"
@@ -41,14 +46,18 @@ def stream_weekly_sales(
 
     def apply(lines: DataFrame, batch: int) -> None:
         sums = total_by(Run(spark, source, settings, lines=lines).aligned, WEEKLY_KEYS, FACT_MEASURES)
-        table.merge(_numbered(sums, batch), partial(add_batch, keys=WEEKLY_KEYS, measures=FACT_MEASURES))
+        table.merge(_numbered(sums, batch), WEEKLY_KEYS, partial(add_batch, keys=WEEKLY_KEYS, measures=FACT_MEASURES))
 
     follow(source, [*ALIGNMENT_COLUMNS, settings.py_units_column], table, apply, pace)
     return table.read().drop("last_batch")
 
 
 def stream_same_site_status(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, destination: Location = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = PINNED,
+    destination: Location = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep same-site statuses current, revising or withdrawing them as late lines arrive.
 
@@ -63,7 +72,7 @@ def stream_same_site_status(
     def apply(lines: DataFrame, batch: int) -> None:
         sales = with_touch_button_sales(Run(spark, source, settings, lines=lines).aligned, settings.touch_button_marker)
         add = partial(add_batch, keys=GROUP_KEYS, measures=STATUS_MEASURES)
-        if weeks := groups.merge(_numbered(sum_groups(sales), batch), add):
+        if weeks := groups.merge(_numbered(sum_groups(sales), batch), GROUP_KEYS, add):
             statuses.replace(rated_groups(groups.read(weeks), settings.liquor), weeks)
 
     follow(source, [*ALIGNMENT_COLUMNS, settings.py_units_column, *GROUP_KEYS, "item_desc"], groups, apply, pace)
@@ -90,7 +99,7 @@ def stream_daily_yoy(
     def apply(lines: DataFrame, batch: int) -> None:
         dated = lines.where(filled("business_date"))
         days = dated.groupBy(*DAILY_KEYS).agg(F.count("*").alias("line_count"), total("sales_usd").alias("day_sales"))
-        table.merge(_against_last_year(_numbered(days, batch)), combine)
+        table.merge(_against_last_year(_numbered(days, batch)), DAILY_SERIES, combine)
 
     follow(source, [*DAILY_KEYS, "sales_usd"], table, apply, pace)
     return table.read().drop("last_batch", "season")
@@ -102,7 +111,7 @@ def _numbered(sums: DataFrame, batch: int) -> DataFrame:
 
 def _against_last_year(days: DataFrame) -> DataFrame:
     day_number = F.unix_date("business_date")
-    year_before = Window.partitionBy("region", "unified_category").orderBy(day_number).rangeBetween(-YEAR_DAYS, -YEAR_DAYS)
+    year_before = Window.partitionBy(*DAILY_SERIES).orderBy(day_number).rangeBetween(-YEAR_DAYS, -YEAR_DAYS)
     season = (F.pmod(day_number, YEAR_DAYS) / 28).cast("int")
     compared = days.withColumns({"day_sales_ly": F.max("day_sales").over(year_before), "season": season})
     return compared.withColumn("growth", growth("day_sales", "day_sales_ly"))

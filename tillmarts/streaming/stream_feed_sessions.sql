@@ -5,7 +5,9 @@ WITH loads AS (
     WHERE site_number IS NOT NULL
     GROUP BY site_number, loaded_at
 ), numbered AS (
-    SELECT *, sum(if(pause > 72 * 3600 * 1000000::BIGINT, 1, 0)) OVER (PARTITION BY site_number ORDER BY loaded_at) AS spell
+    SELECT *,
+           sum(if(pause > 72 * 3600 * 1000000::BIGINT, 1, 0)) OVER (PARTITION BY site_number ORDER BY loaded_at)
+               AS spell
     FROM loads
 ), sessions AS (
     SELECT site_number, min(loaded_at) AS first_load, max(loaded_at) AS last_load, sum(line_count)::BIGINT AS line_count
