@@ -5,16 +5,22 @@ from __future__ import annotations
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
 from tests.compare import assert_matches_sql, assert_same_rows, values
-from tests.rows import DAY, WEEK, YEAR_AGO, line, wine
+from tests.rows import DAY, FRANCHISE, WEEK, YEAR_AGO, line, wine
 from tillmarts.audits.inputs import line_quarantine
 from tillmarts.audits.lookups import brand_match_suggestions
 from tillmarts.audits.outputs import count_matches, redelivery_overstatement
+from tillmarts.audits.rules import extra_day_effect
+from tillmarts.audits.slips import feed_completeness, near_miss_labels, price_outlier_lines
 from tillmarts.definitions import definition
 from tillmarts.reports.growth import price_volume_bridge, site_growth_ranking
-from tillmarts.reports.products import assortment_voids, item_abc_classes, price_change_events
+from tillmarts.reports.prices import category_price_index, price_change_events
+from tillmarts.reports.products import assortment_voids, item_abc_classes
 from tillmarts.reports.promotions import promotion_sales_mix
 from tillmarts.reports.stores import zero_sales_streaks
+from tillmarts.settings import PINNED
 from tillmarts.sources.reader import read_lines
 from tillmarts.sources.tables import open_folder
 
@@ -108,3 +114,38 @@ def test_a_streak_is_broken_by_one_selling_fact_row_but_not_by_a_cancelled_sale(
         (WEEK - timedelta(weeks=7), WEEK - timedelta(weeks=4), 4, True),
         (WEEK - timedelta(weeks=2), WEEK, 3, False),
     ]
+
+
+def test_labels_that_are_nearly_right_are_listed_and_others_are_not(spark, chain):
+    lines = [
+        line(unified_category=" beer", business_unit="UNKNOWN", item_desc="Tb-Liquor 2"),
+        line(unified_category="Root Beer", business_unit="Unknown", item_desc="TB LIQUOR", site_number=None),
+    ]
+    site_info = [(site, 10, FRANCHISE.upper(), "East", name) for site in (1, None) for name in ("Old", "New")]
+    misses = near_miss_labels(spark, chain(lines, site_info=site_info))
+    expected = [FRANCHISE, "Beer", "TB LIQUOR", "Unknown"]
+    assert values(misses, "expected", "line_count", "amount") == [(label, 1, 10) for label in expected]
+
+
+def test_an_amount_in_cents_is_an_outlier_but_a_bulk_sale_is_not(spark, chain):
+    lines = [line(), line(single_units=100, sales_usd=1000), line(sales_usd=1000), line(sales_usd="299.99")]
+    outliers = price_outlier_lines(spark, chain([*lines, line(product_key=2, sales_usd=1000)]))
+    assert values(outliers, "single_units", "usual_price", "excess_sales") == [(1, 10, 990)]
+
+
+def test_a_site_is_judged_by_its_own_usual_days(spark, chain):
+    days_back = {1: [7], 2: [0, 7, 8, 9], 3: [0, 14, 15], 4: [6], 5: [63, -1]}
+    lines = [line(PINNED.cy_end - timedelta(day), site_number=site) for site in days_back for day in days_back[site]]
+    verdicts = values(feed_completeness(spark, chain(lines)), "site_number", "usual_days", "verdict")
+    assert verdicts == [(1, 1, "silent"), (2, 3, "thin"), (3, 2, "complete"), (4, None, "complete")]
+
+
+def test_whole_weeks_count_the_shared_day_for_the_prior_year_only(spark, chain):
+    effect = extra_day_effect(spark, chain([line(PINNED.cy_start), line(PINNED.cy_end, sales_usd=15)]))
+    assert values(effect, "growth", "growth_52wk") == [(1.5, 0.5)]
+
+
+def test_a_new_dear_item_is_growth_and_not_inflation(spark, chain):
+    lines = [line(YEAR_AGO, package_qty=6), line(single_units=2, sales_usd=22), line(product_key=2, sales_usd=88)]
+    ((index, real_growth),) = values(category_price_index(spark, chain(lines)), "price_index", "real_growth")
+    assert (index, real_growth) == pytest.approx((1.1, 9))

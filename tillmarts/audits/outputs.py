@@ -34,7 +34,6 @@ JOIN_KEYS = {
     "site_week": ["site_week_key", "unified_category"],
     "promotion": ["promotion_key"],
 }
-JOIN_COLUMNS = list(dict.fromkeys(column for keys in JOIN_KEYS.values() for column in keys))
 
 
 def sales_reconciliation(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
@@ -154,7 +153,8 @@ def count_matches(sales: DataFrame, tables: Mapping[str, DataFrame]) -> DataFram
 
     Both sides are reduced to a count per key, so a key that is frequent on both costs one row.
     """
-    sides = [sales.select(F.explode(F.lit(list(tables))).alias("table_name"), *JOIN_COLUMNS, F.lit(1).alias("sales"))]
+    columns = list(dict.fromkeys(column for name in tables for column in JOIN_KEYS[name]))
+    sides = [sales.select(F.explode(F.lit(list(tables))).alias("table_name"), *columns, F.lit(1).alias("sales"))]
     for name, rows in tables.items():
         sides.append(rows.select(F.lit(name).alias("table_name"), *JOIN_KEYS[name], F.lit(1).alias("table")))
     # A row that counts on neither side gets every table listed, also if nothing was sold.
@@ -165,10 +165,10 @@ def count_matches(sales: DataFrame, tables: Mapping[str, DataFrame]) -> DataFram
 
     per_key = (
         union_all(sides)
-        .groupBy("table_name", *(F.when(joins_on(column), F.col(column)).alias(column) for column in JOIN_COLUMNS))
+        .groupBy("table_name", *(F.when(joins_on(column), F.col(column)).alias(column) for column in columns))
         .agg(*(F.count(side).alias(side) for side in ("sales", "table")))
     )
-    has_key = reduce(and_, (filled(column) | ~joins_on(column) for column in JOIN_COLUMNS))
+    has_key = reduce(and_, (filled(column) | ~joins_on(column) for column in columns))
     matches = F.col("table")
     return per_key.groupBy("table_name").agg(
         total("sales", ~has_key, "bigint").alias("null_key_rows"),

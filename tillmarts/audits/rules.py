@@ -1,4 +1,4 @@
-"""How much the same-site statuses owe to the details of their rules."""
+"""How much growth and same-site statuses owe to the details of their rules."""
 
 from __future__ import annotations
 
@@ -9,10 +9,10 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillmarts.functions.amounts import total
+from tillmarts.functions.amounts import growth, ratio, total, totals
 from tillmarts.functions.lines import filled
 from tillmarts.functions.status import CY_ONLY, EXCLUDED, PY_ONLY, SAME_SITE, is_liquor, liquor_status, units_status
-from tillmarts.operators.measures import LIQUOR_MEASURES, UNITS, minor, total_by
+from tillmarts.operators.measures import LIQUOR_MEASURES, SALES, UNITS, minor, total_by
 from tillmarts.operators.same_site import GROUP_KEYS, with_status
 from tillmarts.plans.run import Run
 from tillmarts.settings import PINNED, LiquorRule, Settings
@@ -21,6 +21,22 @@ from tillmarts.sources.reader import Source
 ALTERNATIVE_RULES = tuple(LiquorRule(*bounds) for bounds in product((10, 20, 30), (50, 75, 90), (50, 100, 200)))
 
 
+def extra_day_effect(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+    """What each category's growth would be over 52 whole weeks, without the 365th day of each year.
+
+    That day is the Sunday on which a year starts. It makes a reported week of a single day, and the current
+    year's is also the last day of the prior year, so its sales count twice.
+    """
+    sales = Run(spark, source, settings).aligned.withColumn("extra", F.col("report_date") == settings.cy_start)
+    categories = (
+        total_by(sales, ["unified_category", "extra"], SALES)
+        .groupBy("unified_category")
+        .agg(*totals(*SALES), *(total(name, F.col("extra")).alias(f"extra_{name}") for name in SALES))
+    )
+    now, before = (F.col(name) - F.col(f"extra_{name}") for name in SALES)
+    return categories.withColumns({"growth": growth(), "growth_52wk": ratio(now - before, before)})
+
+
 def units_basis_gap(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
     """How prior-year units and statuses outside liquor would change if both years counted single units."""
     sales = Run(spark, source, settings).aligned.where(~is_liquor())

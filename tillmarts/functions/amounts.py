@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def growth(now: str = "sales_cy", before: str = "sales_py") -> Column:
     return ratio(F.col(now) - F.col(before), before)
 
 
+def from_cents(cents: str) -> Column:
+    """A price in whole cents as an amount of the type that till lines have."""
+    return (F.col(cents) * Decimal("0.01")).cast("decimal(12,2)")
+
+
 def floor_divide(dividend: Column, divisor: Column) -> Column:
     """The exact quotient rounded toward minus infinity, for a positive divisor."""
     return F.call_function("div", dividend - F.pmod(dividend, divisor), divisor)

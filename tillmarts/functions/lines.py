@@ -8,6 +8,8 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillmarts.functions.amounts import rounded_divide
+
 
 def filled(*columns: str) -> Column:
     """None of the columns is null. Unlike ``dropna`` this reaches the Parquet scan."""
@@ -19,6 +21,11 @@ def is_paid_sale() -> Column:
     return (F.col("single_units") > 0) & (F.col("sales_usd") > 0)
 
 
+def unit_price_cents() -> Column:
+    """What one unit of a paid sale cost, rounded to whole cents."""
+    return rounded_divide((F.col("sales_usd") * 100).cast("bigint"), F.col("single_units"))
+
+
 def delivery_order() -> Column:
     """Sorts deliveries from first to last. Rows that tie on it are copies of each other."""
     return F.struct("loaded_at", "line_id")

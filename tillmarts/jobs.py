@@ -8,19 +8,19 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tillmarts.audits import inputs, lookups, outputs, rules
+from tillmarts.audits import inputs, lookups, outputs, rules, slips
 from tillmarts.incremental import history
 from tillmarts.models import assortment, cannibalization, demand, fixtures, labels, lapse, segments
 from tillmarts.plans import publish, steps
-from tillmarts.reports import growth, identity, locations, products, promotions, stores, trends
+from tillmarts.reports import growth, identity, locations, prices, products, promotions, stores, trends
 from tillmarts.sketches import estimates
 from tillmarts.streaming import deliveries, sales
 
 MODULES = [
     *(publish, steps),
     history,
-    *(inputs, lookups, outputs, rules),
-    *(growth, trends, products, identity, promotions, stores, locations),
+    *(inputs, slips, lookups, outputs, rules),
+    *(growth, trends, products, prices, identity, promotions, stores, locations),
     *(sales, deliveries),
     estimates,
     *(demand, segments, assortment, lapse, labels, fixtures, cannibalization),

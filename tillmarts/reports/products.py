@@ -1,21 +1,19 @@
-"""Brands, items, ranges and prices."""
+"""Brands, items and ranges."""
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillmarts.functions.amounts import ratio, rounded_divide, total, totals
+from tillmarts.functions.amounts import ratio, total, totals
 from tillmarts.functions.lines import filled, is_paid_sale
 from tillmarts.operators.enrichment import BRAND_KEYS, OTHER_BRANDS, brand_groups
 from tillmarts.operators.measures import SALES, YEARS
 from tillmarts.plans.run import Run
 from tillmarts.primitives.lookups import fits_in_broadcast, join_lookup, with_group_totals
-from tillmarts.primitives.ranking import first_rows, running_sums, top_rows
+from tillmarts.primitives.ranking import running_sums, top_rows
 from tillmarts.settings import PINNED, RECENT_DAYS, Settings
-from tillmarts.sources.reader import Source, read_lines
+from tillmarts.sources.reader import Source
 from tillmarts.sources.scratch import stage
 
 # Percent of sales that the items ahead must stay below for an item to be in each class; the rest is 'C'.
@@ -146,29 +144,3 @@ def assortment_voids(
         .join(sites, [*shelf, "block"])
         .select(*item, F.explode(missing).alias("site_number"), "category_sites", "product_sites", "expected_units")
     )
-
-
-def price_change_events(spark: SparkSession, source: Source) -> DataFrame:
-    """The days on which an item's regular unit price at a site differs from the last day it was sold.
-
-    A day's price is the most frequent one among its unpromoted sales, the lowest of several.
-    """
-    listing = ["site_number", "product_key"]
-    cents = rounded_divide((F.col("sales_usd") * 100).cast("bigint"), F.col("single_units"))
-    prices = (
-        read_lines(spark, source)
-        .where(filled(*listing, "business_date") & F.isnull("promotion_key") & is_paid_sale())
-        .groupBy(*listing, "business_date", cents.alias("cents"))
-        .count()
-    )
-    days = first_rows(prices, [*listing, "business_date"], [F.desc("count"), "cents"])
-
-    by_day = Window.partitionBy(*listing).orderBy("business_date")
-    price = (F.col("cents") * Decimal("0.01")).cast("decimal(12,2)")
-    return days.select(
-        *listing,
-        "business_date",
-        F.lag("business_date").over(by_day).alias("previous_date"),
-        F.lag(price).over(by_day).alias("old_price"),
-        price.alias("new_price"),
-    ).where(F.col("old_price") != F.col("new_price"))
