@@ -54,9 +54,26 @@ def test_batches_are_picked_by_load_time(spark, chain, tmp_path):
     assert values(folder.read("latest_lines"), "sales_usd") == [5]
 
 
+def test_a_job_takes_its_own_parameters(spark, chain, tmp_path):
+    source = chain([line(product_key=key, sales_usd=key) for key in (1, 2, 3)])
+    tillmarts(f"run top_items_by_market --source {source} --set count=2 --output {tmp_path}/out")
+    assert values(spark.read.parquet(f"{tmp_path}/out"), "product_key") == [2, 3]
+
+
+@pytest.mark.parametrize("rule", ['categories = "Beer"', 'py_units_column = "sales_usd"', "colour = 1"])
+def test_a_bad_rule_is_named(tmp_path, rule):
+    (tmp_path / "marts.toml").write_text(f"[rules]\n{rule}")
+    with pytest.raises(SystemExit, match=rule.split()[0]):
+        tillmarts(f"run scoped_lines --source in --config {tmp_path}/marts.toml")
+
+
 @pytest.mark.parametrize(
     ("command", "advice"),
-    [("run scoped_lines", "Give --source"), ("run scoped_lines --source in --destination out", "--output")],
+    [
+        ("run scoped_lines", "Give --source"),
+        ("run scoped_lines --source in --destination out", "--output"),
+        ("run nearby_site_benchmark --source in --set miles=3", "radius, peers"),
+    ],
 )
 def test_misuse_is_explained(command, advice):
     with pytest.raises(SystemExit, match=advice):

@@ -149,3 +149,8 @@ def test_a_new_dear_item_is_growth_and_not_inflation(spark, chain):
     lines = [line(YEAR_AGO, package_qty=6), line(single_units=2, sales_usd=22), line(product_key=2, sales_usd=88)]
     ((index, real_growth),) = values(category_price_index(spark, chain(lines)), "price_index", "real_growth")
     assert (index, real_growth) == pytest.approx((1.1, 9))
+
+
+def test_a_volume_effect_of_more_cents_than_a_bigint_holds_is_exact(spark, chain):
+    lines = [line(YEAR_AGO, single_units=3, sales_usd=10**9), line(single_units=10**10 + 3)]
+    assert values(price_volume_bridge(spark, chain(lines)), "volume_effect") == [Decimal("3333333333333333333.33")]

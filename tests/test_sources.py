@@ -5,20 +5,27 @@ from __future__ import annotations
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import values
+from tests.compare import run_sql, values
 from tests.rows import line
 from tillmarts.audits.inputs import source_validation
+from tillmarts.plans.publish import promo_dim
 from tillmarts.plans.steps import scoped_lines
 from tillmarts.sources.journal import Entry, Journal
-from tillmarts.sources.reader import SchemaError, check_schemas, read_table
+from tillmarts.sources.reader import SchemaError, check_schemas, read_lines, read_table
 from tillmarts.sources.schemas import SCHEMAS
 from tillmarts.sources.scratch import CHECKPOINT_DIR, fresh_folder, shared_folder
 from tillmarts.sources.tables import PartitionedTable, open_folder
 
 
+def rewrite_lines(source, sql):
+    (file,) = (source / "pos_lines.parquet").iterdir()
+    pq.write_table(run_sql(sql, source), file)
+
+
 @pytest.fixture(scope="module")
 def frames(spark, chain):
     source = chain([line()])
@@ -48,6 +55,27 @@ def test_a_frame_without_a_declared_column_is_not_read_as_nulls(spark, frames):
         scoped_lines(spark, frames | {"pos_lines": frames["pos_lines"].drop("business_unit")})
 
 
+def test_a_table_that_the_source_does_not_name_is_reported(spark, frames):
+    with pytest.raises(SchemaError, match="no table is named for site_info"):
+        scoped_lines(spark, {"pos_lines": frames["pos_lines"]})
+
+
+def test_load_times_stored_without_a_zone_are_utc(strained, chain):
+    sale = line()
+    source = chain([sale])
+    rewrite_lines(source, "SELECT * REPLACE (timezone('UTC', loaded_at) AS loaded_at) FROM pos_lines")
+    check_schemas(strained, source)
+    assert read_lines(strained, source).toArrow()["loaded_at"].to_pylist() == [sale["loaded_at"]]
+
+
+def test_a_file_without_a_column_is_not_published_as_nulls(spark, chain, tmp_path):
+    source = chain([line()])
+    rewrite_lines(source, "SELECT * EXCLUDE (promotion_id) FROM pos_lines")
+    with pytest.raises(SchemaError, match="pos_lines.promotion_id is missing"):
+        promo_dim(spark, source, destination=tmp_path)
+    assert not list(tmp_path.iterdir())
+
+
 def test_only_the_named_partitions_are_replaced_or_emptied(spark, tmp_path):
     def rows(value, *days):
         texts = spark.range(1).select(F.explode(F.lit(list(days))).alias("text"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, DoubleType, StringType, StructField, TimestampType
@@ -18,8 +20,14 @@ from tillmarts.sources.reader import Source, check_schemas, read_lines, read_tab
 from tillmarts.sources.schemas import SCHEMAS
 from tillmarts.sources.tables import Destination, Location, open_destination
 
-# Columns that one scan profiles. Parquet reads each column once either way, and more scans keep more cores busy.
-COLUMNS_PER_SCAN = 6
+# The first and last of each stretch of line columns that describe one thing, and so have few combinations.
+RELATED_COLUMNS = [
+    ("site_number", "longitude"),
+    ("business_date", "fiscal_week"),
+    ("unified_department", "package_qty"),
+    ("environment_name", "promotion_type"),
+    ("single_units", "sales_usd"),
+]
 # The refresh runs on Wednesday, this many days after a week has ended.
 REFRESH_DELAY_DAYS = 3
 
@@ -35,12 +43,10 @@ def source_validation(spark: SparkSession, source: Source) -> DataFrame:
     # One row that counts nothing for each column, so that an empty table is reported too.
     cells = [spark.range(0, len(columns), 1, 1).selectExpr("int(id) AS column", "0 AS rows")]
     for table, schema in SCHEMAS.items():
-        rows = read_table(spark, source, table)
-        for start in range(0, len(schema), COLUMNS_PER_SCAN):
-            fields = schema.fields[start : start + COLUMNS_PER_SCAN]
-            unpivoted = ", ".join(_cell(columns.index((table, field.name)), field) for field in fields)
-            stacked = f"stack({len(fields)}, {unpivoted}) AS (column, whole, real, text)"
-            cells.append(rows.selectExpr(stacked, "1 AS rows"))
+        for counted in _counted_values(read_table(spark, source, table), table):
+            names = counted.columns[:-1]
+            unpivoted = ", ".join(_cell(columns.index((table, name)), schema[name]) for name in names)
+            cells.append(counted.selectExpr(f"stack({len(names)}, {unpivoted}) AS (column, whole, real, text)", "rows"))
     values = union_all(cells).groupBy("column", "whole", "real", "text").agg(F.sum("rows").alias("rows"))
 
     is_null = F.isnull("whole") & F.isnull("real") & F.isnull("text")
@@ -56,6 +62,18 @@ def source_validation(spark: SparkSession, source: Source) -> DataFrame:
     return profile.select(table_name.alias("table_name"), column_name.alias("column_name"), *profile.columns[1:])
 
 
+def _counted_values(rows: DataFrame, table: str) -> list[DataFrame]:
+    """Frames that share out the table's columns, each with a last column for the ``rows`` that a row stands for.
+
+    Counting related columns together costs one lookup per line instead of one per line and column.
+    """
+    names = rows.columns
+    stretches = RELATED_COLUMNS if table == "pos_lines" else []
+    related = [names[names.index(first) : names.index(last) + 1] for first, last in stretches]
+    others = rows.drop(*chain.from_iterable(related)).withColumn("rows", F.lit(1))
+    return [others, *(rows.groupBy(*columns).agg(F.count("*").alias("rows")) for columns in related)]
+
+
 def _cell(number: int, field: StructField) -> str:
     """A column's number, and its value in the one of three slots that holds it without loss."""
     whole, real, text = "bigint(null)", "double(null)", "string(null)"

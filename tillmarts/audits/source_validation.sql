@@ -4,7 +4,10 @@ SELECT table_name, column_name, count(*) AS row_count, count(*) FILTER (cell IS
        count(DISTINCT cell) AS distinct_count
 FROM (
     SELECT 'pos_lines' AS table_name, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM pos_lines) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (*))
+    -- Adding 0 keeps -0.0 and 0.0 from becoming two different texts.
+    FROM (SELECT COLUMNS(*)::VARCHAR
+          FROM (SELECT * REPLACE (latitude + 0.0 AS latitude, longitude + 0.0 AS longitude) FROM pos_lines))
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (*))
     UNION ALL
     SELECT 'site_info', *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM site_info) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (*))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 import tomllib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -25,6 +26,8 @@ from tillmarts.streaming.feed import Pace
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.command(args)
     except SchemaError as error:
@@ -44,12 +47,7 @@ def _refresh(args: Namespace) -> None:
 
 def _run(args: Namespace) -> None:
     """Run one job, and show or store its result."""
-    job, source = JOBS[args.job], _source(args)
-    pace = Pace(args.files_per_batch, args.every)
-    offered = {"settings": _settings(args), "destination": args.destination, "pace": pace}
-    options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    if args.destination and "destination" not in options:
-        raise SystemExit(f"{args.job} keeps no tables of its own; store its result with --output")
+    job, source, options = JOBS[args.job], _source(args), _job_options(args)
     result = job(build_session(), source, **options)
     if args.output:
         result.write.parquet(args.output)
@@ -113,6 +111,9 @@ def _parser() -> ArgumentParser:
     options.add_argument("job", choices=JOBS, metavar="JOB", help="a name from 'tillmarts jobs'")
     options.add_argument("--output", metavar="FOLDER", help="write the result to this new Parquet folder")
     options.add_argument("--destination", metavar="FOLDER", help="where a job that keeps tables keeps them")
+    options.add_argument(
+        "--set", metavar="NAME=N", action="append", default=[], help="a whole-number parameter, such as count=20"
+    )
     options.add_argument("--files-per-batch", metavar="N", type=int, help="most files in one batch of a stream")
     options.add_argument("--every", metavar="INTERVAL", help="keep a stream running, e.g. '5 minutes'")
 
@@ -143,8 +144,28 @@ def _source(args: Namespace) -> Source:
 def _settings(args: Namespace) -> Settings:
     configured = args.config.get("rules", {})
     rules = {name: tuple(value) if isinstance(value, list) else value for name, value in configured.items()}
-    liquor = LiquorRule(**rules.pop("liquor", {}))
-    return Settings(args.run_date or date.today(), liquor=liquor, **rules)
+    try:
+        return Settings(args.run_date or date.today(), liquor=LiquorRule(**rules.pop("liquor", {})), **rules)
+    except (TypeError, ValueError) as error:
+        raise SystemExit(f"The [rules] are not valid: {error}") from None
+
+
+def _job_options(args: Namespace) -> dict[str, object]:
+    """The keyword arguments for the chosen job."""
+    parameters = inspect.signature(JOBS[args.job]).parameters
+    if args.destination and "destination" not in parameters:
+        raise SystemExit(f"{args.job} keeps no tables of its own; store its result with --output")
+    pace = Pace(args.files_per_batch, args.every)
+    offered = {"settings": _settings(args), "destination": args.destination, "pace": pace}
+    options = {name: value for name, value in offered.items() if name in parameters}
+
+    numbers = [name for name, parameter in parameters.items() if isinstance(parameter.default, int)]
+    for assignment in args.set:
+        name, _, value = assignment.partition("=")
+        if name not in numbers or not value.isdecimal():
+            raise SystemExit(f"Can't set {assignment}; {args.job} takes numbers for: {', '.join(numbers) or 'nothing'}")
+        options[name] = int(value)
+    return options
 
 
 def _batch(spark: SparkSession, source: Source, args: Namespace) -> DataFrame:

@@ -43,7 +43,7 @@ def floor_divide(dividend: Column, divisor: Column) -> Column:
 
 
 def rounded_divide(dividend: Column, divisor: Column) -> Column:
-    """The exact quotient rounded to a whole number, halves away from zero, for a positive divisor.
+    """The exact quotient rounded to a bigint, halves away from zero, for a positive divisor.
 
     Decimal division would round twice, because Spark cuts wide quotients to six places first.
     """

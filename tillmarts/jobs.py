@@ -27,14 +27,16 @@ MODULES = [
 ]
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function, eval_str=True)
+    return list(signature.parameters)[:2] == ["spark", "source"] and signature.return_annotation is DataFrame
+
+
 def _jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: member
         for name, member in vars(module).items()
-        if inspect.isfunction(member)
-        and member.__module__ == module.__name__
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]
-        and inspect.signature(member).return_annotation == "DataFrame"
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
     }
 
 

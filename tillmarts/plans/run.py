@@ -17,11 +17,14 @@ from tillmarts.operators.years import align_years, describe_items, wanted_lines,
 from tillmarts.settings import LIQUOR, Settings
 from tillmarts.sources.reader import Source, read_table
 
+CALENDAR_SOURCES = ("calendar_days", "fiscal_weeks", "fiscal_periods")
+# The source tables that aligned sales are made of.
+SALES_SOURCES = ("pos_lines", "site_info", *CALENDAR_SOURCES)
+
 
 def read_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """Every day that has fiscal labels: at most one row per date, so it is safe to broadcast."""
-    tables = ("calendar_days", "fiscal_weeks", "fiscal_periods")
-    return label_days(*(read_table(spark, source, name) for name in tables))
+    return label_days(*(read_table(spark, source, name) for name in CALENDAR_SOURCES))
 
 
 @dataclass
@@ -60,6 +63,7 @@ class Run:
 
     @cached_property
     def sub_categories(self) -> SubCategories:
+        """Which categories use each sub-category name. Finding out takes a scan of two columns."""
         return SubCategories(self.wanted)
 
     @cached_property

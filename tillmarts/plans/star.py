@@ -29,6 +29,8 @@ TABLE_KEYS = {
     "site_week": "site_week_key",
     "promotion": "promotion_key",
 }
+# The hand-kept sheets that a table needs besides sales.
+TABLE_LOOKUPS = {"product": ["brand_mapping"], "site": ["brand_mapping", "site_fixtures"]}
 
 
 def summary_for(run: Run, tables: Collection[str], only: Column | None = None) -> DataFrame:

@@ -90,9 +90,7 @@ def price_volume_bridge(spark: SparkSession, source: Source, settings: Settings
     )
     now, before = (filled("product_key") & (F.col(f"units_{year}") > 0) for year in years)
     change = F.col("sales_cy") - F.col("sales_py")
-    cents_py = (F.col("sales_py") * 100).cast("decimal(22,0)")
-    volume_cents = rounded_divide(cents_py * (F.col("units_cy") - F.col("units_py")), F.col("units_py"))
-    volume_effect = total(volume_cents * Decimal("0.01"), now & before)
+    volume_effect = total(_volume_effect(), now & before)
     return products.groupBy(*keys).agg(
         *totals(*SALES),
         volume_effect.alias("volume_effect"),
@@ -103,6 +101,17 @@ def price_volume_bridge(spark: SparkSession, source: Source, settings: Settings
     )
 
 
+def _volume_effect() -> Column:
+    """An item's extra units at last year's price, rounded to cents.
+
+    Whole multiples of last year's units are priced apart, so that what is left to divide fits a bigint.
+    """
+    extra, before = F.col("units_cy") - F.col("units_py"), F.col("units_py")
+    cents = (F.col("sales_py") * 100).cast("decimal(22,0)")
+    whole = cents * F.call_function("div", extra, before)
+    return (whole + rounded_divide(cents * (extra % before), before)) * Decimal("0.01")
+
+
 def site_growth_ranking(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
     """All sites ranked by same-site growth within each category, in basis points and deciles; 1 is best."""
     groups = _same_site_groups(Run(spark, source, settings))

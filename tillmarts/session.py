@@ -16,6 +16,10 @@ RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression slows plan building down severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job brings code of its own, so tasks need no class loader per session to compile their plans in.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One refresh generates more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

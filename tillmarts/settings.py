@@ -34,6 +34,9 @@ WINE = "Wine"
 # Business unit that a till sends when it does not know its own.
 UNKNOWN_UNIT = "Unknown"
 
+# Columns of a till line that can be summed as units.
+UNITS_COLUMNS = ("package_qty", "single_units")
+
 
 @dataclass(frozen=True)
 class LiquorRule:
@@ -66,6 +69,12 @@ class Settings:
     liquor: LiquorRule = LiquorRule()
     py_units_column: str = "package_qty"
 
+    def __post_init__(self) -> None:
+        if self.py_units_column not in UNITS_COLUMNS:
+            raise ValueError(f"py_units_column must be {' or '.join(UNITS_COLUMNS)}, not {self.py_units_column!r}")
+        if isinstance(self.categories, str) or isinstance(self.franchise_divisions, str):
+            raise ValueError("categories and franchise_divisions must be lists of names, also if there is only one")
+
     @property
     def cy_end(self) -> date:
         """Last day of the current year: the latest Sunday on or before the run date."""

@@ -7,7 +7,7 @@ table, or a mapping from table name to a catalog table's name or to a DataFrame.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +18,14 @@ Source = str | os.PathLike | Mapping[str, str | DataFrame]
 
 
 class SchemaError(ValueError):
-    """A source table lacks a declared column or stores it with another type."""
+    """A source table is not named, lacks a declared column or stores it with another type."""
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """The declared columns of one source table."""
+    """The declared columns of one source table.
+
+    Files are not opened here, so a column that they lack reads as nulls; ``check_schemas`` finds that out.
+    """
     if isinstance(source, Mapping):
         return _as_declared(_as_stored(spark, source, name), name)
     return spark.read.schema(SCHEMAS[name]).parquet(_path(source, name))
@@ -39,7 +42,7 @@ def stream_lines(spark: SparkSession, source: Source, files_per_batch: int | Non
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if isinstance(source, Mapping):
-        lines = source["pos_lines"]
+        lines = _named(source, "pos_lines")
         return _as_declared(reader.table(lines) if isinstance(lines, str) else lines, "pos_lines")
     # By default Spark skips files more than a week older than the newest one; no delivery may be lost.
     reader = reader.option("maxFileAge", "36500d")
@@ -47,10 +50,10 @@ def stream_lines(spark: SparkSession, source: Source, files_per_batch: int | Non
     return reader.schema(SCHEMAS["pos_lines"]).parquet(f"{os.fspath(source)}/{{pos_lines.parquet}}")
 
 
-def check_schemas(spark: SparkSession, source: Source) -> None:
+def check_schemas(spark: SparkSession, source: Source, names: Collection[str] = tuple(SCHEMAS)) -> None:
     """Raise ``SchemaError`` naming every missing or mistyped column; case and extra columns don't matter."""
-    stored = concurrently(spark, lambda name: _as_stored(spark, source, name), SCHEMAS)
-    _require_columns(dict(zip(SCHEMAS, stored)))
+    stored = concurrently(spark, lambda name: _as_stored(spark, source, name), names)
+    _require_columns(dict(zip(names, stored)))
 
 
 def _require_columns(tables: Mapping[str, DataFrame]) -> None:
@@ -72,10 +75,19 @@ def _as_declared(rows: DataFrame, name: str) -> DataFrame:
 
 def _as_stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if not isinstance(source, Mapping):
-        return spark.read.parquet(_path(source, name))
-    table = source[name]
+        rows = spark.read.parquet(_path(source, name))
+        # Many writers leave a file's timestamps without a zone. The declared schema reads them as UTC.
+        zoneless = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
+        return rows.withColumns({column: rows[column].cast("timestamp") for column in zoneless})
+    table = _named(source, name)
     return spark.read.table(table) if isinstance(table, str) else table
 
 
+def _named(source: Mapping[str, str | DataFrame], name: str) -> str | DataFrame:
+    if name not in source:
+        raise SchemaError(f"no table is named for {name}")
+    return source[name]
+
+
 def _path(folder: str | os.PathLike, name: str) -> str:
     return f"{os.fspath(folder)}/{name}.parquet"
