@@ -63,8 +63,8 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [cell for (cell,) in found] if len(columns) == 1 else found
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()

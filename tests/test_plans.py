@@ -8,6 +8,12 @@ import pytest
 
 from tests.compare import plan_of
 from tillmarts.jobs import JOBS
+from tillmarts.plans.run import Run
+from tillmarts.plans.star import TABLE_KEYS, summary_for
+from tillmarts.settings import PINNED
+
+# The JVM only ever interprets a method with more bytecode than this.
+COMPILED_METHOD_BYTES = 8000
 
 
 def line_scans(plan):
@@ -35,6 +41,28 @@ def test_statuses_read_no_descriptive_columns_and_shuffle_the_lines_once(spark,
     assert shuffles(plan) == 2
 
 
+def whole_summary(spark, source):
+    return summary_for(Run(spark, source, PINNED), TABLE_KEYS)
+
+
+def test_all_five_tables_are_summed_from_one_scan(spark, data):
+    (scan,) = line_scans(plan_of(whole_summary(spark, data / "sf0.001")))
+    assert not re.search("line_id|loaded_at|environment_name", scan)
+
+
+def test_wine_statuses_scan_only_the_sub_categories_that_wine_uses(spark, data):
+    (scan,) = line_scans(plan_of(JOBS["site_status_52wk"](spark, data / "sf0.001")))
+    assert "In(unified_sub_category" in scan
+
+
+@pytest.mark.parametrize("job", [whole_summary, *map(JOBS.get, ["enriched_sales", "site_dim_changes", "item_movers"])])
+def test_generated_code_is_short_enough_to_be_compiled(spark, data, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(job(session, data / "sf0.001"), "codegen"))
+    assert max(map(int, sizes)) <= COMPILED_METHOD_BYTES
+
+
 def test_liquor_jobs_scan_only_liquor(spark, data):
     (scan,) = line_scans(plan_of(JOBS["liquor_site_flags"](spark, data / "sf0.001")))
     assert "EqualTo(unified_category,Liquor)" in scan

@@ -32,7 +32,7 @@ def liquor_traded(year: str, rule: LiquorRule | Column) -> Column:
     """Whether enough of the liquor sales of ``year`` ('cy' or 'py') were scanned to count as trade.
 
     ``rule`` may also be a struct column with the fields of ``LiquorRule``. Shares are compared by
-    cross-multiplying decimals, so a share exactly on a bound never falls to the wrong side.
+    cross-multiplying exact amounts, so a share exactly on a bound never falls to the wrong side.
     """
     sales = F.col(f"sales_{year}")
     generic = F.col(f"tb_sales_{year}") * 100
@@ -40,6 +40,11 @@ def liquor_traded(year: str, rule: LiquorRule | Column) -> Column:
     return (sales > 0) & ((generic < sales * rule.low_pct) | tolerated)
 
 
+def liquor_qualifies(rule: LiquorRule) -> Column:
+    """Whether liquor counts as trade in at least one of the years, and so has a status."""
+    return liquor_traded("cy", rule) | liquor_traded("py", rule)
+
+
 def liquor_status(rule: LiquorRule | Column) -> Column:
     """Status by scanned liquor sales; 'exclude' where neither year counts as trade."""
     this_year, last_year = liquor_traded("cy", rule), liquor_traded("py", rule)

@@ -8,21 +8,14 @@ fails its own test stays in when beer of a like-named sub-category was sold ther
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmarts.functions.lines import filled
-from tillmarts.functions.status import EXCLUDED, is_liquor, liquor_status, units_status
-from tillmarts.operators.measures import (
-    LIQUOR_MEASURES,
-    SALES,
-    STATUS_MEASURES,
-    from_minor,
-    measure_totals,
-    minor,
-    total_by,
-)
+from tillmarts.functions.status import is_liquor, liquor_qualifies, liquor_status, units_status
+from tillmarts.operators.measures import LIQUOR_MEASURES, SALES, STATUS_MEASURES, measure_totals, minor, total_by
 from tillmarts.settings import LiquorRule
 
 GROUP_KEYS = ["site_number", "week_end_date", "unified_category", "unified_sub_category"]
@@ -55,9 +48,14 @@ def with_status(groups: DataFrame, rule: LiquorRule) -> DataFrame:
     return groups.withColumn("same_site", F.when(is_liquor(), liquor_status(rule)).otherwise(units_status()))
 
 
+def has_status(rule: LiquorRule) -> Column:
+    """Whether a group is anything but excluded liquor."""
+    return ~is_liquor() | liquor_qualifies(rule)
+
+
 def rated_groups(groups: DataFrame, rule: LiquorRule) -> DataFrame:
     """The groups that have a status, with that status."""
-    return with_status(groups, rule).where(F.col("same_site") != EXCLUDED)
+    return with_status(groups.where(has_status(rule)), rule)
 
 
 def matchable(sales: DataFrame) -> DataFrame:
@@ -69,7 +67,7 @@ def excluded_keys(sales: DataFrame, rule: LiquorRule) -> DataFrame:
     """The match keys without any status: only liquor was sold, and it counts in neither year."""
     summed = matchable(sales).groupBy(*MATCH_KEYS)
     summed = summed.agg(F.bool_and(is_liquor()).alias("only_liquor"), *measure_totals(LIQUOR_MEASURES))
-    return summed.where(F.col("only_liquor") & (liquor_status(rule) == EXCLUDED)).select(*MATCH_KEYS)
+    return summed.where(F.col("only_liquor") & ~liquor_qualifies(rule)).select(*MATCH_KEYS)
 
 
 def with_status_count(cells: DataFrame, rule: LiquorRule, keys: Sequence[str]) -> DataFrame:
@@ -78,13 +76,11 @@ def with_status_count(cells: DataFrame, rule: LiquorRule, keys: Sequence[str]) -
     ``cells`` are sales summed to a few rows per group, and ``keys`` the columns that hold their match keys.
     """
     same_keys = Window.partitionBy(*keys)
-    liquor = {
-        name: from_minor(name, F.sum(F.when(is_liquor(), F.zeroifnull(minor(name)))).over(same_keys))
-        for name in LIQUOR_MEASURES
-    }
+    cents = {name: F.sum(F.when(is_liquor(), F.zeroifnull(minor(name)))).over(same_keys) for name in LIQUOR_MEASURES}
     others = F.size(F.collect_set(F.when(~is_liquor(), F.col("unified_category"))).over(same_keys))
+    liquor = F.when(liquor_qualifies(replace(rule, min_sales=100 * rule.min_sales)), 1).otherwise(0)
     return (
-        cells.withColumns(liquor | {"status_count": others})
-        .withColumn("status_count", F.col("status_count") + (liquor_status(rule) != EXCLUDED).cast("int"))
-        .drop(*LIQUOR_MEASURES)
+        cells.withColumns(cents | {"status_count": others})
+        .withColumn("status_count", F.col("status_count") + liquor)
+        .drop(*cents)
     )

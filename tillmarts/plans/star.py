@@ -80,7 +80,7 @@ class Star:
                 return date_table(part(self.summary, name))
             case "site_week":
                 return spine(self.site_spans())
-            case _:
+            case "promotion":
                 return part(self.summary, name)
 
     def site_units(self) -> DataFrame:

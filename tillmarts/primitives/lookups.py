@@ -42,10 +42,10 @@ def join_lookup(
 
     A lookup that proves small is broadcast, so the facts are not shuffled. A larger one is joined by
     a shuffle in which each hot key is split over many tasks by a hash of ``spread_by`` (default: all
-    columns of the facts). ``small`` passes on an earlier ``fits_in_broadcast`` of a table that is at
-    least as large as the lookup, and saves measuring again.
+    columns of the facts). Exact copies of a row hash alike; Spark's adaptive skew join splits those.
 
-    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. ``small`` passes on an earlier
+    ``fits_in_broadcast`` of a table that is at least as large as the lookup, and saves measuring again.
     """
     if fits_in_broadcast(lookup) if small is None else small:
         return join_on(facts, F.broadcast(lookup), keys, how, nulls_match)

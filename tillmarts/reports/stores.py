@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillmarts.functions.amounts import growth, ratio, totals
 from tillmarts.functions.lines import filled
-from tillmarts.functions.status import EXCLUDED, is_liquor, is_wine, liquor_status
+from tillmarts.functions.status import is_liquor, is_wine
 from tillmarts.operators.enrichment import FIXTURES, with_fixture_flags
 from tillmarts.operators.measures import LIQUOR_MEASURES, SALES, YEARS, total_by
-from tillmarts.operators.same_site import GROUP_KEYS, MATCH_KEYS
+from tillmarts.operators.same_site import GROUP_KEYS, MATCH_KEYS, has_status
 from tillmarts.operators.spine import SPINE_KEYS, site_spans
 from tillmarts.operators.years import current_year_fact
 from tillmarts.plans.run import Run
@@ -44,7 +44,7 @@ def sales_per_site_week(spark: SparkSession, source: Source, settings: Settings
     The site-week table itself is not needed: its rows are counted from the sites' ranges.
     """
     sales = Run(spark, source, settings).sales.where(filled("site_number", "week_end_date"))
-    rated = filled("unified_sub_category") & (~is_liquor() | (liquor_status(settings.liquor) != EXCLUDED))
+    rated = filled("unified_sub_category") & has_status(settings.liquor)
     cells = stage(
         total_by(sales, GROUP_KEYS, LIQUOR_MEASURES)
         .select(*GROUP_KEYS, *SALES, rated.alias("rated"))
