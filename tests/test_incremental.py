@@ -48,6 +48,13 @@ def test_merged_batches_add_up_to_the_whole_fact_despite_retries(spark, messy, t
     assert_is_whole_fact(reopened, messy, PINNED)
 
 
+def test_a_batch_too_large_to_broadcast_is_merged_too(strained, messy, tmp_path):
+    lines, fact = read_lines(strained, messy), WeeklyFact(strained, messy, tmp_path)
+    for number in range(2):
+        fact.merge(lines.where(F.pmod(F.hash("loaded_at"), 2) == number), number, PINNED)
+    assert_is_whole_fact(fact, messy, PINNED)
+
+
 def test_a_merge_rewrites_only_the_weeks_of_its_lines(spark, chain, tmp_path):
     source = chain([line(DAY), line(DAY, product_key=2), line(DAY - timedelta(7))])
     fact = WeeklyFact(spark, source, tmp_path)
@@ -108,8 +115,9 @@ def test_a_roll_counts_its_changes_and_a_second_one_makes_none(spark, chain, tmp
     assert files_by_partition(tmp_path / "table=weekly_fact") == files
 
 
-@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1, 0)])
-def test_the_latest_delivery_wins_in_any_order_of_batches(spark, messy, tmp_path, order):
+@pytest.mark.parametrize(("session", "order"), [("spark", (0, 1, 2)), ("spark", (2, 0, 1, 0)), ("strained", (1, 2, 0))])
+def test_the_latest_delivery_wins_in_any_order_of_batches(request, messy, tmp_path, session, order):
+    spark = request.getfixturevalue(session)
     lines, table = read_lines(spark, messy), LatestLines(spark, tmp_path)
     for number in order:
         table.upsert(lines.where(F.least(F.year("loaded_at") - 2023, F.lit(2)).between(number - (number == 0), number)))

@@ -71,7 +71,9 @@ def test_last_year_is_filled_in_when_its_lines_come_later_in_an_old_file(spark,
     assert values(report, "business_date", "growth") == [(YEAR_AGO, None), (DAY, 0.5)]
 
 
-def test_delivering_everything_twice_lands_each_row_once_and_whole(spark, tmp_path):
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_delivering_everything_twice_lands_each_row_once_and_whole(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
     tables = messy_tables(lines=300)
     source = write_sources(tmp_path / "feed (a, b)", **tables)
     stream_line_dedup(spark, source, tmp_path)
