@@ -20,7 +20,7 @@ def fits_in_broadcast(rows: DataFrame) -> bool:
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
     widths = [f"{16 * (len(rows.columns) + 1)}L"]
     for name, kind in rows.dtypes:
-        if kind == "string":
+        if kind in ("string", "binary"):
             widths.append(f"coalesce(octet_length(`{name}`), 0)")
         elif kind.startswith(("array", "map", "struct")):
             widths.append(f"4L * coalesce(octet_length(cast(`{name}` as string)), 0)")
