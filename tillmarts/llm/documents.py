@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillmarts.llm.tasks import task_count
 from tillmarts.primitives.lookups import join_lookup
 from tillmarts.primitives.ranking import first_rows
+from tillmarts.sources.scratch import stage
 
 
 def one_per_id(docs: DataFrame) -> DataFrame:
@@ -28,6 +29,11 @@ def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame
     return join_lookup(_wrapped(docs), findings, ["doc_id"], how, spread_by=["doc_id"])
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose ids are not in ``rejected``."""
+    return attach(docs, stage(rejected.select("doc_id")), "left_anti").select("doc.*")
+
+
 def bucket_count(docs: DataFrame, bucket_bytes: int) -> int:
     """How many buckets give each the share of ``bucket_bytes`` of text at most, and every task one at least."""
     ((size,),) = docs.select(F.sum(F.octet_length("text"))).collect()

@@ -113,7 +113,7 @@ class HashIndex:
                 yield entries.append_column("bucket", pa.array(shared.value.bucket_numbers(entries["key"].to_numpy())))
 
         def own(batches: Batches) -> Batches:
-            for number, parts in groups(batches, "bucket"):
+            for (number,), parts in groups(batches, "bucket"):
                 bucket = shared.value.buckets[number]
                 entries = heapq.merge(_entries_in(parts), self._stored(bucket), key=attrgetter("key"))
                 written = [self._write(*part, generation) for part in self._fill(bucket, _chained(entries))]

@@ -66,7 +66,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = 50_000
     in_order = deal(keyed.withColumn("shard", F.pmod("key", F.lit(shards))), "shard", F.desc("length"), "key")
 
     def place(batches: Batches) -> Batches:
-        for shard, parts in groups(batches, "shard"):
+        for (shard,), parts in groups(batches, "shard"):
             packer = SumOfSquares(capacity)
             for part in parts:
                 sequences, offsets = np.array([packer.place(length) for length in part["length"].to_pylist()]).T

@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmarts.llm import bpe, exact_dedup, line_dedup, packing, search, token_files, warc
+from tillmarts.llm import (
+    bpe,
+    exact_dedup,
+    jaccard,
+    line_dedup,
+    packing,
+    search,
+    substring_dedup,
+    token_files,
+    toxicity,
+    warc,
+)
 from tillmarts.llm.vocabulary import TOKEN
 from tillmarts.sources.scratch import fresh_folder
 
@@ -28,6 +39,23 @@ def bpe_round_trip(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity by a model that has not seen the labels of the fifth that is ``held_out``."""
+    docs = read_table(spark, source, "documents")
+    scored = docs.select("doc_id", _held_out().alias("held_out"), toxicity_of(docs, source).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def toxicity_of(docs: DataFrame, source: str) -> Column:
+    """The score of the column ``text`` by a model trained on those of ``docs`` that are labelled and not held out."""
+    labels = read_table(docs.sparkSession, source, "labels").where(~_held_out())
+    return toxicity.score("text", toxicity.train(docs, labels))
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
 def warc_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Archive all pages, each distinct payload once, and list the records that the archives then hold."""
     folder = fresh_folder(spark, "warc")
@@ -52,6 +80,18 @@ def exact_copies(spark: SparkSession, source: str) -> DataFrame:
     return exact_dedup.mark_copies(read_table(spark, source, "documents"))
 
 
+def near_copies(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of texts that are linked by sharing three quarters of their five-word shingles."""
+    return jaccard.similarity_classes(read_table(spark, source, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each document's words lie in 20 that occur earlier, with a digest of the words that stay."""
+    cleaned = substring_dedup.remove_repeats(read_table(spark, source, "documents").select("doc_id", "text"))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r ]{2,}|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
     return packing_plan(read_table(spark, source, "documents"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillmarts.llm import files
 from tillmarts.llm.arrays import bytes_of, runs, slices
-from tillmarts.sources.scratch import fresh_folder
+from tillmarts.sources.scratch import fresh_folder, stage
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -34,6 +34,22 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def map_to_tables(
+    docs: DataFrame, function: Callable[[pa.RecordBatch], list[pa.RecordBatch]], *schemas: str
+) -> list[DataFrame]:
+    """Several tables from one pass: ``function`` returns a batch of each for every block of ``docs``."""
+    names = [f"table_{number}" for number in range(len(schemas))]
+
+    def apply(batches: Batches) -> Batches:
+        for block in blocks(batches):
+            nested = [pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array()) for rows in function(block)]
+            yield pa.record_batch(nested, names)
+
+    columns = (f"{name} array<struct<{schema}>>" for name, schema in zip(names, schemas))
+    staged = stage(map_batches(docs, apply, ", ".join(columns)))
+    return [staged.select(F.inline(name)) for name in names]
+
+
 def map_values(
     function: Callable[..., pa.Array], kind: str, *columns: Column | str, block_bytes: int = BLOCK_BYTES
 ) -> Column:
@@ -57,10 +73,10 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", block_bytes:
             yield batch[rows]
 
 
-def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Batches]]:
-    """Each value of the integer column ``key``, by which the rows are sorted, with a stream of its rows."""
-    parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch[key].to_numpy())))
-    return groupby(parts, lambda part: part[key][0].as_py())
+def groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[list[int], Batches]]:
+    """The values of the integer columns ``keys``, by which the rows are sorted, each with a stream of its rows."""
+    parts = (batch.slice(*run) for batch in batches for run in zip(*runs(*(batch[key].to_numpy() for key in keys))))
+    return groupby(parts, lambda part: [part[key][0].as_py() for key in keys])
 
 
 def deal(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
