@@ -7,12 +7,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.rows import messy_tables, write_sources
+from tests.rows import PINNED, messy_tables, write_sources
 from tillmarts.primitives.lookups import BROADCAST_LIMIT
 from tillmarts.session import build_session
+from tillmarts.settings import RUN_DATE_VARIABLE
 from tillmarts.sources.scratch import CHECKPOINT_DIR
 
 
+@pytest.fixture(scope="session", autouse=True)
+def pinned_run_date() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(RUN_DATE_VARIABLE, PINNED.run_date.isoformat())
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     conf = {
@@ -46,6 +54,8 @@ def strained(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def data() -> Path:
     """The folder that holds the sample data sets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -13,11 +13,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillmarts.settings import FRANCHISE_DIVISIONS, PINNED
+from tillmarts.settings import FRANCHISE_DIVISIONS, Settings
 from tillmarts.sources.schemas import SCHEMAS
 
 FRANCHISE, NORTH_FRANCHISE = FRANCHISE_DIVISIONS
 
+# The run that the tests are for, also where they give a job no settings.
+PINNED = Settings(run_date=date(2025, 6, 11))
+
 # A recent Wednesday of the pinned run, the Sunday after it, and the same weekday a year earlier.
 DAY = date(2025, 5, 14)
 WEEK = date(2025, 5, 18)

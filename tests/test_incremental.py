@@ -9,12 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, values
-from tests.rows import DAY, WEEK, line
+from tests.rows import DAY, PINNED, WEEK, line
 from tillmarts.definitions import definition
 from tillmarts.incremental.history import site_status_backfill
 from tillmarts.incremental.latest_lines import LatestLines
 from tillmarts.incremental.weekly_fact import WeeklyFact
-from tillmarts.settings import PINNED
 from tillmarts.sources.journal import Journal
 from tillmarts.sources.reader import read_lines
 

@@ -7,10 +7,10 @@ import re
 import pytest
 
 from tests.compare import plan_of
+from tests.rows import PINNED
 from tillmarts.jobs import JOBS
 from tillmarts.plans.run import Run
 from tillmarts.plans.star import TABLE_KEYS, summary_for
-from tillmarts.settings import PINNED
 
 # The JVM only ever interprets a method with more bytecode than this.
 COMPILED_METHOD_BYTES = 8000

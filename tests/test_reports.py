@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, values
-from tests.rows import DAY, FRANCHISE, WEEK, YEAR_AGO, line, wine
+from tests.rows import DAY, FRANCHISE, PINNED, WEEK, YEAR_AGO, line, wine
 from tillmarts.audits.inputs import line_quarantine
 from tillmarts.audits.lookups import brand_match_suggestions
 from tillmarts.audits.outputs import count_matches, redelivery_overstatement
@@ -20,7 +20,6 @@ from tillmarts.reports.prices import category_price_index, price_change_events
 from tillmarts.reports.products import assortment_voids, item_abc_classes
 from tillmarts.reports.promotions import promotion_sales_mix
 from tillmarts.reports.stores import zero_sales_streaks
-from tillmarts.settings import PINNED
 from tillmarts.sources.reader import read_lines
 from tillmarts.sources.tables import open_folder
 

@@ -6,9 +6,9 @@ from dataclasses import replace
 from decimal import Decimal
 
 from tests.compare import values
-from tests.rows import YEAR_AGO, line, liquor, touch_button
+from tests.rows import PINNED, YEAR_AGO, line, liquor, touch_button
 from tillmarts.plans import steps
-from tillmarts.settings import PINNED, LiquorRule
+from tillmarts.settings import LiquorRule
 
 
 def test_liquor_bounds_are_exact(spark, chain):

@@ -8,13 +8,13 @@ from decimal import Decimal
 import pytest
 
 from tests.compare import assert_matches_sql, values
-from tests.rows import DAY, FRANCHISE, WEEK, YEAR_AGO, line, touch_button, wine
+from tests.rows import DAY, FRANCHISE, PINNED, WEEK, YEAR_AGO, line, touch_button, wine
 from tillmarts.definitions import definition
 from tillmarts.operators.sub_categories import SubCategories
 from tillmarts.plans import publish, steps
 from tillmarts.plans.run import Run
 from tillmarts.plans.star import TABLE_KEYS, Star
-from tillmarts.settings import PINNED, Settings
+from tillmarts.settings import Settings
 
 DEFINITIONS = dict(zip(TABLE_KEYS, ["product_dim", "site_dim", "date_dim", "site_week_spine", "promo_dim"]))
 

@@ -9,10 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows, values
-from tests.rows import DAY, YEAR_AGO, deliver, line, liquor, messy_tables, touch_button, write_sources
+from tests.rows import DAY, PINNED, YEAR_AGO, deliver, line, liquor, messy_tables, touch_button, write_sources
 from tillmarts.definitions import definition
 from tillmarts.jobs import JOBS
-from tillmarts.settings import PINNED
 from tillmarts.sources.reader import read_lines
 from tillmarts.sources.tables import PartitionedTable
 from tillmarts.streaming.deliveries import stream_feed_sessions, stream_line_dedup

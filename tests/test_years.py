@@ -9,9 +9,9 @@ from decimal import Decimal
 import pytest
 
 from tests.compare import values
-from tests.rows import DAY, FRANCHISE, NORTH_FRANCHISE, WEEK, YEAR_AGO, calendar_days, line, wine
+from tests.rows import DAY, FRANCHISE, NORTH_FRANCHISE, PINNED, WEEK, YEAR_AGO, calendar_days, line, wine
 from tillmarts.plans import steps
-from tillmarts.settings import PINNED, Settings
+from tillmarts.settings import Settings
 
 
 @pytest.mark.parametrize(

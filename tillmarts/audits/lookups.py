@@ -16,7 +16,7 @@ from tillmarts.primitives.frames import union_all
 from tillmarts.primitives.lookups import join_on
 from tillmarts.primitives.ranking import shared_ranks
 from tillmarts.primitives.spelling import join_similar
-from tillmarts.settings import PINNED, UNKNOWN_UNIT, Settings
+from tillmarts.settings import UNKNOWN_UNIT, Settings
 from tillmarts.sources.reader import Source
 
 LOOKUP_KEYS = {
@@ -26,7 +26,7 @@ LOOKUP_KEYS = {
 }
 
 
-def lookup_fanout_audit(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def lookup_fanout_audit(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Keys that occur more than once in a lookup, with the lines they match and the sales they overstate."""
     run = Run(spark, source, settings)
     lookups = {
@@ -64,8 +64,9 @@ def lookup_fanout_audit(spark: SparkSession, source: Source, settings: Settings
     )
 
 
-def unresolved_sites(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def unresolved_sites(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Stores whose 'Unknown' business unit the site master can't resolve, with the reason and the sales at stake."""
+    settings = settings or Settings()
     run = Run(spark, source, settings)
     stores = (
         run.lines.where(F.col("business_unit") == UNKNOWN_UNIT)
@@ -96,7 +97,7 @@ def unresolved_sites(spark: SparkSession, source: Source, settings: Settings = P
     )
 
 
-def unmapped_brands(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def unmapped_brands(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Brands that fall into 'Other' for want of a mapping, ranked by sales within country and category."""
     run = Run(spark, source, settings)
     brands = (
@@ -110,7 +111,7 @@ def unmapped_brands(spark: SparkSession, source: Source, settings: Settings = PI
 
 
 def brand_match_suggestions(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, max_edits: int = 2
+    spark: SparkSession, source: Source, settings: Settings | None = None, max_edits: int = 2
 ) -> DataFrame:
     """For each unmapped brand that is only padded, recased or misspelt, the closest entry of the mapping."""
     run = Run(spark, source, settings)

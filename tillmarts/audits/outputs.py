@@ -22,7 +22,7 @@ from tillmarts.plans.star import Star
 from tillmarts.primitives.frames import union_all
 from tillmarts.primitives.lookups import join_lookup
 from tillmarts.primitives.ranking import first_rows
-from tillmarts.settings import PINNED, YEAR_DAYS, Settings
+from tillmarts.settings import YEAR_DAYS, Settings
 from tillmarts.sources.reader import Source
 from tillmarts.sources.scratch import stage
 
@@ -36,8 +36,9 @@ JOIN_KEYS = {
 }
 
 
-def sales_reconciliation(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def sales_reconciliation(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Account for every till line in each year that it lies in: reported, or lost at which step."""
+    settings = settings or Settings()
     run = Run(spark, source, settings)
     day = F.col("business_date")
     periods = (
@@ -76,7 +77,7 @@ def sales_reconciliation(spark: SparkSession, source: Source, settings: Settings
     )
 
 
-def redelivery_overstatement(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def redelivery_overstatement(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """How much of each category's sales is there only because the refresh counts every delivery of a line.
 
     ``excess_cy`` and ``excess_py`` would go if each line counted once, as its latest delivery.
@@ -100,12 +101,13 @@ def redelivery_overstatement(spark: SparkSession, source: Source, settings: Sett
     )
 
 
-def shared_sub_category_audit(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def shared_sub_category_audit(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The sales that enriched sales hold only because statuses are matched without their category.
 
     ``doubled`` sales have a status of their own and are repeated for each like-named sub-category of
     another category. ``let_in`` sales are excluded liquor, kept by such a namesake.
     """
+    settings = settings or Settings()
     groups = with_status(Run(spark, source, settings).groups.where(filled(*MATCH_KEYS)), settings.liquor)
     rated = F.col("same_site") != EXCLUDED
     # At most one row per reported category in each window.
@@ -121,8 +123,9 @@ def shared_sub_category_audit(spark: SparkSession, source: Source, settings: Set
     )
 
 
-def calendar_gap_impact(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def calendar_gap_impact(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The current-year days whose prior-year sales are lost for want of a calendar row, and the missing link."""
+    settings = settings or Settings()
     run = Run(spark, source, settings)
     needed = (
         run.scoped.where(F.col("business_date") <= settings.py_end)
@@ -140,7 +143,7 @@ def calendar_gap_impact(spark: SparkSession, source: Source, settings: Settings
     return needed.select("calendar_date", reason.alias("reason"), "lost_lines", "lost_sales").where(filled("reason"))
 
 
-def star_integrity_check(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def star_integrity_check(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """How many enriched sales rows find no row, one or several in each of the five tables."""
     run = Run(spark, source, settings)
     sales = enrich(weekly_fact(run.sales), run.statuses, run.table("brand_mapping"), run.table("site_fixtures"))

@@ -15,18 +15,19 @@ from tillmarts.functions.status import CY_ONLY, EXCLUDED, PY_ONLY, SAME_SITE, is
 from tillmarts.operators.measures import LIQUOR_MEASURES, SALES, UNITS, minor, total_by
 from tillmarts.operators.same_site import GROUP_KEYS, with_status
 from tillmarts.plans.run import Run
-from tillmarts.settings import PINNED, LiquorRule, Settings
+from tillmarts.settings import LiquorRule, Settings
 from tillmarts.sources.reader import Source
 
 ALTERNATIVE_RULES = tuple(LiquorRule(*bounds) for bounds in product((10, 20, 30), (50, 75, 90), (50, 100, 200)))
 
 
-def extra_day_effect(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def extra_day_effect(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """What each category's growth would be over 52 whole weeks, without the 365th day of each year.
 
     That day is the Sunday on which a year starts. It makes a reported week of a single day, and the current
     year's is also the last day of the prior year, so its sales count twice.
     """
+    settings = settings or Settings()
     sales = Run(spark, source, settings).aligned.withColumn("extra", F.col("report_date") == settings.cy_start)
     categories = (
         total_by(sales, ["unified_category", "extra"], SALES)
@@ -37,7 +38,7 @@ def extra_day_effect(spark: SparkSession, source: Source, settings: Settings = P
     return categories.withColumns({"growth": growth(), "growth_52wk": ratio(now - before, before)})
 
 
-def units_basis_gap(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def units_basis_gap(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """How prior-year units and statuses outside liquor would change if both years counted single units."""
     sales = Run(spark, source, settings).aligned.where(~is_liquor())
     sales = sales.withColumn(minor("single_units_py"), F.when(~F.col("is_cy"), F.col("single_units")))
@@ -54,7 +55,10 @@ def units_basis_gap(spark: SparkSession, source: Source, settings: Settings = PI
 
 
 def liquor_threshold_sensitivity(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, rules: Sequence[LiquorRule] = ALTERNATIVE_RULES
+    spark: SparkSession,
+    source: Source,
+    settings: Settings | None = None,
+    rules: Sequence[LiquorRule] = ALTERNATIVE_RULES,
 ) -> DataFrame:
     """The liquor statuses and same-site sales that each of several touch-button rules would give."""
     groups = Run(spark, source, settings).groups.where(is_liquor()).select(*LIQUOR_MEASURES)
@@ -73,8 +77,9 @@ def liquor_threshold_sensitivity(
     )
 
 
-def status_transitions(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def status_transitions(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """How often each status is followed by each other one a week later, as a measure of how stable the base is."""
+    settings = settings or Settings()
     groups = with_status(Run(spark, source, settings).groups.where(filled(*GROUP_KEYS)), settings.liquor)
     # Keeping weekdays apart stops a mislabelled week end from coming between two real ones.
     series = Window.partitionBy("site_number", "unified_category", "unified_sub_category", F.dayofweek("week_end_date"))

@@ -11,17 +11,18 @@ from tillmarts.functions.amounts import MONEY, from_cents, ratio, total
 from tillmarts.functions.lines import filled, is_paid_sale, unit_price_cents
 from tillmarts.primitives.frames import union_all
 from tillmarts.primitives.lookups import join_lookup
-from tillmarts.settings import PINNED, UNKNOWN_UNIT, Settings
+from tillmarts.settings import UNKNOWN_UNIT, Settings
 from tillmarts.sources.reader import Source, read_lines, read_table
 from tillmarts.sources.scratch import stage
 
 
-def near_miss_labels(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def near_miss_labels(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Labels that the rules miss only for their case, spacing or punctuation, with the lines that bear them.
 
     The rules compare text exactly. 'beer' is not reported, 'UNKNOWN' counts as a real business unit,
     'Tb Liquor' as scanned, and a store in a misspelt division is no franchise.
     """
+    settings = settings or Settings()
     sent = ["unified_category", "business_unit", "item_desc", "site_number"]
     per_value = read_lines(spark, source).groupingSets([[column] for column in sent], *sent)
     values = stage(per_value.agg(F.count("*").alias("line_count"), F.sum("sales_usd").alias("amount")))
@@ -89,12 +90,15 @@ def price_outlier_lines(spark: SparkSession, source: Source, factor: int = 30) -
     )
 
 
-def feed_completeness(spark: SparkSession, source: Source, settings: Settings = PINNED, weeks: int = 8) -> DataFrame:
+def feed_completeness(
+    spark: SparkSession, source: Source, settings: Settings | None = None, weeks: int = 8
+) -> DataFrame:
     """Whether each site's lines for the newest reported week are in, judged by the ``weeks`` before it.
 
     A site is 'silent' without any line that week, 'thin' with lines on fewer than half of its usual days,
     and otherwise 'complete'. Its usual days and sales are means over the earlier weeks in which it had lines.
     """
+    settings = settings or Settings()
     day = F.col("business_date")
     weeks_back = F.floor(F.datediff(F.lit(settings.cy_end), day) / 7)
     in_reach = (day > settings.weeks_earlier(weeks + 1).cy_end) & (day <= settings.cy_end)

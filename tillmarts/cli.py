@@ -18,7 +18,7 @@ from tillmarts.incremental.weekly_fact import WeeklyFact
 from tillmarts.jobs import JOBS
 from tillmarts.plans.publish import describe_tables, refresh
 from tillmarts.session import build_session
-from tillmarts.settings import LiquorRule, Settings
+from tillmarts.settings import LiquorRule, Settings, default_run_date
 from tillmarts.sources.reader import SchemaError, Source, read_lines
 from tillmarts.sources.tables import Catalog, open_folder
 from tillmarts.streaming.feed import Pace
@@ -145,7 +145,7 @@ def _settings(args: Namespace) -> Settings:
     configured = args.config.get("rules", {})
     rules = {name: tuple(value) if isinstance(value, list) else value for name, value in configured.items()}
     try:
-        return Settings(args.run_date or date.today(), liquor=LiquorRule(**rules.pop("liquor", {})), **rules)
+        return Settings(args.run_date or default_run_date(), liquor=LiquorRule(**rules.pop("liquor", {})), **rules)
     except (TypeError, ValueError) as error:
         raise SystemExit(f"The [rules] are not valid: {error}") from None
 

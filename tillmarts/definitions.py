@@ -14,7 +14,7 @@ from functools import cache
 from pathlib import Path
 from string import Template
 
-from tillmarts.settings import PINNED, Settings
+from tillmarts.settings import Settings, default_run_date
 
 USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 EARLIER = re.compile(r"(?P<name>\w+)_(?P<weeks>\d+)_weeks?_back")
@@ -25,13 +25,14 @@ def defined_names() -> list[str]:
     return sorted(_texts())
 
 
-def definition(name: str, run_date: date = PINNED.run_date) -> str:
+def definition(name: str, run_date: date | None = None) -> str:
     """One self-contained statement that returns the named result."""
     return complete(_texts()[name], run_date)
 
 
-def complete(sql: str, run_date: date = PINNED.run_date) -> str:
+def complete(sql: str, run_date: date | None = None) -> str:
     """``sql`` with its dates filled in, preceded by the definitions that it uses, directly or not."""
+    run_date = run_date or default_run_date()
     clauses = ",\n".join(f"{name} AS (\n{_body(name, run_date)})" for name in _used_by(sql))
     statement = f"WITH {clauses}\nSELECT * FROM (\n{sql})" if clauses else sql
     settings = Settings(run_date)

@@ -9,7 +9,7 @@ from tillmarts.functions.lines import delivery_order, filled
 from tillmarts.operators.sites import SITE_COLUMNS
 from tillmarts.plans.run import Run
 from tillmarts.plans.star import site_snapshots
-from tillmarts.settings import PINNED, Settings
+from tillmarts.settings import Settings
 from tillmarts.sources.reader import Source, read_lines
 from tillmarts.sources.tables import Location, PartitionedTable, open_folder
 
@@ -25,8 +25,9 @@ PRODUCT_ATTRIBUTES = [
 ]
 
 
-def site_dim_changes(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def site_dim_changes(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The rows of the site table that this run inserts, deletes or updates, against the run a week before."""
+    settings = settings or Settings()
 
     def status_of(run: Settings) -> Column:
         return F.max(F.when(F.col("run_date") == run.run_date, F.col("same_site")))
@@ -42,12 +43,13 @@ def site_dim_changes(spark: SparkSession, source: Source, settings: Settings = P
 
 
 def site_status_backfill(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, destination: Location = None, weeks: int = 13
+    spark: SparkSession, source: Source, settings: Settings | None = None, destination: Location = None, weeks: int = 13
 ) -> DataFrame:
     """Store the site table of this and the preceding weekly runs in ``site_history``, and count their rows.
 
     All snapshots come from one pass over the lines. Each replaces only the partition of its run date.
     """
+    settings = settings or Settings()
     snapshots = site_snapshots(Run(spark, source, settings, extra_weeks=weeks - 1))
     run_dates = {str(settings.weeks_earlier(back).run_date) for back in range(weeks)}
     schema = ", ".join(f"{name} {kind}" for name, kind in snapshots.dtypes)

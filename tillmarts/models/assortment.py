@@ -10,7 +10,7 @@ from tillmarts.functions.lines import filled
 from tillmarts.models.training import cluster_sites
 from tillmarts.primitives.lookups import join_lookup
 from tillmarts.primitives.ranking import first_rows, running_sums, top_rows
-from tillmarts.settings import PINNED, RECENT_DAYS, Settings
+from tillmarts.settings import RECENT_DAYS, Settings
 from tillmarts.sources.reader import Source, read_lines
 from tillmarts.sources.scratch import stage
 
@@ -25,7 +25,7 @@ RANKING = ["peer_group", "category"]
 
 
 def assortment_recommendations(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, picks: int = 10
+    spark: SparkSession, source: Source, settings: Settings | None = None, picks: int = 10
 ) -> DataFrame:
     """Recommend items that each site had not sold 13 weeks ago, and show whether it has ``sold_later``.
 
@@ -36,6 +36,7 @@ def assortment_recommendations(
     The picks are the best of all items on sale, yet no site is scored against all items: it can have
     sold only so many from the top of each ranking, so it reads that many places and ``picks`` more.
     """
+    settings = settings or Settings()
     quarter = RECENT_DAYS // 7
     day = F.col("business_date")
     learned = day <= settings.weeks_earlier(quarter).cy_end

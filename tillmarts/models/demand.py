@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillmarts.functions.amounts import MONEY
 from tillmarts.functions.lines import filled, is_paid_sale
 from tillmarts.primitives.lookups import fits_in_broadcast, join_lookup
-from tillmarts.settings import PINNED, RECENT_DAYS, Settings
+from tillmarts.settings import RECENT_DAYS, Settings
 from tillmarts.sources.reader import Source, read_lines
 from tillmarts.sources.scratch import stage
 
@@ -73,13 +73,14 @@ def seasonal_index_fit(spark: SparkSession, source: Source, iterations: int = 10
 
 
 def weekly_sales_forecast(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, weeks: int = 4
+    spark: SparkSession, source: Source, settings: Settings | None = None, weeks: int = 4
 ) -> DataFrame:
     """Forecast the last ``weeks`` whole weeks per site and category from what came before, beside what happened.
 
     The forecast is a median of recent weeks in which newer weeks weigh more. Weekly sales of one site
     are sparse and have wild outliers, and the median is the figure with the least absolute error.
     """
+    settings = settings or Settings()
     series = ["site_number", "unified_category"]
     cutoff = F.lit(settings.weeks_earlier(weeks).cy_end)
     # 0 for the last week that is learned from, negative for the weeks to forecast.

@@ -13,7 +13,7 @@ from tillmarts.functions.amounts import MONEY, total
 from tillmarts.functions.lines import filled
 from tillmarts.operators.enrichment import FIXTURES, with_fixture_flags
 from tillmarts.primitives.ranking import running_sums
-from tillmarts.settings import PINNED, WINE, Settings
+from tillmarts.settings import WINE, Settings
 from tillmarts.sources.reader import Source, read_lines, read_table
 from tillmarts.sources.scratch import stage
 
@@ -21,7 +21,7 @@ from tillmarts.sources.scratch import stage
 INTERVAL = 1.96
 
 
-def fixture_uplift_estimate(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def fixture_uplift_estimate(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """For each fixture that a wine-selling site lacks, the extra yearly wine sales to expect from it.
 
     Large stores have more fixtures and sell more of everything, so sites are compared by their wine
@@ -30,6 +30,7 @@ def fixture_uplift_estimate(spark: SparkSession, source: Source, settings: Setti
     ``uplift_high`` with 95% confidence, and null where no comparable sites differ in it. It is causal
     as far as fixtures weren't placed by local taste for wine. ``priority`` 1 gains the most.
     """
+    settings = settings or Settings()
     sites = _wine_sites(read_lines(spark, source), settings)
     sites = stage(with_fixture_flags(sites, read_table(spark, source, "site_fixtures")))
     effects = _log_effects(sites)

@@ -9,20 +9,21 @@ from tillmarts.functions.amounts import total
 from tillmarts.functions.lines import filled
 from tillmarts.primitives.lookups import join_lookup
 from tillmarts.primitives.ranking import top_rows
-from tillmarts.settings import PINNED, Settings
+from tillmarts.settings import Settings
 from tillmarts.sources.reader import Source, read_lines
 from tillmarts.sources.scratch import stage
 
 CLUE = ["unified_category", "word"]
 
 
-def sub_category_imputation(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def sub_category_imputation(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Predict each item's sub-category from its till text, so that unclassified sales need not vanish.
 
     Each word points to the sub-category that most other items with that word have, and the item takes
     the one that its most reliable word points to. Its own label is left out of every count, so the
     predictions for labelled items show how far those for the rest can be trusted.
     """
+    settings = settings or Settings()
     items = stage(_items(read_lines(spark, source), settings).withColumn("item", F.monotonically_increasing_id()))
     # The empty word is in every item, and so stands for the category's most common sub-category.
     words = F.array_distinct(F.array_append(F.split(F.lower("item_desc"), r"[^\p{L}\p{N}]+"), ""))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillmarts.functions.lines import filled
 from tillmarts.models.training import training_set
-from tillmarts.settings import PINNED, RECENT_DAYS, YEAR_DAYS, Settings
+from tillmarts.settings import RECENT_DAYS, YEAR_DAYS, Settings
 from tillmarts.sources.reader import Source, read_lines
 from tillmarts.sources.scratch import stage
 
@@ -24,12 +24,13 @@ SPANS = {"month": 28, "quarter": RECENT_DAYS, "year": YEAR_DAYS}
 FEATURES = ["idle_days", *SPANS, "site_idle_days", "site_month", "site_quarter"]
 
 
-def category_lapse_risk(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def category_lapse_risk(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """For each category that a site was selling 13 weeks ago, the risk then that it would not sell it again.
 
     ``lapsed`` says whether that has happened. The risk comes from a logistic regression on how lately
     and how often the category and the whole site had sold, learned from earlier quarters only.
     """
+    settings = settings or Settings()
     examples = stage(_examples(read_lines(spark, source), settings))
     risk = _fit_risk(examples.where(F.col("lag") > 0))
     return examples.where(F.col("lag") == 0).select("site_number", "unified_category", "lapsed", risk.alias("risk"))

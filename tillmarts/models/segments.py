@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 from tillmarts.functions.amounts import total
 from tillmarts.functions.lines import filled
 from tillmarts.models.training import cluster_sites
-from tillmarts.settings import PINNED, Settings
+from tillmarts.settings import Settings
 from tillmarts.sources.reader import Source, read_lines
 from tillmarts.sources.scratch import stage
 
 STARTS = 12
 
 
-def site_segments(spark: SparkSession, source: Source, settings: Settings = PINNED, segments: int = 4) -> DataFrame:
+def site_segments(
+    spark: SparkSession, source: Source, settings: Settings | None = None, segments: int = 4
+) -> DataFrame:
     """Sort sites into store types by their mix of age-restricted categories.
 
     ``distance`` is how far the site's category shares lie from the mean shares of its segment.
     """
+    settings = settings or Settings()
     sold = filled("site_number") & (F.col("sales_usd") > 0) & F.col("unified_category").isin(*settings.categories)
     # Whole cents make equal mixes give equal shares to the last bit.
     cents = (F.col("sales_usd") * 100).cast("bigint")

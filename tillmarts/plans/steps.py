@@ -15,7 +15,7 @@ from tillmarts.operators.spine import spine
 from tillmarts.operators.years import FACT_KEYS, current_year_fact, weekly_fact
 from tillmarts.plans.run import Run
 from tillmarts.plans.star import Star, summary_for
-from tillmarts.settings import PINNED, WINE, Settings
+from tillmarts.settings import WINE, Settings
 from tillmarts.sources.reader import Source, read_table
 
 
@@ -24,25 +24,27 @@ def reporting_windows(spark: SparkSession, source: Source) -> DataFrame:
     return with_windows(read_table(spark, source, "calendar_days").selectExpr("calendar_date AS run_date"))
 
 
-def fiscal_calendar(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def fiscal_calendar(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The two-year fiscal calendar, each day with the same weekday a year earlier."""
+    settings = settings or Settings()
     return two_year_calendar(Run(spark, source, settings).calendar, settings)
 
 
-def franchise_sites(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def franchise_sites(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The full-franchise entries of the site master, with region and business unit."""
     return Run(spark, source, settings).franchises.entries
 
 
-def business_unit_resolve(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def business_unit_resolve(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """How each store's lines are booked: the unit that its till sent, the resolved one and the lines counted."""
     run = Run(spark, source, settings)
     resolved = run.franchises.resolve_business_unit(run.lines.withColumn("sent_unit", F.col("business_unit")))
     return resolved.groupBy("site_number", "region", "sent_unit", "business_unit").agg(F.count("*").alias("line_count"))
 
 
-def scoped_lines(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def scoped_lines(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The age-restricted lines of both years that have a business unit, with the years that they lie in."""
+    settings = settings or Settings()
     return Run(spark, source, settings).scoped.select(
         "line_id",
         "loaded_at",
@@ -59,89 +61,92 @@ def scoped_lines(spark: SparkSession, source: Source, settings: Settings = PINNE
     )
 
 
-def sales_current_year(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def sales_current_year(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Current-year units and sales per site, week, item and promotion, under the lines' own week labels."""
     return current_year_fact(Run(spark, source, settings).current_year)
 
 
-def sales_prior_year_aligned(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def sales_prior_year_aligned(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Prior-year units and sales, restated in the fiscal weeks that lie 364 days later."""
+    settings = settings or Settings()
     # The date bound adds nothing to the flag, but unlike the flag it reaches the scan.
     last_year = ~F.col("is_cy") & (F.col("business_date") <= settings.py_end)
     return sum_by(Run(spark, source, settings).sales.where(last_year), FACT_KEYS, ["units_py", "sales_py"])
 
 
-def sales_cy_py_union(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def sales_cy_py_union(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The weekly rows of both years one below the other, each with zeros for the other year."""
     sales = Run(spark, source, settings).sales.withColumn("period", F.when(F.col("is_cy"), "CY").otherwise("PY"))
     return sum_by(sales, [*FACT_KEYS, "period"], FACT_MEASURES)
 
 
-def sales_cy_py_combined(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def sales_cy_py_combined(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The weekly fact: both years side by side per site, week, item and promotion."""
     return weekly_fact(Run(spark, source, settings).sales)
 
 
-def brand_desc(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def brand_desc(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The name that each brand and maker is reported under in each category, with both years' sales."""
     return Run(spark, source, settings).sales_by("unified_category", "brand", "manufacturer", "brand_desc")
 
 
-def touch_button_share(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def touch_button_share(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """How much of each site, week and sub-category's sales was rung up on generic liquor keys."""
     return with_touch_button_shares(Run(spark, source, settings).groups)
 
 
-def liquor_site_flags(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def liquor_site_flags(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Whether a site really traded a liquor sub-category in a week of each year, as 1 or 0."""
+    settings = settings or Settings()
     flags = [liquor_traded(year, settings.liquor).cast("int").alias(f"liquor_site_{year}") for year in YEARS]
     liquor = touch_button_share(spark, source, settings).where(is_liquor())
     return liquor.select(*MATCH_KEYS, *SALES, "tb_prcnt_cy", "tb_prcnt_py", *flags)
 
 
-def same_site_status(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def same_site_status(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Whether each site, week and sub-category traded in both years or only one; liquor must be scanned."""
     return Run(spark, source, settings).statuses.select(*GROUP_KEYS, "same_site")
 
 
-def same_site_filtered(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def same_site_filtered(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The reportable rows of the weekly fact, each once: enriched sales without the lookups' copies."""
     run = Run(spark, source, settings)
     fact = weekly_fact(matchable(run.sales))
     return fact.join(run.excluded, MATCH_KEYS, "left_anti").select(fact.columns)
 
 
-def enriched_sales(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def enriched_sales(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The reportable weekly fact with brand group, store fixtures and same-site status."""
     run = Run(spark, source, settings)
     return enrich(weekly_fact(run.sales), run.statuses, run.table("brand_mapping"), run.table("site_fixtures"))
 
 
-def franchise_flag(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def franchise_flag(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Each site with sales in either year, marked 'Y' if it is a full franchise and else 'N'."""
     run = Run(spark, source, settings)
     return run.franchises.flag(run.sales_by("site_number"))
 
 
-def site_status_13wk(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def site_status_13wk(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Each site's trading status over the last 13 weeks in all categories but wine, with its units."""
+    settings = settings or Settings()
     run = Run(spark, source, settings)
     return Star(run, summary_for(run, ["site"], only=is_recent(settings))).site_units().where(~is_wine())
 
 
-def site_status_52wk(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def site_status_52wk(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Each site's wine trading status over the whole year, with its units."""
     run = Run(spark, source, settings)
     return Star(run, summary_for(run, ["site"], only=run.sub_categories.used_by(WINE))).site_units().where(is_wine())
 
 
-def site_active_range(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def site_active_range(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Each site's first and last reportable week, and how many of the chain's weeks between them it lacks."""
     spans = Star.of(Run(spark, source, settings), ["site_week"]).site_spans()
     missing = (F.size("open_weeks") - F.col("weeks_present")).alias("weeks_missing")
     return spans.select("site_number", "site_min_date", "site_max_date", "weeks_present", missing)
 
 
-def site_week_grid(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def site_week_grid(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Every site in every reported week and category, also before its first sale and after its last."""
     return spine(Star.of(Run(spark, source, settings), ["site_week"]).site_spans(), weeks="chain_weeks")

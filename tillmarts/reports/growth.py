@@ -14,14 +14,15 @@ from tillmarts.operators.measures import SALES, STATUS_MEASURES, from_minor, min
 from tillmarts.operators.same_site import GROUP_KEYS, with_status
 from tillmarts.plans.run import Run
 from tillmarts.primitives.ranking import shared_ranks, top_rows
-from tillmarts.settings import PINNED, Settings
+from tillmarts.settings import Settings
 from tillmarts.sources.reader import Source
 
 GEOGRAPHY = ["country", "business_unit", "market", "site_number"]
 
 
-def same_site_growth(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def same_site_growth(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Same-site growth per business unit and category, and the rest of the change as new, lost and unrated trade."""
+    settings = settings or Settings()
     parts = Run(spark, source, settings).sales.groupBy(*GROUP_KEYS, "business_unit").agg(*minor_sums(STATUS_MEASURES))
     # A group has one part per business unit that its site was booked to that week, nearly always just one.
     group = Window.partitionBy(*GROUP_KEYS)
@@ -43,7 +44,7 @@ def same_site_growth(spark: SparkSession, source: Source, settings: Settings = P
     return summed.withColumns({"growth": growth(), "same_site_growth": growth("same_sales_cy", "same_sales_py")})
 
 
-def geography_rollup(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def geography_rollup(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Each category's sales at five depths, from the whole chain (0) down to the single site (4)."""
     sites = Run(spark, source, settings).sales_by("unified_category", *GEOGRAPHY)
     sites = sites.withColumn("site", F.col("site_number"))
@@ -56,7 +57,7 @@ def geography_rollup(spark: SparkSession, source: Source, settings: Settings = P
     return rolled.select("unified_category", "depth", *GEOGRAPHY, *SALES, "site_count", growth().alias("growth"))
 
 
-def franchise_comparison(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def franchise_comparison(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Franchise against company sites by country and category, with every subtotal.
 
     ``totalled`` adds 4, 2 and 1 for the flag, the country and the category where they are summed over.
@@ -73,11 +74,12 @@ def franchise_comparison(spark: SparkSession, source: Source, settings: Settings
     return cube.select("totalled", *keys, "site_count", *SALES, per_site, growth().alias("growth"))
 
 
-def price_volume_bridge(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def price_volume_bridge(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The change in each business unit and category's sales, split into volume, price, new, lost and other items.
 
     Both years count single units here, and the prior year needs no calendar.
     """
+    settings = settings or Settings()
     years = {"cy": F.col("business_date") >= settings.cy_start, "py": F.col("business_date") <= settings.py_end}
     keys = ["business_unit", "unified_category"]
     products = (
@@ -112,7 +114,7 @@ def _volume_effect() -> Column:
     return (whole + rounded_divide(cents * (extra % before), before)) * Decimal("0.01")
 
 
-def site_growth_ranking(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def site_growth_ranking(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """All sites ranked by same-site growth within each category, in basis points and deciles; 1 is best."""
     groups = _same_site_groups(Run(spark, source, settings))
     sites = groups.groupBy("unified_category", "site_number").agg(*totals(*SALES)).where(F.col("sales_py") > 0)
@@ -123,7 +125,7 @@ def site_growth_ranking(spark: SparkSession, source: Source, settings: Settings
     return ranked.select(*sites.columns, "growth_rank", decile.cast("int").alias("decile"))
 
 
-def item_movers(spark: SparkSession, source: Source, settings: Settings = PINNED, count: int = 10) -> DataFrame:
+def item_movers(spark: SparkSession, source: Source, settings: Settings | None = None, count: int = 10) -> DataFrame:
     """The items of each category that gained and that lost the most same-site sales."""
     run = Run(spark, source, settings)
     comparable = run.sales_by(*GROUP_KEYS, "product_key").join(_same_site_groups(run), GROUP_KEYS, "left_semi")

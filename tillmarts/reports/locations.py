@@ -9,15 +9,16 @@ from tillmarts.functions.amounts import ratio, total
 from tillmarts.functions.lines import delivery_order, filled
 from tillmarts.primitives.lookups import join_lookup
 from tillmarts.primitives.neighbours import cluster_places, nearest_places
-from tillmarts.settings import PINNED, Settings
+from tillmarts.settings import Settings
 from tillmarts.sources.reader import Source, read_lines
 from tillmarts.sources.scratch import stage
 
 
 def nearby_site_benchmark(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, radius: int = 10_000, peers: int = 5
+    spark: SparkSession, source: Source, settings: Settings | None = None, radius: int = 10_000, peers: int = 5
 ) -> DataFrame:
     """Each site's current-year sales against the mean of its nearest ``peers`` within ``radius`` metres."""
+    settings = settings or Settings()
     this_year = F.col("business_date").between(settings.cy_start, settings.cy_end)
     sites = stage(_placed_sites(read_lines(spark, source), total("sales_usd", this_year).alias("site_sales")))
     their_sales = sites.select(F.col("place").alias("neighbour"), "site_sales")

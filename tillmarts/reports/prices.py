@@ -12,7 +12,7 @@ from tillmarts.functions.lines import filled, is_paid_sale, unit_price_cents
 from tillmarts.operators.measures import FACT_MEASURES, SALES, total_by
 from tillmarts.plans.run import Run
 from tillmarts.primitives.ranking import first_rows
-from tillmarts.settings import PINNED, Settings
+from tillmarts.settings import Settings
 from tillmarts.sources.reader import Source, read_lines
 
 
@@ -41,13 +41,14 @@ def price_change_events(spark: SparkSession, source: Source) -> DataFrame:
     ).where(F.col("old_price") != F.col("new_price"))
 
 
-def category_price_index(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def category_price_index(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Each category's weekly prices against last year's, where 1 means no change, and its growth at equal prices.
 
     The index is a geometric mean over the items sold in that week of both years, so a shift to dearer items
     counts as growth. An item weighs by the smaller of its two years' sales, which a wild amount can't inflate.
     Returns and giveaways are left out.
     """
+    settings = settings or Settings()
     week = ["unified_category", "week_end_date"]
     sales = Run(spark, source, replace(settings, py_units_column="single_units")).aligned
     items = total_by(sales.where(filled(*week, "product_key") & is_paid_sale()), [*week, "product_key"], FACT_MEASURES)

@@ -12,7 +12,7 @@ from tillmarts.operators.measures import SALES, YEARS
 from tillmarts.plans.run import Run
 from tillmarts.primitives.lookups import fits_in_broadcast, join_lookup, with_group_totals
 from tillmarts.primitives.ranking import running_sums, top_rows
-from tillmarts.settings import PINNED, RECENT_DAYS, Settings
+from tillmarts.settings import RECENT_DAYS, Settings
 from tillmarts.sources.reader import Source
 from tillmarts.sources.scratch import stage
 
@@ -22,7 +22,7 @@ ABC_LIMITS = {"A": 80, "B": 95}
 CORE_MIN_SITES = 3
 
 
-def brand_group_share(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def brand_group_share(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Each brand group's share of its country and category in both years. A brand counts in one group only."""
     run = Run(spark, source, settings)
     mapping = brand_groups(run.table("brand_mapping"))
@@ -41,7 +41,9 @@ def brand_group_share(spark: SparkSession, source: Source, settings: Settings =
     )
 
 
-def top_items_by_market(spark: SparkSession, source: Source, settings: Settings = PINNED, count: int = 10) -> DataFrame:
+def top_items_by_market(
+    spark: SparkSession, source: Source, settings: Settings | None = None, count: int = 10
+) -> DataFrame:
     """The best-selling items of each market and category, with their rank among all items last year."""
     shelf = ["market", "unified_category"]
     items = Run(spark, source, settings).sales_by(*shelf, "product_key").where(filled("product_key"))
@@ -52,7 +54,7 @@ def top_items_by_market(spark: SparkSession, source: Source, settings: Settings
     return best.select(*shelf, "product_key", "rank_cy", rank_py.alias("rank_py"), *SALES)
 
 
-def item_abc_classes(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def item_abc_classes(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Items classed by their cumulative share of a business unit's category sales; 'C' are delisting candidates."""
     shelf = ["business_unit", "unified_category"]
     items = (
@@ -73,12 +75,13 @@ def item_abc_classes(spark: SparkSession, source: Source, settings: Settings = P
     )
 
 
-def item_distribution_velocity(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def item_distribution_velocity(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """How widely and how fast each item sold in the last 13 whole weeks.
 
     Numeric distribution is the share of the category's sites that sold the item. Weighted distribution
     weighs those sites by their sales of the category.
     """
+    settings = settings or Settings()
     weeks = RECENT_DAYS // 7
     recent = F.col("business_date") > settings.weeks_earlier(weeks).cy_end
     store = ["unified_category", "site_number"]
@@ -111,7 +114,7 @@ def item_distribution_velocity(spark: SparkSession, source: Source, settings: Se
 
 
 def assortment_voids(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, block_sites: int = 1024
+    spark: SparkSession, source: Source, settings: Settings | None = None, block_sites: int = 1024
 ) -> DataFrame:
     """Core items of a market that a site trading in their category doesn't sell, with the units at stake.
 

@@ -12,7 +12,7 @@ from tillmarts.operators.years import FACT_KEYS
 from tillmarts.plans.run import Run
 from tillmarts.primitives.lookups import with_group_totals
 from tillmarts.primitives.spans import span_terms
-from tillmarts.settings import PINNED, Settings
+from tillmarts.settings import Settings
 from tillmarts.sources.reader import Source, read_lines
 from tillmarts.sources.scratch import stage
 
@@ -21,7 +21,7 @@ COMPARISON_DAYS = 28
 SPANS = ["run", "before", "after"]
 
 
-def promotion_sales_mix(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def promotion_sales_mix(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The share of each business unit and category's sales that came through each kind of promotion.
 
     A promotion counts for a year if some row of the weekly fact has positive sales under it.

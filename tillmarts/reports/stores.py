@@ -17,12 +17,12 @@ from tillmarts.plans.run import Run
 from tillmarts.plans.star import Star
 from tillmarts.primitives.lookups import join_lookup
 from tillmarts.primitives.ranking import running_sums
-from tillmarts.settings import PINNED, Settings
+from tillmarts.settings import Settings
 from tillmarts.sources.reader import Source
 from tillmarts.sources.scratch import stage
 
 
-def wine_fixture_performance(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def wine_fixture_performance(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Wine sales of the sites with and without each kind of fixture, with the exact median site."""
     run = Run(spark, source, settings)
     wine = run.sales.where(is_wine() & filled("site_number"))
@@ -38,11 +38,12 @@ def wine_fixture_performance(spark: SparkSession, source: Source, settings: Sett
     )
 
 
-def sales_per_site_week(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def sales_per_site_week(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Each week and category's average sales per open site, counting open sites that sold none of it.
 
     The site-week table itself is not needed: its rows are counted from the sites' ranges.
     """
+    settings = settings or Settings()
     sales = Run(spark, source, settings).sales.where(filled("site_number", "week_end_date"))
     rated = filled("unified_sub_category") & has_status(settings.liquor)
     cells = stage(
@@ -82,7 +83,7 @@ def sales_per_site_week(spark: SparkSession, source: Source, settings: Settings
 
 
 def zero_sales_streaks(
-    spark: SparkSession, source: Source, settings: Settings = PINNED, min_weeks: int = 3
+    spark: SparkSession, source: Source, settings: Settings | None = None, min_weeks: int = 3
 ) -> DataFrame:
     """Runs of weeks in which an open site stopped selling a category, as after a lost licence.
 
@@ -124,8 +125,9 @@ def _selling_weeks(lines: DataFrame) -> DataFrame:
     return weeks.where(proven).select(*SPINE_KEYS).union(confirmed)
 
 
-def touch_button_offenders(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def touch_button_offenders(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Sites that rang up a heavy share of liquor on generic keys in at least half of their trading weeks."""
+    settings = settings or Settings()
     liquor = Run(spark, source, settings).sales.where(is_liquor() & filled("site_number", "week_end_date"))
     trading = F.col("sales_cy") > 0
     heavy = trading & (F.col("tb_sales_cy") * 100 >= F.col("sales_cy") * settings.liquor.low_pct)

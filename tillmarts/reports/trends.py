@@ -9,13 +9,13 @@ from tillmarts.functions.amounts import MONEY, growth, total
 from tillmarts.functions.lines import filled
 from tillmarts.operators.measures import SALES
 from tillmarts.plans.run import Run, read_calendar
-from tillmarts.settings import PINNED, Settings
+from tillmarts.settings import Settings
 from tillmarts.sources.reader import Source, read_lines
 
 FISCAL_LABELS = ["fiscal_year", "fiscal_period", "fiscal_week"]
 
 
-def rolling_category_trend(spark: SparkSession, source: Source, settings: Settings = PINNED) -> DataFrame:
+def rolling_category_trend(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Weekly, trailing 4-week and trailing 13-week sales of both years, per business unit and category."""
     series = ["business_unit", "unified_category"]
     weeks = Run(spark, source, settings).sales_by(*series, "week_end_date").where(filled("week_end_date"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 
@@ -37,6 +38,15 @@ UNKNOWN_UNIT = "Unknown"
 # Columns of a till line that can be summed as units.
 UNITS_COLUMNS = ("package_qty", "single_units")
 
+# A scheduler can give its logical date in this environment variable, as YYYY-MM-DD.
+RUN_DATE_VARIABLE = "TILLMARTS_RUN_DATE"
+
+
+def default_run_date() -> date:
+    """Today, unless the environment names another date."""
+    named = os.environ.get(RUN_DATE_VARIABLE)
+    return date.fromisoformat(named) if named else date.today()
+
 
 @dataclass(frozen=True)
 class LiquorRule:
@@ -62,7 +72,7 @@ class Settings:
     to ``single_units`` would change.
     """
 
-    run_date: date = field(default_factory=date.today)
+    run_date: date = field(default_factory=default_run_date)
     categories: tuple[str, ...] = AGE_RESTRICTED_CATEGORIES
     franchise_divisions: tuple[str, ...] = FRANCHISE_DIVISIONS
     touch_button_marker: str = "TB LIQUOR"
@@ -101,8 +111,3 @@ class Settings:
     def weeks_earlier(self, weeks: int) -> Settings:
         """The same rules for an earlier run."""
         return replace(self, run_date=self.run_date - timedelta(weeks=weeks))
-
-
-# What a job uses when it is called without settings. The date is pinned so that such calls repeat;
-# the command line and ``refresh`` default to today instead.
-PINNED = Settings(run_date=date(2025, 6, 11))
