@@ -75,7 +75,7 @@ def test_documents_can_be_put_together_again_from_the_sequences(spark, name):
 
 def test_shards_cost_little_and_partitioning_changes_nothing(strained):
     lengths = F.least(F.ceil(F.exp(F.pmod(F.xxhash64("id"), F.lit(6500)) / 1000)), F.lit(512))
-    pieces = with_clashing_columns(strained.range(6000).select("id", lengths.alias("length"), F.lit(-1).alias("offset")))
+    pieces = with_clashing_columns(strained.range(6000).withColumns({"length": lengths, "offset": F.lit(-1)}))
     placed = pack(pieces, 512, shard_pieces=1000)
     rows = placed.collect()
     assert len(rows) == 6000 and {row.shard for row in rows} == {"shard"}

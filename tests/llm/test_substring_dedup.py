@@ -50,7 +50,9 @@ def patchwork(seed):
     return list(zip(rng.sample(range(-(2**40), 2**40), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("session", "window", "subtree"), [("spark", 20, 25_000), ("strained", 20, 8), ("spark", 3, 40)])
+@pytest.mark.parametrize(
+    ("session", "window", "subtree"), [("spark", 20, 25_000), ("strained", 20, 8), ("spark", 3, 40)]
+)
 def test_exactly_the_later_windows_go(request, session, window, subtree):
     rows = patchwork(seed=subtree)
     assert_right(remove_repeats(documents(request.getfixturevalue(session), rows), window, subtree), rows, window)

@@ -17,7 +17,8 @@ from tillmarts.llm.token_files import BATCH_SEQUENCES, TokenFile, read_documents
 def rows():
     rng = random.Random(0)
     texts = [*ODD_TEXTS, *(prose(rng, rng.randrange(200)) for _ in range(80)), prose(rng, 20_000)]
-    return [*zip(rng.sample(range(-500, 500), len(texts)), texts), (None, "no id"), *[(600, "twice")] * 2, (600, "more")]
+    odd_ids = [(None, "no id"), (600, "twice"), (600, "twice"), (600, "another")]
+    return [*zip(rng.sample(range(-500, 500), len(texts)), texts), *odd_ids]
 
 
 @pytest.fixture(scope="module")
