@@ -84,6 +84,16 @@ def test_a_forecast_shrugs_off_one_wild_week(spark, chain):
     assert values(weekly_sales_forecast(spark, chain(lines)), "forecast_sales") == [20] * 4
 
 
+def test_a_series_starts_when_its_site_does_and_reads_all_weeks_since(spark, chain):
+    def weeks(ages, **columns):
+        return [line(FORECAST_CUTOFF - timedelta(weeks=age), sales_usd=1000, **columns) for age in ages]
+
+    new_store, new_at_an_old_store = weeks(range(5)), weeks([0, 1, 2, 3, 4, 80], site_number=2)
+    back_after_a_break = weeks([0, *range(30, 110)], site_number=3)
+    forecasts = weekly_sales_forecast(spark, chain(new_store + new_at_an_old_store + back_after_a_break), decay=0.99)
+    assert set(values(forecasts, "site_number", "forecast_sales")) == {(1, 1000), (2, 0), (3, 1000)}
+
+
 def tightest_split(profiles, starts=300):
     rng, costs = np.random.default_rng(0), []
     for _ in range(starts):
@@ -260,6 +270,27 @@ def test_planted_cannibalization_is_recovered_in_a_rising_season(spark, chain):
     assert (found.rival_share, found.later_share) == pytest.approx((1 / 3, 1 / 5))
 
 
+def test_planted_shares_under_noise_lie_in_their_intervals_about_as_often_as_claimed(spark, chain):
+    rng, lines, promotions = np.random.default_rng(0), [], 200
+    # Expected lines of the promoted item, its rival and another shelf, on days before, during and after the run.
+    expected = {-1: (20, 40, 60), 0: (70, 5, 30), 27: (70, 5, 30), 28: (8, 40, 60)}
+    for key, (offset, counts) in product(range(promotions), expected.items()):
+        day = date(1950, 1, 1) + timedelta(100 * key + offset)
+        promoted = line(day, product_key=1, promotion_key=key if offset in (0, 27) else None)
+        items = promoted, line(day, product_key=2, brand="Malt"), wine(day, product_key=3)
+        lines += [item for item, count in zip(items, rng.poisson(counts)) for _ in range(count)]
+    found = promotion_cannibalization(spark, chain(lines)).toPandas()
+    assert len(found) == promotions and found.undisturbed.all()
+    for name, planted in [("rival_share", 30 / 120), ("later_share", 12 / 120)]:
+        assert 0.91 < ((found[f"{name}_low"] < planted) & (planted < found[f"{name}_high"])).mean() < 0.99
+
+
+def test_no_share_is_given_for_extra_units_that_could_be_chance(spark, chain):
+    lines = [line(DAY - timedelta(5), promotion_key=1), line(DAY, promotion_key=2)]
+    found = promotion_cannibalization(spark, chain(lines))
+    assert values(found, "rival_share", "conclusive", "undisturbed") == [(None, False, False)] * 2
+
+
 def test_estimates_of_effects_cope_with_messy_rows(strained, messy):
     runs = (
         "-- uses: promotion_lift\n"

@@ -15,8 +15,6 @@ from tillmarts.sources.reader import Source, read_lines
 from tillmarts.sources.scratch import stage
 
 PEER_GROUPS = 8
-# A site's range is hashed into this many features, which bounds its row however many items it sells.
-RANGE_FEATURES = 2**14
 # Weight of a line from before the last 13 weeks in a site's appetite for a category.
 OLD_LINE_WEIGHT = 0.1
 
@@ -25,7 +23,7 @@ RANKING = ["peer_group", "category"]
 
 
 def assortment_recommendations(
-    spark: SparkSession, source: Source, settings: Settings | None = None, picks: int = 10
+    spark: SparkSession, source: Source, settings: Settings | None = None, picks: int = 10, range_features: int = 2**16
 ) -> DataFrame:
     """Recommend items that each site had not sold 13 weeks ago, and show whether it has ``sold_later``.
 
@@ -35,6 +33,9 @@ def assortment_recommendations(
 
     The picks are the best of all items on sale, yet no site is scored against all items: it can have
     sold only so many from the top of each ranking, so it reads that many places and ``picks`` more.
+
+    For the grouping, a site's range is hashed into ``range_features`` slots. Sites look more alike than they are
+    unless that is several times the number of items that the largest one sells.
     """
     settings = settings or Settings()
     quarter = RECENT_DAYS // 7
@@ -47,7 +48,7 @@ def assortment_recommendations(
         .groupBy("site_number", "product_key", F.col("unified_category").alias("category"))
         .agg(F.count_if(learned).alias("lines"), F.count_if(recent).alias("recent_lines"))
     )
-    known = _with_peers_and_category(listings.where(F.col("lines") > 0))
+    known = _with_peers_and_category(listings.where(F.col("lines") > 0), range_features)
 
     sold = listings.groupBy("site_number", "product_key").agg(F.sum("lines").alias("lines"))
     offers = _score_offers(known, picks).join(sold, ["site_number", "product_key"], "left")
@@ -56,19 +57,22 @@ def assortment_recommendations(
     return best.select("site_number", "pick", "product_key", "score", "sold_later")
 
 
-def _with_peers_and_category(listings: DataFrame) -> DataFrame:
+def _with_peers_and_category(listings: DataFrame, range_features: int) -> DataFrame:
     """One staged row per site and item, with the site's ``peer_group`` and the item's most frequent ``category``."""
     spellings = listings.groupBy("product_key", "category").agg(F.sum("lines").alias("lines"))
     categories = first_rows(spellings, ["product_key"], [F.desc("lines"), "category"]).drop("lines")
     line_sums = (F.sum(name).alias(name) for name in ("lines", "recent_lines"))
     known = listings.groupBy("site_number", "product_key").agg(*line_sums)
-    return stage(join_lookup(join_lookup(known, categories, ["product_key"]), _peer_groups(listings), ["site_number"]))
+    known = join_lookup(known, categories, ["product_key"])
+    return stage(join_lookup(known, _peer_groups(listings, range_features), ["site_number"]))
 
 
-def _peer_groups(listings: DataFrame) -> DataFrame:
-    slot = F.pmod(F.hash("product_key"), RANGE_FEATURES)
-    ranges = stage(listings.groupBy("site_number").agg(F.collect_set(slot).alias("slots")))
-    hashing = HashingTF(inputCol="slots", outputCol="features", numFeatures=RANGE_FEATURES, binary=True)
+def _peer_groups(listings: DataFrame, range_features: int) -> DataFrame:
+    # This is the slot that HashingTF gives a key. One key per slot yields the same vector and bounds a site's row.
+    slot = F.pmod(F.hash("product_key"), range_features)
+    slots = listings.groupBy("site_number", slot).agg(F.min("product_key").alias("key"))
+    ranges = stage(slots.groupBy("site_number").agg(F.collect_list("key").alias("keys")))
+    hashing = HashingTF(inputCol="keys", outputCol="features", numFeatures=range_features, binary=True)
     sites = cluster_sites(hashing.transform(ranges), "peer_group", PEER_GROUPS, distanceMeasure="cosine")
     return sites.select("site_number", "peer_group")
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
 from itertools import product
+from operator import sub
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,9 @@ from tillmarts.sources.scratch import stage
 RUN = ["promotion_key", "start_date", "end_date", "product_count"]
 ITEM = ["unified_category", "unified_sub_category", "brand", "product_key"]
 # Exact types, because sums over spans and rings are differences of much larger sums.
-AMOUNTS = {"units": "bigint", "squares": "decimal(38,0)"}
+AMOUNTS = {"units": "bigint", "squares": "decimal(38,0)", "promoted": "bigint"}
+# Standard errors on either side of a 95% interval.
+Z_95 = 1.96
 
 # Ever wider circles around a promotion's items, each with the columns that identify it.
 CIRCLES = {"items": ITEM, "brands": ITEM[:3], "shelves": ITEM[:2], "chain": []}
@@ -41,41 +46,87 @@ def promotion_cannibalization(spark: SparkSession, source: Source) -> DataFrame:
     ``from_own_brand`` what their own brands' other items lost, and ``from_later_weeks`` what they lost
     themselves in the four weeks after. ``net_units`` is the rest.
 
-    A small promotion on a large shelf drowns in noise, which the standard error ``net_error`` shows. No
-    figure is clipped, so sums over many promotions are unbiased. ``complete`` is false where the lines
-    don't cover all of the weeks before and after.
+    A small promotion on a large shelf drowns in noise. ``net_error`` is the standard error of ``net_units``, and
+    ``rival_share`` and ``later_share`` come with 95% intervals. Shares are null where the extra units could be
+    chance, and ``conclusive`` says whether both intervals are narrower than a half. No figure is clipped, so sums
+    over many promotions are unbiased. ``complete`` is false where the lines don't cover all of the weeks before and
+    after, and ``undisturbed`` where the items were sold under another promotion in those weeks.
     """
     days = _item_days(read_lines(spark, source))
     lengths = {"run": F.datediff("end_date", "start_date") + 1, "after": F.lit(COMPARISON_DAYS)}
-    trend = {
-        span: F.coalesce(ratio(f"other_{span}_units", "other_before_units"), length / COMPARISON_DAYS)
+    trends = {
+        f"{span}_trend": F.coalesce(ratio(f"other_{span}_units", "other_before_units"), length / COMPARISON_DAYS)
         for span, length in lengths.items()
     }
-
-    def shortfall(ring: str, span: str) -> Column:
-        return F.col(f"{ring}_before_units") * trend[span] - F.col(f"{ring}_{span}_units")
-
-    extra = -shortfall("own", "run")
+    extra = -_shortfall("own", "run")
     taken = {
-        "from_rivals": shortfall("rival", "run"),
-        "from_own_brand": shortfall("sister", "run"),
-        "from_later_weeks": shortfall("own", "after"),
+        "from_rivals": _shortfall("rival", "run"),
+        "from_own_brand": _shortfall("sister", "run"),
+        "from_later_weeks": _shortfall("own", "after"),
     }
+    net = reduce(sub, taken.values(), extra)
+    shares = _share("rival_share", taken["from_rivals"], extra)
+    shares |= _share("later_share", taken["from_later_weeks"], extra)
+    widths = (F.col(f"{name}_share_high") - F.col(f"{name}_share_low") for name in ("rival", "later"))
     earliest = days.select(F.date_add(F.min("business_date"), COMPARISON_DAYS)).scalar()
     latest = days.select(F.date_sub(F.max("business_date"), COMPARISON_DAYS)).scalar()
-    return _ring_sums(days).select(
-        *RUN,
-        ((F.col("start_date") >= earliest) & (F.col("end_date") <= latest)).alias("complete"),
-        F.col("own_run_units").alias("run_units"),
-        extra.alias("extra_units"),
-        *(units.alias(name) for name, units in taken.items()),
-        (extra - sum(taken.values())).alias("net_units"),
-        _net_error(trend).alias("net_error"),
-        ratio(taken["from_rivals"], extra).alias("rival_share"),
-        ratio(taken["from_later_weeks"], extra).alias("later_share"),
+    return (
+        _ring_sums(days)
+        .withColumns(trends)
+        .select(
+            *RUN,
+            ((F.col("start_date") >= earliest) & (F.col("end_date") <= latest)).alias("complete"),
+            (F.col("own_before_promoted") + F.col("own_after_promoted") == 0).alias("undisturbed"),
+            F.col("own_run_units").alias("run_units"),
+            *(units.value.alias(name) for name, units in {"extra_units": extra, **taken, "net_units": net}.items()),
+            F.sqrt(net.covariance(net)).alias("net_error"),
+            *(value.alias(name) for name, value in shares.items()),
+        )
+        .withColumn("conclusive", F.coalesce(F.greatest(*widths) < 0.5, F.lit(False)))
     )
 
 
+@dataclass(frozen=True)
+class _Estimate:
+    """A number of units, with its ``slopes`` against the sums of each ``<ring>_<span>`` that it is made of."""
+
+    value: Column
+    slopes: dict[str, Column]
+
+    def __neg__(self) -> _Estimate:
+        return _Estimate(-self.value, {term: -slope for term, slope in self.slopes.items()})
+
+    def __sub__(self, other: _Estimate) -> _Estimate:
+        slopes = {term: self.slopes.get(term, 0) - other.slopes.get(term, 0) for term in self.slopes | other.slopes}
+        return _Estimate(self.value - other.value, slopes)
+
+    def covariance(self, other: _Estimate) -> Column:
+        """Lines are taken as independent arrivals, so a sum of units has the sum of their squares as its variance."""
+        shared = (term for term in self.slopes if term in other.slopes)
+        return sum(self.slopes[term] * other.slopes[term] * F.col(f"{term}_squares") for term in shared)
+
+
+def _shortfall(ring: str, span: str) -> _Estimate:
+    """What a ring would have sold in a span had it followed the other shelves, less what it did sell."""
+    before, trend = F.col(f"{ring}_before_units"), F.col(f"{span}_trend")
+    size = F.zeroifnull(ratio(before, "other_before_units"))
+    own = {f"{ring}_before": trend, f"{ring}_{span}": F.lit(-1.0)}
+    through_trend = {f"other_{span}": size, "other_before": -size * trend}
+    return _Estimate(before * trend - F.col(f"{ring}_{span}_units"), own | through_trend)
+
+
+def _share(name: str, part: _Estimate, whole: _Estimate) -> dict[str, Column]:
+    """A ratio with Fieller's interval, which is bounded only if ``whole`` is clearly above 0."""
+
+    def beyond_noise(one: _Estimate, other: _Estimate) -> Column:
+        return one.value * other.value - Z_95**2 * one.covariance(other)
+
+    wholes, mixed, parts = beyond_noise(whole, whole), beyond_noise(part, whole), beyond_noise(part, part)
+    spread = F.sqrt(F.greatest(mixed**2 - wholes * parts, F.lit(0.0)))
+    figures = {"": part.value / whole.value, "_low": (mixed - spread) / wholes, "_high": (mixed + spread) / wholes}
+    return {name + end: F.when((whole.value > 0) & (wholes > 0), figure) for end, figure in figures.items()}
+
+
 def _item_days(lines: DataFrame) -> DataFrame:
     """Units per item, day and promotion, each item under the shelf and brand that most of its lines give it."""
     days = stage(
@@ -85,6 +136,7 @@ def _item_days(lines: DataFrame) -> DataFrame:
         .agg(
             F.sum("single_units").alias("units"),
             F.sum(F.col("single_units").cast("decimal(19,0)") * F.col("single_units")).alias("squares"),
+            F.count("promotion_key").alias("promoted"),
             F.count("*").alias("lines"),
         )
     )
@@ -111,11 +163,3 @@ def _ring_sums(days: DataFrame) -> DataFrame:
     circles = stage(per_circle(promotion_runs(days, ITEM), RUN))
     terms = span_terms(circles, comparison_spans(), daily, ["circle", *ITEM], AMOUNTS)
     return terms.groupBy(*RUN).agg(*(ring_sum(*names) for names in product(RINGS, SPANS, AMOUNTS)))
-
-
-def _net_error(trend: dict[str, Column]) -> Column:
-    """Lines are taken as independent arrivals, so a sum of units has the sum of their squares as its variance."""
-    weights = {"own_after": 1, "own_before": trend["run"] + trend["after"]}
-    weights |= dict.fromkeys(["own_run", "sister_run", "rival_run"], 1)
-    weights |= dict.fromkeys(["sister_before", "rival_before"], trend["run"])
-    return F.sqrt(sum(F.col(f"{term}_squares") * weight**2 for term, weight in weights.items()))

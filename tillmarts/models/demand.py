@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmarts.functions.amounts import MONEY
@@ -12,10 +12,6 @@ from tillmarts.settings import RECENT_DAYS, Settings
 from tillmarts.sources.reader import Source, read_lines
 from tillmarts.sources.scratch import stage
 
-# Weeks that a forecast looks back on, and the weight of each against the week after it.
-FORECAST_MEMORY = 26
-FORECAST_DECAY = 0.9
-
 # Sums of squares and slopes below this are rounding noise.
 NEGLIGIBLE = 1e-6
 
@@ -73,42 +69,46 @@ def seasonal_index_fit(spark: SparkSession, source: Source, iterations: int = 10
 
 
 def weekly_sales_forecast(
-    spark: SparkSession, source: Source, settings: Settings | None = None, weeks: int = 4
+    spark: SparkSession, source: Source, settings: Settings | None = None, weeks: int = 4, decay: float = 0.9
 ) -> DataFrame:
     """Forecast the last ``weeks`` whole weeks per site and category from what came before, beside what happened.
 
-    The forecast is a median of recent weeks in which newer weeks weigh more. Weekly sales of one site
-    are sparse and have wild outliers, and the median is the figure with the least absolute error.
+    The forecast is a median of all weeks since the site first traded, in which each weighs ``decay`` times the
+    week after it. Weekly sales of one site are sparse and have wild outliers, and the median is the figure with
+    the least absolute error. It lies below the mean, so forecasts should not be summed to a budget.
     """
     settings = settings or Settings()
     series = ["site_number", "unified_category"]
     cutoff = F.lit(settings.weeks_earlier(weeks).cy_end)
     # 0 for the last week that is learned from, negative for the weeks to forecast.
     age = F.floor(F.datediff(cutoff, "business_date") / 7).cast("int")
-    day = F.col("business_date")
-    in_reach = (day > settings.weeks_earlier(weeks + FORECAST_MEMORY).cy_end) & (day <= settings.cy_end)
     histories = (
         read_lines(spark, source)
-        .where(filled(*series, "sales_usd") & in_reach)
+        .where(filled(*series, "sales_usd") & (F.col("business_date") <= settings.cy_end))
         .groupBy(*series, age.alias("age"))
         .agg(F.sum("sales_usd").alias("sales"))
         .groupBy(*series)
         .agg(
             F.map_from_entries(F.collect_list(F.struct("age", "sales"))).alias("sales"),
             F.bool_or(F.col("age").between(0, RECENT_DAYS // 7 - 1)).alias("active"),
+            F.max("age").alias("oldest"),
         )
+        .withColumn("weeks_traded", F.max("oldest").over(Window.partitionBy("site_number")) + 1)
         .where("active")
     )
 
     def sales_at(week_age: Column) -> Column:
         return F.zeroifnull(F.try_element_at("sales", week_age)).cast(MONEY)
 
-    def weighted(week_age: Column) -> Column:
-        weight = F.pow(FORECAST_DECAY, week_age)
-        return F.struct(sales_at(week_age).cast("double").alias("value"), weight.alias("weight"))
+    def entry(value: Column, weight: Column) -> Column:
+        return F.struct(value.cast("double").alias("value"), weight.alias("weight"))
 
-    past = F.transform(F.sequence(F.lit(0), F.lit(FORECAST_MEMORY - 1)), weighted)
-    median = _weighted_median(past, sum(FORECAST_DECAY**back for back in range(FORECAST_MEMORY)))
+    # The weeks without sales enter as one, with the weight that the others leave.
+    ages = F.sort_array(F.filter(F.map_keys("sales"), lambda week_age: week_age >= 0))
+    sold = F.transform(ages, lambda week_age: entry(sales_at(week_age), F.pow(decay, week_age)))
+    all_weight = (1 - F.pow(decay, "weeks_traded")) / (1 - decay)
+    idle = entry(F.lit(0), F.aggregate(ages, all_weight, lambda left, week_age: left - F.pow(decay, week_age)))
+    median = _weighted_median(F.array_append(sold, idle), all_weight)
     return (
         histories.withColumn("forecast_sales", F.greatest(median, F.lit(0.0)))
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
@@ -121,7 +121,7 @@ def weekly_sales_forecast(
     )
 
 
-def _weighted_median(entries: Column, total_weight: float) -> Column:
+def _weighted_median(entries: Column, total_weight: Column) -> Column:
     """The ``value`` at which the entries, in ascending order, pass half of the total ``weight``."""
 
     def step(reached: Column, entry: Column) -> Column:

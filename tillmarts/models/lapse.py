@@ -15,31 +15,33 @@ from tillmarts.settings import RECENT_DAYS, YEAR_DAYS, Settings
 from tillmarts.sources.reader import Source, read_lines
 from tillmarts.sources.scratch import stage
 
-# Days before the prediction date at which training examples are taken. The first leaves just enough
-# time for its outcome to be known by the prediction date.
-LESSON_LAGS = range(RECENT_DAYS, YEAR_DAYS, 42)
 # Days over which selling days are counted.
 SPANS = {"month": 28, "quarter": RECENT_DAYS, "year": YEAR_DAYS}
 
 FEATURES = ["idle_days", *SPANS, "site_idle_days", "site_month", "site_quarter"]
 
 
-def category_lapse_risk(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
+def category_lapse_risk(
+    spark: SparkSession, source: Source, settings: Settings | None = None, lesson_dates: int = 7, lesson_gap: int = 42
+) -> DataFrame:
     """For each category that a site was selling 13 weeks ago, the risk then that it would not sell it again.
 
     ``lapsed`` says whether that has happened. The risk comes from a logistic regression on how lately
-    and how often the category and the whole site had sold, learned from earlier quarters only.
+    and how often the category and the whole site had sold, learned from earlier quarters only: from all
+    sites and categories as they stood on ``lesson_dates`` dates, ``lesson_gap`` days apart. The latest of those leaves
+    just enough time for its outcomes to be known.
     """
     settings = settings or Settings()
-    examples = stage(_examples(read_lines(spark, source), settings))
+    lags = [RECENT_DAYS + lesson * lesson_gap for lesson in range(lesson_dates)]
+    examples = stage(_examples(read_lines(spark, source), settings, [0, *lags]))
     risk = _fit_risk(examples.where(F.col("lag") > 0))
     return examples.where(F.col("lag") == 0).select("site_number", "unified_category", "lapsed", risk.alias("risk"))
 
 
-def _examples(lines: DataFrame, settings: Settings) -> DataFrame:
+def _examples(lines: DataFrame, settings: Settings, lags: list[int]) -> DataFrame:
     """``FEATURES`` and ``lapsed`` of each site and category that was active ``lag`` days before the prediction date."""
     prediction_date = settings.cy_end - timedelta(RECENT_DAYS)
-    first_day = prediction_date - timedelta(max(LESSON_LAGS) + YEAR_DAYS)
+    first_day = prediction_date - timedelta(max(lags) + YEAR_DAYS)
     sales = lines.where(
         filled("site_number")
         & (F.col("single_units") > 0)
@@ -54,7 +56,7 @@ def _examples(lines: DataFrame, settings: Settings) -> DataFrame:
     def days_between(newest: int, oldest: int) -> Column:
         return F.filter("ages", lambda age: (age - F.col("lag")).between(newest, oldest))
 
-    examples = histories.withColumn("lag", F.explode(F.lit([0, *LESSON_LAGS]))).select(
+    examples = histories.withColumn("lag", F.explode(F.lit(lags))).select(
         "site_number",
         "unified_category",
         "lag",
