@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -11,14 +12,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillmarts.sources.schemas import SCHEMAS
+from tillmarts.sources.schemas import DECLARED
 
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run ``sql`` over the source tables in ``folder``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in DECLARED:
             path = Path(folder, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
@@ -63,8 +64,21 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [cell for (cell,) in found] if len(columns) == 1 else found
 
 
+def rows_of(rows: DataFrame) -> list[tuple]:
+    """All rows, sorted."""
+    return values(rows, *rows.columns)
+
+
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as text:
         rows.explain(mode)
     return text.getvalue()
+
+
+@contextmanager
+def rewritten_partitions(table: Path) -> Iterator[list[str]]:
+    """A list that gets the sorted values of the partitions whose files change meanwhile."""
+    before, changed = set(table.glob("*=*/*.parquet")), []
+    yield changed
+    changed += sorted({file.parent.name.partition("=")[2] for file in before ^ set(table.glob("*=*/*.parquet"))})

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillmarts.settings import FRANCHISE_DIVISIONS, Settings
-from tillmarts.sources.schemas import SCHEMAS
+from tillmarts.sources.schemas import DECLARED
 
 FRANCHISE, NORTH_FRANCHISE = FRANCHISE_DIVISIONS
 
@@ -104,16 +104,16 @@ def fiscal_periods() -> list[tuple]:
 
 
 def write_sources(folder: Path, **tables: Sequence[dict | tuple]) -> Path:
-    """Write all seven tables. Those not given are a whole calendar and empty lookups."""
+    """Write all tables. Those not given are a whole calendar and empty lookups."""
     calendar = {"calendar_days": calendar_days(), "fiscal_weeks": fiscal_weeks(), "fiscal_periods": fiscal_periods()}
-    for name in SCHEMAS:
+    for name in DECLARED:
         deliver(folder, (calendar | tables).get(name, []), name)
     return folder
 
 
 def deliver(folder: Path, rows: Sequence[dict | tuple], name: str = "pos_lines") -> None:
     """Add a file of rows to one of the tables in ``folder``."""
-    schema, table = to_arrow_schema(SCHEMAS[name]), folder / f"{name}.parquet"
+    schema, table = to_arrow_schema(DECLARED[name]), folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     pq.write_table(pa.Table.from_pylist(named, schema), table / f"part-{len(list(table.iterdir())):04}.parquet")

@@ -45,9 +45,10 @@ def test_a_config_names_catalog_tables_and_changes_rules(spark, chain, tmp_path)
 
 def test_batches_are_picked_by_load_time(spark, chain, tmp_path):
     place = f"--source {chain([line(DAY), line(DAY + timedelta(1), sales_usd=5)])} --destination {tmp_path}"
-    tillmarts(f"merge-fact {place} --batch 0 --loaded-before 2025-05-16")
-    tillmarts(f"merge-fact {place} --batch 1 --loaded-from 2025-05-16")
+    tillmarts(f"merge-fact {place} --loaded-before 2025-05-16")
+    tillmarts(f"merge-fact {place}")
     tillmarts(f"roll-fact {place}")
+    tillmarts(f"close-week {place}")
     tillmarts(f"upsert-lines {place} --loaded-from 2025-05-16T02:00")
     folder = open_folder(spark, tmp_path)
     assert values(folder.read("weekly_fact"), "sales_cy", "last_batch") == [(15, 1)]

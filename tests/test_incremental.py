@@ -2,105 +2,130 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from contextlib import contextmanager, nullcontext
+from datetime import UTC, datetime, time, timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, assert_same_rows, values
-from tests.rows import DAY, PINNED, WEEK, line
+from tests.compare import assert_matches_sql, assert_same_rows, rewritten_partitions, values
+from tests.rows import DAY, PINNED, WEEK, deliver, line
 from tillmarts.definitions import definition
 from tillmarts.incremental.history import site_status_backfill
 from tillmarts.incremental.latest_lines import LatestLines
+from tillmarts.incremental.weekly_close import WeeklyClose
 from tillmarts.incremental.weekly_fact import WeeklyFact
 from tillmarts.sources.journal import Journal
 from tillmarts.sources.reader import read_lines
+from tillmarts.sources.tables import open_folder
 
 LAST_WEEK = PINNED.weeks_earlier(1)
 
 
-def files_by_partition(table):
-    return {path.name: set(path.glob("*.parquet")) for path in table.iterdir() if path.is_dir()}
+def midnight(day):
+    return datetime.combine(day, time(), UTC)
 
 
 def assert_is_whole_fact(fact, source, settings):
     assert_matches_sql(fact.read().drop("last_batch"), definition("sales_cy_py_combined", settings.run_date), source)
 
 
-def fail_to_record(journal, entry):
-    raise OSError("stopped before the journal")
+@contextmanager
+def stopped_after_the_write():
+    record = Journal.record
 
+    def record_only_beginnings(journal, move):
+        if move.finished:
+            raise OSError("stopped before the journal")
+        record(journal, move)
 
-def test_merged_batches_add_up_to_the_whole_fact_despite_retries(spark, messy, tmp_path, monkeypatch):
-    batches = [read_lines(spark, messy).where(F.pmod(F.hash("loaded_at"), 3) == number) for number in range(3)]
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Journal, "record", record_only_beginnings)
+        yield
+
+
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_merged_batches_add_up_to_the_whole_fact_despite_retries(request, messy, tmp_path, session):
+    spark, cuts = request.getfixturevalue(session), [midnight(PINNED.cy_start), midnight(PINNED.cy_end)]
     fact = WeeklyFact(spark, messy, tmp_path)
-    fact.merge(batches[0], 0, PINNED)
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Journal, "record", fail_to_record)
-        fact.merge(batches[1], 1, PINNED)
+    fact.merge(PINNED, cuts[0])
+    with stopped_after_the_write():
+        fact.merge(PINNED, cuts[1])
 
     reopened = WeeklyFact(spark, messy, tmp_path)
-    for number in (1, 2, 2, 0):
-        reopened.merge(batches[number], number, PINNED)
-    reopened.merge(batches[0].limit(0), 3, PINNED)
+    for cut in (None, None, *cuts):
+        reopened.merge(PINNED, cut)
     assert_is_whole_fact(reopened, messy, PINNED)
+    assert set(values(reopened.read(), "last_batch")) == {0, 1, 2}
 
 
-def test_a_batch_too_large_to_broadcast_is_merged_too(strained, messy, tmp_path):
-    lines, fact = read_lines(strained, messy), WeeklyFact(strained, messy, tmp_path)
-    for number in range(2):
-        fact.merge(lines.where(F.pmod(F.hash("loaded_at"), 2) == number), number, PINNED)
-    assert_is_whole_fact(fact, messy, PINNED)
+@pytest.mark.parametrize("steps", [("merge", "roll"), ("roll", "merge")])
+def test_new_and_late_lines_count_once_whether_merged_before_or_after_a_roll(spark, chain, tmp_path, steps):
+    source = chain([line(DAY), line(PINNED.py_start)])
+    fact = WeeklyFact(spark, source, tmp_path)
+    fact.merge(PINNED.weeks_earlier(2))
+    for settings, stopped in zip((LAST_WEEK, PINNED), steps):
+        days = [settings.cy_end, settings.cy_end + timedelta(1), DAY, settings.cy_start, settings.py_start]
+        deliver(source, [line(day, sales_usd=100, loaded_at=midnight(settings.run_date)) for day in days])
+        for step in steps:
+            with stopped_after_the_write() if step == stopped else nullcontext():
+                getattr(fact, step)(settings)
+        getattr(fact, stopped)(settings)
+        assert_is_whole_fact(fact, source, settings)
 
 
 def test_a_merge_rewrites_only_the_weeks_of_its_lines(spark, chain, tmp_path):
     source = chain([line(DAY), line(DAY, product_key=2), line(DAY - timedelta(7))])
     fact = WeeklyFact(spark, source, tmp_path)
-    fact.merge(read_lines(spark, source), 0, PINNED)
-    before = files_by_partition(tmp_path / "table=weekly_fact")
+    fact.merge()
+    deliver(source, [line(DAY, loaded_at=midnight(PINNED.run_date))])
+    with rewritten_partitions(tmp_path / "table=weekly_fact") as rewritten:
+        fact.merge()
+    assert rewritten == [str(WEEK)]
+    assert values(fact.read(), "sales_cy", "last_batch") == [(10, 0), (10, 0), (20, 1)]
 
-    fact.merge(read_lines(spark, chain([line(DAY)])), 5, PINNED)
-    after = files_by_partition(tmp_path / "table=weekly_fact")
-    assert [name for name in after if after[name] != before[name]] == [f"week_end_date={WEEK}"]
-    assert values(fact.read(), "sales_cy", "last_batch") == [(10, 0), (10, 0), (20, 5)]
-
-
-def test_a_batch_that_was_passed_over_is_refused_not_lost(spark, chain, tmp_path):
-    source = chain([line()])
-    fact = WeeklyFact(spark, source, tmp_path)
-    fact.merge(read_lines(spark, source), 2, PINNED)
-    with pytest.raises(ValueError, match="Batch 1 comes after batch 2"):
-        fact.merge(read_lines(spark, source), 1, PINNED)
 
-
-def test_lines_are_not_merged_into_other_windows(spark, chain, tmp_path):
-    source = chain([line()])
-    fact = WeeklyFact(spark, source, tmp_path)
+def test_there_is_nothing_to_roll_before_the_first_merge_even_of_no_lines(spark, chain, tmp_path):
+    fact = WeeklyFact(spark, chain([]), tmp_path)
     with pytest.raises(ValueError, match="no stored fact"):
         fact.roll(PINNED)
-    fact.merge(read_lines(spark, source), 0, LAST_WEEK)
-    with pytest.raises(ValueError, match="roll it"):
-        fact.merge(read_lines(spark, source), 1, PINNED)
+    fact.merge(LAST_WEEK)
+    assert fact.roll(PINNED).count() == 0
 
 
-def test_rolling_gives_the_fact_of_the_new_date_in_either_direction(spark, messy, tmp_path, monkeypatch):
+def test_rolling_gives_the_fact_of_the_new_date_in_either_direction(spark, messy, tmp_path):
     fact = WeeklyFact(spark, messy, tmp_path)
-    fact.merge(read_lines(spark, messy), 0, LAST_WEEK)
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Journal, "record", fail_to_record)
+    fact.merge(LAST_WEEK)
+    with stopped_after_the_write():
         fact.roll(PINNED)
     for settings in (PINNED, PINNED.weeks_earlier(3)):
         fact.roll(settings)
         assert_is_whole_fact(fact, messy, settings)
 
 
+def test_a_close_knows_only_earlier_loads_and_shows_what_late_lines_restate(spark, chain, tmp_path):
+    late = line(DAY, product_key=2, sales_usd=5, loaded_at=midnight(LAST_WEEK.run_date))
+    unknown = line(DAY, product_key=3, loaded_at=midnight(PINNED.run_date))
+    books = WeeklyClose(spark, chain([line(DAY), late, unknown, line(PINNED.cy_end)]), tmp_path)
+    for settings in (LAST_WEEK, PINNED):
+        books.close(settings)
+    assert values(books.restatements(), "run_date", "week_end_date", "fact_rows", "sales_cy", "restated_cy") == [
+        (LAST_WEEK.run_date, WEEK, 1, 10, None),
+        (PINNED.run_date, WEEK, 2, 15, 5),
+        (PINNED.run_date, PINNED.cy_end, 1, 10, None),
+    ]
+    assert values(open_folder(spark, tmp_path).read("product"), "product_key") == [2, 100]
+    with pytest.raises(ValueError, match="already closed"):
+        books.close(LAST_WEEK)
+
+
 def test_a_roll_counts_its_changes_and_a_second_one_makes_none(spark, chain, tmp_path):
     first_week = PINNED.cy_start
     days = [LAST_WEEK.py_start, first_week - timedelta(1), PINNED.py_start, DAY, PINNED.cy_end]
     source = chain([line(day) for day in days])
     fact = WeeklyFact(spark, source, tmp_path)
-    fact.merge(read_lines(spark, source), 0, LAST_WEEK)
+    fact.merge(LAST_WEEK)
 
     columns = ("week_end_date", "inserted", "deleted", "updated", "unchanged")
     assert values(fact.roll(PINNED), *columns) == [
@@ -109,9 +134,9 @@ def test_a_roll_counts_its_changes_and_a_second_one_makes_none(spark, chain, tmp
         (WEEK, 0, 0, 0, 1),
         (PINNED.cy_end, 1, 0, 0, 0),
     ]
-    files = files_by_partition(tmp_path / "table=weekly_fact")
-    assert values(fact.roll(PINNED), *columns[1:]) == [(0, 0, 0, 1)] * 3
-    assert files_by_partition(tmp_path / "table=weekly_fact") == files
+    with rewritten_partitions(tmp_path / "table=weekly_fact") as rewritten:
+        assert values(fact.roll(PINNED), *columns[1:]) == [(0, 0, 0, 1)] * 3
+    assert rewritten == []
 
 
 @pytest.mark.parametrize(("session", "order"), [("spark", (0, 1, 2)), ("spark", (2, 0, 1, 0)), ("strained", (1, 2, 0))])
@@ -127,16 +152,16 @@ def test_the_latest_delivery_wins_in_any_order_of_batches(request, messy, tmp_pa
     assert_same_rows(table.read(), lines.distinct().withColumns(spans).where("loaded_at = last").drop("last"))
 
 
-def test_a_correction_replaces_values_by_nulls_and_leaves_other_months_alone(spark, chain, tmp_path):
-    first, older = line(DAY), line(DAY - timedelta(90))
+def test_a_correction_replaces_values_by_nulls_and_leaves_other_days_alone(spark, chain, tmp_path):
+    first, older = line(DAY), line(DAY - timedelta(1))
     table = LatestLines(spark, tmp_path)
     table.upsert(read_lines(spark, chain([first, older])))
-    before = files_by_partition(tmp_path / "table=latest_lines")
 
-    table.upsert(read_lines(spark, chain([first | {"sales_usd": None, "loaded_at": datetime(2025, 7, 1, tzinfo=UTC)}])))
-    after = files_by_partition(tmp_path / "table=latest_lines")
-    assert [name for name in after if after[name] != before[name]] == ["stored_under=2025-05-01"]
-    assert values(table.read(), "line_id", "sales_usd") == [(first["line_id"], None), (older["line_id"], 10)]
+    new = line(DAY + timedelta(5))
+    with rewritten_partitions(tmp_path / "table=latest_lines") as rewritten:
+        table.upsert(read_lines(spark, chain([new, older, first | {"sales_usd": None, "loaded_at": new["loaded_at"]}])))
+    assert rewritten == ["2025-05-15", "2025-05-20"]
+    assert [amount for _, amount in values(table.read(), "line_id", "sales_usd")] == [None, 10, 10]
 
 
 def test_rerunning_a_date_replaces_only_its_snapshot(spark, messy, chain, tmp_path):

@@ -10,6 +10,7 @@ from tests.compare import plan_of
 from tests.rows import PINNED
 from tillmarts.jobs import JOBS
 from tillmarts.plans.run import Run
+from tillmarts.plans.sales_mart import sales_table
 from tillmarts.plans.star import TABLE_KEYS, summary_for
 
 # The JVM only ever interprets a method with more bytecode than this.
@@ -25,11 +26,15 @@ def shuffles(plan):
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["sales_cy_py_combined", "same_site_status", "site_status_13wk", "site_dim_changes", "same_site_growth"],
+    "job",
+    [
+        *map(JOBS.get, ["sales_cy_py_combined", "same_site_status", "site_status_13wk", "site_dim_changes"]),
+        *map(JOBS.get, ["same_site_growth", "enriched_sales", "item_movers"]),
+        lambda spark, source: sales_table(Run(spark, source, PINNED)),
+    ],
 )
-def test_both_years_come_from_one_filtered_scan(spark, data, name):
-    (scan,) = line_scans(plan_of(JOBS[name](spark, data / "sf0.001")))
+def test_both_years_come_from_one_filtered_scan(spark, data, job):
+    (scan,) = line_scans(plan_of(job(spark, data / "sf0.001")))
     pushed = re.search("PushedFilters: (.*)", scan)[1]
     assert "In(unified_category" in pushed and "LessThanOrEqual(business_date,2025-06-08)" in pushed
 

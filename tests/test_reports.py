@@ -24,16 +24,16 @@ from tillmarts.sources.reader import read_lines
 from tillmarts.sources.tables import open_folder
 
 
-def test_accepted_and_quarantined_lines_are_the_input_also_after_a_rerun(spark, messy, tmp_path):
-    for _ in range(2):
-        line_quarantine(spark, messy, tmp_path)
+def test_accepted_and_quarantined_lines_are_the_input_also_after_a_rerun_on_fewer(spark, messy, chain, tmp_path):
     folder = open_folder(spark, tmp_path)
-    both = folder.read("accepted_lines").union(folder.read("quarantined_lines").drop("reasons"))
-    assert_same_rows(both, read_lines(spark, messy))
+    for source in (messy, chain([line()])):
+        line_quarantine(spark, source, tmp_path)
+        both = folder.read("accepted_lines").union(folder.read("quarantined_lines"))
+        assert_same_rows(both.drop("reasons", "load_month"), read_lines(spark, source))
 
 
 def test_sales_rows_are_counted_by_their_number_of_matches(spark):
-    sales = spark.createDataFrame([(None,), (1,), (2,), (2,), (3,), (3,), (3,)], "product_key bigint")
+    sales = spark.createDataFrame([(None, 1), (1, 1), (2, 2), (3, 1), (3, 2)], "product_key bigint, rows bigint")
     products = spark.createDataFrame([(None,), (2,), (3,), (3,), (4,)], "product_key bigint")
     assert [tuple(row) for row in count_matches(sales, {"product": products}).collect()] == [("product", 1, 1, 2, 3, 8)]
 

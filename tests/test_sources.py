@@ -7,18 +7,22 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import run_sql, values
-from tests.rows import line
+from tests.rows import DAY, line
 from tillmarts.audits.inputs import source_validation
-from tillmarts.plans.publish import promo_dim
+from tillmarts.incremental.weekly_fact import WeeklyFact
+from tillmarts.plans.publish import promo_dim, refresh
 from tillmarts.plans.steps import scoped_lines
+from tillmarts.sources import footers
 from tillmarts.sources.journal import Entry, Journal
 from tillmarts.sources.reader import SchemaError, check_schemas, read_lines, read_table
 from tillmarts.sources.schemas import SCHEMAS
 from tillmarts.sources.scratch import CHECKPOINT_DIR, fresh_folder, shared_folder
 from tillmarts.sources.tables import PartitionedTable, open_folder
+from tillmarts.streaming.sales import stream_daily_yoy
 
 
 def rewrite_lines(source, sql):
@@ -26,6 +30,10 @@ def rewrite_lines(source, sql):
     pq.write_table(run_sql(sql, source), file)
 
 
+def add_lines(source, sql):
+    pq.write_table(run_sql(sql, source), source / "pos_lines.parquet" / "second.parquet")
+
+
 @pytest.fixture(scope="module")
 def frames(spark, chain):
     source = chain([line()])
@@ -76,6 +84,55 @@ def test_a_file_without_a_column_is_not_published_as_nulls(spark, chain, tmp_pat
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("files_at_once", [64, 1])
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda spark, source, folder: source_validation(spark, source),
+        lambda spark, source, folder: scoped_lines(spark, source),
+        lambda spark, source, folder: WeeklyFact(spark, source, folder).merge(),
+        refresh,
+        stream_daily_yoy,
+    ],
+)
+def test_one_file_of_several_without_a_column_stops_every_job(spark, chain, tmp_path, monkeypatch, job, files_at_once):
+    monkeypatch.setattr(footers, "FILES_AT_ONCE", files_at_once)
+    source = chain([line()])
+    add_lines(source, "SELECT * EXCLUDE (single_units) FROM pos_lines")
+    with pytest.raises((SchemaError, StreamingQueryException), match="pos_lines.single_units is missing"):
+        job(spark, source, tmp_path)
+    assert not any(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+
+def test_a_store_that_only_spark_reads_is_checked_too(spark, chain):
+    source, session = chain([line()]), spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.sources.link./raw", source.as_uri())
+    assert read_lines(session, "viewfs://sources/raw").count() == 1
+    add_lines(source, "SELECT * EXCLUDE (brand) FROM pos_lines")
+    with pytest.raises(SchemaError, match="pos_lines.brand is missing"):
+        read_lines(session, "viewfs://sources/raw")
+
+
+def test_a_partition_column_is_not_missing(spark, frames, tmp_path):
+    frames["pos_lines"].write.partitionBy("business_date").parquet(str(tmp_path / "pos_lines.parquet"))
+    assert values(read_lines(spark, tmp_path), "business_date") == [DAY]
+
+
+def test_files_of_compatible_types_are_read_as_declared_but_not_passed_as_valid(spark, chain):
+    source = chain([line()])
+    add_lines(source, "SELECT * REPLACE (1::INT AS site_number, 10::DECIMAL(18, 4) AS sales_usd) FROM pos_lines")
+    lines = read_lines(spark, source)
+    assert (lines.schema, lines.count(), lines.distinct().count()) == (SCHEMAS["pos_lines"], 2, 1)
+    with pytest.raises(SchemaError, match="pos_lines.site_number is int"):
+        source_validation(spark, source)
+
+
+def test_a_value_that_its_declared_type_would_change_fails_the_job(spark, frames):
+    finer = frames["pos_lines"].withColumn("sales_usd", F.expr("1.005"))
+    with pytest.raises(Exception, match="pos_lines.sales_usd .* can't hold 1.005"):
+        read_lines(spark, {"pos_lines": finer}).collect()
+
+
 def test_only_the_named_partitions_are_replaced_or_emptied(spark, tmp_path):
     def rows(value, *days):
         texts = spark.range(1).select(F.explode(F.lit(list(days))).alias("text"))

@@ -8,13 +8,13 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_matches_sql, assert_same_rows, values
+from tests.compare import assert_matches_sql, assert_same_rows, rewritten_partitions, values
 from tests.rows import DAY, PINNED, YEAR_AGO, deliver, line, liquor, messy_tables, touch_button, write_sources
 from tillmarts.definitions import definition
 from tillmarts.jobs import JOBS
 from tillmarts.sources.reader import read_lines
-from tillmarts.sources.tables import PartitionedTable
-from tillmarts.streaming.deliveries import stream_feed_sessions, stream_line_dedup
+from tillmarts.sources.tables import NULL_FOLDER, PartitionedTable
+from tillmarts.streaming.deliveries import stream_feed_sessions, stream_line_dedup, stream_promotion_upsert
 from tillmarts.streaming.feed import Pace
 from tillmarts.streaming.sales import stream_daily_yoy, stream_same_site_status, stream_weekly_sales
 
@@ -92,6 +92,26 @@ def test_a_late_delivery_joins_two_sessions(spark, chain, tmp_path):
     assert values(stream_feed_sessions(spark, source, tmp_path), *columns) == [(1, None), (3, 259_200)]
 
 
+@pytest.mark.parametrize(
+    ("stream", "table", "expected"),
+    [
+        (stream_feed_sessions, "feed_sessions", ["2025-05-19", NULL_FOLDER]),
+        (stream_promotion_upsert, "promotions", ["2025-05-12"]),
+        (stream_line_dedup, "deliveries", ["2025-05-01"]),
+    ],
+)
+def test_one_day_from_all_sites_leaves_the_history_alone(spark, chain, tmp_path, stream, table, expected):
+    def day_of_sales(day, first_promotion):
+        return [line(day, site_number=site, promotion_key=first_promotion + site) for site in range(40)]
+
+    source = chain([row for back in range(8) for row in day_of_sales(DAY - timedelta(30 * back), 100 * back)])
+    stream(spark, source, tmp_path)
+    deliver(source, day_of_sales(DAY + timedelta(7), 0))
+    with rewritten_partitions(tmp_path / f"table={table}") as rewritten:
+        assert_matches_sql(stream(spark, source, tmp_path), definition(stream.__name__), source)
+    assert rewritten == expected
+
+
 def test_a_catalog_table_can_be_the_feed(spark, chain):
     read_lines(spark, chain([line(), line()])).write.saveAsTable("till_feed")
     assert values(stream_daily_yoy(spark, {"pos_lines": "till_feed"}), "line_count") == [2]

@@ -15,10 +15,9 @@ from tillmarts.operators.calendar import WEEK_LABELS
 from tillmarts.plans.run import read_calendar
 from tillmarts.primitives.frames import union_all
 from tillmarts.primitives.lookups import join_lookup
-from tillmarts.primitives.threads import concurrently
 from tillmarts.sources.reader import Source, check_schemas, read_lines, read_table
-from tillmarts.sources.schemas import SCHEMAS
-from tillmarts.sources.tables import Destination, Location, open_destination
+from tillmarts.sources.schemas import SCHEMAS, line_columns
+from tillmarts.sources.tables import Location, PartitionedTable, open_folder, split_into
 
 # The first and last of each stretch of line columns that describe one thing, and so have few combinations.
 RELATED_COLUMNS = [
@@ -113,16 +112,22 @@ def with_faults(lines: DataFrame, site_info: DataFrame, calendar_days: DataFrame
     return looked_up.select(*lines.columns, reasons.alias("reasons"))
 
 
-def line_quarantine(spark: SparkSession, source: Source, destination: Destination | Location = None) -> DataFrame:
-    """Split all till lines into the tables ``accepted_lines`` and ``quarantined_lines``, and list the latter."""
-    destination = open_destination(spark, destination)
+def line_quarantine(spark: SparkSession, source: Source, destination: Location = None) -> DataFrame:
+    """Split all till lines into the tables ``accepted_lines`` and ``quarantined_lines``, and list the latter.
+
+    Both are written in one pass without a shuffle, and are partitioned by ``load_month``. Accepted lines have null
+    ``reasons``.
+    """
+    folder, accepted, quarantined = open_folder(spark, destination), "accepted_lines", "quarantined_lines"
     lines = with_faults(*(read_table(spark, source, name) for name in ("pos_lines", "site_info", "calendar_days")))
-    tables = {
-        "accepted_lines": lines.where(F.col("reasons") == "").drop("reasons"),
-        "quarantined_lines": lines.where(F.col("reasons") != ""),
+    places = {
+        "table": F.when(F.col("reasons") == "", accepted).otherwise(quarantined),
+        "load_month": F.trunc(utc_date("loaded_at"), "month"),
+        "reasons": F.nullif("reasons", F.lit("")),
     }
-    concurrently(spark, lambda name: destination.replace(name, tables[name]), tables)
-    return destination.read("quarantined_lines").select("line_id", "loaded_at", "site_number", "sales_usd", "reasons")
+    split_into(folder, [accepted, quarantined], lines.withColumns(places), "load_month")
+    faulty = PartitionedTable(folder, quarantined, f"{line_columns()}, reasons string, load_month date", "load_month")
+    return faulty.read().select("line_id", "loaded_at", "site_number", "sales_usd", "reasons")
 
 
 def fiscal_label_mismatches(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmarts.functions.amounts import total
+from tillmarts.functions.labels import site_week_key
 from tillmarts.functions.lines import filled
 from tillmarts.functions.status import EXCLUDED, is_liquor
-from tillmarts.operators.enrichment import enrich
+from tillmarts.operators.enrichment import count_enriched
 from tillmarts.operators.measures import SALES, YEARS, total_by
 from tillmarts.operators.same_site import MATCH_KEYS, with_status
-from tillmarts.operators.years import weekly_fact
 from tillmarts.plans.run import Run
 from tillmarts.plans.star import Star
 from tillmarts.primitives.frames import union_all
@@ -146,18 +146,19 @@ def calendar_gap_impact(spark: SparkSession, source: Source, settings: Settings
 def star_integrity_check(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """How many enriched sales rows find no row, one or several in each of the five tables."""
     run = Run(spark, source, settings)
-    sales = enrich(weekly_fact(run.sales), run.statuses, run.table("brand_mapping"), run.table("site_fixtures"))
+    sales = count_enriched(run.sales, run.settings.liquor, run.table("brand_mapping"), run.table("site_fixtures"))
     star = Star.of(run)
-    return count_matches(sales, {name: star.table(name) for name in JOIN_KEYS})
+    tables = {name: star.table(name) for name in JOIN_KEYS}
+    return count_matches(sales.withColumn("site_week_key", site_week_key()), tables)
 
 
 def count_matches(sales: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count the rows of ``sales`` by their number of matches in each table, without forming the matches.
+    """Count the ``rows`` that ``sales`` stand for by their number of matches in each table, without joining.
 
     Both sides are reduced to a count per key, so a key that is frequent on both costs one row.
     """
     columns = list(dict.fromkeys(column for name in tables for column in JOIN_KEYS[name]))
-    sides = [sales.select(F.explode(F.lit(list(tables))).alias("table_name"), *columns, F.lit(1).alias("sales"))]
+    sides = [sales.select(F.explode(F.lit(list(tables))).alias("table_name"), *columns, "rows")]
     for name, rows in tables.items():
         sides.append(rows.select(F.lit(name).alias("table_name"), *JOIN_KEYS[name], F.lit(1).alias("table")))
     # A row that counts on neither side gets every table listed, also if nothing was sold.
@@ -169,7 +170,7 @@ def count_matches(sales: DataFrame, tables: Mapping[str, DataFrame]) -> DataFram
     per_key = (
         union_all(sides)
         .groupBy("table_name", *(F.when(joins_on(column), F.col(column)).alias(column) for column in columns))
-        .agg(*(F.count(side).alias(side) for side in ("sales", "table")))
+        .agg(F.sum("rows").alias("sales"), F.count("table").alias("table"))
     )
     has_key = reduce(and_, (filled(column) | ~joins_on(column) for column in columns))
     matches = F.col("table")

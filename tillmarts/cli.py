@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmarts.incremental.latest_lines import LatestLines
+from tillmarts.incremental.weekly_close import WeeklyClose
 from tillmarts.incremental.weekly_fact import WeeklyFact
 from tillmarts.jobs import JOBS
 from tillmarts.plans.publish import describe_tables, refresh
@@ -62,9 +63,9 @@ def _jobs(args: Namespace) -> None:
 
 
 def _merge_fact(args: Namespace) -> None:
-    """Merge a batch of till lines into the stored weekly fact."""
-    source, settings, spark = _source(args), _settings(args), build_session()
-    WeeklyFact(spark, source, args.destination).merge(_batch(spark, source, args), args.batch, settings)
+    """Merge the till lines loaded since the last merge into the stored weekly fact."""
+    source, settings = _source(args), _settings(args)
+    WeeklyFact(build_session(), source, args.destination).merge(settings, args.loaded_before)
 
 
 def _roll_fact(args: Namespace) -> None:
@@ -74,10 +75,19 @@ def _roll_fact(args: Namespace) -> None:
     changes.where("inserted + deleted + updated > 0").orderBy("week_end_date").show()
 
 
+def _close_week(args: Namespace) -> None:
+    """Bring the weekly fact and the five tables to the run date, and show the sales that this restates."""
+    source, settings = _source(args), _settings(args)
+    books = WeeklyClose(build_session(), source, args.destination)
+    books.close(settings)
+    restated = books.restatements().where((F.col("run_date") == settings.run_date) & (F.col("restated_cy") != 0))
+    restated.orderBy(F.abs("restated_cy").desc()).show()
+
+
 def _upsert_lines(args: Namespace) -> None:
     """Apply a batch of deliveries to the table of each line's latest version."""
     source, spark = _source(args), build_session()
-    LatestLines(spark, args.destination).upsert(_batch(spark, source, args))
+    LatestLines(spark, args.destination, args.period).upsert(_batch(spark, source, args))
 
 
 def _parser() -> ArgumentParser:
@@ -88,7 +98,6 @@ def _parser() -> ArgumentParser:
     stored = ArgumentParser(add_help=False)
     stored.add_argument("--destination", metavar="FOLDER", required=True, help="folder of the stored table")
     batch = ArgumentParser(add_help=False)
-    batch.add_argument("--loaded-from", metavar="TIME", type=_moment, help="first load time of the batch, in UTC")
     batch.add_argument("--loaded-before", metavar="TIME", type=_moment, help="first load time after the batch, in UTC")
 
     parser = ArgumentParser(prog="tillmarts", description=__doc__)
@@ -118,11 +127,12 @@ def _parser() -> ArgumentParser:
     options.add_argument("--every", metavar="INTERVAL", help="keep a stream running, e.g. '5 minutes'")
 
     add("jobs", _jobs)
-    add("merge-fact", _merge_fact, inputs, stored, batch).add_argument(
-        "--batch", metavar="N", type=int, required=True, help="number of the batch, higher than those before it"
-    )
+    add("merge-fact", _merge_fact, inputs, stored, batch)
     add("roll-fact", _roll_fact, inputs, stored)
-    add("upsert-lines", _upsert_lines, inputs, stored, batch)
+    add("close-week", _close_week, inputs, stored)
+    options = add("upsert-lines", _upsert_lines, inputs, stored, batch)
+    options.add_argument("--loaded-from", metavar="TIME", type=_moment, help="first load time of the batch, in UTC")
+    options.add_argument("--period", choices=["day", "week", "month"], default="day", help="span of a partition")
     return parser
 
 

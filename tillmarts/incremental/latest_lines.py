@@ -2,30 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillmarts.functions.dates import utc_date
-from tillmarts.primitives.frames import union_all
-from tillmarts.primitives.lookups import set_apart
-from tillmarts.primitives.ranking import first_rows
+from tillmarts.primitives.lookups import fits_in_broadcast, join_lookup
 from tillmarts.sources.schemas import line_columns
 from tillmarts.sources.scratch import stage
 from tillmarts.sources.tables import Location, PartitionedTable, open_folder
 
 SCHEMA = f"{line_columns()}, first_loaded_at timestamp, stored_under date"
-# What a line keeps when a later delivery replaces it.
-PLACE = ["first_loaded_at", "stored_under"]
+# What says which delivery of a line is stored, and where.
+STANDING = ["loaded_at", "first_loaded_at", "stored_under"]
 
 
 class LatestLines:
     """One whole row per ``line_id``: its latest delivery, with the time of its first.
 
-    A line stays in the partition of the ``period`` ('month' or 'week') in which it was first stored.
-    Resends mostly concern recent lines, so a batch rewrites only the newest partitions.
+    A line stays in the partition of the ``period`` ('day', 'week' or 'month') in which it was first stored. A batch
+    writes only the partitions of its new lines and of those that it supersedes. Choose a period as long as a batch.
     """
 
-    def __init__(self, spark: SparkSession, destination: Location = None, period: str = "month") -> None:
+    def __init__(self, spark: SparkSession, destination: Location = None, period: str = "day") -> None:
         self._table = PartitionedTable(open_folder(spark, destination), "latest_lines", SCHEMA, "stored_under")
         self._period = period
 
@@ -35,35 +33,50 @@ class LatestLines:
     def upsert(self, lines: DataFrame) -> None:
         """Apply a batch of deliveries. The order of batches doesn't matter, nor does applying one twice.
 
-        Ids are shuffled to find the few lines that came more than once. All other rows are written as they are.
+        The batch is read twice: two columns to settle each line's ``STANDING``, and then all to write them.
         """
-        period = F.trunc(utc_date("loaded_at"), self._period)
+        day = utc_date("loaded_at")
+        period = day if self._period == "day" else F.trunc(day, self._period)
         lines = lines.withColumns({"first_loaded_at": F.col("loaded_at"), "stored_under": period})
-        extent = lines.select(F.collect_set("stored_under").cast("array<string>"), F.min("line_id"), F.max("line_id"))
-        ((periods, lowest, highest),) = extent.collect()
-        if not periods:
-            return
 
+        ids = Observation()
+        standing = F.max("loaded_at").alias("loaded_at"), *(F.min(name).alias(name) for name in STANDING[1:])
+        arrivals = lines.groupBy("line_id").agg(*standing)
+        arrivals = stage(arrivals.observe(ids, F.min("line_id").alias("lowest"), F.max("line_id").alias("highest")))
         stored = self._table.read()
-        repeated = stage(_places_of_repeats(lines, stored.where(F.col("line_id").between(lowest, highest))))
-        touched = stored.where(self._table.within({*periods, *self._table.partitions_of(repeated)}))
-        contenders, others = set_apart(touched.unionByName(lines), repeated, ["line_id"])
-
-        places = repeated.select("line_id", F.struct(*PLACE).alias("place"))
-        latest = first_rows(contenders, ["line_id"], [F.desc("loaded_at")]).join(places, "line_id", "left")
-        placed = latest.withColumns({name: F.coalesce(f"place.{name}", name) for name in PLACE})
-        self._table.replace(placed, in_place=others)
-
-
-def _places_of_repeats(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``PLACE`` of each line that occurs more than once in the two frames. A stored line keeps its partition."""
-    return (
-        union_all([lines, stored.withColumnRenamed("stored_under", "kept_under")])
-        .groupBy("line_id")
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            F.coalesce(F.min("kept_under"), F.min("stored_under")).alias("stored_under"),
-        )
-        .where(F.col("deliveries") > 1)
+        settled = _settle(arrivals, stored.where(F.col("line_id").between(ids.get["lowest"], ids.get["highest"])))
+
+        # Most lines come once and are new. They are only counted, so that the rest make a small lookup.
+        plain = F.col("is_new") & (F.col("loaded_at") == F.col("first_loaded_at"))
+        exception = F.when(~plain, F.struct("line_id", *STANDING, "is_later")).alias("final")
+        tally = stage(settled.groupBy("stored_under", "changes", exception).count())
+        sizes = tally.where("changes").groupBy(F.col("stored_under").cast("string")).sum("count")
+        if not (sizes := dict(sizes.collect())):
+            return
+        exceptions = tally.where(F.isnotnull("final")).select("final.line_id", "final")
+        small = fits_in_broadcast(exceptions.select("final.*"))
+
+        def latest(rows: DataFrame) -> DataFrame:
+            joined = join_lookup(rows, exceptions, ["line_id"], spread_by=["loaded_at"], small=small)
+            current = joined.where(F.isnull("final") | (F.col("loaded_at") == F.col("final.loaded_at")))
+            return current.withColumns({name: F.coalesce(f"final.{name}", name) for name in STANDING})
+
+        arriving = latest(lines).where(F.isnull("final") | F.col("final.is_later"))
+        arriving = self._table.one_per_key(arriving.drop("final"), ["line_id"], sizes)
+        staying = latest(stored.where(self._table.within(sizes.keys()))).drop("final")
+        self._table.replace(in_place=staying.unionByName(arriving))
+
+
+def _settle(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each arriving line's new ``STANDING``, and whether it ``is_new``, ``is_later`` or ``changes`` its row at all."""
+    old = stored.select("line_id", F.struct(*STANDING).alias("old"))
+    is_later = F.isnull("old") | (F.col("loaded_at") > F.col("old.loaded_at"))
+    return arrivals.join(old, "line_id", "left").select(
+        "line_id",
+        F.greatest("loaded_at", "old.loaded_at").alias("loaded_at"),
+        F.least("first_loaded_at", "old.first_loaded_at").alias("first_loaded_at"),
+        F.coalesce("old.stored_under", "stored_under").alias("stored_under"),
+        F.isnull("old").alias("is_new"),
+        is_later.alias("is_later"),
+        (is_later | (F.col("first_loaded_at") < F.col("old.first_loaded_at"))).alias("changes"),
     )

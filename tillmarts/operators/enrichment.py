@@ -6,13 +6,16 @@ too; ``lookup_fanout_audit`` lists the keys to clean up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmarts.functions.labels import site_week_key, year_week_label
-from tillmarts.operators.measures import UNITS, minor
-from tillmarts.operators.same_site import MATCH_KEYS
+from tillmarts.functions.labels import reporting_brand, site_week_key, year_week_label
+from tillmarts.functions.status import EXCLUDED
+from tillmarts.operators.measures import FACT_MEASURES, LIQUOR_MEASURES, UNITS, minor, minor_sums
+from tillmarts.operators.same_site import GROUP_KEYS, MATCH_KEYS, matchable, rated_parts, with_status_count
+from tillmarts.operators.years import FACT_KEYS
 from tillmarts.primitives.lookups import fits_in_broadcast, join_lookup
+from tillmarts.settings import LiquorRule
 
 BRAND_KEYS = ["country", "unified_category", "brand_desc"]
 FIXTURES = ["wine_fixture", "pb_rack", "breezer_cooler", "standing_cooler"]
@@ -37,7 +40,7 @@ def weigh_by_brand_rows(sales: DataFrame, brand_mapping: DataFrame) -> DataFrame
 
     Only the brands that the mapping repeats are looked up.
     """
-    repeated = brand_groups(brand_mapping).groupBy(*BRAND_KEYS).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    repeated = _repeated_keys(brand_groups(brand_mapping), BRAND_KEYS)
     counted = join_lookup(sales, repeated, BRAND_KEYS, spread_by=["line_id"], small=fits_in_broadcast(brand_mapping))
     weighed = {minor(name): F.expr(f"{minor(name)} * coalesce(_rows, 1)") for name in UNITS}
     return counted.withColumns(weighed).drop("_rows")
@@ -50,12 +53,40 @@ def with_fixture_flags(sites: DataFrame, site_fixtures: DataFrame) -> DataFrame:
     return sites.join(flags, "site_number", "left").fillna(False, FIXTURES)
 
 
-def enrich(fact: DataFrame, statuses: DataFrame, brand_mapping: DataFrame, site_fixtures: DataFrame) -> DataFrame:
-    """The reportable rows of the weekly fact, once per matching status, brand group and fixture row."""
-    rated = fact.join(statuses.select(*MATCH_KEYS, "same_site"), MATCH_KEYS)
+def count_enriched(sales: DataFrame, rule: LiquorRule, brand_mapping: DataFrame, site_fixtures: DataFrame) -> DataFrame:
+    """How many ``rows`` ``enrich`` gives for each group, brand, product and promotion, without making them."""
+    fact = matchable(sales).groupBy(*FACT_KEYS).agg(*minor_sums(LIQUOR_MEASURES))
+    keys = [*GROUP_KEYS, "country", reporting_brand().alias("brand_desc"), "product_key", "promotion_key"]
+    sums = (F.sum(minor(name)).alias(minor(name)) for name in LIQUOR_MEASURES)
+    counted = with_status_count(fact.groupBy(*keys).agg(F.count("*").alias("rows"), *sums), rule, MATCH_KEYS)
+    counted = counted.withColumn("rows", F.col("rows") * F.col("status_count"))
+    for sheet, on in [(brand_groups(brand_mapping), BRAND_KEYS), (site_fixtures, ["site_number"])]:
+        counted = join_lookup(counted, _repeated_keys(sheet, on), on, small=fits_in_broadcast(sheet))
+        counted = counted.withColumn("rows", F.expr("rows * coalesce(_rows, 1)")).drop("_rows")
+    return counted
+
+
+def _repeated_keys(sheet: DataFrame, keys: list[str]) -> DataFrame:
+    return sheet.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
+
+
+def enrich(sales: DataFrame, rule: LiquorRule, brand_mapping: DataFrame, site_fixtures: DataFrame) -> DataFrame:
+    """The reportable rows of the weekly fact, once per matching status, brand group and fixture row.
+
+    One shuffle serves the sums and the statuses. Its keys spread even the largest site over weeks and sub-categories.
+    """
+    parts = rated_parts(matchable(sales).repartition(*MATCH_KEYS), FACT_KEYS, rule)
+    status = F.when(F.col("same_site") != EXCLUDED, F.struct("unified_category", "same_site"))
+    rated = (
+        parts.withColumn("statuses", F.collect_set(status).over(Window.partitionBy(*MATCH_KEYS)))
+        .withColumn("same_site", F.explode("statuses.same_site"))
+        .withColumn("brand_desc", reporting_brand())
+    )
     fitted = join_lookup(with_brand_group(rated, brand_mapping), site_fixtures, ["site_number"])
     return fitted.fillna(FIXTURE_DEFAULTS).select(
-        *fact.columns,
+        *FACT_KEYS,
+        *FACT_MEASURES,
+        "brand_desc",
         "brand_group",
         *FIXTURE_DEFAULTS,
         "same_site",

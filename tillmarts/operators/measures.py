@@ -1,9 +1,9 @@
 """The measures of aligned sales, and how to sum them.
 
 On lines a measure is held as whole cents or thousandths, in a column called ``<measure>_minor``.
-Integer sums are just as exact, and spare the stage that reads every line about a third of its time.
-They reach 9 * 10**15 whole units per group, beyond which Spark's ANSI mode fails the job. The sums
-come out as decimals under the measure's own name.
+Integer sums are just as exact as decimal ones, and much faster in the stage that reads every line. The
+millions and the rest are summed apart, so that no total that fits its decimal type overflows on the way.
+The sums come out as decimals under the measure's own name.
 """
 
 from __future__ import annotations
@@ -45,17 +45,22 @@ def measure_columns(measures: Sequence[str]) -> str:
 
 def minor_sums(measures: Sequence[str]) -> list[Column]:
     """Sums that stay in minor units, for summaries that are summed further like lines."""
-    return [F.expr(f"sum({minor(name)}) AS {minor(name)}") for name in measures]
+    return [F.expr(f"{_minor_sum(name)} AS {minor(name)}") for name in measures]
+
+
+def measure_sum(measure: str) -> Column:
+    """A sum under the measure's own name. A sum of only nulls is null."""
+    return _in_whole_units(measure, _minor_sum(measure))
 
 
 def measure_totals(measures: Sequence[str]) -> list[Column]:
     """Sums under the measures' own names, with nulls as 0."""
-    return [_in_whole_units(name, f"coalesce(sum({minor(name)}), 0)") for name in measures]
+    return [_in_whole_units(name, f"coalesce({_minor_sum(name)}, 0)") for name in measures]
 
 
 def sum_by(sales: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """The measures per ``keys``. A sum of only nulls is null."""
-    return sales.groupBy(*keys).agg(*(_in_whole_units(name, f"sum({minor(name)})") for name in measures))
+    return sales.groupBy(*keys).agg(*map(measure_sum, measures))
 
 
 def total_by(sales: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -63,6 +68,13 @@ def total_by(sales: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
     return sales.groupBy(*keys).agg(*measure_totals(measures))
 
 
+def _minor_sum(measure: str) -> str:
+    column = minor(measure)
+    if not _DECIMAL_PLACES[measure]:
+        return f"sum({column})"
+    return f"CAST(sum({column} div 1000000) * 1000000BD + sum({column} % 1000000) AS decimal(22,0))"
+
+
 def _in_whole_units(measure: str, summed: str) -> Column:
     return F.expr(f"CAST({summed} * {_minor_unit(measure)} AS {_sum_type(measure)}) AS {measure}")
 

@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 
 from tillmarts.functions.lines import filled
 from tillmarts.functions.status import is_liquor, liquor_qualifies, liquor_status, units_status
-from tillmarts.operators.measures import LIQUOR_MEASURES, SALES, STATUS_MEASURES, measure_totals, minor, total_by
+from tillmarts.operators.measures import (
+    FACT_MEASURES,
+    LIQUOR_MEASURES,
+    SALES,
+    STATUS_MEASURES,
+    from_minor,
+    measure_totals,
+    minor,
+    minor_sums,
+    total_by,
+)
 from tillmarts.settings import LiquorRule
 
 GROUP_KEYS = ["site_number", "week_end_date", "unified_category", "unified_sub_category"]
@@ -58,6 +68,18 @@ def rated_groups(groups: DataFrame, rule: LiquorRule) -> DataFrame:
     return with_status(groups.where(has_status(rule)), rule)
 
 
+def rated_parts(sales: DataFrame, keys: Sequence[str], rule: LiquorRule) -> DataFrame:
+    """Both years' measures per ``keys``, which include those of a group, each row with its group's ``same_site``.
+
+    The status comes from these sums, so the lines are not read again for it. It may be 'exclude'.
+    """
+    parts = sales.groupBy(*keys).agg(*minor_sums(STATUS_MEASURES))
+    group = Window.partitionBy(*MATCH_KEYS, "unified_category")
+    summed = parts.withColumns({name: F.zeroifnull(F.sum(minor(name)).over(group)) for name in STATUS_MEASURES})
+    measures = (from_minor(name, F.col(minor(name))).alias(name) for name in FACT_MEASURES)
+    return with_status(summed, _in_cents(rule)).select(*keys, *measures, "same_site")
+
+
 def matchable(sales: DataFrame) -> DataFrame:
     """The sales whose keys can match a status at all."""
     return sales.where(filled(*MATCH_KEYS))
@@ -78,9 +100,13 @@ def with_status_count(cells: DataFrame, rule: LiquorRule, keys: Sequence[str]) -
     same_keys = Window.partitionBy(*keys)
     cents = {name: F.sum(F.when(is_liquor(), F.zeroifnull(minor(name)))).over(same_keys) for name in LIQUOR_MEASURES}
     others = F.size(F.collect_set(F.when(~is_liquor(), F.col("unified_category"))).over(same_keys))
-    liquor = F.when(liquor_qualifies(replace(rule, min_sales=100 * rule.min_sales)), 1).otherwise(0)
+    liquor = F.when(liquor_qualifies(_in_cents(rule)), 1).otherwise(0)
     return (
         cells.withColumns(cents | {"status_count": others})
         .withColumn("status_count", F.col("status_count") + liquor)
         .drop(*cents)
     )
+
+
+def _in_cents(rule: LiquorRule) -> LiquorRule:
+    return replace(rule, min_sales=100 * rule.min_sales)

@@ -1,7 +1,8 @@
 """The dense grid of sites, weeks and categories that lets a report show weeks without sales.
 
 The grid is generated from one row per site, not joined. The only things gathered into arrays are
-week ends and reported categories, which the calendar and the settings keep short.
+reported categories and week ends. The latter include the lines' own labels, right or wrong, so there are
+some hundred of them as a rule and never more than there are dates.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ columns, spares most lines from being summed per site and week at all.
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Iterable
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from tillmarts.functions.lines import filled
 from tillmarts.settings import LIQUOR
 
+log = logging.getLogger(__name__)
+
 MAX_PAIRS = 5_000
 
 
@@ -29,6 +32,8 @@ class SubCategories:
         columns = ["unified_category", "unified_sub_category"]
         self._pairs = lines.where(filled(*columns)).select(*columns).distinct().take(max_pairs + 1)
         self._complete = len(self._pairs) <= max_pairs
+        if not self._complete:
+            log.warning("Over %d pairs of category and sub-category: all lines are summed per site and week", max_pairs)
 
     def used_by(self, category: str) -> Column:
         return self._one_of(name for user, name in self._pairs if user == category)

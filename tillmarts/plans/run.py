@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -32,21 +33,27 @@ class Run:
     """The sources as one run date sees them. Every frame is a plan only; nothing is cached.
 
     ``extra_weeks`` widens both years to cover that many earlier weekly runs as well. ``lines`` are by
-    default all till lines, whose files are listed once so that all frames of the run see the same ones.
+    default all till lines. Each table's files are listed once, so that all frames of the run see the same ones.
+    ``stand_ins`` are passed on to ``read_table``.
     """
 
     spark: SparkSession
     source: Source
-    settings: Settings
+    settings: Settings | None
     extra_weeks: int = 0
     lines: DataFrame | None = None
+    stand_ins: Mapping[str, str] | None = None
 
     def __post_init__(self) -> None:
+        self.settings = self.settings or Settings()
+        self._tables: dict[str, DataFrame] = {}
         if self.lines is None:
             self.lines = self.table("pos_lines")
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.source, name, self.stand_ins)
+        return self._tables[name]
 
     @cached_property
     def franchises(self) -> Franchises:
@@ -54,7 +61,7 @@ class Run:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return read_calendar(self.spark, self.source)
+        return label_days(*map(self.table, CALENDAR_SOURCES))
 
     @cached_property
     def wanted(self) -> DataFrame:

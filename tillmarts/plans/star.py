@@ -16,7 +16,7 @@ from tillmarts.operators.same_site import matchable
 from tillmarts.operators.sites import is_recent, judged_site, site_statuses, units_by_run
 from tillmarts.operators.spine import site_spans, spine
 from tillmarts.operators.summary import part, summarise
-from tillmarts.operators.years import PROMOTION_KEYS
+from tillmarts.operators.years import PROMOTION_KEYS, SITE_KEYS
 from tillmarts.plans.run import Run
 from tillmarts.settings import WINE
 from tillmarts.sources.scratch import stage
@@ -31,11 +31,13 @@ TABLE_KEYS = {
 }
 # The hand-kept sheets that a table needs besides sales.
 TABLE_LOOKUPS = {"product": ["brand_mapping"], "site": ["brand_mapping", "site_fixtures"]}
+# A further part that a summary can be asked for: where each site with reportable sales lies.
+LOCATIONS = "locations"
 
 
 def summary_for(run: Run, tables: Collection[str], only: Column | None = None) -> DataFrame:
     """The summary that ``tables`` are built from. ``only`` may narrow it to some weeks or sub-categories."""
-    _require_known(tables)
+    _require_known(set(tables) - {LOCATIONS})
     sales = _sales_for_sites(run) if set(tables) == {"site"} else run.sales
     if only is not None:
         sales = sales.where(only)
@@ -53,6 +55,8 @@ def summary_for(run: Run, tables: Collection[str], only: Column | None = None) -
         of_items["category"] = F.struct("unified_category")
     if "promotion" in tables:
         of_items["promotion"] = F.struct(*PROMOTION_KEYS)
+    if LOCATIONS in tables:
+        of_sites[LOCATIONS] = F.struct(*SITE_KEYS)
     return summarise(sales, run.sub_categories.contested(), run.settings.liquor, of_sites, of_items, units)
 
 

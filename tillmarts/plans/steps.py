@@ -118,7 +118,7 @@ def same_site_filtered(spark: SparkSession, source: Source, settings: Settings |
 def enriched_sales(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The reportable weekly fact with brand group, store fixtures and same-site status."""
     run = Run(spark, source, settings)
-    return enrich(weekly_fact(run.sales), run.statuses, run.table("brand_mapping"), run.table("site_fixtures"))
+    return enrich(run.sales, run.settings.liquor, run.table("brand_mapping"), run.table("site_fixtures"))
 
 
 def franchise_flag(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:

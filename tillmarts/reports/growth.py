@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmarts.functions.amounts import MONEY, floor_divide, growth, ratio, rounded_divide, total, totals
 from tillmarts.functions.lines import filled
 from tillmarts.functions.status import CY_ONLY, EXCLUDED, PY_ONLY, SAME_SITE
-from tillmarts.operators.measures import SALES, STATUS_MEASURES, from_minor, minor, minor_sums
-from tillmarts.operators.same_site import GROUP_KEYS, with_status
+from tillmarts.operators.measures import SALES
+from tillmarts.operators.same_site import GROUP_KEYS, matchable, rated_parts
 from tillmarts.plans.run import Run
 from tillmarts.primitives.ranking import shared_ranks, top_rows
 from tillmarts.settings import Settings
@@ -22,16 +22,12 @@ GEOGRAPHY = ["country", "business_unit", "market", "site_number"]
 
 def same_site_growth(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Same-site growth per business unit and category, and the rest of the change as new, lost and unrated trade."""
-    settings = settings or Settings()
-    parts = Run(spark, source, settings).sales.groupBy(*GROUP_KEYS, "business_unit").agg(*minor_sums(STATUS_MEASURES))
-    # A group has one part per business unit that its site was booked to that week, nearly always just one.
-    group = Window.partitionBy(*GROUP_KEYS)
-    group_sums = {name: from_minor(name, F.sum(F.zeroifnull(minor(name))).over(group)) for name in STATUS_MEASURES}
-    rated = with_status(parts.withColumns(group_sums), settings.liquor).select(
+    run = Run(spark, source, settings)
+    rated = rated_parts(run.sales, [*GROUP_KEYS, "business_unit"], run.settings.liquor).select(
         "business_unit",
         "unified_category",
         F.when(filled(*GROUP_KEYS), F.col("same_site")).otherwise(EXCLUDED).alias("status"),
-        *(from_minor(name, F.zeroifnull(minor(name))).alias(name) for name in SALES),
+        *(F.zeroifnull(name).alias(name) for name in SALES),
     )
     status, change = F.col("status"), F.col("sales_cy") - F.col("sales_py")
     summed = rated.groupBy("business_unit", "unified_category").agg(
@@ -116,7 +112,7 @@ def _volume_effect() -> Column:
 
 def site_growth_ranking(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """All sites ranked by same-site growth within each category, in basis points and deciles; 1 is best."""
-    groups = _same_site_groups(Run(spark, source, settings))
+    groups = matchable(Run(spark, source, settings).statuses).where(F.col("same_site") == SAME_SITE)
     sites = groups.groupBy("unified_category", "site_number").agg(*totals(*SALES)).where(F.col("sales_py") > 0)
     change = F.col("sales_cy") - F.col("sales_py")
     sites = sites.withColumn("growth_bp", floor_divide(change * 10_000, F.col("sales_py")))
@@ -128,10 +124,10 @@ def site_growth_ranking(spark: SparkSession, source: Source, settings: Settings
 def item_movers(spark: SparkSession, source: Source, settings: Settings | None = None, count: int = 10) -> DataFrame:
     """The items of each category that gained and that lost the most same-site sales."""
     run = Run(spark, source, settings)
-    comparable = run.sales_by(*GROUP_KEYS, "product_key").join(_same_site_groups(run), GROUP_KEYS, "left_semi")
+    items = rated_parts(matchable(run.sales), [*GROUP_KEYS, "product_key"], run.settings.liquor)
     change = F.col("sales_change")
     moved = (
-        comparable.where(filled("product_key"))
+        items.where(filled("product_key") & (F.col("same_site") == SAME_SITE))
         .groupBy("unified_category", "product_key")
         .agg(*totals(*SALES))
         .withColumn("sales_change", (F.col("sales_cy") - F.col("sales_py")).cast(MONEY))
@@ -141,7 +137,3 @@ def item_movers(spark: SparkSession, source: Source, settings: Settings | None =
     largest_first = [F.abs(change).desc(), "product_key"]
     movers = top_rows(moved, ["unified_category", "direction"], largest_first, count, "mover_rank")
     return movers.select("unified_category", "product_key", "direction", "mover_rank", *SALES, "sales_change")
-
-
-def _same_site_groups(run: Run) -> DataFrame:
-    return run.statuses.where(filled(*GROUP_KEYS) & (F.col("same_site") == SAME_SITE))

@@ -1,4 +1,4 @@
-"""How much is sold on promotion, and how much more than usual."""
+"""How much is sold on promotion, how much more than usual, and whether the tills kept to the plan."""
 
 from __future__ import annotations
 
@@ -10,10 +10,10 @@ from tillmarts.functions.lines import filled
 from tillmarts.operators.measures import SALES, YEARS, total_by
 from tillmarts.operators.years import FACT_KEYS
 from tillmarts.plans.run import Run
-from tillmarts.primitives.lookups import with_group_totals
+from tillmarts.primitives.lookups import join_lookup, with_group_totals
 from tillmarts.primitives.spans import span_terms
 from tillmarts.settings import Settings
-from tillmarts.sources.reader import Source, read_lines
+from tillmarts.sources.reader import Source, read_lines, read_table
 from tillmarts.sources.scratch import stage
 
 # Days before and after a promotion's run that it is compared with.
@@ -67,6 +67,47 @@ def promotion_lift(spark: SparkSession, source: Source) -> DataFrame:
     return promotions.withColumn("lift", ratio(F.col("run_units") / run_days, F.col("before_units") / COMPARISON_DAYS))
 
 
+def promotion_compliance(spark: SparkSession, source: Source) -> DataFrame:
+    """Where each site failed to give a planned discount, or rang a promotion up outside its dates or items.
+
+    A planned run covers the sales of its listed products from its first day to its last. A covered line that
+    carries its key is ``applied`` and any other ``missed``; an uncovered one that carries it is ``stray``.
+    ``missed_discount`` is what customers overpaid.
+    """
+    plan = read_table(spark, source, "promotion_plan")
+    # A product's row holds its planned runs, so lines are looked up once and only repeated for those that apply.
+    runs = (
+        read_table(spark, source, "promotion_items")
+        .join(plan.where("start_date <= end_date"), "promotion_key")
+        .groupBy("product_key")
+        .agg(F.collect_set(F.struct("promotion_key", "start_date", "end_date")).alias("runs"))
+    )
+    sold = filled("site_number", "product_key", "business_date") & (F.col("single_units") > 0)
+    lines = join_lookup(read_lines(spark, source).where(sold), stage(runs), ["product_key"], spread_by=["line_id"])
+    running = F.filter("runs", lambda run: F.col("business_date").between(run.start_date, run.end_date))
+    concerned = (
+        lines.withColumnRenamed("promotion_key", "rung_up")
+        .withColumn("covering", F.coalesce(running["promotion_key"], F.array()))
+        .withColumn("promotion_key", F.explode(F.array_union("covering", F.array("rung_up"))))
+        .where(filled("promotion_key"))
+    )
+    covered, carried = F.array_contains("covering", F.col("promotion_key")), F.equal_null("promotion_key", "rung_up")
+    sites = concerned.groupBy("promotion_key", "site_number").agg(
+        F.count_if(covered & carried).alias("applied_lines"),
+        F.count_if(~carried).alias("missed_lines"),
+        F.count_if(~covered).alias("stray_lines"),
+        total("sales_usd", ~carried).alias("missed_sales"),
+        total("sales_usd", ~covered).alias("stray_sales"),
+    )
+    return sites.join(plan.withColumn("planned", F.lit(True)), "promotion_key", "left").select(
+        *sites.columns[:2],
+        filled("planned").alias("planned"),
+        *sites.columns[2:],
+        (F.col("missed_sales").cast("double") * F.col("discount_percent") / 100).alias("missed_discount"),
+        ratio("applied_lines", F.col("applied_lines") + F.col("missed_lines")).alias("compliance"),
+    )
+
+
 def promotion_runs(days: DataFrame, product: list[str]) -> DataFrame:
     """One staged row per promotion and ``product``, with the promotion's dates and ``product_count``."""
     products = (

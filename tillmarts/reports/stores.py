@@ -9,12 +9,11 @@ from tillmarts.functions.amounts import growth, ratio, totals
 from tillmarts.functions.lines import filled
 from tillmarts.functions.status import is_liquor, is_wine
 from tillmarts.operators.enrichment import FIXTURES, with_fixture_flags
-from tillmarts.operators.measures import LIQUOR_MEASURES, SALES, YEARS, total_by
+from tillmarts.operators.measures import LIQUOR_MEASURES, SALES, YEARS, measure_totals, minor, total_by
 from tillmarts.operators.same_site import GROUP_KEYS, MATCH_KEYS, has_status
 from tillmarts.operators.spine import SPINE_KEYS, site_spans
 from tillmarts.operators.years import current_year_fact
 from tillmarts.plans.run import Run
-from tillmarts.plans.star import Star
 from tillmarts.primitives.lookups import join_lookup
 from tillmarts.primitives.ranking import running_sums
 from tillmarts.settings import Settings
@@ -43,18 +42,7 @@ def sales_per_site_week(spark: SparkSession, source: Source, settings: Settings
 
     The site-week table itself is not needed: its rows are counted from the sites' ranges.
     """
-    settings = settings or Settings()
-    sales = Run(spark, source, settings).sales.where(filled("site_number", "week_end_date"))
-    rated = filled("unified_sub_category") & has_status(settings.liquor)
-    cells = stage(
-        total_by(sales, GROUP_KEYS, LIQUOR_MEASURES)
-        .select(*GROUP_KEYS, *SALES, rated.alias("rated"))
-        # A site and week has one row per sub-category by now. The window and the sums share this shuffle.
-        .repartition("site_number", "week_end_date")
-        .withColumn("reportable", F.bool_or("rated").over(Window.partitionBy(*MATCH_KEYS)))
-        .groupBy(*SPINE_KEYS)
-        .agg(*totals(*SALES), F.bool_or("reportable").alias("reportable"))
-    )
+    cells = _spine_cells(Run(spark, source, settings))
     reportable = cells.where("reportable")
     spans = stage(site_spans(reportable.select("site_number", "week_end_date").distinct(), reportable))
 
@@ -91,38 +79,57 @@ def zero_sales_streaks(
     measured in the weeks of the site-week table, whose idle rows are never generated.
     """
     run = Run(spark, source, settings)
-    selling = _selling_weeks(run.current_year)
-    open_weeks = Star.of(run, ["site_week"]).site_spans().select("site_number", "open_weeks")
-    placed = selling.join(open_weeks, "site_number").withColumn(
-        "place", F.array_position("open_weeks", F.col("week_end_date")).cast("int")
-    )
+    cells = _spine_cells(run)
+    reportable = cells.where("reportable")
+    # One row per date, however much is sold.
+    weeks = reportable.select("week_end_date").distinct()
+    weeks = F.broadcast(stage(weeks.withColumn("place", F.row_number().over(Window.orderBy("week_end_date")))))
+    ranges = reportable.join(weeks, "week_end_date").groupBy("site_number")
+    ranges = ranges.agg(F.min("place").alias("opened"), F.max("place").alias("closed"))
+
     next_place = F.lead("place").over(Window.partitionBy("site_number", "unified_category").orderBy("place"))
-    gaps = placed.where(F.col("place") > 0).withColumn("next_place", next_place)
-    last_idle = F.coalesce(F.col("next_place") - 1, F.size("open_weeks"))
-    return gaps.where(last_idle - F.col("place") >= min_weeks).select(
-        "site_number",
-        "unified_category",
-        F.try_element_at("open_weeks", F.col("place") + 1).alias("first_week"),
-        F.try_element_at("open_weeks", last_idle).alias("last_week"),
-        (last_idle - F.col("place")).alias("idle_weeks"),
-        filled("next_place").alias("resumed"),
+    gaps = (
+        _selling_weeks(cells, run.current_year)
+        .join(weeks, "week_end_date")
+        .join(ranges, "site_number")
+        .where("place BETWEEN opened AND closed")
+        .withColumn("next_place", next_place)
+        .withColumns({"first": F.col("place") + 1, "last": F.coalesce(F.col("next_place") - 1, "closed")})
+        .withColumns({"idle_weeks": F.col("last") - F.col("place"), "resumed": filled("next_place")})
+        .where(F.col("idle_weeks") >= min_weeks)
     )
+    dated = gaps.join(weeks.toDF("first_week", "first"), "first").join(weeks.toDF("last_week", "last"), "last")
+    return dated.select("site_number", "unified_category", "first_week", "last_week", "idle_weeks", "resumed")
+
 
+def _spine_cells(run: Run) -> DataFrame:
+    """Staged sales per site, week and category, and whether any are ``reportable``.
 
-def _selling_weeks(lines: DataFrame) -> DataFrame:
+    ``net_units`` are this year's in the best sub-category, and ``line_units`` those on the largest line.
+    """
+    units = minor("units_cy")
+    return stage(
+        run.sales.where(filled("site_number", "week_end_date"))
+        .groupBy(*GROUP_KEYS)
+        .agg(*measure_totals(LIQUOR_MEASURES), F.sum(units).alias("net_units"), F.max(units).alias("line_units"))
+        .withColumn("rated", filled("unified_sub_category") & has_status(run.settings.liquor))
+        # A site and week has one row per sub-category by now. The window and the sums share this shuffle.
+        .repartition("site_number", "week_end_date")
+        .withColumn("reportable", F.bool_or("rated").over(Window.partitionBy(*MATCH_KEYS)))
+        .groupBy(*SPINE_KEYS)
+        .agg(*totals(*SALES), *(F.max(name).alias(name) for name in ("reportable", "net_units", "line_units")))
+    )
+
+
+def _selling_weeks(cells: DataFrame, lines: DataFrame) -> DataFrame:
     """The sites, weeks and categories in which some row of the weekly fact has positive units.
 
     Positive net units prove that. Only where returns cancel or outweigh sales are the wide rows needed.
     """
-    weeks = stage(
-        lines.groupBy(*SPINE_KEYS)
-        .agg(F.sum("single_units").alias("net"), F.max("single_units").alias("most"))
-        .where(F.col("most") > 0)
-    )
-    proven = F.col("net") > 0
-    doubtful = join_lookup(lines, weeks.where(~proven), SPINE_KEYS, "left_semi", spread_by=["line_id"])
-    confirmed = current_year_fact(doubtful).where(F.col("units_cy") > 0).select(*SPINE_KEYS).distinct()
-    return weeks.where(proven).select(*SPINE_KEYS).union(confirmed)
+    proven = F.col("net_units") > 0
+    doubtful = cells.where((F.col("line_units") > 0) & ~proven).select(*SPINE_KEYS)
+    fact = current_year_fact(join_lookup(lines, doubtful, SPINE_KEYS, "left_semi", spread_by=["line_id"]))
+    return cells.where(proven).select(*SPINE_KEYS).union(fact.where("units_cy > 0").select(*SPINE_KEYS).distinct())
 
 
 def touch_button_offenders(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:

@@ -7,28 +7,49 @@ table, or a mapping from table name to a catalog table's name or to a DataFrame.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillmarts.primitives.threads import concurrently
-from tillmarts.sources.schemas import SCHEMAS
+from tillmarts.primitives.frames import union_all
+from tillmarts.sources.footers import Layout, files_by_layout
+from tillmarts.sources.schemas import DECLARED, SCHEMAS
 
 Source = str | os.PathLike | Mapping[str, str | DataFrame]
 
+# Each pattern matches types that can stand in for one another.
+COMPATIBLE_TYPES = [r"(tiny|small|big)?int|decimal.*", r"float|double", r"string.*|(var)?char.*", r"timestamp(_ntz)?"]
+
 
 class SchemaError(ValueError):
     """A source table is not named, lacks a declared column or stores it with another type."""
 
 
-def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """The declared columns of one source table.
+def read_table(
+    spark: SparkSession, source: Source, name: str, stand_ins: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The declared columns of one source table, in their declared types; case and extra columns don't matter.
 
-    Files are not opened here, so a column that they lack reads as nulls; ``check_schemas`` finds that out.
+    A column of a compatible type is cast, and a value that this would change fails the job. Any other type, or a
+    column that even one file lacks, raises ``SchemaError`` at once, unless ``stand_ins`` has an SQL expression for it.
     """
     if isinstance(source, Mapping):
-        return _as_declared(_as_stored(spark, source, name), name)
-    return spark.read.schema(SCHEMAS[name]).parquet(_path(source, name))
+        rows = _named(spark, source, name)
+        return _as_declared(rows, _layout_of(rows), name, stand_ins)
+    rows = spark.read.schema(DECLARED[name]).parquet(_path(source, name))
+    layouts = _file_layouts(spark, rows.inputFiles(), name)
+    if not any(_faults(layout, name) for layout in layouts):
+        return rows
+
+    def read_alike(layout: Layout, paths: list[str]) -> DataFrame:
+        stored = ", ".join(f"{column} {kind}" for column, kind in layout if column in DECLARED[name].names)
+        reader, table = spark.read.schema(stored or DECLARED[name]), _path(source, name)
+        alike = reader.parquet(table) if len(layouts) == 1 else reader.option("basePath", table).parquet(*paths)
+        return _as_declared(alike, layout, name, stand_ins)
+
+    return union_all(read_alike(*alike) for alike in layouts.items())
 
 
 def read_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -36,57 +57,112 @@ def read_lines(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, "pos_lines")
 
 
-def stream_lines(spark: SparkSession, source: Source, files_per_batch: int | None = None) -> DataFrame:
+def check_schemas(spark: SparkSession, source: Source) -> None:
+    """Raise ``SchemaError`` naming every column of the seven tables that is missing or has not exactly its type."""
+
+    def layouts(name: str) -> Collection[Layout]:
+        if isinstance(source, Mapping):
+            return [_layout_of(_named(spark, source, name))]
+        return _file_layouts(spark, _files(spark, source, name), name)
+
+    _raise([fault for name in SCHEMAS for layout in layouts(name) for fault in _faults(layout, name).values()])
+
+
+class LineFeed:
     """The till lines as a stream. A mapping may name a table or give a streaming DataFrame."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if isinstance(source, Mapping):
-        lines = _named(source, "pos_lines")
-        return _as_declared(reader.table(lines) if isinstance(lines, str) else lines, "pos_lines")
-    # By default Spark skips files more than a week older than the newest one; no delivery may be lost.
-    reader = reader.option("maxFileAge", "36500d")
-    # A file stream refuses the path of a single file, but takes a pattern that matches file or folder.
-    return reader.schema(SCHEMAS["pos_lines"]).parquet(f"{os.fspath(source)}/{{pos_lines.parquet}}")
+
+    def __init__(self, spark: SparkSession, source: Source) -> None:
+        self._spark, self._source = spark, source
+        self._checked: set[str] = set()
+
+    def lines(self, **options: object) -> DataFrame:
+        reader = self._spark.readStream.options(**options)
+        if isinstance(self._source, Mapping):
+            lines = self._source.get("pos_lines")
+            lines = reader.table(lines) if isinstance(lines, str) else _named(self._spark, self._source, "pos_lines")
+            return _as_declared(lines, _layout_of(lines), "pos_lines")
+        # By default Spark skips files more than a week older than the newest one; no delivery may be lost.
+        reader = reader.option("maxFileAge", "36500d")
+        # A file stream refuses the path of a single file, but takes a pattern that matches file or folder.
+        return reader.schema(SCHEMAS["pos_lines"]).parquet(f"{os.fspath(self._source)}/{{pos_lines.parquet}}")
+
+    def check_new_files(self) -> None:
+        """Raise ``SchemaError`` unless each file that has arrived since the last call has the declared columns."""
+        if not isinstance(self._source, Mapping):
+            new = sorted(set(_files(self._spark, self._source, "pos_lines")) - self._checked)
+            for layout in _file_layouts(self._spark, new, "pos_lines"):
+                _raise(_faults(layout, "pos_lines").values())
+            self._checked.update(new)
+
+
+def _as_declared(rows: DataFrame, layout: Layout, name: str, stand_ins: Mapping[str, str] | None = None) -> DataFrame:
+    stored, faults, columns = dict(layout), _faults(layout, name), []
+    for column, declared in _declared_types(name).items():
+        if column not in faults:
+            columns.append(column)
+        elif _is_compatible(stored.get(column, ""), declared):
+            columns.append(_cast(column, stored[column], declared, faults.pop(column)).alias(column))
+        elif column in (stand_ins or {}):
+            columns.append(F.expr(stand_ins[column]).cast(declared).alias(column))
+            del faults[column]
+    _raise(faults.values())
+    return rows.select(columns)
+
+
+def _cast(column: str, stored: str, declared: str, fault: str) -> Column:
+    if stored == "timestamp_ntz":
+        return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {column})"))
+    if not re.search("int|decimal", stored) or stored.endswith("int") and declared == "bigint":
+        return F.col(column).cast(declared)
+    cast = F.col(column).try_cast(declared)
+    message = F.concat(F.lit(f"{fault}, which can't hold "), F.col(column).cast("string"))
+    return F.when(cast.eqNullSafe(F.col(column)), cast).otherwise(F.raise_error(message))
+
+
+def _is_compatible(stored: str, declared: str) -> bool:
+    return any(re.fullmatch(family, stored) and re.fullmatch(family, declared) for family in COMPATIBLE_TYPES)
+
+
+def _faults(layout: Layout, name: str) -> dict[str, str]:
+    """What is wrong with each declared column that is not stored exactly so."""
+    stored = dict(layout)
+    return {
+        column: f"{name}.{column} is {stored.get(column, 'missing')}, expected {declared}"
+        for column, declared in _declared_types(name).items()
+        if stored.get(column) != declared
+    }
+
+
+def _raise(faults: Collection[str]) -> None:
+    if faults:
+        raise SchemaError("; ".join(dict.fromkeys(faults)))
 
 
-def check_schemas(spark: SparkSession, source: Source, names: Collection[str] = tuple(SCHEMAS)) -> None:
-    """Raise ``SchemaError`` naming every missing or mistyped column; case and extra columns don't matter."""
-    stored = concurrently(spark, lambda name: _as_stored(spark, source, name), names)
-    _require_columns(dict(zip(names, stored)))
+def _file_layouts(spark: SparkSession, files: list[str], name: str) -> dict[Layout, list[str]]:
+    """A column that the table is partitioned by is in the names of its folders, and is parsed as declared."""
+    declared = _declared_types(name).items()
+    return {
+        (*((column, kind) for column, kind in declared if f"/{column}=" in paths[0].lower()), *layout): paths
+        for layout, paths in files_by_layout(spark, files).items()
+    }
 
 
-def _require_columns(tables: Mapping[str, DataFrame]) -> None:
-    problems = []
-    for name, rows in tables.items():
-        stored = {column.lower(): kind for column, kind in rows.dtypes}
-        for field in SCHEMAS[name]:
-            found, declared = stored.get(field.name, "missing"), field.dataType.simpleString()
-            if found != declared:
-                problems.append(f"{name}.{field.name} is {found}, expected {declared}")
-    if problems:
-        raise SchemaError("; ".join(problems))
+def _declared_types(name: str) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in DECLARED[name]}
 
 
-def _as_declared(rows: DataFrame, name: str) -> DataFrame:
-    _require_columns({name: rows})
-    return rows.select(SCHEMAS[name].names)
+def _layout_of(rows: DataFrame) -> Layout:
+    return tuple((column.lower(), kind) for column, kind in rows.dtypes)
 
 
-def _as_stored(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    if not isinstance(source, Mapping):
-        rows = spark.read.parquet(_path(source, name))
-        # Many writers leave a file's timestamps without a zone. The declared schema reads them as UTC.
-        zoneless = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
-        return rows.withColumns({column: rows[column].cast("timestamp") for column in zoneless})
-    table = _named(source, name)
-    return spark.read.table(table) if isinstance(table, str) else table
+def _files(spark: SparkSession, folder: str | os.PathLike, name: str) -> list[str]:
+    return spark.read.schema(DECLARED[name]).parquet(_path(folder, name)).inputFiles()
 
 
-def _named(source: Mapping[str, str | DataFrame], name: str) -> str | DataFrame:
+def _named(spark: SparkSession, source: Mapping[str, str | DataFrame], name: str) -> DataFrame:
     if name not in source:
         raise SchemaError(f"no table is named for {name}")
-    return source[name]
+    return spark.read.table(source[name]) if isinstance(source[name], str) else source[name]
 
 
 def _path(folder: str | os.PathLike, name: str) -> str:

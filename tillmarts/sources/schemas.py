@@ -1,4 +1,4 @@
-"""Declared columns of the seven source tables."""
+"""Declared columns of the seven source tables of the refresh, and of the promotion plan."""
 
 from __future__ import annotations
 
@@ -95,6 +95,21 @@ SCHEMAS = {
     ),
 }
 
+DECLARED = SCHEMAS | {
+    "promotion_plan": _table(
+        promotion_key=LongType(),
+        promotion_id=StringType(),
+        unified_category=StringType(),
+        start_date=DateType(),
+        end_date=DateType(),
+        discount_percent=IntegerType(),
+    ),
+    "promotion_items": _table(
+        promotion_key=LongType(),
+        product_key=LongType(),
+    ),
+}
+
 
 def line_columns(*names: str) -> str:
     """Schema text for the named columns of till lines, or for all of them."""

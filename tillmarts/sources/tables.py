@@ -7,16 +7,25 @@ and a job may read the partitions that it replaces.
 
 from __future__ import annotations
 
+import math
 import os
-from collections.abc import Callable, Sequence, Set
+import re
+from collections.abc import Callable, Mapping, Sequence, Set
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillmarts.primitives.frames import union_all
 from tillmarts.primitives.lookups import set_apart
+from tillmarts.primitives.ranking import first_rows
 from tillmarts.sources.scratch import fresh_folder, stage
 
+TRANSACTIONAL_FORMATS = ("delta", "hudi", "iceberg")
+# What Spark calls the folder of a null partition value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+ROWS_PER_FILE = 2_000_000
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -37,7 +46,7 @@ class Folder:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace the table's rows and schema. No rows leave an empty table that has the schema."""
-        if not _overwrite_partitions(rows.withColumn("table", F.lit(name)), self.path, "table"):
+        if not _overwrite(rows.withColumn("table", F.lit(name)), self.path, "table"):
             _write_empty(rows, self.location(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -48,8 +57,9 @@ class Folder:
 class Catalog:
     """Whole tables as managed tables ``<database>.<prefix><name>``.
 
-    With a transactional ``table_format`` such as ``delta`` each replacement is a single commit. With
-    ``parquet`` Spark drops the table and creates it again, so the rows are computed before that.
+    With a transactional ``table_format`` each replacement is a single commit. With any other, Spark would drop the
+    table before writing it. So the name is a view of one of two tables, ``<name>__a`` and ``<name>__b``: the idle one
+    is written, and only then is the view pointed at it.
     """
 
     spark: SparkSession
@@ -68,8 +78,17 @@ class Catalog:
         return self.spark.read.table(self.location(name))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace the table's rows and schema."""
-        stage(rows).write.saveAsTable(self.location(name), self.table_format, "overwrite", overwriteSchema=True)
+        """Replace the table's rows and schema. If that fails, the name still reads the old rows."""
+        public, catalog = self.location(name), self.spark.catalog
+        if self.table_format in TRANSACTIONAL_FORMATS:
+            rows.write.saveAsTable(public, self.table_format, "overwrite", overwriteSchema=True)
+            return
+        live = catalog.getTable(public) if catalog.tableExists(public) else None
+        idle, other = ("b", "a") if live and live.description == "Copy a" else ("a", "b")
+        rows.write.saveAsTable(f"{public}__{idle}", self.table_format, "overwrite")
+        if live and live.tableType != "VIEW":
+            self.spark.sql(f"ALTER TABLE {public} RENAME TO {public}__{other}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {public} COMMENT 'Copy {idle}' AS SELECT * FROM {public}__{idle}")
 
     def append(self, name: str, rows: DataFrame) -> None:
         rows.write.saveAsTable(self.location(name), self.table_format, "append")
@@ -94,8 +113,8 @@ class PartitionedTable:
     """A Parquet table that is kept up to date by rewriting only the partitions that change.
 
     Opening it creates it if it is missing. ``partition`` names a column of ``schema``. Partitions are
-    listed in Python, by their value as text or ``None``, so that column has to come from the calendar
-    or from a fixed number of buckets.
+    listed in Python, by their value as text or ``None``, so that column has to be a date or have a fixed
+    number of values.
     """
 
     def __init__(self, folder: Folder, name: str, schema: str, partition: str) -> None:
@@ -117,27 +136,48 @@ class PartitionedTable:
         listed = column.isin([F.lit(value).cast(kind) for value in partitions if value is not None])
         return column.isNull() | listed if None in partitions else column.isNotNull() & listed
 
+    def partitions(self) -> Partitions:
+        """The partitions that have files. No file is opened for this."""
+        named = re.compile(rf"/{self.partition}=([^/]+)/[^/]+$")
+        folders = {named.search(file)[1] for file in self.read().inputFiles()}
+        return {None if folder == NULL_FOLDER else folder for folder in folders}
+
     def partitions_of(self, rows: DataFrame) -> Partitions:
         values = rows.select(self.partition).distinct().select(F.col(self.partition).cast("string"))
         return {value for (value,) in values.collect()}
 
-    def append(self, rows: DataFrame, in_place: DataFrame | None = None) -> None:
-        """Add ``rows``, and further ones that are ``in_place``: whose tasks each hold only a few partitions."""
+    def one_per_key(
+        self, rows: DataFrame, keys: Sequence[str], sizes: Mapping[str, int], order: Sequence[Column] = ()
+    ) -> DataFrame:
+        """The first of the rows that share their partition and ``keys``, by one shuffle that leaves them in place.
+
+        ``sizes`` has about how many rows each partition gets, so that a large one is split over several tasks.
+        """
+        files = (F.lit(part) for value, size in sizes.items() for part in (value, math.ceil(size / ROWS_PER_FILE)))
+        file = F.pmod(F.xxhash64(*keys), F.create_map(*files)[F.col(self.partition).cast("string")])
+        dealt = rows.withColumn("_file", file).repartition(self.partition, "_file")
+        return first_rows(dealt, [self.partition, "_file", *keys], order).drop("_file")
+
+    def append(self, rows: DataFrame | None = None, in_place: DataFrame | None = None) -> None:
+        """Add ``rows``, and those that are ``in_place``: whose tasks each hold only a few partitions."""
         self._clustered(rows, in_place).write.parquet(self.path, "append", partitionBy=self.partition)
 
     def replace(
-        self, rows: DataFrame, partitions: Partitions = frozenset(), in_place: DataFrame | None = None
+        self, rows: DataFrame | None = None, partitions: Partitions = frozenset(), in_place: DataFrame | None = None
     ) -> Partitions:
         """Replace the partitions that ``rows`` and ``in_place`` fall in, and empty the rest of ``partitions``.
 
         Returns the partitions that got rows.
         """
-        written = _overwrite_partitions(self._clustered(rows, in_place), self.path, self.partition)
-        for value in partitions - written:
-            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-            _write_empty(rows.to(self.schema).drop(self.partition), f"{self.path}/{self.partition}={folder}")
+        written = {value for (value,) in _overwrite(self._clustered(rows, in_place), self.path, self.partition)}
+        self.empty(partitions - written)
         return written
 
+    def empty(self, partitions: Partitions) -> None:
+        for value in partitions:
+            columns = _no_rows(self.spark, self.schema.toDDL()).drop(self.partition)
+            _write_empty(columns, f"{self.path}/{self.partition}={NULL_FOLDER if value is None else value}")
+
     def merge(
         self, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> Partitions:
@@ -157,18 +197,27 @@ class PartitionedTable:
             self.replace(combine(concerned, changes), in_place=others)
         return touched
 
-    def _clustered(self, rows: DataFrame, in_place: DataFrame | None) -> DataFrame:
+    def _clustered(self, rows: DataFrame | None, in_place: DataFrame | None) -> DataFrame:
         """Few files for a small partition, many writers for a large one."""
-        gathered = rows.to(self.schema).hint("rebalance", self.partition)
-        return gathered if in_place is None else in_place.to(self.schema).union(gathered)
+        parts = [] if in_place is None else [in_place.to(self.schema)]
+        return union_all(parts if rows is None else [*parts, rows.to(self.schema).hint("rebalance", self.partition)])
+
+
+def split_into(folder: Folder, names: Sequence[str], rows: DataFrame, partition: str) -> None:
+    """Replace several partitioned tables in one pass over ``rows``, whose column ``table`` names each one's table."""
+    written = _overwrite(rows, folder.path, "table", partition)
+    for name in names:
+        table = PartitionedTable(folder, name, rows.drop("table").schema.toNullable().toDDL(), partition)
+        table.empty({value for value in table.partitions() if (name, value) not in written})
 
 
-def _overwrite_partitions(rows: DataFrame, path: str, column: str) -> Partitions:
+def _overwrite(rows: DataFrame, path: str, *columns: str) -> set[tuple[str | None, ...]]:
+    """Replace the partitions by ``columns`` that ``rows`` fall in, and return their values as text."""
     seen = Observation()
-    values, nulls = F.collect_set(F.col(column).cast("string")), F.count_if(F.isnull(column))
-    writer = rows.observe(seen, values.alias("values"), nulls.alias("nulls")).write
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=column)
-    return set(seen.get["values"]) | ({None} if seen.get["nulls"] else set())
+    values = F.collect_set(F.struct(*(F.col(column).cast("string") for column in columns)))
+    writer = rows.observe(seen, values.alias("values")).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=columns)
+    return set(map(tuple, seen.get["values"]))
 
 
 def _write_empty(like: DataFrame, path: str) -> None:

@@ -8,24 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmarts.functions.amounts import floor_divide
-from tillmarts.functions.dates import utc_date
+from tillmarts.functions.dates import MICROSECOND, utc_date
 from tillmarts.functions.lines import delivery_order, filled
 from tillmarts.primitives.frames import union_all
-from tillmarts.primitives.lookups import set_apart
-from tillmarts.primitives.ranking import first_rows
 from tillmarts.sources.reader import Source
 from tillmarts.sources.schemas import SCHEMAS, line_columns
 from tillmarts.sources.scratch import stage
-from tillmarts.sources.tables import Location, PartitionedTable, open_folder
-from tillmarts.streaming.feed import CATCH_UP, Pace, follow
+from tillmarts.sources.tables import Location, PartitionedTable, Partitions, open_folder
+from tillmarts.streaming.feed import CATCH_UP, Pace, follow, once_per_batch
 
 DELIVERY_KEYS = ["line_id", "loaded_at"]
 PROMOTION_TEXTS = ["promotion_id", "promotion_desc", "promotion_type"]
 
-# Partitions of the tables that have no date to be split by.
-BUCKETS = 8
-MICROSECOND = timedelta(microseconds=1)
-
 
 def stream_line_dedup(
     spark: SparkSession, source: Source, destination: Location = None, pace: Pace = CATCH_UP
@@ -33,33 +27,23 @@ def stream_line_dedup(
     """Land every delivery once, with all columns: exact copies go, resent corrections stay.
 
     A copy has its original's load time, so however late it comes it is looked for only among the keys
-    stored for the batch's own load times. That lookup also makes a replayed batch add nothing. Only keys
-    are shuffled to find the copies; the other lines go straight from the feed to the table.
+    stored for the batch's own load times. That lookup also makes a replayed batch add nothing. The one shuffle
+    that gathers the lines into files also brings the copies together, however many there are.
     """
     schema = f"{line_columns()}, load_month date"
     table = PartitionedTable(open_folder(spark, destination), "deliveries", schema, "load_month")
 
-    def stored_around(lines: DataFrame) -> DataFrame:
-        """The stored deliveries from the first to the last load time of ``lines``."""
-        stored = table.read()
-        if stored.isEmpty():
-            return stored
-        month, load_time = F.col("load_month").cast("string"), F.unix_micros("loaded_at")
-        ((months, *span),) = lines.select(F.collect_set(month), F.min(load_time), F.max(load_time)).collect()
-        same_time = F.col("loaded_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
-        return stored.where(table.within(set(months)) & same_time)
-
     def apply(lines: DataFrame, batch: int) -> None:
         lines = lines.withColumn("load_month", F.trunc(utc_date("loaded_at"), "month"))
-        repeated = stage(
-            union_all([lines, stored_around(lines).withColumn("is_stored", F.lit(True))])
-            .groupBy(*DELIVERY_KEYS)
-            .agg(F.count("*").alias("copies"), F.bool_or("is_stored").alias("is_stored"))
-            .where(F.col("copies") > 1)
-        )
-        copies, others = set_apart(lines, repeated, DELIVERY_KEYS)
-        new = first_rows(copies, DELIVERY_KEYS).join(repeated.where("is_stored"), DELIVERY_KEYS, "left_anti")
-        table.append(new, in_place=others)
+        load_time = F.unix_micros("loaded_at")
+        extents = lines.groupBy("load_month").agg(F.count("*"), F.min(load_time), F.max(load_time))
+        if extents := extents.withColumn("load_month", F.col("load_month").cast("string")).collect():
+            months, sizes, firsts, lasts = zip(*extents)
+            span = (F.timestamp_micros(F.lit(end)) for end in (min(firsts), max(lasts)))
+            stored = table.read(set(months)).where(F.col("loaded_at").between(*span))
+            both = union_all([lines, stored.select(*DELIVERY_KEYS, "load_month", F.lit(True).alias("is_stored"))])
+            once = table.one_per_key(both, DELIVERY_KEYS, dict(zip(months, sizes)), [F.desc("is_stored")])
+            table.append(in_place=once.where(F.isnull("is_stored")))
 
     follow(source, SCHEMAS["pos_lines"].names, table, apply, pace)
     shown = ["site_number", "business_date", "product_key", "single_units", "sales_usd"]
@@ -71,22 +55,23 @@ def stream_promotion_upsert(
 ) -> DataFrame:
     """Keep one row per promotion key, with its latest code, text and type and the dates it was seen on.
 
-    Each text is stored with the delivery that it came from, so an older one never replaces it.
+    Each text is stored with the delivery that it came from, so an older one never replaces it. A promotion
+    stays under the week in which it was first stored, so those that have ended are left alone.
     """
     origins = [f"{text}_from" for text in PROMOTION_TEXTS]
     schema = ", ".join(
         [
             line_columns("promotion_key", *PROMOTION_TEXTS),
-            "first_date date, last_date date, first_loaded_at timestamp, bucket int",
+            "first_date date, last_date date, first_loaded_at timestamp, stored_under date",
             *(f"{origin} struct<{line_columns('loaded_at', 'line_id')}>" for origin in origins),
         ]
     )
-    table = PartitionedTable(open_folder(spark, destination), "promotions", schema, "bucket")
+    table = PartitionedTable(open_folder(spark, destination), "promotions", schema, "stored_under")
 
     def latest(promotions: DataFrame) -> DataFrame:
-        return promotions.groupBy("promotion_key", "bucket").agg(
+        return promotions.groupBy("promotion_key").agg(
             *(F.max_by(text, origin).alias(text) for text, origin in zip(PROMOTION_TEXTS, origins)),
-            *(F.min(name).alias(name) for name in ["first_date", "first_loaded_at"]),
+            *(F.min(name).alias(name) for name in ["first_date", "first_loaded_at", "stored_under"]),
             *(F.max(name).alias(name) for name in ["last_date", *origins]),
         )
 
@@ -98,12 +83,15 @@ def stream_promotion_upsert(
             F.col("business_date").alias("first_date"),
             F.col("business_date").alias("last_date"),
             F.col("loaded_at").alias("first_loaded_at"),
-            _bucket("promotion_key"),
+            _week_of("loaded_at").alias("stored_under"),
         )
-        table.merge(latest(sightings), ["promotion_key"], lambda stored, seen: latest(stored.unionByName(seen)))
+        places = table.read().select("promotion_key", F.col("stored_under").alias("place"))
+        placed = latest(sightings).join(places, "promotion_key", "left")
+        placed = placed.withColumn("stored_under", F.coalesce("place", "stored_under")).drop("place")
+        table.merge(placed, ["promotion_key"], lambda stored, seen: latest(stored.unionByName(seen)))
 
     follow(source, ["promotion_key", *PROMOTION_TEXTS, "business_date", *DELIVERY_KEYS], table, apply, pace)
-    return table.read().drop("bucket", *origins)
+    return table.read().drop("stored_under", *origins)
 
 
 def stream_feed_sessions(
@@ -115,38 +103,35 @@ def stream_feed_sessions(
 ) -> DataFrame:
     """Keep each site's unbroken spells of deliveries, so that a feed outage isn't taken for lost trade.
 
-    A delivery that arrives out of order may close a gap and so join two stored sessions into one.
+    A delivery that arrives out of order may close a gap and so join two stored sessions into one. A session is
+    stored under the week in which the next one began, and each site's last under null. So a batch reopens only
+    the last sessions and the weeks from its own earliest delivery on.
     """
     schema = (
         "site_number bigint, first_load timestamp, last_load timestamp, line_count bigint, silence_seconds bigint, "
-        "last_batch bigint, bucket int"
+        "followed_in date"
     )
-    table = PartitionedTable(open_folder(spark, destination), "feed_sessions", schema, "bucket")
+    table = PartitionedTable(open_folder(spark, destination), "feed_sessions", schema, "followed_in")
     gap = longest_gap // MICROSECOND
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.withColumn("stored_batch", F.col("last_batch")).unionByName(new, allowMissingColumns=True)
-        reached = both.withColumn("reached", F.max("stored_batch").over(Window.partitionBy("site_number")))
-        replayed = F.isnull("stored_batch") & filled("reached") & (F.col("last_batch") <= F.col("reached"))
-        return _join_spells(reached.where(~replayed), gap)
-
-    def apply(lines: DataFrame, batch: int) -> None:
+    def revise(lines: DataFrame) -> tuple[DataFrame, Partitions]:
         # Deliveries within one stretch of the gap's length are one spell, so they are summed right away.
-        stretch = floor_divide(F.unix_micros("loaded_at"), F.lit(gap))
-        spells = (
+        stretch = floor_divide(F.unix_micros("loaded_at"), F.lit(gap)).alias("stretch")
+        spells = stage(
             lines.where(filled("site_number"))
             .groupBy("site_number", stretch)
             .agg(
                 F.min("loaded_at").alias("first_load"),
                 F.max("loaded_at").alias("last_load"),
                 F.count("*").alias("line_count"),
-                F.lit(batch).alias("last_batch"),
             )
         )
-        table.merge(_join_spells(spells, gap), ["site_number"], combine)
+        ((since,),) = spells.select(_week_of(F.min("first_load")).cast("string")).collect()
+        reopened = {week for week in table.partitions() if since and (week is None or week >= since)}
+        return _join_spells(union_all([table.read(reopened), spells]), gap), reopened
 
-    follow(source, ["site_number", "loaded_at"], table, apply, pace)
-    return table.read().drop("last_batch", "bucket")
+    follow(source, ["site_number", "loaded_at"], table, once_per_batch(table, revise), pace)
+    return table.read().drop("followed_in")
 
 
 def _join_spells(spells: DataFrame, gap: int) -> DataFrame:
@@ -162,12 +147,12 @@ def _join_spells(spells: DataFrame, gap: int) -> DataFrame:
             F.min("first_load").alias("first_load"),
             F.max("last_load").alias("last_load"),
             F.sum("line_count").alias("line_count"),
-            F.max("last_batch").alias("last_batch"),
         )
     )
     silence = floor_divide(F.lead(start).over(in_order) - end, F.lit(timedelta(seconds=1) // MICROSECOND))
-    return sessions.select("*", silence.alias("silence_seconds"), _bucket("site_number")).drop("session")
+    followed_in = _week_of(F.lead("first_load").over(in_order))
+    return sessions.withColumns({"silence_seconds": silence, "followed_in": followed_in}).drop("session")
 
 
-def _bucket(key: str) -> Column:
-    return F.pmod(F.hash(key), BUCKETS).alias("bucket")
+def _week_of(moment: Column | str) -> Column:
+    return F.trunc(utc_date(moment), "week")

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillmarts.sources.reader import Source, stream_lines
-from tillmarts.sources.tables import PartitionedTable
+from tillmarts.sources.journal import Journal
+from tillmarts.sources.reader import LineFeed, Source
+from tillmarts.sources.tables import Folder, PartitionedTable, Partitions
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes in files: by default all that are there in one batch, and then it stops.
+    """How a stream takes in files: by default all that are there, ``bytes_per_batch`` at a time, and then it stops.
 
-    With ``every``, such as '5 minutes', it keeps looking for more until it is stopped.
+    ``files_per_batch`` takes the place of that bound. With ``every``, such as '5 minutes', the stream keeps looking
+    for more until it is stopped.
     """
 
     files_per_batch: int | None = None
     every: str | None = None
+    bytes_per_batch: int = 64 * 1024**3
 
 
 CATCH_UP = Pace()
@@ -35,9 +40,46 @@ def follow(
     """Call ``apply`` with the ``columns`` and the number of each batch of lines that ``table`` hasn't seen.
 
     The stream's progress lies inside the table's folder, so neither can be moved or reset without the
-    other. After a stop, the last batch may be offered again under the same number.
+    other. After a stop, the last batch may be offered again under the same number. A file that lacks a
+    column stops the stream before it is applied.
     """
-    lines = stream_lines(table.spark, source, pace.files_per_batch).select(*dict.fromkeys(columns))
+    feed = LineFeed(table.spark, source)
+
+    def check_and_apply(lines: DataFrame, batch: int) -> None:
+        feed.check_new_files()
+        apply(lines, batch)
+
+    by_files, by_bytes = {"maxFilesPerTrigger": pace.files_per_batch}, {"maxBytesPerTrigger": pace.bytes_per_batch}
+    lines = feed.lines(**by_files if pace.files_per_batch else by_bytes).select(*dict.fromkeys(columns))
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", f"{table.path}/_progress")
+    writer = lines.writeStream.foreachBatch(check_and_apply).option("checkpointLocation", f"{table.path}/_progress")
     writer.trigger(**trigger).start().awaitTermination()
+
+
+class _Revision(NamedTuple):
+    """The batch whose rows are waiting, and as JSON the partitions that they replace."""
+
+    sequence: int
+    partitions: str
+
+
+def once_per_batch(
+    table: PartitionedTable, revise: Callable[[DataFrame], tuple[DataFrame, Partitions]]
+) -> Callable[[DataFrame, int], None]:
+    """An ``apply`` for ``follow``, from a function that gives a batch's new rows and the partitions they replace.
+
+    Rows that move between partitions can't be swapped in at once. So they are first stored aside, and a batch that
+    is offered again writes the same rows again instead of revising a table that is half changed.
+    """
+    aside = Folder(table.spark, f"{table.path}/_revision")
+    journal = Journal(aside, "batches", _Revision)
+
+    def apply(lines: DataFrame, batch: int) -> None:
+        revision = next((noted for noted in journal.last_attempt() if noted.sequence == batch), None)
+        if revision is None:
+            rows, partitions = revise(lines)
+            aside.replace("rows", rows)
+            journal.record(revision := _Revision(batch, json.dumps(list(partitions))))
+        table.replace(aside.read("rows"), set(json.loads(revision.partitions)))
+
+    return apply
