@@ -43,12 +43,12 @@ class Training:
     ``label_noise`` is the share of the labels that are taken to be wrong.
     """
 
-    steps: int = 300
+    steps: int = 200
     batch_texts: int = 12
     learning_rate: float = 0.01
-    embedding_rate: float = 1.0
-    word_dropout: float = 0.25
-    chance_deviations: float = 4.0
+    embedding_rate: float = 0.3
+    word_dropout: float = 0.05
+    chance_deviations: float = 3.5
     label_noise: float = 0.05
     seed: int = 0
 
@@ -60,8 +60,13 @@ class TextClassifier:
     gram_vectors: np.ndarray
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> TextClassifier:
-        """Learn labels of 0 and 1. Unless both have a text with words, all texts get the label that has, or 0."""
+    def fit(
+        cls, texts: pa.Array, labels: np.ndarray, training: Training = Training(), importance: np.ndarray | float = 1.0
+    ) -> TextClassifier:
+        """Learn labels of 0 and 1. Unless both have a text with words, all texts get the label that has, or 0.
+
+        A score of 0.5 is put where the fewest texts are misjudged, each counting with its ``importance``.
+        """
         random = np.random.default_rng(training.seed)
         model = cls(
             gru.initial_weights(WORD_FEATURES + CHARACTER_FEATURES, HIDDEN, random),
@@ -75,6 +80,7 @@ class TextClassifier:
             return model
         for table, counts in zip((model.word_vectors, model.gram_vectors), zip(*map(corpus.texts_per_slot, classes))):
             table[:, 0] = _evidence(np.array(counts), np.array([[len(members)] for members in classes]), training)
+
         optimizer = _Optimizer(model, training)
         for _ in range(training.steps):
             batch = np.concatenate([random.choice(members, training.batch_texts) for members in classes])
@@ -88,17 +94,23 @@ class TextClassifier:
             gradients, d_inputs = backward((errors[text[highest]] * shares).astype(np.float32))
             spellings = _Spellings(corpus.distinct.take(codes[:, highest].ravel()))
             optimizer.step(gradients, spellings, d_inputs.reshape(-1, inputs.shape[1]))
+
+        gains = np.where(labels == 1, -importance, importance) * (corpus.counts > 0)
+        model.weights["output_bias"] -= _best_cut(model._text_logits(corpus), gains)
         return model
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is to have label 1, from 0 to 1. One without words, or null, scores 0."""
         corpus = _Corpus(texts)
-        text, codes, present = corpus.windows(np.arange(len(texts)))
+        return gru.sigmoid(self._text_logits(corpus)) * (corpus.counts > 0)
+
+    def _text_logits(self, corpus: _Corpus) -> np.ndarray:
+        text, codes, present = corpus.windows(np.arange(len(corpus.counts)))
         if not len(text):
-            return np.zeros(len(texts))
+            return np.zeros(len(corpus.counts))
         logits = self._logits(self._inputs(_Spellings(corpus.distinct)), codes, present)
         highest, shares = _highest(logits, text)
-        return gru.sigmoid(np.bincount(text[highest], logits[highest] * shares, len(texts))) * (corpus.counts > 0)
+        return np.bincount(text[highest], logits[highest] * shares, len(corpus.counts))
 
     def _inputs(self, spellings: _Spellings) -> np.ndarray:
         characters = np.zeros((len(spellings.slots), CHARACTER_FEATURES), np.float32)
@@ -173,6 +185,13 @@ def _highest(logits: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.lexsort((-logits, text))[ranges(starts, sizes)], 1 / np.repeat(sizes, sizes)
 
 
+def _best_cut(logits: np.ndarray, gains: np.ndarray) -> float:
+    """The middle of the gap between logits that has the greatest sum of ``gains`` below it."""
+    order = np.argsort(logits)
+    last_below = np.cumsum(gains[order])[:-1].argmax()
+    return float(logits[order[last_below : last_below + 2]].mean())
+
+
 def _errors(logits: np.ndarray, labels: np.ndarray, noise: float) -> np.ndarray:
     """The gradient of the log loss if a share of the labels is wrong: each score less the belief in label 1."""
     scores, agreement = gru.sigmoid(logits), np.where(labels == 1, 1 - noise, noise)

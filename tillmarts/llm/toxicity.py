@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tillmarts.llm.documents import one_per_id
 from tillmarts.llm.tasks import map_values
 from tillmarts.llm.text_classifier import TextClassifier, Training
-from tillmarts.primitives.ranking import top_rows
+from tillmarts.sources.scratch import stage
 
 THRESHOLD = 0.5
 
@@ -23,22 +24,32 @@ def train(
 ) -> TextClassifier:
     """Fit a classifier to the texts of ``docs`` and the column ``toxic`` (0 or 1) of ``labels``, joined by ``doc_id``.
 
-    It learns from a sample of whole texts, drawn by a hash of the id: for each label at most ``sample_documents``
+    It learns from a sample of distinct whole texts, drawn by their hash: for each label at most ``sample_documents``
     with at most ``sample_bytes`` together. Null labels and texts are left out, and a document with several labels
     is toxic if any says so. Null and repeated ids of documents are treated as in ``one_per_id``.
     """
     texts = one_per_id(docs.select("doc_id", "text"))
     verdicts = labels.groupBy("doc_id").agg(F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("toxic"))
-    sized = texts.select("doc_id", F.octet_length("text").alias("bytes")).where(F.col("bytes").between(1, sample_bytes))
-    drawn = [F.xxhash64("doc_id"), "doc_id"]
+    labelled = stage(
+        texts.select("doc_id", F.xxhash64("text").alias("draw"), F.octet_length("text").alias("bytes"))
+        .where(F.col("bytes").between(1, sample_bytes))
+        .join(verdicts.dropna(), "doc_id")
+        .groupBy("toxic", "draw", "bytes")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    population = labelled.select(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
+    drawn = Window.partitionBy("toxic").orderBy("draw")
     chosen = (
-        top_rows(sized.join(verdicts.dropna(), "doc_id"), ["toxic"], drawn, sample_documents, "place")
-        .withColumn("so_far", F.sum("bytes").over(Window.partitionBy("toxic").orderBy("place")))
-        .where(F.col("so_far") <= sample_bytes)
+        # This leaves about as many as are wanted, so the window is small however many there are.
+        labelled.where(F.pmod("draw", F.get(F.lit(list(population)), "toxic")) < sample_documents)
+        .withColumns({"documents": F.row_number().over(drawn), "bytes": F.sum("bytes").over(drawn)})
+        .where((F.col("documents") <= sample_documents) & (F.col("bytes") <= sample_bytes))
     )
-    sample = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
-    table = sample.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("doc_id")
-    return TextClassifier.fit(table["text"].combine_chunks(), table["toxic"].to_numpy(), training)
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("draw", F.make_valid_utf8("text").alias("text"), "toxic")
+    sample = sample.toArrow().sort_by([("toxic", "ascending"), ("draw", "ascending")])
+    toxic = sample["toxic"].to_numpy()
+    stands_for = np.array(population)[toxic] / np.bincount(toxic)[toxic]
+    return TextClassifier.fit(sample["text"].combine_chunks(), toxic, training, stands_for)
 
 
 def score(text: Column | str, model: TextClassifier) -> Column:
