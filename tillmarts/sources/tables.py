@@ -85,7 +85,9 @@ class Catalog:
             return
         live = catalog.getTable(public) if catalog.tableExists(public) else None
         idle, other = ("b", "a") if live and live.description == "Copy a" else ("a", "b")
-        rows.write.saveAsTable(f"{public}__{idle}", self.table_format, "overwrite")
+        # Created first, because a table that fails in its creation leaves a folder that blocks its name.
+        rows.limit(0).write.saveAsTable(f"{public}__{idle}", self.table_format, "overwrite")
+        rows.write.insertInto(f"{public}__{idle}")
         if live and live.tableType != "VIEW":
             self.spark.sql(f"ALTER TABLE {public} RENAME TO {public}__{other}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {public} COMMENT 'Copy {idle}' AS SELECT * FROM {public}__{idle}")
