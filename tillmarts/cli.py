@@ -42,7 +42,7 @@ def _refresh(args: Namespace) -> None:
         destination = Catalog(spark, args.database, args.prefix, args.format)
     else:
         destination = open_folder(spark, args.destination)
-    refresh(spark, source, destination, settings, resume=args.resume)
+    refresh(spark, source, destination, settings, resume=args.resume, with_sales=args.with_sales)
     describe_tables(destination).show()
 
 
@@ -115,6 +115,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--prefix", default="", help="start of the table names in the database")
     options.add_argument("--format", default="parquet", help="table format in the database, such as delta")
     options.add_argument("--resume", action="store_true", help="skip the tables that a stopped refresh finished")
+    options.add_argument("--with-sales", action="store_true", help="also publish the sales table and its lookups")
 
     options = add("run", _run, inputs)
     options.add_argument("job", choices=JOBS, metavar="JOB", help="a name from 'tillmarts jobs'")
