@@ -11,6 +11,7 @@ So each vector starts from how strongly its word or n-gram goes with a label, if
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,8 +32,8 @@ TABLE_BITS = 20
 WINDOWS_AT_ONCE = 512
 CHARACTERS_AT_ONCE = 16 * 1024
 
-# Sentence marks count as white space. Others, as in "id!ot", stay part of their word.
-SEPARATORS = b'.,;:?"()'
+# Marks count as white space, so that a word can't hide behind those that cling to it.
+SEPARATORS = string.punctuation.encode()
 
 
 @dataclass(frozen=True)
