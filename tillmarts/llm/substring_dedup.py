@@ -29,9 +29,18 @@ from tillmarts.llm.arrays import binaries, bytes_of, changes, mix, offsets_of, o
 from tillmarts.llm.documents import attach, bucket_count, one_per_id
 from tillmarts.llm.parcels import PARCELS, bucket_of, map_buckets, pack, unpack
 from tillmarts.llm.suffix_tree import first_occurrences, subtree_of
-from tillmarts.llm.tasks import BLOCK_BYTES, Batches, blocks, deal, groups, map_batches, map_values, task_count
+from tillmarts.llm.tasks import (
+    BLOCK_BYTES,
+    Batches,
+    blocks,
+    deal,
+    groups,
+    map_batches,
+    map_values,
+    stage_and_release,
+    task_count,
+)
 from tillmarts.llm.words import Words
-from tillmarts.sources.scratch import stage
 
 FINGERPRINT = np.dtype([("fingerprint", "<u4"), ("doc_id", "<i8"), ("place", "<i4")])
 POSITION = np.dtype([("doc_id", "<i8"), ("place", "<i4")])
@@ -62,11 +71,11 @@ def remove_repeats(docs: DataFrame, window: int = 20, subtree_suffixes: int = 25
     docs = one_per_id(docs)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     buckets = bucket_count(texts, BUCKET_BYTES)
-    suspects = stage(_ranges_by_document(_suspects(texts, window, buckets), "suspects"))
-    passages = stage(_distinct_passages(texts, suspects, window))
+    suspects = stage_and_release(_ranges_by_document(_suspects(texts, window, buckets), "suspects"))
+    passages = stage_and_release(_distinct_passages(texts, suspects, window))
     originals = _ranges_by_document(_originals(passages, window, subtree_suffixes, buckets), "originals")
 
-    marked = attach(docs, stage(suspects.join(originals, "doc_id", "left")))
+    marked = attach(docs, stage_and_release(suspects.join(originals, "doc_id", "left")))
     cut = map_values(partial(_cut, window=window), CUT, "doc.text", "suspects", "originals")
     doc = F.col("doc")
     for name in ("text", "n_words", "n_removed", "removed"):

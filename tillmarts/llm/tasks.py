@@ -85,6 +85,13 @@ def deal(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
     return rows.repartitionById(tasks, F.pmod(key, F.lit(tasks)).cast("int")).sortWithinPartitions(key, *order)
 
 
+def stage_and_release(rows: DataFrame) -> DataFrame:
+    """``stage`` the rows and free the shuffles that led to them, which would stay until some garbage collection."""
+    staged = stage(rows)
+    rows.rdd.cleanShuffleDependencies()
+    return staged
+
+
 def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
