@@ -10,11 +10,15 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tillmarts.llm.arrays import binaries, bytes_of, offsets_of
-from tillmarts.llm.vocabulary import TOKEN, SegmentMemo, Vocabulary
+from tillmarts.llm.vocabulary import TOKEN, WORD_PATTERN, SegmentMemo, Vocabulary
 
 # Bytes of text per block. Each block pays for one look at all remembered segments, so blocks are large.
 TOKENIZED_AT_ONCE = 4 * 1024 * 1024
 
+# Words that are encoded as one text, and a word of one token that stands between them.
+WORDS_PER_TEXT = 64
+DIVIDER = " \x00 "
+
 
 class DocumentTokenizer:
     """Encodes whole texts, without added special tokens, truncation or padding."""
@@ -24,7 +28,8 @@ class DocumentTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
-        self._memo = SegmentMemo(self._encode) if Vocabulary(definition).pattern else None
+        pattern = Vocabulary(definition).pattern
+        self._memo = pattern and SegmentMemo(self._encode_joined if pattern == WORD_PATTERN else self._encode)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by ``end_id``, and their offsets. Null counts as empty."""
@@ -37,6 +42,15 @@ class DocumentTokenizer:
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return binaries(np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of(list(map(len, ids))))
 
+    def _encode_joined(self, segments: list[str]) -> pa.Array:
+        """The library spends as long on a text as on a word. Where white space is dropped, words can share a text."""
+        groups = (segments[first : first + WORDS_PER_TEXT] for first in range(0, len(segments), WORDS_PER_TEXT))
+        ids = bytes_of(self._encode([DIVIDER.join(group) + DIVIDER for group in groups]))[0].view(TOKEN)
+        dividers = np.flatnonzero(ids == ids[-1])
+        if len(dividers) != len(segments):
+            return self._encode(segments)
+        return binaries(np.delete(ids, dividers), np.append(0, dividers - np.arange(len(dividers))))
+
 
 @lru_cache(maxsize=1)
 def document_tokenizer(definition: str) -> DocumentTokenizer:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -54,7 +55,7 @@ class Vocabulary:
         """The split pattern, if the file prepares its texts in one of the two known ways."""
         for token in spec["added_tokens"]:
             flexible = any(token[flag] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
-            if flexible or any(character.isspace() for character in token["content"]):
+            if flexible or re.search(r"[\s.,]", token["content"]):
                 return None
         *splits, last = _steps(spec["pre_tokenizer"], "pretokenizers") or [{}]
         if last.get("type") != "ByteLevel" or last["add_prefix_space"]:
@@ -70,7 +71,7 @@ def _steps(step: dict | None, members: str) -> list[dict]:
 
 
 class SegmentMemo:
-    """Encodes each distinct segment, a word with the white space before it, only once.
+    """Encodes each distinct segment, roughly a word with the white space before it, only once.
 
     Under both known patterns no token, normalisation or special token reaches across the start of a segment.
     At most ``capacity`` bytes are remembered between blocks. Beyond that the later half is forgotten, as the
@@ -101,12 +102,13 @@ class SegmentMemo:
 
 
 def _segment_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each ASCII space that follows a character which is certainly no space."""
+    """The bounds of the texts, each ASCII space after what is certainly no space, and each '.' or ',' after a to z."""
     space = is_space(data)
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = space[1:] & ~space[:-1]
     # In UTF-8, white space beyond ASCII has two bytes and starts with C2, or three and starts with E1 to E3.
     cut[2:-1] &= data[:-2] != 0xC2
     cut[3:-1] &= data[:-3] - np.uint8(0xE1) > 2
+    cut[1:-1] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & (data[:-1] - np.uint8(ord("a")) < 26)
     cut[offsets] = True
     return np.flatnonzero(cut)
