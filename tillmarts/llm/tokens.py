@@ -29,7 +29,8 @@ class DocumentTokenizer:
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
         pattern = Vocabulary(definition).pattern
-        self._memo = pattern and SegmentMemo(self._encode_joined if pattern == WORD_PATTERN else self._encode)
+        joinable = pattern == WORD_PATTERN and len(self._tokenizer.encode(DIVIDER, add_special_tokens=False)) == 1
+        self._memo = SegmentMemo(self._encode_joined if joinable else self._encode) if pattern else None
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by ``end_id``, and their offsets. Null counts as empty."""
