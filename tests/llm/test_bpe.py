@@ -32,7 +32,7 @@ from tillmarts.llm.vocabulary import SegmentMemo
 
 both_tokenizers = pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
 
-FRAGMENTS = [*"aersl'!1Σİé中🍷 \n  ̣́가", "<|endoftext|>", "<|end", "the", "  "]
+FRAGMENTS = [*"aersl'!.,1Σİé中🍷 \n  ̣́가", "<|endoftext|>", "<|end", "the", "  "]
 texts = st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 
 
@@ -63,6 +63,13 @@ def test_a_word_far_longer_than_the_lookahead_is_encoded_exactly(name, alphabet)
     assert unpacked(coders(name)[0].encode(pa.array([text]))[0].as_py()) == library_ids(text, name)
 
 
+@both_tokenizers
+def test_characters_of_recent_unicode_versions_are_treated_as_in_the_library(name):
+    codes = [*range(0x550, 0x900), *range(0xA7C0, 0xA7E0), *range(0x10D40, 0x10D90)]
+    text = " ".join(f"á{chr(code)}\u0323{chr(code)}!" for code in codes)
+    assert streamed(name, text, 50) == library_ids(text, name)
+
+
 def test_an_endless_word_is_emitted_as_it_arrives_in_constant_memory():
     ids = coders(WORD_BPE)[0].stream(repeat("thequickbrownfox" * 40))
     assert sum(map(len, islice(ids, 5))) > 0

@@ -9,7 +9,6 @@ of a byte-level BPE file, with or without word ends.
 from __future__ import annotations
 
 import codecs
-import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -19,11 +18,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers.normalizers import NFC, Lowercase, Sequence
 
 from tillmarts.llm.arrays import binaries, bytes_of, offsets_of
 from tillmarts.llm.merges import Merger, byte_alphabet
 from tillmarts.llm.tasks import BLOCK_BYTES, map_values
-from tillmarts.llm.vocabulary import COMPOSE, LOWER_CASE, TOKEN, SegmentMemo, Vocabulary, broadcast_tokenizer
+from tillmarts.llm.vocabulary import COMPOSE, LOWER_CASE, TOKEN, SegmentMemo, Vocabulary, broadcast_tokenizer, compiled
 
 # A long text is fed to the encoder, and ids to the decoder, in chunks of this many bytes.
 CHUNK_BYTES = 64 * 1024
@@ -63,8 +63,9 @@ class Encoder:
         if vocabulary.pattern is None:
             raise ValueError("The tokenizer normalises or splits texts in a way that is not supported")
         self.merger = Merger(vocabulary.model)
-        self._split = regex.compile(vocabulary.pattern)
-        self._composes, self._lowers = COMPOSE in vocabulary.normalizers, LOWER_CASE in vocabulary.normalizers
+        self._split = compiled(vocabulary.pattern)
+        self._lowers = LOWER_CASE in vocabulary.normalizers
+        self._unicode_steps = Sequence([NFC()] * (COMPOSE in vocabulary.normalizers) + [Lowercase()] * self._lowers)
         self._special_ids = vocabulary.special
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(*FAIL)'})")
@@ -124,10 +125,10 @@ class Encoder:
         yield self._normalise(rest), []
 
     def _normalise(self, text: str) -> str:
-        if self._composes:
-            text = unicodedata.normalize("NFC", text)
-        # Tokenizers lower each character alone, whereas Python has a rule for a sigma that ends a word.
-        return text.replace("Σ", "σ").lower() if self._lowers else text
+        """Beyond ASCII this takes the Unicode tables of ``tokenizers``, which differ from Python's in places."""
+        if not text.isascii():
+            return self._unicode_steps.normalize_str(text)
+        return text.lower() if self._lowers else text
 
     def _encode_segments(self, segments: list[str]) -> pa.Array:
         """Run many short texts through the merger side by side."""

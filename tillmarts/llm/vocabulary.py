@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tillmarts.llm import files
 from tillmarts.llm.arrays import binaries, bytes_of, slices
@@ -26,7 +28,7 @@ ENCODED_AT_ONCE = 128 * 1024
 
 # The two common ways of splitting a text before merging: without its white space, and with it.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-SPACED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPACED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"
 
 COMPOSE = {"type": "NFC"}
 ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
@@ -66,6 +68,16 @@ class Vocabulary:
         return WORD_PATTERN if splits == [WORD_SPLIT] and self.normalizers == in_order else None
 
 
+def compiled(pattern: str) -> re.Pattern[str]:
+    """A split pattern with its classes spelt out as ``tokenizers`` has them, whose Unicode version is not Python's."""
+    # All letters, numbers and spaces lie in the first four planes. A NUL takes the place of each surrogate.
+    characters = "".join(chr(0 if 0xD800 <= code < 0xE000 else code) for code in range(0x40000))
+    for name in (r"\s", r"\p{L}", r"\p{N}"):
+        runs = Split(Regex(f"{name}+"), "removed", invert=True).pre_tokenize_str(characters)
+        pattern = pattern.replace(name, "".join(f"{run[0]}-{run[-1]}" for run, _ in runs))
+    return re.compile(pattern)
+
+
 def _steps(step: dict | None, members: str) -> list[dict]:
     return step.get(members, [step]) if step else []
 
