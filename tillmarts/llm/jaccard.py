@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tillmarts.llm.arrays import find, runs
 from tillmarts.llm.documents import attach, bucket_count, one_per_id
-from tillmarts.llm.parcels import PARCELS, bucket_of, map_buckets, pack
+from tillmarts.llm.parcels import PARCELS, Route
 from tillmarts.llm.shingles import Similarity
 from tillmarts.llm.signature_tree import Signatures, signature_tree, similar_pairs
 from tillmarts.llm.tasks import Batches, blocks, groups, map_batches, map_to_tables
@@ -134,8 +134,8 @@ def _offer_prefixes(docs: DataFrame, similarity: Similarity, frequent: _Frequent
         named_blocks, meeting = _flattened(named, doc_ids)
         return [
             pa.record_batch({"doc_id": doc_ids, "size": sizes, "spare": similarity.spare(sizes), "digest": digests}),
-            pack(OFFER, bucket_of(shingles, buckets), shingles, offering),
-            pack(MEETING, bucket_of(meeting, buckets), meeting, named_blocks),
+            Route(OFFER, buckets).send(shingles, shingles, offering),
+            Route(MEETING, buckets).send(meeting, meeting, named_blocks),
         ]
 
     return map_to_tables(docs, offer, "doc_id long, size long, spare long, digest binary", PARCELS, PARCELS)
@@ -146,6 +146,7 @@ def _shared_shingles(offers: DataFrame, meetings: DataFrame, buckets: int) -> Da
 
     An offer carries only 32 bits of its shingle. A collision adds a document to a block and so loses no pair.
     """
+    to_documents = Route(MEETING, buckets)
 
     def match(shingles: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(shingles)
@@ -154,15 +155,15 @@ def _shared_shingles(offers: DataFrame, meetings: DataFrame, buckets: int) -> Da
         named = np.repeat(np.minimum.reduceat(doc_ids[order], starts), counts)[shared]
         meeting = doc_ids[order][shared]
         order = np.argsort(meeting)
-        return pack(MEETING, bucket_of(meeting[order], buckets), meeting[order], named[order])
+        return to_documents.send(meeting[order], meeting[order], named[order])
 
     def tally(doc_ids: np.ndarray, named: np.ndarray) -> pa.RecordBatch:
         order = np.lexsort((named, doc_ids))
         starts, counts = runs(doc_ids[order], named[order])
         return pa.record_batch({"doc_id": doc_ids[order[starts]], "block": named[order[starts]], "shingles": counts})
 
-    matched = map_buckets(offers, OFFER, match, PARCELS)
-    return map_buckets(matched.union(meetings), MEETING, tally, "doc_id long, block long, shingles long")
+    matched = Route(OFFER, buckets).deliver(offers, match, PARCELS)
+    return to_documents.deliver(matched.union(meetings), tally, "doc_id long, block long, shingles long")
 
 
 def _block_members(distinct: DataFrame, shared: DataFrame, tile_shingles: int) -> DataFrame:

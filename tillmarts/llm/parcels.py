@@ -6,18 +6,60 @@ takes little more than the bits that can't be guessed from the record before it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmarts.llm.arrays import mix, runs
-from tillmarts.llm.tasks import Batches, deal, groups, map_batches
+from tillmarts.llm.tasks import Batches, blocks, deal, groups, map_batches
 
 PARCELS = "bucket long, parcel binary"
 
+# A block is split into at most so many parcels. With more, each would hold only a few records.
+FAN_OUT = 16_384
+
+
+class Route:
+    """Takes records with the integer fields of ``kind`` to the one of ``buckets`` that their address hashes to.
+
+    Beyond ``FAN_OUT`` buckets they travel in two hops: first to a group of neighbouring buckets, where the parcels
+    of many blocks are opened and packed anew, and from there to their own.
+    """
+
+    def __init__(self, kind: np.dtype, buckets: int) -> None:
+        self._kind, self._buckets = kind, buckets
+        self._group = 1 if buckets <= FAN_OUT else math.isqrt(buckets) + 1
+        self._relayed = np.dtype([("member", "<u2"), *kind.descr])
+
+    def send(self, addresses: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
+        """The parcels of one block's records, in a task."""
+        bucket = bucket_of(addresses, self._buckets)
+        if self._group == 1:
+            return pack(self._kind, bucket, *fields)
+        return pack(self._relayed, *np.divmod(bucket, self._group), *fields)
+
+    def deliver(self, parcels: DataFrame, function: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+        """Shuffle the parcels that were sent and call ``function`` with the fields of each bucket's records."""
+
+        def receive(batches: Batches) -> Batches:
+            return (function(*unpack(self._kind, parts)) for _, parts in groups(batches, "bucket"))
+
+        if self._group > 1:
+            shared_out = parcels.repartition("bucket", F.pmod(F.xxhash64("parcel"), F.lit(self._group)))
+            parcels = map_batches(shared_out.sortWithinPartitions("bucket"), self._relay, PARCELS)
+        return map_batches(deal(parcels, "bucket"), receive, schema)
+
+    def _relay(self, batches: Batches) -> Batches:
+        for (group,), parts in groups(batches, "bucket"):
+            for block in blocks(parts, "parcel"):
+                members, *fields = unpack(self._relayed, [block])
+                yield pack(self._kind, group * self._group + members.astype(np.int64), *fields)
+
 
 def bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
     """Spread 64-bit values evenly over the buckets."""
@@ -49,12 +91,3 @@ def unpack(kind: np.dtype, batches: Iterable[pa.RecordBatch]) -> list[np.ndarray
         for name, parts in fields.items():
             parts.append(np.cumsum(steps[name], dtype=kind[name]))
     return [np.concatenate(parts) for parts in fields.values()]
-
-
-def map_buckets(parcels: DataFrame, kind: np.dtype, function: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
-    """Shuffle parcels and call ``function`` with the fields of each bucket's records."""
-
-    def apply(batches: Batches) -> Batches:
-        return (function(*unpack(kind, parts)) for _, parts in groups(batches, "bucket"))
-
-    return map_batches(deal(parcels, "bucket"), apply, schema)

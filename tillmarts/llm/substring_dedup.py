@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tillmarts.llm.arrays import binaries, bytes_of, changes, mix, offsets_of, owners_of, runs
 from tillmarts.llm.documents import attach, bucket_count, one_per_id
-from tillmarts.llm.parcels import PARCELS, bucket_of, map_buckets, pack, unpack
+from tillmarts.llm.parcels import PARCELS, Route, bucket_of, pack, unpack
 from tillmarts.llm.suffix_tree import first_occurrences, subtree_of
 from tillmarts.llm.tasks import (
     BLOCK_BYTES,
@@ -71,9 +71,12 @@ def remove_repeats(docs: DataFrame, window: int = 20, subtree_suffixes: int = 25
     docs = one_per_id(docs)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     buckets = bucket_count(texts, BUCKET_BYTES)
-    suspects = stage_and_release(_ranges_by_document(_suspects(texts, window, buckets), "suspects"))
+    to_documents = Route(POSITION, buckets)
+    suspects = _suspects(texts, window, Route(FINGERPRINT, buckets), to_documents)
+    suspects = stage_and_release(_ranges_by_document(suspects, to_documents, "suspects"))
     passages = stage_and_release(_distinct_passages(texts, suspects, window))
-    originals = _ranges_by_document(_originals(passages, window, subtree_suffixes, buckets), "originals")
+    originals = _originals(passages, window, subtree_suffixes, to_documents)
+    originals = _ranges_by_document(originals, to_documents, "originals")
 
     marked = attach(docs, stage_and_release(suspects.join(originals, "doc_id", "left")))
     cut = map_values(partial(_cut, window=window), CUT, "doc.text", "suspects", "originals")
@@ -83,7 +86,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, subtree_suffixes: int = 25
     return marked.select("doc", cut.alias("cut")).select(doc.alias("doc")).select("doc.*")
 
 
-def _suspects(texts: DataFrame, window: int, buckets: int) -> DataFrame:
+def _suspects(texts: DataFrame, window: int, to_fingerprints: Route, to_documents: Route) -> DataFrame:
     """Parcels of the positions of all windows that repeat, and of a few that only share a fingerprint."""
 
     def fingerprint(batches: Batches) -> Batches:
@@ -94,17 +97,17 @@ def _suspects(texts: DataFrame, window: int, buckets: int) -> DataFrame:
             hashes = words.phrase_hashes(firsts, window)
             # A window that repeats in this block is sent once. Its copies are spread by their documents instead.
             sent, known = _first_and_repeated(hashes)
-            yield pack(FINGERPRINT, bucket_of(hashes[sent], buckets), hashes[sent], doc_ids[sent], places[sent])
+            yield to_fingerprints.send(hashes[sent], hashes[sent], doc_ids[sent], places[sent])
             doc_ids, places = doc_ids[known], places[known]
-            yield pack(FINGERPRINT, bucket_of(doc_ids, buckets), np.full_like(places, KNOWN), doc_ids, places)
+            yield to_fingerprints.send(doc_ids, np.full_like(places, KNOWN), doc_ids, places)
 
     def match(fingerprints: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
         suspect = _first_and_repeated(fingerprints)[1] | (fingerprints == KNOWN)
-        return pack(POSITION, bucket_of(doc_ids[suspect], buckets), doc_ids[suspect], places[suspect])
+        return to_documents.send(doc_ids[suspect], doc_ids[suspect], places[suspect])
 
     # Sorted, so that a task that runs again forms the same blocks and sends every position the same way.
     parcels = map_batches(texts.sortWithinPartitions("doc_id"), fingerprint, PARCELS)
-    return map_buckets(parcels, FINGERPRINT, match, PARCELS)
+    return to_fingerprints.deliver(parcels, match, PARCELS)
 
 
 def _first_and_repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +120,7 @@ def _first_and_repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, repeated
 
 
-def _ranges_by_document(positions: DataFrame, name: str) -> DataFrame:
+def _ranges_by_document(positions: DataFrame, to_documents: Route, name: str) -> DataFrame:
     """Each document's positions in the column ``name``, as the packed 32-bit starts and ends of their runs."""
 
     def gather(doc_ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
@@ -129,7 +132,7 @@ def _ranges_by_document(positions: DataFrame, name: str) -> DataFrame:
         bounds = np.column_stack([places[starts], places[starts] + sizes]).astype("<i4").ravel()
         return pa.record_batch({"doc_id": doc_ids[starts[firsts]], name: binaries(bounds, 2 * offsets_of(counts))})
 
-    return map_buckets(positions, POSITION, gather, f"doc_id long, {name} binary")
+    return to_documents.deliver(positions, gather, f"doc_id long, {name} binary")
 
 
 def _word_ranges(packed: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -156,7 +159,7 @@ def _distinct_passages(texts: DataFrame, suspects: DataFrame, window: int) -> Da
     return passages.groupBy("suffixes", "text").agg(earliest).select("earliest.*", "suffixes", "text")
 
 
-def _originals(passages: DataFrame, window: int, subtree_suffixes: int, buckets: int) -> DataFrame:
+def _originals(passages: DataFrame, window: int, subtree_suffixes: int, to_documents: Route) -> DataFrame:
     """Parcels of the positions of the suspects that are the earliest leaves of their branches."""
     spark = passages.sparkSession
     ((total,),) = passages.select(F.zeroifnull(F.sum("suffixes"))).collect()
@@ -179,7 +182,7 @@ def _originals(passages: DataFrame, window: int, subtree_suffixes: int, buckets:
     def build(batches: Batches) -> Batches:
         for _, parts in groups(batches, "bucket"):
             doc_ids, places, _ = _earliest_leaves(parts, window, 4 * subtree_suffixes)
-            yield pack(POSITION, bucket_of(doc_ids, buckets), doc_ids, places)
+            yield to_documents.send(doc_ids, doc_ids, places)
 
     parcels = map_batches(passages.sortWithinPartitions("doc_id", "place"), partition, f"{PARCELS}, text binary")
     return map_batches(deal(parcels, "bucket"), build, PARCELS)
