@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillmarts.llm.arrays import owners_of, ranges, runs
 from tillmarts.llm.kd_tree import METRICS, KDTree
-from tillmarts.llm.tasks import Batches, deal, groups, map_batches
+from tillmarts.llm.tasks import Batches, deal, groups, map_batches, task_count
 from tillmarts.primitives.ranking import top_rows
 from tillmarts.sources.scratch import stage
 
@@ -64,6 +64,8 @@ def top_k(
     visits = (
         queries.join(floors, ["vec_id", "key"], "left")
         .withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
+        # Few bytes that are about to be multiplied, so Spark must not leave them to a few tasks.
+        .repartition(task_count(queries.sparkSession), "key")
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
         .where(F.col("shard") != home)
     )
