@@ -52,16 +52,22 @@ def cut_pieces(docs: DataFrame, end_id: int, capacity: int = CAPACITY, tokenizer
     )
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = 50_000) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = 50_000, expected_pieces: int | None = None
+) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, replacing columns of those names.
 
     Pieces need a ``length`` from 1 to ``capacity``; any other is an error. They are dealt by a hash of all their
     columns into shards of about ``shard_pieces``, each packed alone, which costs less than a sequence per shard
     if the lengths are varied. The same hash orders pieces of equal length, so the result does not depend on how
-    the input is partitioned. Repeated rows are all placed.
+    the input is partitioned. Repeated rows are all placed. Without a rough number of ``expected_pieces``, the
+    pieces are first staged and counted.
     """
-    pieces = stage(pieces.drop("sequence_id", "offset"))
-    shards = max(1, math.ceil(pieces.count() / shard_pieces))
+    pieces = pieces.drop("sequence_id", "offset")
+    if expected_pieces is None:
+        pieces = stage(pieces)
+        expected_pieces = pieces.count()
+    shards = max(1, math.ceil(expected_pieces / shard_pieces))
     keyed = pieces.select("length", F.xxhash64("*").alias("key"), F.struct("*").alias("piece"))
     in_order = deal(keyed.withColumn("shard", F.pmod("key", F.lit(shards))), "shard", F.desc("length"), "key")
 

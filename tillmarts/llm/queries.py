@@ -94,12 +94,8 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
-    return packing_plan(read_table(spark, source, "documents"))
-
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Pack ``docs``, carrying a checksum for each piece instead of its ids."""
-    return packing.pack(packing.cut_pieces(docs, END_ID).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = packing.cut_pieces(read_table(spark, source, "documents"), END_ID)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def token_file_round_trip(spark: SparkSession, source: str) -> DataFrame:
