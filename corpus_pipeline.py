@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmarts.llm import exact_dedup, jaccard, queries, substring_dedup, toxicity
+from tillmarts.llm import exact_dedup, jaccard, packing, queries, substring_dedup, toxicity
 from tillmarts.llm.documents import one_per_id, without
 from tillmarts.sources.scratch import fresh_folder
 
@@ -45,8 +45,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 4096 tokens."""
-    return queries.packing_plan(one_per_id(docs))
+    """Every piece of every document with its token ids and its place in a sequence; see ``packing.assemble``."""
+    docs = one_per_id(docs)
+    placed = packing.pack(packing.cut_pieces(docs, queries.END_ID), expected_pieces=docs.count())
+    return placed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
