@@ -142,7 +142,7 @@ def test_a_roll_counts_its_changes_and_a_second_one_makes_none(spark, chain, tmp
 @pytest.mark.parametrize(("session", "order"), [("spark", (0, 1, 2)), ("spark", (2, 0, 1, 0)), ("strained", (1, 2, 0))])
 def test_the_latest_delivery_wins_in_any_order_of_batches(request, messy, tmp_path, session, order):
     spark = request.getfixturevalue(session)
-    lines, table = read_lines(spark, messy), LatestLines(spark, tmp_path)
+    lines, table = read_lines(spark, messy), LatestLines(spark, tmp_path, period="month")
     for number in order:
         table.upsert(lines.where(F.least(F.year("loaded_at") - 2023, F.lit(2)).between(number - (number == 0), number)))
     table.upsert(lines.limit(0))

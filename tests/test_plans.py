@@ -5,13 +5,17 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import plan_of
-from tests.rows import PINNED
+from tests.rows import PINNED, line
+from tillmarts.incremental.latest_lines import LatestLines
 from tillmarts.jobs import JOBS
 from tillmarts.plans.run import Run
 from tillmarts.plans.sales_mart import sales_table
 from tillmarts.plans.star import TABLE_KEYS, summary_for
+from tillmarts.sources.reader import LineFeed, read_table
+from tillmarts.sources.schemas import SCHEMAS
 
 # The JVM only ever interprets a method with more bytecode than this.
 COMPILED_METHOD_BYTES = 8000
@@ -39,6 +43,24 @@ def test_both_years_come_from_one_filtered_scan(spark, data, job):
     assert "In(unified_category" in pushed and "LessThanOrEqual(business_date,2025-06-08)" in pushed
 
 
+@pytest.mark.parametrize(
+    ("job", "streaming", "passes"),
+    [
+        (JOBS["line_quarantine"], False, 1),
+        (lambda spark, source: LatestLines(spark).upsert(source["pos_lines"]), False, 2),
+        (JOBS["stream_line_dedup"], True, 2),
+        (JOBS["stream_feed_sessions"], True, 1),
+    ],
+)
+def test_storing_a_batch_reads_it_at_most_twice(spark, chain, job, streaming, passes):
+    folder, reads = chain([line()] * 2), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1)).asNondeterministic()().isNull()
+    source = {name: read_table(spark, folder, name) for name in SCHEMAS}
+    lines = LineFeed(spark, folder).lines() if streaming else source["pos_lines"]
+    job(spark, source | {"pos_lines": lines.where(counted)})
+    assert reads.value == 2 * passes
+
+
 def test_statuses_read_no_descriptive_columns_and_shuffle_the_lines_once(spark, data):
     plan = plan_of(JOBS["same_site_status"](spark, data / "sf0.001"))
     assert not re.search("brand|promotion|latitude|fiscal_year", line_scans(plan)[0])
