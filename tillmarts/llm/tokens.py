@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 from itertools import chain
 
@@ -55,5 +56,6 @@ class DocumentTokenizer:
 
 @lru_cache(maxsize=1)
 def document_tokenizer(definition: str) -> DocumentTokenizer:
-    """The tokenizer of this process, which outlives a task."""
+    """The tokenizer of this process, which outlives a task. It keeps to the one core that a task has."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return DocumentTokenizer(definition)

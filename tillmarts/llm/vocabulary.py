@@ -103,9 +103,8 @@ class SegmentMemo:
         cuts = _segment_cuts(data, offsets)
         coded = pa.chunked_array([self._segments, binaries(data, cuts)]).dictionary_encode().chunks[-1]
         new = coded.dictionary[len(self._segments) :].cast(pa.string())
-        self._segments = coded.dictionary
         encoded = (self._encode(new[rows].to_pylist()) for rows in slices(bytes_of(new)[1], ENCODED_AT_ONCE))
-        self._ids = pa.concat_arrays([self._ids, *encoded])
+        self._segments, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *encoded])
         ids, id_offsets = bytes_of(self._ids.take(coded.indices))
         while self._segments.nbytes + self._ids.nbytes > self._capacity and len(self._ids):
             half = len(self._ids) // 2
