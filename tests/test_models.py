@@ -285,10 +285,10 @@ def test_planted_shares_under_noise_lie_in_their_intervals_about_as_often_as_cla
         assert 0.91 < ((found[f"{name}_low"] < planted) & (planted < found[f"{name}_high"])).mean() < 0.99
 
 
-def test_no_share_is_given_for_extra_units_that_could_be_chance(spark, chain):
+def test_no_interval_is_given_for_extra_units_that_could_be_chance(spark, chain):
     lines = [line(DAY - timedelta(5), promotion_key=1), line(DAY, promotion_key=2)]
     found = promotion_cannibalization(spark, chain(lines))
-    assert values(found, "rival_share", "conclusive", "undisturbed") == [(None, False, False)] * 2
+    assert values(found, "rival_share_low", "conclusive", "undisturbed") == [(None, False, False)] * 2
 
 
 def test_estimates_of_effects_cope_with_messy_rows(strained, messy):

@@ -11,7 +11,7 @@ import pytest
 from tests.compare import values
 from tests.rows import DAY, FRANCHISE, NORTH_FRANCHISE, PINNED, WEEK, YEAR_AGO, calendar_days, line, wine
 from tillmarts.plans import steps
-from tillmarts.settings import Settings
+from tillmarts.settings import RUN_DATE_VARIABLE, Settings
 
 
 @pytest.mark.parametrize(
@@ -29,7 +29,8 @@ def test_the_years_share_a_day_and_the_recent_window_follows_the_run_date():
     assert PINNED.recent_start == date(2025, 3, 12)
 
 
-def test_the_run_date_defaults_to_today():
+def test_the_run_date_defaults_to_today(monkeypatch):
+    monkeypatch.delenv(RUN_DATE_VARIABLE)
     assert date.today() - Settings().run_date <= timedelta(1)
 
 

@@ -47,10 +47,10 @@ def promotion_cannibalization(spark: SparkSession, source: Source) -> DataFrame:
     themselves in the four weeks after. ``net_units`` is the rest.
 
     A small promotion on a large shelf drowns in noise. ``net_error`` is the standard error of ``net_units``, and
-    ``rival_share`` and ``later_share`` come with 95% intervals. Shares are null where the extra units could be
-    chance, and ``conclusive`` says whether both intervals are narrower than a half. No figure is clipped, so sums
-    over many promotions are unbiased. ``complete`` is false where the lines don't cover all of the weeks before and
-    after, and ``undisturbed`` where the items were sold under another promotion in those weeks.
+    ``rival_share`` and ``later_share`` come with 95% intervals, which are null where the extra units could be
+    chance. Rely on the shares only where they are ``conclusive``: where both intervals are narrower than a half. No
+    figure is clipped, so sums over many promotions are unbiased. ``complete`` is false where the lines don't cover
+    all of the weeks before and after, and ``undisturbed`` where the items had another promotion in those weeks.
     """
     days = _item_days(read_lines(spark, source))
     lengths = {"run": F.datediff("end_date", "start_date") + 1, "after": F.lit(COMPARISON_DAYS)}
@@ -123,8 +123,12 @@ def _share(name: str, part: _Estimate, whole: _Estimate) -> dict[str, Column]:
 
     wholes, mixed, parts = beyond_noise(whole, whole), beyond_noise(part, whole), beyond_noise(part, part)
     spread = F.sqrt(F.greatest(mixed**2 - wholes * parts, F.lit(0.0)))
-    figures = {"": part.value / whole.value, "_low": (mixed - spread) / wholes, "_high": (mixed + spread) / wholes}
-    return {name + end: F.when((whole.value > 0) & (wholes > 0), figure) for end, figure in figures.items()}
+    bounded = (whole.value > 0) & (wholes > 0)
+    return {
+        name: ratio(part.value, whole.value),
+        f"{name}_low": F.when(bounded, (mixed - spread) / wholes),
+        f"{name}_high": F.when(bounded, (mixed + spread) / wholes),
+    }
 
 
 def _item_days(lines: DataFrame) -> DataFrame:
