@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmarts.llm.documents import attach, one_per_id
+from tillmarts.llm.tasks import task_count
 from tillmarts.primitives.lookups import join_lookup
 from tillmarts.sources.scratch import stage
 
@@ -72,11 +73,16 @@ def _later_copies(chunks: DataFrame) -> DataFrame:
     """The chunks that have the bytes of an earlier one. Only chunks whose hash repeats have their text shuffled."""
     hashed = chunks.withColumn("hash", F.xxhash64("text"))
     repeated = stage(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = stage(join_lookup(hashed, repeated, ["hash"], "left_semi", spread_by=["doc_id", "start"]))
-    place = F.struct("doc_id", "start")
-    firsts = stage(suspects.groupBy("text").agg(F.min(place).alias("first")))
-    compared = join_lookup(suspects, firsts, ["text"], "inner", spread_by=["doc_id", "start"])
-    return compared.where(place != F.col("first"))
+    suspects = join_lookup(hashed, repeated, ["hash"], "left_semi", spread_by=["doc_id", "start"])
+
+    def is_later(*keys: Column | str) -> Column:
+        return F.row_number().over(Window.partitionBy(*keys).orderBy("doc_id", "start")) > 1
+
+    # A chunk's copies are first compared within as many parts as there are tasks, and then the first of each part.
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(task_count(chunks.sparkSession)))
+    in_parts = stage(suspects.withColumn("later", is_later("hash", "text", part)))
+    across_parts = in_parts.where(~F.col("later")).withColumn("later", is_later("hash", "text"))
+    return in_parts.union(across_parts).where("later")
 
 
 def _rolling_hashes(hashes: Column, window: int) -> Column:
