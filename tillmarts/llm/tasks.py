@@ -6,8 +6,10 @@ import io
 import threading
 import weakref
 import zipfile
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby, islice
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,6 +25,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # Texts are worked on in blocks of this many bytes. The arrays made from a block are some twenty times as large.
 BLOCK_BYTES = 2 * 1024 * 1024
+STALL_SECONDS = 2
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _supplying = threading.Lock()
@@ -31,7 +34,7 @@ _supplying = threading.Lock()
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this library."""
     _supply_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(lambda batches: _without_stalls(function, batches), schema)
 
 
 def map_to_tables(
@@ -55,12 +58,15 @@ def map_values(
 ) -> Column:
     """A column of type ``kind`` that ``function`` computes from blocks of ``columns``, cut by the first one's bytes."""
 
-    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    def by_blocks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for rows in slices(bytes_of(arrays[0])[1], block_bytes):
                 yield function(*(array[rows] for array in arrays))
 
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        return _without_stalls(by_blocks, batches)
+
     _supply_library(SparkSession.active())
     # Spark copies a deterministic expression into filters and field accesses, and would compute it for each.
     return F.arrow_udf(apply, kind).asNondeterministic()(*columns)
@@ -96,6 +102,32 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _without_stalls(function: Callable[[Iterator], Iterator], batches: Iterator) -> Iterator:
+    """``function(batches)``, but taking in a further batch whenever a result can't be handed over for long.
+
+    Input and results share a socket. On some Linux kernels one that is full of input passes no results either,
+    and a task that only waited to write would wait for ever.
+    """
+    ahead = deque()
+
+    def inputs() -> Iterator:
+        while (batch := ahead.popleft() if ahead else next(batches, None)) is not None:
+            yield batch
+
+    def read_ahead(handed_over: threading.Event) -> None:
+        while not handed_over.wait(STALL_SECONDS):
+            ahead.extend(islice(batches, 1))
+
+    with ThreadPoolExecutor(1) as pool:
+        for result in function(inputs()):
+            reading = pool.submit(read_ahead, handed_over := threading.Event())
+            try:
+                yield result
+            finally:
+                handed_over.set()
+                reading.result()
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send this package to the executors once, so that it need not be installed there."""
     with _supplying:
