@@ -46,9 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every document with its token ids and its place in a sequence; see ``packing.assemble``."""
-    docs = one_per_id(docs)
-    placed = packing.pack(packing.cut_pieces(docs, queries.END_ID), expected_pieces=docs.count())
-    return placed.withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack(packing.cut_pieces(one_per_id(docs), queries.END_ID)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
