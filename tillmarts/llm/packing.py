@@ -19,6 +19,7 @@ from tillmarts.llm.arrays import binaries, offsets_of, ranges
 from tillmarts.llm.tasks import Batches, deal, groups, map_batches, map_values
 from tillmarts.llm.tokens import TOKENIZED_AT_ONCE, document_tokenizer
 from tillmarts.llm.vocabulary import TOKEN, broadcast_tokenizer
+from tillmarts.primitives.lookups import join_lookup
 from tillmarts.sources.scratch import stage
 
 CAPACITY = 4096
@@ -52,35 +53,32 @@ def cut_pieces(docs: DataFrame, end_id: int, capacity: int = CAPACITY, tokenizer
     )
 
 
-def pack(
-    pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = 50_000, expected_pieces: int | None = None
-) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = 50_000) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, replacing columns of those names.
 
     Pieces need a ``length`` from 1 to ``capacity``; any other is an error. They are dealt by a hash of all their
     columns into shards of about ``shard_pieces``, each packed alone, which costs less than a sequence per shard
     if the lengths are varied. The same hash orders pieces of equal length, so the result does not depend on how
-    the input is partitioned. Repeated rows are all placed. Without a rough number of ``expected_pieces``, the
-    pieces are first staged and counted.
+    the input is partitioned. Repeated rows are all placed. Only the lengths go to the shards.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    if expected_pieces is None:
-        pieces = stage(pieces)
-        expected_pieces = pieces.count()
-    shards = max(1, math.ceil(expected_pieces / shard_pieces))
-    keyed = pieces.select("length", F.xxhash64("*").alias("key"), F.struct("*").alias("piece"))
-    in_order = deal(keyed.withColumn("shard", F.pmod("key", F.lit(shards))), "shard", F.desc("length"), "key")
+    numbered = stage(
+        pieces.drop("sequence_id", "offset").select(
+            F.monotonically_increasing_id().alias("row"), F.xxhash64("*").alias("key"), F.struct("*").alias("piece")
+        )
+    )
+    shards = max(1, math.ceil(numbered.count() / shard_pieces))
+    lengths = numbered.select("row", "key", "piece.length", F.pmod("key", F.lit(shards)).alias("shard"))
 
     def place(batches: Batches) -> Batches:
         for (shard,), parts in groups(batches, "shard"):
             packer = SumOfSquares(capacity)
             for part in parts:
                 sequences, offsets = np.array([packer.place(length) for length in part["length"].to_pylist()]).T
-                columns = [part["piece"], sequences * shards + shard, offsets]
-                yield pa.record_batch(columns, ["piece", "sequence_id", "offset"])
+                yield pa.record_batch([part["row"], sequences * shards + shard, offsets], ["row", "sequence", "offset"])
 
-    placed = map_batches(in_order, place, f"{keyed.select('piece').schema.toDDL()}, sequence_id long, offset long")
-    return placed.select("piece.*", "sequence_id", "offset")
+    places = map_batches(deal(lengths, "shard", F.desc("length"), "key"), place, "row long, sequence long, offset long")
+    placed = join_lookup(numbered, stage(places), ["row"], "inner", spread_by=["row"])
+    return placed.select("piece.*", F.col("sequence").alias("sequence_id"), "offset")
 
 
 def assemble(placed: DataFrame) -> DataFrame:
