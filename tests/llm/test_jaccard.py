@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words_of
-from tillmarts.llm import signature_tree
+from tillmarts.llm import jaccard, signature_tree
 from tillmarts.llm.jaccard import similarity_classes
 from tillmarts.llm.shingles import Similarity
 from tillmarts.llm.signature_tree import Signatures, similar_pairs
@@ -68,16 +68,36 @@ def tangled_corpus(seed):
 )
 def test_no_link_is_lost_or_counted_twice(request, session, similarity, options):
     rows = tangled_corpus(seed=len(options))
-    found = similarity_classes(documents(request.getfixturevalue(session), rows), similarity, **options)
+    docs = documents(request.getfixturevalue(session), rows)
+    found = similarity_classes(docs, similarity, count_links=True, **options)
     assert by_id(found, *COLUMNS) == brute_force(rows, similarity)
 
 
+def test_groups_are_whole_although_connected_members_are_not_compared(spark):
+    rows = tangled_corpus(seed=3)
+    found = by_id(similarity_classes(documents(spark, rows), tile_shingles=2000), "component_id")
+    assert found == {doc_id: component for doc_id, (_, component, _) in brute_force(rows, Similarity()).items()}
+
+
+def test_a_large_group_of_near_copies_is_connected_in_linear_work(spark, monkeypatch):
+    shipped, join_tiles = spark.sparkContext.accumulator(0), jaccard._join_tiles
+
+    def counting(batches, similarity):
+        return join_tiles((shipped.add(len(batch)) or batch for batch in batches), similarity)
+
+    monkeypatch.setattr(jaccard, "_join_tiles", counting)
+    template = prose(random.Random(4), 200)
+    docs = documents(spark, ((doc_id, f"{template} page {doc_id}") for doc_id in range(3000)))
+    assert set(by_id(similarity_classes(docs, tile_shingles=20_000), "component_id").values()) == {0}
+    assert shipped.value < 3 * 3000
+
+
 def test_the_threshold_case_and_odd_rows(spark):
     long = prose(random.Random(1), 400_000)
     texts = ["a b c d e f g", "A\tB  c d e f g h", "a b c d e f", "É x", "é x", "ONE", long, f"{long} end", *ODD_TEXTS]
     rows = list(enumerate(texts))
     docs = with_clashing_columns(documents(spark, [*rows, rows[0], (1, None), (None, texts[0])]))
-    found = by_id(similarity_classes(docs), *COLUMNS)
+    found = by_id(similarity_classes(docs, count_links=True), *COLUMNS)
     assert [found[doc_id] for doc_id in range(6)] == [(3, 0, 1), (4, 0, 1), (2, 2, 0), (1, 3, 0), (1, 4, 0), (1, 5, 1)]
     assert [found[doc_id] for doc_id in (7, 8, 9, 10)] == [(399_997, 6, 1), (0, 8, 0), (0, 9, 0), (0, 10, 0)]
     assert len(found) == len(rows)

@@ -7,16 +7,19 @@ shares a block:
 2. Each shingle that is in two prefixes names a block, after the smallest document that has it. Texts that are
    alike thus meet in a few blocks and not once per shingle. Frequent shingles get their block with the broadcast
    and are never shuffled.
-3. Large blocks are cut into tiles, and each pair of tiles is joined by a dual traversal of their signature trees.
-   A pair of documents counts in the first block that they share. No pairs leave a task, only each document's
-   number of links and the root of its group there.
+3. Blocks are cut into tiles that fit in memory, and two tiles are joined by a dual traversal of their signature
+   trees. A pair of documents belongs to the first block that they share. No pairs leave a task, only each
+   document's number of links and the root of its group there.
+4. Most blocks are one tile. A larger one is first joined with just one of its tiles, which connects nearly all of a
+   group of near copies. Unless links are counted, only the members that this leaves out meet all the others.
 
-Documents with equal sets go through steps 2 and 3 as one.
+Documents with equal sets go through the last two steps as one.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -47,38 +50,42 @@ SET_WEIGHT = 200
 
 
 def similarity_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = 600_000, frequent_limit: int = 2**19
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    count_links: bool = False,
+    tile_shingles: int = 300_000,
+    frequent_limit: int = 2**19,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that it reaches by links.
 
-    Two documents link if they are similar. ``component_id`` is the smallest id that a document reaches by links,
-    and ``n_links`` the number of documents that it links with. A null text or one without words links with nothing.
-    Null and repeated ids are treated as in ``one_per_id``, and other columns are ignored. Shingles are compared by
-    64-bit hashes. ``tile_shingles`` bounds a task's memory and ``frequent_limit`` the broadcast; neither changes
-    the result.
+    Two documents link if they are similar. ``count_links`` adds ``n_links``, the number of documents that each links
+    with; that takes comparing all distinct texts of a group, and not only enough of them to connect it.
+
+    A null text or one without words links with nothing. Null and repeated ids are treated as in ``one_per_id``, and
+    other columns are ignored. Shingles are compared by 64-bit hashes. ``tile_shingles`` bounds a task's memory and
+    ``frequent_limit`` the broadcast; neither changes the result.
     """
     docs = one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     buckets = bucket_count(docs, BUCKET_BYTES)
     sets, offers, meetings = _offer_prefixes(docs, similarity, _frequent(docs, similarity, frequent_limit), buckets)
-
     distinct = stage(
         sets.where("size > 0")
         .groupBy("digest", "size", "spare")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
     members = _block_members(distinct, _shared_shingles(offers, meetings, buckets), tile_shingles)
-    found = stage(_join_blocks(docs, members, similarity))
+    found = _links(members, partial(_join_blocks, docs, similarity=similarity), count_links)
 
     copied = distinct.where("copies > 1").select("digest", F.col("doc_id").alias("original"), "copies")
     rows = join_lookup(sets, copied, ["digest"]).withColumn("original", F.coalesce("original", "doc_id"))
-    links = stage(found.groupBy(F.col("doc_id").alias("original")).agg(F.sum("links").alias("links")))
-    rows = join_lookup(rows, links, ["original"])
-    return with_component(rows, "original", found.select("doc_id", "root"), "component_id").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        "component_id",
-        (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
-    )
+    rows = with_component(rows, "original", found.select("doc_id", "root"), "component_id")
+    columns = ["doc_id", F.col("size").alias("n_shingles"), "component_id"]
+    if count_links:
+        links = stage(found.groupBy(F.col("doc_id").alias("original")).agg(F.sum("links").alias("links")))
+        rows = join_lookup(rows, links, ["original"])
+        columns.append((F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"))
+    return rows.select(columns)
 
 
 @dataclass(frozen=True)
@@ -167,39 +174,59 @@ def _shared_shingles(offers: DataFrame, meetings: DataFrame, buckets: int) -> Da
 
 
 def _block_members(distinct: DataFrame, shared: DataFrame, tile_shingles: int) -> DataFrame:
-    """For each set that may have a partner, its ``copies`` and its ``blocks`` with their numbers of tiles."""
+    """One row per set and ``block`` in which it may have a partner, with its ``weight`` and the block's ``tiles``."""
     weakest_first = Window.partitionBy("doc_id").orderBy("shingles", "block")
+    weight = F.least((F.col("size") + SET_WEIGHT) / tile_shingles, F.lit(1))
     members = stage(
-        shared.join(distinct.drop("digest"), "doc_id")
+        shared.join(distinct, "doc_id")
         .withColumn("given_up", F.sum("shingles").over(weakest_first))
         .where(F.col("given_up") > F.col("spare"))
+        .withColumn("all_blocks", F.collect_list("block").over(Window.partitionBy("doc_id")))
+        .withColumn("earlier_blocks", F.filter("all_blocks", lambda block: block < F.col("block")))
+        .select("doc_id", "block", "earlier_blocks", "copies", weight.alias("weight"))
     )
-    tiles = F.least(F.ceil(F.sum(F.col("size") + SET_WEIGHT) / tile_shingles), F.count("*"))
-    sized = members.groupBy("block").agg(F.count("*").alias("members"), tiles.alias("tiles")).where("members > 1")
-    return stage(
-        join_lookup(members, stage(sized), ["block"], "inner")
-        .groupBy("doc_id", "copies")
-        .agg(F.collect_list(F.struct("block", "tiles")).alias("blocks"))
-    )
+    sized = members.groupBy("block").agg(F.count("*").alias("members"), F.ceil(F.sum("weight")).alias("tiles"))
+    return join_lookup(members, stage(sized.where("members > 1").drop("members")), ["block"], "inner")
+
+
+def _links(members: DataFrame, join: Callable[[DataFrame], DataFrame], count_links: bool) -> DataFrame:
+    """Join every block with its first tile, and then what is still open of the rest with all of the rest."""
+    members = members.withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles"))
+    found = join(members.withColumn("open_tiles", F.lit(1)))
+    rest = members.where("tile > 0").drop("tile", "tiles")
+    if rest.isEmpty():
+        return found
+    if count_links:
+        rest = rest.withColumn("is_open", F.lit(True))
+    else:
+        rest = stage(with_component(rest, "doc_id", found.select("doc_id", "root"), "component"))
+        sizes = rest.groupBy("block", "component").count()
+        largest = stage(sizes.groupBy("block").agg(F.max_by("component", "count").alias("largest")))
+        rest = join_lookup(rest, largest, ["block"]).withColumn("is_open", F.col("component") != F.col("largest"))
+
+    is_open, draw = F.col("is_open"), F.hash("doc_id")
+    tiles = (F.ceil(F.sum(F.when(side, F.col("weight")).otherwise(0))) for side in (is_open, ~is_open))
+    sides = rest.groupBy("block").agg(*tiles).toDF("block", "open_tiles", "closed_tiles").where("open_tiles > 0")
+    tile = F.when(is_open, F.pmod(draw, "open_tiles")).otherwise(F.col("open_tiles") + F.pmod(draw, "closed_tiles"))
+    rest = join_lookup(rest, stage(sides), ["block"], "inner")
+    return found.union(join(rest.withColumns({"tile": tile, "tiles": F.col("open_tiles") + F.col("closed_tiles")})))
 
 
 def _join_blocks(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send each member's text to the pairs of tiles that it is in, and join those."""
-    placed = (
-        attach(docs, members, "inner")
-        .select("doc_id", "doc.text", "copies", F.col("blocks.block").alias("all_blocks"), F.inline("blocks"))
-        .withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select(
-            *("doc_id", "text", "copies", "block", "tile"),
-            F.least("tile", "partner").alias("low"),
-            F.greatest("tile", "partner").alias("high"),
-            F.filter("all_blocks", lambda block: block < F.col("block")).alias("earlier_blocks"),
-        )
-    )
+    """Join each of a block's first ``open_tiles`` with all its ``tiles``. Returns staged ``links`` and ``root``s."""
+    partners = F.when(F.col("tile") < F.col("open_tiles"), F.col("tiles")).otherwise(F.col("open_tiles"))
+    seat = F.struct("block", "earlier_blocks", "copies", "tile", partners.alias("partners"))
     pair = ["block", "low", "high"]
-    in_order = placed.repartition(*pair).sortWithinPartitions(*pair, "doc_id")
-    return map_batches(in_order, partial(_join_tiles, similarity=similarity), "doc_id long, root long, links long")
+    seated = (
+        attach(docs, stage(members.groupBy("doc_id").agg(F.collect_list(seat).alias("seats"))), "inner")
+        .select("doc_id", "doc.text", F.inline("seats"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
+        .drop("partner", "partners")
+        .repartition(*pair)
+        .sortWithinPartitions(*pair, "doc_id")
+    )
+    return stage(map_batches(seated, partial(_join_tiles, similarity=similarity), "doc_id long, root long, links long"))
 
 
 def _join_tiles(batches: Batches, similarity: Similarity) -> Batches:

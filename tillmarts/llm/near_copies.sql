@@ -20,6 +20,6 @@ WITH RECURSIVE shingles AS (
     SELECT reached.doc_id, partner FROM reached JOIN links ON member = links.doc_id
 )
 SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
-       min(member) AS component_id, (SELECT count(*) FROM links WHERE links.doc_id = reached.doc_id) AS n_links
+       min(member) AS component_id
 FROM reached
 GROUP BY doc_id
