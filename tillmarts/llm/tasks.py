@@ -126,6 +126,8 @@ def _without_stalls(function: Callable[[Iterator], Iterator], batches: Iterator)
             finally:
                 handed_over.set()
                 reading.result()
+    # The process lives on, and its next task may need the memory for numpy rather than for Arrow.
+    pa.default_memory_pool().release_unused()
 
 
 def _supply_library(spark: SparkSession) -> None:
