@@ -44,7 +44,7 @@ class Training:
     ``label_noise`` is the share of the labels that are taken to be wrong.
     """
 
-    steps: int = 200
+    steps: int = 400
     batch_texts: int = 12
     learning_rate: float = 0.01
     embedding_rate: float = 0.3
@@ -66,7 +66,8 @@ class TextClassifier:
     ) -> TextClassifier:
         """Learn labels of 0 and 1. Unless both have a text with words, all texts get the label that has, or 0.
 
-        A score of 0.5 is put where the fewest texts are misjudged, each counting with its ``importance``.
+        A score of 0.5 is then moved towards where the fewest texts are misjudged, each counting with its
+        ``importance``. It moves halfway, because texts that were learned from score higher than new ones will.
         """
         random = np.random.default_rng(training.seed)
         model = cls(
@@ -97,7 +98,7 @@ class TextClassifier:
             optimizer.step(gradients, spellings, d_inputs.reshape(-1, inputs.shape[1]))
 
         gains = np.where(labels == 1, -importance, importance) * (corpus.counts > 0)
-        model.weights["output_bias"] -= _best_cut(model._text_logits(corpus), gains)
+        model.weights["output_bias"] -= _best_cut(model._text_logits(corpus), gains) / 2
         return model
 
     def scores(self, texts: pa.Array) -> np.ndarray:
