@@ -72,7 +72,8 @@ def _minor_sum(measure: str) -> str:
     column = minor(measure)
     if not _DECIMAL_PLACES[measure]:
         return f"sum({column})"
-    return f"CAST(sum({column} div 1000000) * 1000000BD + sum({column} % 1000000) AS decimal(22,0))"
+    millions, rest = f"sum({column} div 1000000)", f"sum({column} % 1000000)"
+    return f"CAST(if({millions} = 0, {rest}, {millions} * 1000000BD + {rest}) AS decimal(22,0))"
 
 
 def _in_whole_units(measure: str, summed: str) -> Column:
