@@ -62,6 +62,37 @@ def test_chunks_tile_every_text(spark, rows):
     ]
 
 
+def test_exact_copies_of_texts_with_several_lines_go_whole(spark):
+    rng = random.Random(2)
+    texts = [gap.join(lines(rng, count)) + end for count in range(2, 20) for gap in ("\n", "\n\n") for end in ("", gap)]
+    found = by_id(remove_repeated_chunks(documents(spark, enumerate(texts * 2))), "text", "n_removed_lines")
+    assert found == dict(enumerate([(text, 0) for text in texts] + [("", text.count("\n") + 1) for text in texts]))
+
+
+def test_a_long_run_of_one_line_goes_but_for_its_edges(spark):
+    docs = documents(spark, enumerate("\n".join([line] * 1000) for line in lines(random.Random(3), 20)))
+    assert all(975 <= removed < 1000 for removed in by_id(remove_repeated_chunks(docs), "n_removed_lines").values())
+
+
+@pytest.mark.parametrize(("least", "greatest"), [(1, 1), (2, 2), (2, 11), (3, 5)])
+def test_chunks_end_at_the_first_boundary_within_their_sizes(spark, least, greatest):
+    rng = random.Random(4)
+    stock = [*lines(rng, 20), *(" " * width for width in range(10))]
+    at_boundary = dict(zip(stock, spark.range(1).select(*(F.xxhash64(F.lit(line)) % 3 == 0 for line in stock)).first()))
+    texts, expected = [rng.choices(stock, k=rng.randrange(1, 60)) for _ in range(200)], []
+    for doc_id, text in enumerate(texts):
+        start, filled = 0, [bool(line.strip()) for line in text]
+        for end, line in enumerate(text[:-1], 1):
+            size = sum(filled[start:end])
+            if min(size, sum(filled[end:])) >= least and (at_boundary[line] or size + filled[end] > greatest):
+                expected.append((doc_id, start, end, size))
+                start = end
+        expected.append((doc_id, start, len(text), sum(filled[start:])))
+    docs = documents(spark, enumerate(map("\n".join, texts)))
+    chunks = line_chunks(docs, window=1, min_lines=least, max_lines=greatest)
+    assert sorted(map(tuple, chunks.drop("text").collect())) == expected
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(1).cast("long"))
     docs = documents(spark, enumerate(["a\nb", "c\nd", "a\nb"]))

@@ -1,8 +1,9 @@
 """Remove repeated runs of lines, found as content-defined chunks. Only built-in functions are used.
 
-A rolling hash over the hashes of the last few lines decides after which lines a chunk ends. The decision depends
-on nothing else, so a shared run of lines is cut at the same places wherever it stands, and all but its outer
-chunks come out equal. Chunks whose hash repeats are then compared by their bytes.
+A rolling hash over the hashes of the last few lines decides which lines are boundaries. A chunk ends at the first
+boundary at which it has its least size, or else at its greatest size. Once two copies of a run of lines are cut at
+the same place, their chunks are equal from there on, so they differ only at the edges of the run, and equal texts
+not at all. Chunks whose hash repeats are then compared by their bytes.
 """
 
 from __future__ import annotations
@@ -18,16 +19,19 @@ from tillmarts.primitives.lookups import join_lookup
 from tillmarts.sources.scratch import stage
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, mean_lines: int = 3, min_lines: int = 2) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, window: int = 2, mean_lines: int = 3, min_lines: int = 2, max_lines: int | None = None
+) -> DataFrame:
     """The documents without every chunk that also occurs earlier: under a smaller id, or higher in the same text.
 
     ``text`` is replaced, and ``n_lines`` and ``n_removed_lines`` are added or replaced; other columns stay. Lines
-    end at line feeds. Only chunks with ``min_lines`` lines that are not blank can go, so a single repeated line
-    stays. Chunks have ``mean_lines`` on average, and ``window`` lines decide a boundary. A null text stays null and
-    has no lines; an empty one has one. Null and repeated ids are treated as in ``one_per_id``.
+    end at line feeds, and are cut as in ``line_chunks``. Every chunk of a text with ``min_lines`` lines that are not
+    blank is compared; a text with fewer holds no run and stays. So do a single repeated line, and those lines at the
+    edge of a repeated run that are not in a repeated chunk. A null text stays null and has no lines; an empty one has
+    one. Null and repeated ids are treated as in ``one_per_id``.
     """
     docs = one_per_id(docs)
-    chunks = line_chunks(docs, window, mean_lines).where(F.col("filled") >= min_lines)
+    chunks = line_chunks(docs, window, mean_lines, min_lines, max_lines).where(F.col("filled") >= min_lines)
     removals = (
         _later_copies(chunks)
         .groupBy("doc_id")
@@ -49,26 +53,53 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, mean_lines: int = 3
     return joined.select(cleaned.alias("doc")).select("doc.*")
 
 
-def line_chunks(docs: DataFrame, window: int = 2, mean_lines: int = 3) -> DataFrame:
-    """One row per chunk: ``doc_id``, its lines from ``start`` up to ``end``, how many are ``filled``, its ``text``."""
+def line_chunks(
+    docs: DataFrame, window: int = 2, mean_lines: int = 3, min_lines: int = 2, max_lines: int | None = None
+) -> DataFrame:
+    """One row per chunk: ``doc_id``, its lines from ``start`` up to ``end``, how many are ``filled``, its ``text``.
+
+    Boundaries lie ``mean_lines`` apart on average, and ``window`` lines decide each. A chunk has from ``min_lines``
+    to ``max_lines`` lines that are not blank, by default to ``min_lines + 3 * mean_lines``. A shorter tail is added
+    to the chunk before it, even a full one, so only a whole text can be under the least size.
+    """
+    max_lines = min_lines + 3 * mean_lines if max_lines is None else max_lines
+    if max_lines < max(min_lines, 1):
+        raise ValueError(f"max_lines must be at least 1 and at least min_lines, not {max_lines}")
     rows = _computed_once(docs.select(F.col("doc_id").cast("long"), "text"), lines=F.split("text", "\n"))
     rows = _computed_once(rows, hashes=F.transform("lines", lambda line: F.xxhash64(line)))
-    count = F.array_size("lines")
-    closing = F.transform(
-        _rolling_hashes(F.col("hashes"), window),
-        lambda rolled, line: F.when((F.pmod(rolled, F.lit(mean_lines)) == 0) | (line + 1 == count), line + 1),
-    )
-    rows = _computed_once(rows, ends=F.array_compact(closing))
+    boundaries = F.transform(_rolling_hashes(F.col("hashes"), window), lambda h: F.pmod(h, F.lit(mean_lines)) == 0)
+    rows = _computed_once(rows, boundaries=boundaries, filled=F.transform("lines", lambda line: line.rlike(r"\S")))
+    rows = _computed_once(rows, ends=_chunk_ends(F.col("filled"), F.col("boundaries"), min_lines, max_lines))
 
     def chunk(end: Column, number: Column) -> Column:
         start = F.zeroifnull(F.get("ends", number - 1))
         lines = F.slice("lines", start + 1, end - start)
-        filled = F.size(F.filter(lines, lambda line: line.rlike(r"\S"))).alias("filled")
+        filled = F.size(F.array_remove(F.slice("filled", start + 1, end - start), False)).alias("filled")
         return F.struct(start.alias("start"), end.alias("end"), filled, F.array_join(lines, "\n").alias("text"))
 
     return rows.select("doc_id", F.inline(F.transform("ends", chunk)))
 
 
+def _chunk_ends(filled: Column, boundaries: Column, min_lines: int, max_lines: int) -> Column:
+    """The number of each chunk's last line, counted from 1.
+
+    Each cut depends on the one before, and ``aggregate`` would copy all earlier cuts to add one. So a pattern finds
+    them in one pass over an outline like ``x1,2!x3,``: x if the line is filled, its number, and ! at a boundary.
+    """
+
+    def outlined(is_filled: Column, line: Column) -> Column:
+        closing = F.when(F.get(boundaries, line), "!").otherwise(",")
+        return F.concat(F.when(is_filled, "x").otherwise(""), (line + 1).cast("string"), closing)
+
+    least = f"(?:[^x]*+x){{{min_lines}}}"
+    more_before_a_boundary = f"(?:[^x!]*+x){{0,{max_lines - min_lines}}}+"
+    last_line = r"[^x!]*?(\d++)(?:!|,(?=x))"
+    enough_left = f"(?={least}.)"
+    pattern = rf"\G{least}{more_before_a_boundary}{last_line}{enough_left}"
+    cuts = F.regexp_extract_all(F.array_join(F.transform(filled, outlined), ""), F.lit(pattern))
+    return F.array_append(cuts.cast("array<int>"), F.array_size(filled))
+
+
 def _later_copies(chunks: DataFrame) -> DataFrame:
     """The chunks that have the bytes of an earlier one. Only chunks whose hash repeats have their text shuffled."""
     hashed = chunks.withColumn("hash", F.xxhash64("text"))
