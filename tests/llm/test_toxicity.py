@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tillmarts.llm import gru, toxicity
-from tillmarts.llm.text_classifier import TextClassifier, Training
+from tillmarts.llm.text_classifier import STRIDE, TextClassifier, Training
 
 BRIEF = Training(steps=80)
 
@@ -60,6 +60,16 @@ def test_a_passage_anywhere_in_a_very_long_text_is_found(model):
     assert (scores >= 0.5).tolist() == [False, True, True, True]
 
 
+@pytest.mark.parametrize("words", [20, 40])
+def test_a_short_passage_in_a_long_text_is_found_wherever_the_windows_fall(model, words):
+    rng = random.Random(6)
+    # The insulting passage is made up for the test.
+    passage, after = insulting(rng, words), prose(rng, 1000)
+    befores = [prose(rng, 1000 + shift) for shift in range(STRIDE)]
+    assert model.scores(pa.array([f"{before} {after}" for before in befores])).max() < 0.5
+    assert model.scores(pa.array([f"{before} {passage} {after}" for before in befores])).min() >= 0.5
+
+
 def test_a_score_does_not_depend_on_the_other_texts(model):
     texts = [*labelled(4, 8)[0], *ODD_TEXTS, "x" * 100_000]
     alone = [model.scores(pa.array([text], pa.string()))[0] for text in texts]

@@ -2,8 +2,8 @@
 
 Each word enters the network as two vectors: one for the word, and the sum of those of its character n-grams, which
 carries over to spellings that were never seen. Both are found by hashing. A text is read in overlapping windows
-that cover all of it, and is judged by the mean logit of its highest few. So length does not dilute a passage, and
-one doubtful word does not decide. Training does the same, so a label for the whole text is enough.
+that cover all of it, and is judged by the one with the highest logit. So the other windows do not dilute a passage,
+however short it is. Training does the same, so a label for the whole text is enough.
 
 From blank vectors the network would sooner learn a few texts by heart than find the rare words that they share.
 So each vector starts from how strongly its word or n-gram goes with a label, if that is beyond chance.
@@ -23,7 +23,7 @@ from tillmarts.llm import gru
 from tillmarts.llm.arrays import binaries, bytes_of, offsets_of, owners_of, ranges, runs
 from tillmarts.llm.words import BASE, Words
 
-WINDOW, STRIDE, JUDGED_WINDOWS = 64, 56, 3
+WINDOW, STRIDE = 64, 56
 WORD_FEATURES, CHARACTER_FEATURES, HIDDEN = 4, 8, 12
 GRAM_BYTES = (3, 4, 5)
 TABLE_BITS = 20
@@ -90,10 +90,10 @@ class TextClassifier:
             present &= random.random(present.shape) >= training.word_dropout
             used, numbers = np.unique(codes, return_inverse=True)
             inputs = model._inputs(_Spellings(corpus.distinct.take(used)))
-            highest, shares = _highest(model._logits(inputs, numbers, present), text)
+            highest = _highest(model._logits(inputs, numbers, present), text)
             logits, backward = gru.forward(model.weights, inputs[numbers[:, highest]], present[:, highest], learn=True)
-            errors = _errors(np.bincount(text[highest], logits * shares), labels[batch], training.label_noise)
-            gradients, d_inputs = backward((errors[text[highest]] * shares).astype(np.float32))
+            errors = _errors(logits, labels[batch], training.label_noise)
+            gradients, d_inputs = backward(errors.astype(np.float32))
             spellings = _Spellings(corpus.distinct.take(codes[:, highest].ravel()))
             optimizer.step(gradients, spellings, d_inputs.reshape(-1, inputs.shape[1]))
 
@@ -111,8 +111,8 @@ class TextClassifier:
         if not len(text):
             return np.zeros(len(corpus.counts))
         logits = self._logits(self._inputs(_Spellings(corpus.distinct)), codes, present)
-        highest, shares = _highest(logits, text)
-        return np.bincount(text[highest], logits[highest] * shares, len(corpus.counts))
+        highest = _highest(logits, text)
+        return np.bincount(text[highest], logits[highest], len(corpus.counts))
 
     def _inputs(self, spellings: _Spellings) -> np.ndarray:
         characters = np.zeros((len(spellings.slots), CHARACTER_FEATURES), np.float32)
@@ -180,11 +180,10 @@ class _Spellings:
             yield words, [_slot(following & ((1 << 8 * np.minimum(left, size)) - 1)) for size in GRAM_BYTES]
 
 
-def _highest(logits: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The windows by which their texts are judged, and the share of each in that."""
-    starts, sizes = runs(text)
-    sizes = np.minimum(sizes, JUDGED_WINDOWS)
-    return np.lexsort((-logits, text))[ranges(starts, sizes)], 1 / np.repeat(sizes, sizes)
+def _highest(logits: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The window by which each text is judged: its first with the highest logit."""
+    starts, _ = runs(text)
+    return np.lexsort((-logits, text))[starts]
 
 
 def _best_cut(logits: np.ndarray, gains: np.ndarray) -> float:
