@@ -13,8 +13,9 @@ from tillmarts.functions.labels import reporting_brand, site_week_key, year_week
 from tillmarts.functions.status import EXCLUDED
 from tillmarts.operators.measures import FACT_MEASURES, LIQUOR_MEASURES, UNITS, minor, minor_sums
 from tillmarts.operators.same_site import GROUP_KEYS, MATCH_KEYS, matchable, rated_parts, with_status_count
-from tillmarts.operators.years import FACT_KEYS
+from tillmarts.operators.years import FACT_KEYS, fact_rows
 from tillmarts.primitives.lookups import fits_in_broadcast, join_lookup
+from tillmarts.primitives.shuffles import TASK
 from tillmarts.settings import LiquorRule
 
 BRAND_KEYS = ["country", "unified_category", "brand_desc"]
@@ -55,10 +56,11 @@ def with_fixture_flags(sites: DataFrame, site_fixtures: DataFrame) -> DataFrame:
 
 def count_enriched(sales: DataFrame, rule: LiquorRule, brand_mapping: DataFrame, site_fixtures: DataFrame) -> DataFrame:
     """How many ``rows`` ``enrich`` gives for each group, brand, product and promotion, without making them."""
-    fact = matchable(sales).groupBy(*FACT_KEYS).agg(*minor_sums(LIQUOR_MEASURES))
+    fact = fact_rows(matchable(sales), minor_sums(LIQUOR_MEASURES), spread_by=["site_number"])
     keys = [*GROUP_KEYS, "country", reporting_brand().alias("brand_desc"), "product_key", "promotion_key"]
     sums = (F.sum(minor(name)).alias(minor(name)) for name in LIQUOR_MEASURES)
-    counted = with_status_count(fact.groupBy(*keys).agg(F.count("*").alias("rows"), *sums), rule, MATCH_KEYS)
+    cells = fact.groupBy(TASK, *keys).agg(F.count("*").alias("rows"), *sums)
+    counted = with_status_count(cells, rule, [TASK, *MATCH_KEYS]).drop(TASK)
     counted = counted.withColumn("rows", F.col("rows") * F.col("status_count"))
     for sheet, on in [(brand_groups(brand_mapping), BRAND_KEYS), (site_fixtures, ["site_number"])]:
         counted = join_lookup(counted, _repeated_keys(sheet, on), on, small=fits_in_broadcast(sheet))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmarts.functions.labels import site_week_key
+from tillmarts.primitives.shuffles import task_count
 
 SPINE_KEYS = ["site_number", "week_end_date", "unified_category"]
 
@@ -43,9 +44,14 @@ def site_spans(site_weeks: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def spine(spans: DataFrame, weeks: str = "open_weeks") -> DataFrame:
-    """A row for each site, each of its ``weeks`` and each category, whether it sold or not."""
+    """A row for each site, each of its ``weeks`` and each category, whether it sold or not.
+
+    Spark would size the tasks by the few rows of ``spans``, so these are first spread by the rows that they make.
+    """
+    ((rows,),) = spans.select(F.zeroifnull(F.sum(F.size(weeks) * F.size("categories")))).collect()
     return (
-        spans.select("site_number", "categories", F.explode(weeks).alias("week_end_date"))
+        spans.repartition(task_count(spans.sparkSession, rows), F.xxhash64("site_number"))
+        .select("site_number", "categories", F.explode(weeks).alias("week_end_date"))
         .withColumn("site_week_key", site_week_key())
         .select("site_week_key", "site_number", "week_end_date", F.explode("categories").alias("unified_category"))
     )

@@ -7,13 +7,16 @@ grain that it needs, and reads and shuffles no other columns than those.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmarts.functions.labels import item_label, reporting_brand
 from tillmarts.operators.calendar import WEEK_LABELS
 from tillmarts.operators.franchise import Franchises
 from tillmarts.operators.measures import FACT_MEASURES, minor, sum_by, to_minor
+from tillmarts.primitives.shuffles import aggregate_wide
 from tillmarts.settings import UNKNOWN_UNIT, YEAR_DAYS, Settings
 
 # Columns that identify a row of the weekly fact: where, when, what, on which till and promotion.
@@ -81,6 +84,16 @@ def describe_items(lines: DataFrame) -> DataFrame:
     return lines.withColumns(described).withColumnRenamed("environment_name", "sys_environment_name")
 
 
+def fact_rows(
+    sales: DataFrame,
+    aggregates: Sequence[Column],
+    keys: Sequence[str] = tuple(FACT_KEYS),
+    spread_by: Sequence[str] = ("site_number", "product_key"),
+) -> DataFrame:
+    """The ``aggregates`` per row of the weekly fact, with its ``TASK``. A task has a few weeks or a share of one."""
+    return aggregate_wide(sales, keys, aggregates, "week_end_date", spread_by)
+
+
 def current_year_fact(lines: DataFrame) -> DataFrame:
     """The current-year half of the weekly fact, from that year's scoped lines. It needs no calendar."""
     sums = F.sum("single_units").alias("units_cy"), F.sum("sales_usd").alias("sales_cy")
