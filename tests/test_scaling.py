@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, plan_of, rows_of, values
 from tests.rows import DAY, PINNED, YEAR_AGO, line
 from tillmarts.definitions import definition
+from tillmarts.incremental.latest_lines import LatestLines
 from tillmarts.jobs import JOBS
 from tillmarts.operators.enrichment import count_enriched
 from tillmarts.plans.run import Run
 from tillmarts.plans.star import Star
+from tillmarts.primitives.lookups import BROADCAST_LIMIT, set_apart
 from tillmarts.primitives.shuffles import ROWS_PER_TASK, deal, pack_texts, rows_per_date, unpack_texts
+from tillmarts.sources.reader import read_lines
 
 TASK_ROWS = 100
 
@@ -36,6 +40,10 @@ def largest_task(rows):
     return max(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
 
 
+def file_rows(table):
+    return [pq.read_metadata(file).num_rows for file in table.glob("*=*/*.parquet")]
+
+
 def assert_is_summed_in_small_tasks(name, session, source):
     result = JOBS[name](session, source)
     plan = plan_of(result, "simple")
@@ -66,3 +74,27 @@ def test_both_sides_of_the_integrity_check_come_in_small_tasks(small_tasks, chai
     sales = count_enriched(run.sales, PINNED.liquor, run.table("brand_mapping"), run.table("site_fixtures"))
     assert largest_task(sales) < 1.5 * TASK_ROWS
     assert largest_task(Star.of(run, ["site_week"]).table("site_week")) < 1.5 * TASK_ROWS
+
+
+def test_an_upsert_splits_a_large_partition_over_small_tasks(small_tasks, chain, tmp_path):
+    lines = [line(line_id=1000 * number) for number in range(600)]
+    LatestLines(small_tasks, tmp_path).upsert(read_lines(small_tasks, chain(lines + lines[:20])))
+    sizes = file_rows(tmp_path / "table=latest_lines")
+    assert sum(sizes) == 600 and max(sizes) < 1.5 * TASK_ROWS
+
+
+def test_more_keys_than_fit_in_a_broadcast_still_leave_most_rows_in_place(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "2000")
+    listed, rest = (values(rows, "id") for rows in set_apart(session.range(5000), session.range(200), ["id"]))
+    assert listed[:200] == list(range(200)) and len(listed) < 400
+    assert sorted(listed + rest) == list(range(5000))
+
+
+def test_more_corrections_than_fit_in_a_broadcast_replace_their_lines(spark, chain, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "500")
+    table = LatestLines(session, tmp_path)
+    for day, units, ids in [(DAY, 1, range(100)), (DAY + timedelta(1), 2, range(60, 160))]:
+        table.upsert(read_lines(session, chain([line(day, line_id=number, single_units=units) for number in ids])))
+    assert values(table.read(), "line_id", "single_units") == [(number, 1 + (number >= 60)) for number in range(160)]

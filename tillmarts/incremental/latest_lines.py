@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillmarts.functions.dates import utc_date
-from tillmarts.primitives.lookups import fits_in_broadcast, join_lookup
+from tillmarts.primitives.frames import union_all
+from tillmarts.primitives.lookups import fits_in_broadcast, join_lookup, set_apart
 from tillmarts.sources.schemas import line_columns
 from tillmarts.sources.scratch import stage
 from tillmarts.sources.tables import Location, PartitionedTable, open_folder
@@ -33,7 +34,8 @@ class LatestLines:
     def upsert(self, lines: DataFrame) -> None:
         """Apply a batch of deliveries. The order of batches doesn't matter, nor does applying one twice.
 
-        The batch is read twice: two columns to settle each line's ``STANDING``, and then all to write them.
+        The batch is read twice: two columns to settle each line's ``STANDING``, and then all to write them. With
+        too many resent lines to broadcast it is read twice more, so that only those lines are shuffled for the join.
         """
         day = utc_date("loaded_at")
         period = day if self._period == "day" else F.trunc(day, self._period)
@@ -57,7 +59,9 @@ class LatestLines:
         small = fits_in_broadcast(exceptions.select("final.*"))
 
         def latest(rows: DataFrame) -> DataFrame:
-            joined = join_lookup(rows, exceptions, ["line_id"], spread_by=["loaded_at"], small=small)
+            concerned, *others = [rows] if small else set_apart(rows, exceptions, ["line_id"])
+            looked_up = join_lookup(concerned, exceptions, ["line_id"], spread_by=["loaded_at"], small=small)
+            joined = union_all([looked_up, *others])
             current = joined.where(F.isnull("final") | (F.col("loaded_at") == F.col("final.loaded_at")))
             return current.withColumns({name: F.coalesce(f"final.{name}", name) for name in STANDING})
 

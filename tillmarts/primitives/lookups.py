@@ -14,10 +14,12 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 HOT_SHARE = 0.002
 HOT_KEY_SPLITS = 512
 
+# What a numbered 64-bit word of a Bloom filter measures in a broadcast.
+FILTER_WORD_BYTES = 48
+
 
 def fits_in_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and compare with the session's ``spark.tillmarts.broadcastLimitBytes``."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
     widths = [f"{16 * (len(rows.columns) + 1)}L"]
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
@@ -25,7 +27,11 @@ def fits_in_broadcast(rows: DataFrame) -> bool:
         elif kind.startswith(("array", "map", "struct")):
             widths.append(f"4L * coalesce(octet_length(cast(`{name}` as string)), 0)")
     ((size,),) = rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").collect()
-    return size <= limit
+    return size <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def join_lookup(
@@ -71,13 +77,22 @@ def set_apart(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[
     """Split ``rows`` without a shuffle into those whose ``keys`` may be ``listed``, and the rest.
 
     This lets a step that concerns a few keys leave the bulk of the rows where they are. If there are too
-    many keys to broadcast, all rows count as listed. ``listed`` should be staged.
+    many keys to broadcast, a Bloom filter within the limit stands in for them, and lets some other rows pass as
+    listed. ``listed`` should be staged.
     """
     hashes = listed.select(F.xxhash64(*keys).alias("_listed"))
-    if not fits_in_broadcast(hashes):
+    if fits_in_broadcast(hashes):
+        same_hash = F.xxhash64(*keys) == F.col("_listed")
+        return rows.join(F.broadcast(hashes), same_hash, "semi"), rows.join(F.broadcast(hashes), same_hash, "anti")
+    words = _broadcast_limit(listed) // FILTER_WORD_BYTES
+    if words < 1:
         return rows, rows.limit(0)
-    same_hash = F.xxhash64(*keys) == F.col("_listed")
-    return rows.join(F.broadcast(hashes), same_hash, "semi"), rows.join(F.broadcast(hashes), same_hash, "anti")
+    word = F.pmod(F.shiftright("_listed", 18), F.lit(words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_listed, {shift}) & 63))" for shift in (0, 6, 12)))
+    bloom = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    hashed = rows.withColumn("_listed", F.xxhash64(*keys)).withColumn("_word", word)
+    probed, passes = hashed.join(F.broadcast(bloom), "_word", "left"), bits.bitwiseAND(F.col("_bits")).eqNullSafe(bits)
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -7,7 +7,6 @@ and a job may read the partitions that it replaces.
 
 from __future__ import annotations
 
-import math
 import os
 import re
 from collections.abc import Callable, Mapping, Sequence, Set
@@ -19,12 +18,14 @@ from pyspark.sql import functions as F
 from tillmarts.primitives.frames import union_all
 from tillmarts.primitives.lookups import set_apart
 from tillmarts.primitives.ranking import first_rows
+from tillmarts.primitives.shuffles import TASK, deal, pack_texts, text_columns, unpack_texts
 from tillmarts.sources.scratch import fresh_folder, stage
 
 TRANSACTIONAL_FORMATS = ("delta", "hudi", "iceberg")
 # What Spark calls the folder of a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-ROWS_PER_FILE = 2_000_000
+# Keys that differ only in so many last bits stay together, because neighbouring rows compress better.
+NEIGHBOUR_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -154,11 +155,12 @@ class PartitionedTable:
         """The first of the rows that share their partition and ``keys``, by one shuffle that leaves them in place.
 
         ``sizes`` has about how many rows each partition gets, so that a large one is split over several tasks.
+        The partition column must be a date and the first key an integer, and ``order`` can't use texts.
         """
-        files = (F.lit(part) for value, size in sizes.items() for part in (value, math.ceil(size / ROWS_PER_FILE)))
-        file = F.pmod(F.xxhash64(*keys), F.create_map(*files)[F.col(self.partition).cast("string")])
-        dealt = rows.withColumn("_file", file).repartition(self.partition, "_file")
-        return first_rows(dealt, [self.partition, "_file", *keys], order).drop("_file")
+        texts = text_columns(rows.drop(*keys))
+        spread_by = [F.shiftright(keys[0], NEIGHBOUR_BITS), *keys[1:]]
+        dealt = deal(pack_texts(rows, texts), self.partition, sizes, spread_by)
+        return unpack_texts(first_rows(dealt, [*keys, self.partition, TASK], order), texts).select(*rows.columns)
 
     def append(self, rows: DataFrame | None = None, in_place: DataFrame | None = None) -> None:
         """Add ``rows``, and those that are ``in_place``: whose tasks each hold only a few partitions."""
