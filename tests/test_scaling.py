@@ -12,6 +12,7 @@ from tests.compare import assert_matches_sql, plan_of, rows_of, values
 from tests.rows import DAY, PINNED, YEAR_AGO, line
 from tillmarts.definitions import definition
 from tillmarts.incremental.latest_lines import LatestLines
+from tillmarts.incremental.weekly_close import WeeklyClose
 from tillmarts.jobs import JOBS
 from tillmarts.operators.enrichment import count_enriched
 from tillmarts.plans.run import Run
@@ -98,3 +99,10 @@ def test_more_corrections_than_fit_in_a_broadcast_replace_their_lines(spark, cha
     for day, units, ids in [(DAY, 1, range(100)), (DAY + timedelta(1), 2, range(60, 160))]:
         table.upsert(read_lines(session, chain([line(day, line_id=number, single_units=units) for number in ids])))
     assert values(table.read(), "line_id", "single_units") == [(number, 1 + (number >= 60)) for number in range(160)]
+
+
+def test_a_close_stores_the_fact_from_the_tasks_that_summed_it(small_tasks, busy_week, tmp_path):
+    WeeklyClose(small_tasks, busy_week, tmp_path).close(PINNED)
+    summed = JOBS["sales_cy_py_combined"](small_tasks, busy_week).groupBy(F.spark_partition_id()).count()
+    sizes = sorted(file_rows(tmp_path / "table=weekly_fact"))
+    assert sizes == values(summed, "count") and max(sizes) < TASK_ROWS
