@@ -106,3 +106,10 @@ def test_a_close_stores_the_fact_from_the_tasks_that_summed_it(small_tasks, busy
     summed = JOBS["sales_cy_py_combined"](small_tasks, busy_week).groupBy(F.spark_partition_id()).count()
     sizes = sorted(file_rows(tmp_path / "table=weekly_fact"))
     assert sizes == values(summed, "count") and max(sizes) < TASK_ROWS
+
+
+def test_a_month_of_deliveries_is_landed_by_small_tasks(small_tasks, chain, tmp_path):
+    lines = [line(line_id=1000 * number) for number in range(600)]
+    JOBS["stream_line_dedup"](small_tasks, chain(lines + lines[:20]), tmp_path)
+    sizes = file_rows(tmp_path / "table=deliveries")
+    assert sum(sizes) == 600 and max(sizes) < 1.5 * TASK_ROWS

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +12,7 @@ from tillmarts.functions.amounts import floor_divide
 from tillmarts.functions.dates import MICROSECOND, utc_date
 from tillmarts.functions.lines import delivery_order, filled
 from tillmarts.primitives.frames import union_all
+from tillmarts.primitives.shuffles import rows_per_date
 from tillmarts.sources.reader import Source
 from tillmarts.sources.schemas import SCHEMAS, line_columns
 from tillmarts.sources.scratch import stage
@@ -42,7 +44,8 @@ def stream_line_dedup(
             span = (F.timestamp_micros(F.lit(end)) for end in (min(firsts), max(lasts)))
             stored = table.read(set(months)).where(F.col("loaded_at").between(*span))
             both = union_all([lines, stored.select(*DELIVERY_KEYS, "load_month", F.lit(True).alias("is_stored"))])
-            once = table.one_per_key(both, DELIVERY_KEYS, dict(zip(months, sizes)), [F.desc("is_stored")])
+            sizes = Counter(dict(zip(months, sizes))) + Counter(rows_per_date(stored, "load_month"))
+            once = table.one_per_key(both, DELIVERY_KEYS, sizes, [F.desc("is_stored")])
             table.append(in_place=once.where(F.isnull("is_stored")))
 
     follow(source, SCHEMAS["pos_lines"].names, table, apply, pace)
