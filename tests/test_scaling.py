@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, plan_of, rows_of, values
@@ -20,6 +21,7 @@ from tillmarts.plans.star import Star
 from tillmarts.primitives.lookups import BROADCAST_LIMIT, set_apart
 from tillmarts.primitives.shuffles import ROWS_PER_TASK, deal, pack_texts, rows_per_date, unpack_texts
 from tillmarts.sources.reader import read_lines
+from tillmarts.sources.tables import OPEN_FILES
 
 TASK_ROWS = 100
 
@@ -113,3 +115,18 @@ def test_a_month_of_deliveries_is_landed_by_small_tasks(small_tasks, chain, tmp_
     JOBS["stream_line_dedup"](small_tasks, chain(lines + lines[:20]), tmp_path)
     sizes = file_rows(tmp_path / "table=deliveries")
     assert sum(sizes) == 600 and max(sizes) < 1.5 * TASK_ROWS
+
+
+@pytest.mark.parametrize(("own", "expected"), [(None, "64"), ("3", "3")])
+def test_lines_are_split_without_a_sort_and_the_session_stays_as_it_was(spark, messy, monkeypatch, own, expected):
+    session, write, open_files = spark.newSession(), DataFrameWriter.parquet, []
+    if own:
+        session.conf.set(OPEN_FILES, own)
+
+    def noting_open_files(*args, **options):
+        open_files.append(session.conf.get(OPEN_FILES))
+        write(*args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_open_files)
+    assert_matches_sql(JOBS["line_quarantine"](session, messy), definition("line_quarantine"), messy)
+    assert (open_files[0], session.conf.get(OPEN_FILES, None)) == (expected, own)

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Mapping, Sequence, Set
+from collections.abc import Callable, Iterator, Mapping, Sequence, Set
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,12 @@ NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Keys that differ only in so many last bits stay together, because neighbouring rows compress better.
 NEIGHBOUR_BITS = 8
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+DEFAULT_OPEN_FILES = 64
+# The session of each running write for which OPEN_FILES was set.
+_writing: list[SparkSession] = []
+_writing_lock = Lock()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -164,7 +172,9 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame | None = None, in_place: DataFrame | None = None) -> None:
         """Add ``rows``, and those that are ``in_place``: whose tasks each hold only a few partitions."""
-        self._clustered(rows, in_place).write.parquet(self.path, "append", partitionBy=self.partition)
+        rows = self._clustered(rows, in_place)
+        with _without_sorting(rows.sparkSession):
+            rows.write.parquet(self.path, "append", partitionBy=self.partition)
 
     def replace(
         self, rows: DataFrame | None = None, partitions: Partitions = frozenset(), in_place: DataFrame | None = None
@@ -224,10 +234,32 @@ def _overwrite(rows: DataFrame, path: str, *columns: str) -> set[tuple[str | Non
     seen = Observation()
     values = F.collect_set(F.struct(*(F.col(column).cast("string") for column in columns)))
     writer = rows.observe(seen, values.alias("values")).write
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=columns)
+    with _without_sorting(rows.sparkSession):
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=columns)
     return set(map(tuple, seen.get["values"]))
 
 
+@contextmanager
+def _without_sorting(spark: SparkSession) -> Iterator[None]:
+    """Let each writing task keep a file open per partition, unless the session has its own ``OPEN_FILES``.
+
+    Spark otherwise sorts all of a task's rows by partition first, and spills them: unpacked, a file of lines takes
+    some twenty times its size. A task that meets more partitions than it may keep open sorts the rest.
+    """
+    with _writing_lock:
+        if borrowed := spark in _writing or spark.conf.get(OPEN_FILES, None) is None:
+            spark.conf.set(OPEN_FILES, DEFAULT_OPEN_FILES)
+            _writing.append(spark)
+    try:
+        yield
+    finally:
+        with _writing_lock:
+            if borrowed:
+                _writing.remove(spark)
+                if spark not in _writing:
+                    spark.conf.unset(OPEN_FILES)
+
+
 def _write_empty(like: DataFrame, path: str) -> None:
     like.limit(0).write.parquet(path, "overwrite")
 
