@@ -14,6 +14,7 @@ from tests.rows import DAY, PINNED, YEAR_AGO, line
 from tillmarts.definitions import definition
 from tillmarts.incremental.latest_lines import LatestLines
 from tillmarts.incremental.weekly_close import WeeklyClose
+from tillmarts.incremental.weekly_fact import WeeklyFact
 from tillmarts.jobs import JOBS
 from tillmarts.operators.enrichment import count_enriched
 from tillmarts.plans.run import Run
@@ -130,3 +131,11 @@ def test_lines_are_split_without_a_sort_and_the_session_stays_as_it_was(spark, m
     monkeypatch.setattr(DataFrameWriter, "parquet", noting_open_files)
     assert_matches_sql(JOBS["line_quarantine"](session, messy), definition("line_quarantine"), messy)
     assert (open_files[0], session.conf.get(OPEN_FILES, None)) == (expected, own)
+
+
+def test_a_roll_compares_and_stores_a_new_week_in_small_tasks(small_tasks, chain, tmp_path):
+    fact = WeeklyFact(small_tasks, chain([line(PINNED.cy_end, product_key=key) for key in range(600)]), tmp_path)
+    fact.merge(PINNED.weeks_earlier(1))
+    assert values(fact.roll(PINNED), "inserted") == [600]
+    sizes = file_rows(tmp_path / "table=weekly_fact")
+    assert sum(sizes) == 600 and max(sizes) < 1.5 * TASK_ROWS
