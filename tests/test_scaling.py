@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, plan_of, rows_of, values
-from tests.rows import DAY, PINNED, YEAR_AGO, line
+from tests.rows import DAY, PINNED, YEAR_AGO, deliver, line
 from tillmarts.definitions import definition
 from tillmarts.incremental.latest_lines import LatestLines
 from tillmarts.incremental.weekly_close import WeeklyClose
@@ -19,6 +19,7 @@ from tillmarts.jobs import JOBS
 from tillmarts.operators.enrichment import count_enriched
 from tillmarts.plans.run import Run
 from tillmarts.plans.star import Star
+from tillmarts.primitives.batches import add_batch
 from tillmarts.primitives.lookups import BROADCAST_LIMIT, set_apart
 from tillmarts.primitives.shuffles import ROWS_PER_TASK, deal, pack_texts, rows_per_date, unpack_texts
 from tillmarts.sources.reader import read_lines
@@ -139,3 +140,21 @@ def test_a_roll_compares_and_stores_a_new_week_in_small_tasks(small_tasks, chain
     assert values(fact.roll(PINNED), "inserted") == [600]
     sizes = file_rows(tmp_path / "table=weekly_fact")
     assert sum(sizes) == 600 and max(sizes) < 1.5 * TASK_ROWS
+
+
+def test_a_late_batch_too_large_to_broadcast_leaves_most_stored_rows_unshuffled(spark, chain, tmp_path, monkeypatch):
+    session, shuffled = spark.newSession(), []
+    session.conf.set(BROADCAST_LIMIT, "1000")
+
+    def counting(stored, batch, **options):
+        shuffled.append(stored.count())
+        return add_batch(stored, batch, **options)
+
+    monkeypatch.setattr("tillmarts.incremental.weekly_fact.add_batch", counting)
+    source = chain([line(product_key=key) for key in range(600)])
+    fact = WeeklyFact(session, source, tmp_path)
+    fact.merge()
+    deliver(source, [line(DAY + timedelta(1), product_key=key) for key in range(50)])
+    fact.merge()
+    assert 50 <= sum(shuffled) < 100
+    assert values(fact.read(), "product_key", "sales_cy") == [(key, 20 if key < 50 else 10) for key in range(600)]
