@@ -158,3 +158,8 @@ def test_a_late_batch_too_large_to_broadcast_leaves_most_stored_rows_unshuffled(
     fact.merge()
     assert 50 <= sum(shuffled) < 100
     assert values(fact.read(), "product_key", "sales_cy") == [(key, 20 if key < 50 else 10) for key in range(600)]
+
+
+def test_reportable_rows_are_summed_and_judged_in_small_tasks(small_tasks, busy_week):
+    assert_is_summed_in_small_tasks("same_site_filtered", small_tasks, busy_week)
+    assert "LeftAnti" not in plan_of(JOBS["same_site_filtered"](small_tasks, busy_week))

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from tillmarts.functions.labels import reporting_brand, site_week_key, year_week_label
 from tillmarts.functions.status import EXCLUDED
-from tillmarts.operators.measures import FACT_MEASURES, LIQUOR_MEASURES, UNITS, minor, minor_sums
+from tillmarts.operators.measures import (
+    FACT_MEASURES,
+    LIQUOR_MEASURES,
+    STATUS_MEASURES,
+    UNITS,
+    from_minor,
+    minor,
+    minor_sums,
+)
 from tillmarts.operators.same_site import GROUP_KEYS, MATCH_KEYS, matchable, rated_parts, with_status_count
 from tillmarts.operators.years import FACT_KEYS, fact_rows
 from tillmarts.primitives.lookups import fits_in_broadcast, join_lookup
@@ -54,6 +62,14 @@ def with_fixture_flags(sites: DataFrame, site_fixtures: DataFrame) -> DataFrame:
     return sites.join(flags, "site_number", "left").fillna(False, FIXTURES)
 
 
+def reportable_fact(sales: DataFrame, rule: LiquorRule) -> DataFrame:
+    """The rows of the weekly fact that match a status, each once. One shuffle serves the sums and the statuses."""
+    fact = fact_rows(matchable(sales), minor_sums(STATUS_MEASURES), spread_by=["site_number"])
+    reportable = with_status_count(fact, rule, [TASK, *MATCH_KEYS]).where("status_count > 0")
+    measures = (from_minor(name, F.col(minor(name))).alias(name) for name in FACT_MEASURES)
+    return reportable.select(*FACT_KEYS, *measures, reporting_brand().alias("brand_desc"))
+
+
 def count_enriched(sales: DataFrame, rule: LiquorRule, brand_mapping: DataFrame, site_fixtures: DataFrame) -> DataFrame:
     """How many ``rows`` ``enrich`` gives for each group, brand, product and promotion, without making them."""
     fact = fact_rows(matchable(sales), minor_sums(LIQUOR_MEASURES), spread_by=["site_number"])

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillmarts.functions.status import is_liquor, is_wine, liquor_traded
 from tillmarts.operators.calendar import two_year_calendar, with_windows
-from tillmarts.operators.enrichment import enrich
+from tillmarts.operators.enrichment import enrich, reportable_fact
 from tillmarts.operators.measures import FACT_MEASURES, SALES, YEARS, sum_by
-from tillmarts.operators.same_site import GROUP_KEYS, MATCH_KEYS, matchable, with_touch_button_shares
+from tillmarts.operators.same_site import GROUP_KEYS, MATCH_KEYS, with_touch_button_shares
 from tillmarts.operators.sites import is_recent
 from tillmarts.operators.spine import spine
 from tillmarts.operators.years import FACT_KEYS, current_year_fact, weekly_fact
@@ -111,8 +111,7 @@ def same_site_status(spark: SparkSession, source: Source, settings: Settings | N
 def same_site_filtered(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The reportable rows of the weekly fact, each once: enriched sales without the lookups' copies."""
     run = Run(spark, source, settings)
-    fact = weekly_fact(matchable(run.sales))
-    return fact.join(run.excluded, MATCH_KEYS, "left_anti").select(fact.columns)
+    return reportable_fact(run.sales, run.settings.liquor)
 
 
 def enriched_sales(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
