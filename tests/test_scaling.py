@@ -163,3 +163,7 @@ def test_a_late_batch_too_large_to_broadcast_leaves_most_stored_rows_unshuffled(
 def test_reportable_rows_are_summed_and_judged_in_small_tasks(small_tasks, busy_week):
     assert_is_summed_in_small_tasks("same_site_filtered", small_tasks, busy_week)
     assert "LeftAnti" not in plan_of(JOBS["same_site_filtered"](small_tasks, busy_week))
+
+
+def test_the_stacked_years_are_summed_in_small_tasks(small_tasks, busy_week):
+    assert_is_summed_in_small_tasks("sales_cy_py_union", small_tasks, busy_week)

@@ -12,7 +12,7 @@ from tillmarts.operators.measures import FACT_MEASURES, SALES, YEARS, sum_by
 from tillmarts.operators.same_site import GROUP_KEYS, MATCH_KEYS, with_touch_button_shares
 from tillmarts.operators.sites import is_recent
 from tillmarts.operators.spine import spine
-from tillmarts.operators.years import FACT_KEYS, current_year_fact, weekly_fact
+from tillmarts.operators.years import FACT_KEYS, current_year_fact, sum_fact, weekly_fact
 from tillmarts.plans.run import Run
 from tillmarts.plans.star import Star, summary_for
 from tillmarts.settings import WINE, Settings
@@ -77,7 +77,7 @@ def sales_prior_year_aligned(spark: SparkSession, source: Source, settings: Sett
 def sales_cy_py_union(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The weekly rows of both years one below the other, each with zeros for the other year."""
     sales = Run(spark, source, settings).sales.withColumn("period", F.when(F.col("is_cy"), "CY").otherwise("PY"))
-    return sum_by(sales, [*FACT_KEYS, "period"], FACT_MEASURES)
+    return sum_fact(sales, FACT_MEASURES, [*FACT_KEYS, "period"])
 
 
 def sales_cy_py_combined(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
