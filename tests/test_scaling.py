@@ -167,3 +167,7 @@ def test_reportable_rows_are_summed_and_judged_in_small_tasks(small_tasks, busy_
 
 def test_the_stacked_years_are_summed_in_small_tasks(small_tasks, busy_week):
     assert_is_summed_in_small_tasks("sales_cy_py_union", small_tasks, busy_week)
+
+
+def test_the_weekly_fact_is_summed_in_small_tasks(small_tasks, busy_week):
+    assert_is_summed_in_small_tasks("sales_cy_py_combined", small_tasks, busy_week)
