@@ -23,6 +23,7 @@ from tillmarts.primitives.batches import add_batch
 from tillmarts.primitives.lookups import BROADCAST_LIMIT, set_apart
 from tillmarts.primitives.shuffles import ROWS_PER_TASK, deal, pack_texts, rows_per_date, unpack_texts
 from tillmarts.sources.reader import read_lines
+from tillmarts.sources.scratch import stage
 from tillmarts.sources.tables import OPEN_FILES
 
 TASK_ROWS = 100
@@ -171,3 +172,20 @@ def test_the_stacked_years_are_summed_in_small_tasks(small_tasks, busy_week):
 
 def test_the_weekly_fact_is_summed_in_small_tasks(small_tasks, busy_week):
     assert_is_summed_in_small_tasks("sales_cy_py_combined", small_tasks, busy_week)
+
+
+def test_current_records_sort_no_lines_and_break_ties_by_line_id(spark, chain, monkeypatch):
+    plans = []
+    monkeypatch.setattr("tillmarts.incremental.history.stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    later = line(DAY + timedelta(9))["loaded_at"]
+    lines = [
+        line(line_id=1, brand="First", size_desc=None),
+        line(line_id=2**62, brand="Second", size_desc="Can"),
+        line(line_id=2**62 + 1, brand="First", size_desc=None),
+        line(DAY - timedelta(1), line_id=2**62 + 2, brand="Second", size_desc="Can", loaded_at=later),
+        line(line_id=2**62 + 3, brand="Undated", business_date=None, loaded_at=later),
+    ]
+    record = JOBS["product_current_record"](spark, chain(lines))
+    assert values(record, "brand", "size_desc", "last_sold") == [("First", "Can", DAY)]
+    (variants,) = plans
+    assert "HashAggregate" in variants and "Sort" not in variants

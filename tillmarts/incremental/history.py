@@ -9,8 +9,11 @@ from tillmarts.functions.lines import delivery_order, filled
 from tillmarts.operators.sites import SITE_COLUMNS
 from tillmarts.plans.run import Run
 from tillmarts.plans.star import site_snapshots
+from tillmarts.primitives.frames import union_all
+from tillmarts.primitives.lookups import join_lookup
 from tillmarts.settings import Settings
 from tillmarts.sources.reader import Source, read_lines
+from tillmarts.sources.scratch import stage
 from tillmarts.sources.tables import Location, PartitionedTable, open_folder
 
 SITE_ATTRIBUTES = ["business_unit", "region", "market", "latitude", "longitude"]
@@ -83,21 +86,33 @@ def site_attribute_history(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def product_current_record(spark: SparkSession, source: Source) -> DataFrame:
-    """One record per product key that is safe to join on: the latest non-blank value of each attribute."""
+    """One record per product key that is safe to join on: the latest non-blank value of each attribute.
+
+    Lines are reduced to their variants as they are read, without a sort. Line ids matter only where variants of
+    one product were last seen at the same moment, and a second scan fetches just those.
+    """
+    lines = read_lines(spark, source).where(filled("product_key")).withColumn("moment", _moment())
+    variant, sighting = ["product_key", *PRODUCT_ATTRIBUTES], ["product_key", "moment"]
+    sold = F.min("business_date").alias("first_sold"), F.max("business_date").alias("last_sold")
+    variants = stage(lines.groupBy(*variant).agg(*sold, F.max("moment").alias("moment")))
+    ties = variants.groupBy(*sighting).count().where("count > 1").drop("count")
+    tied_lines = join_lookup(lines, ties, sighting, "left_semi", spread_by=["line_id"])
+    tied = tied_lines.groupBy(*variant, "moment").agg(F.max("line_id").alias("line_id"))
+
     cleaned = {name: F.nullif(F.trim(name), F.lit("")) for name in PRODUCT_ATTRIBUTES}
-    variants = (
-        read_lines(spark, source)
-        .where(filled("product_key"))
-        .groupBy("product_key", *PRODUCT_ATTRIBUTES)
-        .agg(
-            F.min("business_date").alias("first_sold"),
-            F.max(F.struct("business_date", delivery_order())).alias("last"),
-        )
-        .withColumns(cleaned)
-    )
-    return variants.groupBy("product_key").agg(
+    seen = union_all([variants, tied]).withColumns(cleaned | {"last": F.struct("moment", "line_id")})
+    return seen.groupBy("product_key").agg(
         *(F.max_by(name, F.when(F.isnotnull(name), F.col("last"))).alias(name) for name in PRODUCT_ATTRIBUTES),
         F.count_distinct("item_desc").alias("description_count"),
         F.min("first_sold").alias("first_sold"),
-        F.max("last.business_date").alias("last_sold"),
+        F.max("last_sold").alias("last_sold"),
     )
+
+
+def _moment() -> Column:
+    """One number that orders lines by business date and then load time, nulls first.
+
+    Spark keeps the greatest number per group in a hash table, but sorts all rows to find the greatest struct.
+    """
+    day = f"CAST(coalesce(unix_date(business_date), {-(2**32)}) AS decimal(10,0))"
+    return F.expr(f"{day} * {10**20} + coalesce(unix_micros(loaded_at), {-(10**19)})")
