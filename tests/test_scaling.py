@@ -189,3 +189,7 @@ def test_current_records_sort_no_lines_and_break_ties_by_line_id(spark, chain, m
     assert values(record, "brand", "size_desc", "last_sold") == [("First", "Can", DAY)]
     (variants,) = plans
     assert "HashAggregate" in variants and "Sort" not in variants
+
+
+def test_the_prior_year_is_summed_in_small_tasks(small_tasks, busy_week):
+    assert_is_summed_in_small_tasks("sales_prior_year_aligned", small_tasks, busy_week)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillmarts.functions.status import is_liquor, is_wine, liquor_traded
 from tillmarts.operators.calendar import two_year_calendar, with_windows
 from tillmarts.operators.enrichment import enrich, reportable_fact
-from tillmarts.operators.measures import FACT_MEASURES, SALES, YEARS, sum_by
+from tillmarts.operators.measures import FACT_MEASURES, SALES, YEARS
 from tillmarts.operators.same_site import GROUP_KEYS, MATCH_KEYS, with_touch_button_shares
 from tillmarts.operators.sites import is_recent
 from tillmarts.operators.spine import spine
@@ -71,7 +71,7 @@ def sales_prior_year_aligned(spark: SparkSession, source: Source, settings: Sett
     settings = settings or Settings()
     # The date bound adds nothing to the flag, but unlike the flag it reaches the scan.
     last_year = ~F.col("is_cy") & (F.col("business_date") <= settings.py_end)
-    return sum_by(Run(spark, source, settings).sales.where(last_year), FACT_KEYS, ["units_py", "sales_py"])
+    return sum_fact(Run(spark, source, settings).sales.where(last_year), ["units_py", "sales_py"])
 
 
 def sales_cy_py_union(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
