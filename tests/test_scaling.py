@@ -193,3 +193,7 @@ def test_current_records_sort_no_lines_and_break_ties_by_line_id(spark, chain, m
 
 def test_the_prior_year_is_summed_in_small_tasks(small_tasks, busy_week):
     assert_is_summed_in_small_tasks("sales_prior_year_aligned", small_tasks, busy_week)
+
+
+def test_the_current_year_is_summed_in_small_tasks(small_tasks, busy_week):
+    assert_is_summed_in_small_tasks("sales_current_year", small_tasks, busy_week)

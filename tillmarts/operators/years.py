@@ -102,7 +102,7 @@ def sum_fact(sales: DataFrame, measures: Sequence[str], keys: Sequence[str] = tu
 def current_year_fact(lines: DataFrame) -> DataFrame:
     """The current-year half of the weekly fact, from that year's scoped lines. It needs no calendar."""
     sums = F.sum("single_units").alias("units_cy"), F.sum("sales_usd").alias("sales_cy")
-    return describe_items(lines).groupBy(*FACT_KEYS).agg(*sums)
+    return fact_rows(describe_items(lines), sums).drop(TASK)
 
 
 def weekly_fact(sales: DataFrame) -> DataFrame:
