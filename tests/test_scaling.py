@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, plan_of, rows_of, values
 from tests.rows import DAY, PINNED, YEAR_AGO, deliver, line
+from tests.test_plans import COMPILED_METHOD_BYTES
 from tillmarts.definitions import definition
 from tillmarts.incremental.latest_lines import LatestLines
 from tillmarts.incremental.weekly_close import WeeklyClose
@@ -21,7 +23,7 @@ from tillmarts.plans.run import Run
 from tillmarts.plans.star import Star
 from tillmarts.primitives.batches import add_batch
 from tillmarts.primitives.lookups import BROADCAST_LIMIT, set_apart
-from tillmarts.primitives.shuffles import ROWS_PER_TASK, deal, pack_texts, rows_per_date, unpack_texts
+from tillmarts.primitives.shuffles import ROWS_PER_TASK, aggregate_wide, deal, pack_texts, rows_per_date, unpack_texts
 from tillmarts.sources.reader import read_lines
 from tillmarts.sources.scratch import stage
 from tillmarts.sources.tables import OPEN_FILES
@@ -161,6 +163,50 @@ def test_a_late_batch_too_large_to_broadcast_leaves_most_stored_rows_unshuffled(
     assert values(fact.read(), "product_key", "sales_cy") == [(key, 20 if key < 50 else 10) for key in range(600)]
 
 
+def test_merges_shuffle_repeated_descriptions_as_numbers(small_tasks, chain, tmp_path, monkeypatch):
+    shuffled = []
+
+    def noting_texts(rows, *args):
+        shuffled.append({cell for row in rows.collect() for cell in row if isinstance(cell, str)})
+        return deal(rows, *args)
+
+    monkeypatch.setattr("tillmarts.primitives.shuffles.deal", noting_texts)
+    source = chain([line(product_key=key) for key in range(300)] + [line(item_desc="SOLD ONCE")])
+    fact = WeeklyFact(small_tasks, source, tmp_path)
+    fact.merge()
+    deliver(source, [line(DAY + timedelta(1), product_key=key) for key in range(150, 450)])
+    fact.merge()
+    first, late = map("".join, shuffled)
+    assert "SOLD ONCE" in first and not any(text in first + late for text in ("HOPS LAGER", "Arden", "MAIN"))
+    assert_matches_sql(fact.read().drop("last_batch"), definition("sales_cy_py_combined"), source)
+
+
+@pytest.mark.parametrize("limit", [-1, 5000, 10**6])
+def test_texts_are_grouped_byte_for_byte_whether_none_some_or_all_get_numbers(spark, limit):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, str(TASK_ROWS))
+    session.conf.set(BROADCAST_LIMIT, str(limit))
+    # Made up for the test: control characters, broken UTF-8 and an overlong text.
+    texts = [None, b"", b" a ", "é🍷".encode(), b"\x1f", b"\x1e", b"\xc3", b"x" * 500]
+    triples = [(a, b, c) for a in texts for b in texts for c in texts]
+    raw = session.createDataFrame(triples + triples[::3], "a binary, b binary, c binary")
+    rows = raw.selectExpr("date(NULL) AS day", "hash(a, b, c) AS site", *(f"string({c}) AS {c}" for c in "abc"))
+    counted = aggregate_wide(rows, rows.columns, [F.count("*").alias("count")], "day", ["site"], [["a", "c"]])
+    as_bytes = counted.selectExpr(*(f"binary({c}) AS {c}" for c in "abc"), "count")
+    assert rows_of(as_bytes) == rows_of(raw.groupBy(*"abc").count())
+
+
+@pytest.mark.parametrize("name", ["sales_cy_py_combined", "sales_cy_py_union", "same_site_filtered"])
+def test_numbered_descriptions_give_the_same_rows_from_compiled_code(spark, data, name):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, "500")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    result = JOBS[name](session, data / "sf0.001")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))
+    assert max(map(int, sizes)) <= COMPILED_METHOD_BYTES
+    assert_matches_sql(result, definition(name), data / "sf0.001")
+
+
 def test_reportable_rows_are_summed_and_judged_in_small_tasks(small_tasks, busy_week):
     assert_is_summed_in_small_tasks("same_site_filtered", small_tasks, busy_week)
     assert "LeftAnti" not in plan_of(JOBS["same_site_filtered"](small_tasks, busy_week))

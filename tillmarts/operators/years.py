@@ -91,7 +91,7 @@ def fact_rows(
     spread_by: Sequence[str] = ("site_number", "product_key"),
 ) -> DataFrame:
     """The ``aggregates`` per row of the weekly fact, with its ``TASK``. A task has a few weeks or a share of one."""
-    return aggregate_wide(sales, keys, aggregates, "week_end_date", spread_by)
+    return aggregate_wide(sales, keys, aggregates, "week_end_date", spread_by, related=[SITE_KEYS, ITEM_KEYS])
 
 
 def sum_fact(sales: DataFrame, measures: Sequence[str], keys: Sequence[str] = tuple(FACT_KEYS)) -> DataFrame:

@@ -27,10 +27,10 @@ def fits_in_broadcast(rows: DataFrame) -> bool:
         elif kind.startswith(("array", "map", "struct")):
             widths.append(f"4L * coalesce(octet_length(cast(`{name}` as string)), 0)")
     ((size,),) = rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").collect()
-    return size <= _broadcast_limit(rows)
+    return size <= broadcast_limit(rows)
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
+def broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 
 
@@ -84,7 +84,7 @@ def set_apart(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[
     if fits_in_broadcast(hashes):
         same_hash = F.xxhash64(*keys) == F.col("_listed")
         return rows.join(F.broadcast(hashes), same_hash, "semi"), rows.join(F.broadcast(hashes), same_hash, "anti")
-    words = _broadcast_limit(listed) // FILTER_WORD_BYTES
+    words = broadcast_limit(listed) // FILTER_WORD_BYTES
     if words < 1:
         return rows, rows.limit(0)
     word = F.pmod(F.shiftright("_listed", 18), F.lit(words))

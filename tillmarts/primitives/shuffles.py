@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmarts.primitives.lookups import broadcast_limit
+from tillmarts.sources.scratch import stage
+
 ROWS_PER_TASK = "spark.tillmarts.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 # Fewer rows are not worth a task, even if a core is idle.
@@ -22,14 +26,24 @@ TASK = "_task"
 PACKED = ["_joined", "_apart"]
 _SEPARATOR, _NULL = "\x1f", "\x1e"
 
+# Numbering phrases takes a scan, which only pays for the rows of more tasks than this.
+UNNUMBERED_TASKS = 2
+# The longest phrase that gets a number, and the room that each is allowed in a broadcast.
+PHRASE_BYTES = 400
+PHRASE_ROOM = 1024
+
 
 def task_count(spark: SparkSession, rows: int) -> int:
     """How many tasks share ``rows``, by the session's ``spark.tillmarts.rowsPerTask``."""
-    wanted = math.ceil(rows / int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK))))
+    wanted = math.ceil(rows / _rows_per_task(spark))
     busy_cores = min(spark.sparkContext.defaultParallelism, rows // LEAST_ROWS)
     return max(min(wanted, UNSORTED_TASKS), math.ceil(wanted / STRETCH), busy_cores, 1)
 
 
+def _rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def rows_per_date(rows: DataFrame, date: str) -> dict[str | None, int]:
     """Count ``rows`` by a date column, whose values are given as text."""
     return dict(rows.groupBy(date).count().select(F.col(date).cast("string"), "count").collect())
@@ -65,17 +79,20 @@ def pack_texts(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
     One string takes far less room in a shuffle than many short ones. Texts that would not survive being joined and
     split stay apart, in an array.
     """
-    joined = F.concat_ws(_SEPARATOR, *(F.coalesce(name, F.lit(_NULL)) for name in texts))
     bare = F.col("_bare")
     safe = F.is_valid_utf8("_joined") & ~bare.contains(_SEPARATOR) & ~bare.contains(_NULL)
     return (
-        rows.withColumns({"_joined": joined, "_bare": F.concat_ws("", *texts)})
+        rows.withColumns({"_joined": _join(texts), "_bare": F.concat_ws("", *texts)})
         .withColumn("_joined", F.when(safe, F.col("_joined")))
         .withColumn("_apart", F.when(F.isnull("_joined"), F.array(*texts)))
         .drop("_bare", *texts)
     )
 
 
+def _join(texts: Sequence[str]) -> Column:
+    return F.concat_ws(_SEPARATOR, *(F.coalesce(name, F.lit(_NULL)) for name in texts))
+
+
 def unpack_texts(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
     """Undo ``pack_texts``. The texts come last."""
 
@@ -87,16 +104,68 @@ def unpack_texts(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
     return split.withColumns({name: text(number) for number, name in enumerate(texts)}).drop("_parts", *PACKED)
 
 
+class Phrasebook:
+    """Numbers that stand in for frequent phrases in a shuffle.
+
+    A phrase is what a row has in one of the ``subjects``: text columns that repeat together, such as an item's. The
+    book lists as many as can be broadcast, the most frequent first. Any other phrase is shuffled as it is.
+    """
+
+    def __init__(self, rows: DataFrame, subjects: Sequence[Sequence[str]]) -> None:
+        self._texts = [name for subject in subjects for name in subject]
+        self._phrases = {f"_phrase{place}": _join(subject) for place, subject in enumerate(subjects)}
+        used = rows.select(F.explode(F.array(*self._phrases.values())).alias("phrase"))
+        counts = used.where(F.octet_length("phrase") <= PHRASE_BYTES).groupBy("phrase").count()
+        repeated = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "phrase")
+        listed = repeated.limit(max(broadcast_limit(rows) // PHRASE_ROOM, 0))
+        self._book = stage(listed.select("phrase", F.monotonically_increasing_id().alias("number")))
+
+    def pack(self, rows: DataFrame) -> DataFrame:
+        """Replace the subjects' texts by columns that are equal just where all the texts are."""
+        rows = pack_texts(rows.withColumns(self._phrases), self._texts).drop("_joined")
+        for phrase in self._phrases:
+            number = f"{phrase}_number"
+            rows = rows.join(F.broadcast(self._book.toDF(phrase, number)), phrase, "left")
+            rows = rows.withColumn(phrase, F.when(F.isnull(number) & F.isnull("_apart"), F.col(phrase)))
+        return rows
+
+    def unpack(self, rows: DataFrame) -> DataFrame:
+        """Undo ``pack``. The texts come last."""
+
+        def split(phrase: str) -> Column:
+            return F.transform(F.split(phrase, _SEPARATOR), lambda part: F.when(part != _NULL, part))
+
+        listed, parts, used = self._book.select(split("phrase"), "number"), [], ["_apart", "_parts"]
+        for phrase in self._phrases:
+            found, number = f"{phrase}_parts", f"{phrase}_number"
+            rows = rows.join(F.broadcast(listed.toDF(found, number)), number, "left")
+            parts.append(F.coalesce(found, split(phrase)))
+            used += [phrase, found, number]
+        rows = rows.withColumn("_parts", F.coalesce("_apart", F.concat(*parts)))
+        return rows.withColumns({name: F.get("_parts", place) for place, name in enumerate(self._texts)}).drop(*used)
+
+
 def aggregate_wide(
-    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], date: str, spread_by: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    date: str,
+    spread_by: Sequence[str],
+    related: Sequence[Sequence[str]] = (),
 ) -> DataFrame:
     """The ``aggregates`` per ``keys`` and their ``TASK``, for many keys with few rows each.
 
     A plain grouping would hold nearly all rows of a file in the task that reads it. Here they are counted by a
-    narrow scan, dealt by the keys ``date`` and ``spread_by``, and only then grouped.
+    narrow scan, dealt by the keys ``date`` and ``spread_by``, and only then grouped. Many rows are packed by a
+    ``Phrasebook``, with a subject for each list of ``related`` keys and one for the rest.
     """
-    texts = text_columns(rows.select(*keys))
-    packed_keys = [TASK, *PACKED, *(key for key in keys if key not in texts)]
-    dealt = deal(pack_texts(rows, texts), date, rows_per_date(rows, date), spread_by)
+    texts, sizes = text_columns(rows.select(*keys)), rows_per_date(rows, date)
+    pack, unpack = partial(pack_texts, texts=texts), partial(unpack_texts, texts=texts)
+    if sum(sizes.values()) > UNNUMBERED_TASKS * _rows_per_task(rows.sparkSession):
+        subjects = ([name for name in texts if name in names] for names in [*related, set(texts).difference(*related)])
+        book = Phrasebook(rows, [subject for subject in subjects if subject])
+        pack, unpack = book.pack, book.unpack
+    dealt = deal(pack(rows), date, sizes, spread_by)
+    packed_keys = [name for name in dealt.columns if name in keys or name not in rows.columns]
     groups = dealt.groupBy(*packed_keys).agg(*aggregates)
-    return unpack_texts(groups, texts).select(*keys, *groups.columns[len(packed_keys) :], TASK)
+    return unpack(groups).select(*keys, *groups.columns[len(packed_keys) :], TASK)
