@@ -220,6 +220,15 @@ def test_the_weekly_fact_is_summed_in_small_tasks(small_tasks, busy_week):
     assert_is_summed_in_small_tasks("sales_cy_py_combined", small_tasks, busy_week)
 
 
+def test_a_task_of_the_weekly_fact_gets_fewer_rows_if_their_texts_are_long(small_tasks, chain):
+    # Made up for the test: overlong item texts, no two alike.
+    source = chain([line(product_key=key, item_desc=f"{key:500}") for key in range(800)])
+    fact = JOBS["sales_cy_py_combined"](small_tasks, source)
+    texts = F.sum(F.octet_length("item_desc") + F.octet_length("item_upc_desc")).alias("bytes")
+    assert max(values(fact.groupBy(F.spark_partition_id()).agg(texts), "bytes")) < 400 * TASK_ROWS
+    assert_matches_sql(fact, definition("sales_cy_py_combined"), source)
+
+
 def test_current_records_sort_no_lines_and_break_ties_by_line_id(spark, chain, monkeypatch):
     plans = []
     monkeypatch.setattr("tillmarts.incremental.history.stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))

@@ -31,6 +31,8 @@ UNNUMBERED_TASKS = 2
 # The longest phrase that gets a number, and the room that each is allowed in a broadcast.
 PHRASE_BYTES = 400
 PHRASE_ROOM = 1024
+# About what a packed row takes in a grouping, without its texts.
+ROW_BYTES = 256
 
 
 def task_count(spark: SparkSession, rows: int) -> int:
@@ -108,21 +110,33 @@ class Phrasebook:
     """Numbers that stand in for frequent phrases in a shuffle.
 
     A phrase is what a row has in one of the ``subjects``: text columns that repeat together, such as an item's. The
-    book lists as many as can be broadcast, the most frequent first. Any other phrase is shuffled as it is.
+    book lists as many as can be broadcast, the most frequent first. Any other phrase is shuffled as it is;
+    ``unlisted_bytes`` is the size of those in all ``rows``.
     """
 
     def __init__(self, rows: DataFrame, subjects: Sequence[Sequence[str]]) -> None:
         self._texts = [name for subject in subjects for name in subject]
         self._phrases = {f"_phrase{place}": _join(subject) for place, subject in enumerate(subjects)}
         used = rows.select(F.explode(F.array(*self._phrases.values())).alias("phrase"))
-        counts = used.where(F.octet_length("phrase") <= PHRASE_BYTES).groupBy("phrase").count()
-        repeated = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "phrase")
-        listed = repeated.limit(max(broadcast_limit(rows) // PHRASE_ROOM, 0))
-        self._book = stage(listed.select("phrase", F.monotonically_increasing_id().alias("number")))
+        size = F.octet_length("phrase")
+        short = F.when(size <= PHRASE_BYTES, F.col("phrase")).alias("phrase")
+        counts = stage(used.groupBy(short).agg(F.count("*").alias("count"), F.sum(size).alias("bytes")))
+        repeated = counts.where(F.isnotnull("phrase") & (F.col("count") > 1)).orderBy(F.desc("count"), "phrase")
+        frequent = repeated.limit(max(broadcast_limit(rows) // PHRASE_ROOM, 0))
+        listed = stage(frequent.withColumn("number", F.monotonically_increasing_id()))
+        self._book = listed.select("phrase", "number")
+        unlisted = counts.select("bytes").union(listed.select(-F.col("bytes")))
+        ((self.unlisted_bytes,),) = unlisted.selectExpr("coalesce(sum(bytes), 0)").collect()
 
     def pack(self, rows: DataFrame) -> DataFrame:
         """Replace the subjects' texts by columns that are equal just where all the texts are."""
-        rows = pack_texts(rows.withColumns(self._phrases), self._texts).drop("_joined")
+
+        def is_safe(text: Column) -> Column:
+            return F.is_valid_utf8(text) & ~text.contains(_SEPARATOR) & ~text.contains(_NULL)
+
+        # The array function keeps this step out of the scan's generated method, which would be slow to compile.
+        safe = F.forall(F.array(F.concat_ws(" ", *self._texts)), is_safe)
+        rows = rows.withColumns({**self._phrases, "_apart": F.when(~safe, F.array(*self._texts))}).drop(*self._texts)
         for phrase in self._phrases:
             number = f"{phrase}_number"
             rows = rows.join(F.broadcast(self._book.toDF(phrase, number)), phrase, "left")
@@ -157,14 +171,17 @@ def aggregate_wide(
 
     A plain grouping would hold nearly all rows of a file in the task that reads it. Here they are counted by a
     narrow scan, dealt by the keys ``date`` and ``spread_by``, and only then grouped. Many rows are packed by a
-    ``Phrasebook``, with a subject for each list of ``related`` keys and one for the rest.
+    ``Phrasebook``, with a subject for each list of ``related`` keys and one for the rest. Texts that get no number
+    count toward a task's size, so that its memory is bounded for long and varied texts too.
     """
     texts, sizes = text_columns(rows.select(*keys)), rows_per_date(rows, date)
     pack, unpack = partial(pack_texts, texts=texts), partial(unpack_texts, texts=texts)
-    if sum(sizes.values()) > UNNUMBERED_TASKS * _rows_per_task(rows.sparkSession):
+    if (total := sum(sizes.values())) > UNNUMBERED_TASKS * _rows_per_task(rows.sparkSession):
         subjects = ([name for name in texts if name in names] for names in [*related, set(texts).difference(*related)])
         book = Phrasebook(rows, [subject for subject in subjects if subject])
         pack, unpack = book.pack, book.unpack
+        weight = 1 + book.unlisted_bytes / (total * ROW_BYTES)
+        sizes = {value: round(count * weight) for value, count in sizes.items()}
     dealt = deal(pack(rows), date, sizes, spread_by)
     packed_keys = [name for name in dealt.columns if name in keys or name not in rows.columns]
     groups = dealt.groupBy(*packed_keys).agg(*aggregates)
