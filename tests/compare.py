@@ -76,6 +76,18 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+def shuffled(rows: DataFrame, metric: str) -> int:
+    """Compute ``rows``, in a session without adaptive execution, and sum a metric of their shuffles."""
+    rows.collect()
+    steps, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(number) for number in range(step.children().size())]
+        if step.nodeName() == "Exchange":
+            total += step.metrics().apply(metric).value()
+    return total
+
+
 @contextmanager
 def rewritten_partitions(table: Path) -> Iterator[list[str]]:
     """A list that gets the sorted values of the partitions whose files change meanwhile."""

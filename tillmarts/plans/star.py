@@ -42,22 +42,22 @@ def summary_for(run: Run, tables: Collection[str], only: Column | None = None) -
     if only is not None:
         sales = sales.where(only)
 
-    of_sites, of_items, units = {}, {}, []
+    of_sites, of_weeks, of_items, units = {}, {}, {}, []
     if "product" in tables:
-        of_items["product"] = F.struct(*PRODUCT_INPUT)
+        of_items["product"] = PRODUCT_INPUT
     if "site" in tables:
         of_sites["site"] = judged_site(run.settings)
         sales, units = weigh_by_brand_rows(sales, run.table("brand_mapping")), UNITS
     if "date" in tables:
-        of_sites["date"] = F.struct(*WEEK_LABELS)
+        of_weeks["date"] = WEEK_LABELS
     if "site_week" in tables:
-        of_sites["site_week"] = F.struct("site_number", "week_end_date")
-        of_items["category"] = F.struct("unified_category")
+        of_weeks["site_week"] = ["site_number", "week_end_date"]
+        of_items["category"] = ["unified_category"]
     if "promotion" in tables:
-        of_items["promotion"] = F.struct(*PROMOTION_KEYS)
+        of_items["promotion"] = PROMOTION_KEYS
     if LOCATIONS in tables:
         of_sites[LOCATIONS] = F.struct(*SITE_KEYS)
-    return summarise(sales, run.sub_categories.contested(), run.settings.liquor, of_sites, of_items, units)
+    return summarise(sales, run.sub_categories.contested(), run.settings.liquor, of_sites, of_weeks, of_items, units)
 
 
 @dataclass(frozen=True)
