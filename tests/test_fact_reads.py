@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import values
-from tests.rows import DAY, PINNED, YEAR_AGO, deliver, line
-from tests.test_incremental import assert_is_whole_fact, midnight
+from tests.rows import DAY, PINNED, WEEK, YEAR_AGO, deliver, line
+from tests.test_incremental import LAST_WEEK, assert_is_whole_fact, midnight
 from tillmarts.incremental.weekly_fact import WeeklyFact
 from tillmarts.primitives.shuffles import ROWS_PER_TASK, Phrasebook, rows_per_date
 from tillmarts.sources.reader import read_table
@@ -57,3 +58,28 @@ def test_null_keys_and_copies_loaded_right_at_the_last_cut_are_merged(spark, cha
     fact.merge(PINNED)
     assert_is_whole_fact(fact, source, PINNED)
     assert values(fact.read(), "last_batch") == [1] * 4
+
+
+def test_a_roll_reads_its_lines_once_to_find_their_weeks_and_once_to_sum_them(spark, chain, tmp_path):
+    lines = [line(day, product_key=key) for day in (DAY, PINNED.cy_end) for key in range(30)]
+    session, folder = in_small_tasks(spark), chain(lines)
+    source, reads = counting_source(session, folder)
+    fact = WeeklyFact(session, source, tmp_path)
+    fact.merge(LAST_WEEK)
+    merged = reads.value
+    fact.roll(PINNED)
+    # The merge reads the older lines twice, and looks for the newest load among the others.
+    assert (merged, reads.value - merged) == (2 * 30 + 30, 2 * 30)
+    assert_is_whole_fact(fact, folder, PINNED)
+
+
+@pytest.mark.parametrize("loaded", [DAY, LAST_WEEK.cy_end], ids=["stale", "current"])
+def test_null_keys_and_copies_are_rolled_in_whenever_they_were_loaded(spark, chain, tmp_path, loaded):
+    columns = ("site_number", "week_end_date", "item_desc", "sales_usd")
+    odd = [line(PINNED.cy_end, loaded_at=midnight(loaded), **{column: None}) for column in columns]
+    source = chain([line(YEAR_AGO), *odd, *odd])
+    fact = WeeklyFact(spark, source, tmp_path)
+    fact.merge(LAST_WEEK)
+    changes = values(fact.roll(PINNED), "week_end_date", "inserted", "unchanged")
+    assert changes == [(None, 1, 0), (WEEK, 0, 1), (PINNED.cy_end, 3, 0)]
+    assert_is_whole_fact(fact, source, PINNED)
